@@ -1,0 +1,104 @@
+"""Looking up a customer's history as of payments that are not part of the stored table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.functions.numbers import cents
+from txnrisk.functions.time import epoch_micros, from_epoch_micros
+from txnrisk.operators.features import describe_payments, with_customer_profile, with_merchant_category
+from txnrisk.operators.history import (
+    MICROS,
+    earliest_per_customer,
+    fit_timeline,
+    history_since,
+    mean_amount,
+    with_activity,
+)
+from txnrisk.operators.running import Total, with_running
+from txnrisk.operators.slicing import SLICE, Slicing
+from txnrisk.workspace import materialize
+
+_STORED_LEVEL = -1
+
+
+def requests_for(payments: DataFrame, stored: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The fields of a scoring request for each payment, from the stored history up to its time.
+
+    Payments do not see each other, and one that is backdated sees nothing after its own time.
+    """
+    asking = payments.withColumns({MICROS: epoch_micros("txn_ts"), "_count": F.lit(0), "_asks": F.lit(1)})
+    known = _stored_history(stored, payments).withColumn("_asks", F.lit(0))
+    timeline = materialize(asking.unionByName(known, allowMissingColumns=True))
+    slicing = fit_timeline(timeline, ["customer_id"], ["_asks", "txn_id"])
+    answered = with_activity(timeline, slicing, F.col("_cents"), F.col("_count")).where("_asks = 1")
+    profiled = answered.join(slicing.spread(customers), ["customer_id", SLICE])
+    return with_merchant_category(profiled, merchants).select(
+        "txn_id",
+        "amount",
+        "txn_ts",
+        "merchant_category",
+        "city",
+        *[F.col(name).alias(f"customer_{name}") for name in customers.columns if name != "customer_id"],
+        mean_amount("prior_total", "prior_count").alias("customer_rolling_avg_amount"),
+        (F.col("txns_last_24h") + 1).alias("txns_last_24h"),
+        (F.col("txns_last_1h") + 1).alias("txns_last_1h"),
+        from_epoch_micros(F.col("previous_micros")).alias("previous_txn_ts"),
+    )
+
+
+def features_on_arrival(
+    payments: DataFrame, stored: DataFrame, customers: DataFrame, merchants: DataFrame, arrival: Sequence[str]
+) -> DataFrame:
+    """Each payment's features over the stored history plus the payments that had arrived by then.
+
+    A payment's history is thus limited in two orders, of arrival and of payment time. Pairing up a
+    customer's payments would be quadratic, so their arrivals are halved recursively instead: at each
+    level, the later half of a block asks for its history among the earlier half. Any two payments
+    meet at exactly one level, the stored history is a level of its own, and the answers add up.
+    """
+    rows = payments.withColumns({MICROS: epoch_micros("txn_ts"), "_cents": cents("amount")})
+    ranked = with_running(
+        rows,
+        Slicing.fit(rows, ["customer_id"], arrival),
+        _rank=Total(F.lit(1), "before"),
+        _arrivals=Total(F.lit(1), "all"),
+    )
+    level = F.col("_level")
+    top_level = F.when(F.col("_arrivals") > 1, F.length(F.bin(F.col("_arrivals") - 1)) - 1).otherwise(_STORED_LEVEL)
+    half = F.when(level == _STORED_LEVEL, 1).otherwise(F.call_function("shiftright", F.col("_rank"), level))
+    tells = 1 - half % 2
+    meetings = ranked.withColumn("_level", F.explode(F.sequence(F.lit(_STORED_LEVEL), top_level))).select(
+        "customer_id",
+        "_level",
+        F.shiftright(half, 1).alias("_block"),
+        MICROS,
+        "txn_id",
+        tells.alias("_count"),
+        (tells * F.col("_cents")).alias("_cents"),
+    )
+    known = _stored_history(stored, payments).withColumns({"_level": F.lit(_STORED_LEVEL), "_block": F.lit(0)})
+    timeline = materialize(meetings.unionByName(known))
+    slicing = fit_timeline(timeline, ["customer_id", "_level", "_block"], ["txn_id"])
+    history = (
+        with_activity(timeline, slicing, F.col("_cents"), F.col("_count"))
+        .where("_count = 0")
+        .groupBy("txn_id")
+        .agg(
+            (F.sum("txns_last_24h") + 1).alias("txns_last_24h"),
+            (F.sum("txns_last_1h") + 1).alias("txns_last_1h"),
+            F.sum("prior_count").alias("prior_count"),
+            F.sum("prior_total").alias("prior_total"),
+            F.max("previous_micros").alias("previous_micros"),
+        )
+    )
+    described = with_merchant_category(with_customer_profile(rows, customers), merchants).join(history, "txn_id")
+    return describe_payments(described, *arrival)
+
+
+def _stored_history(stored: DataFrame, payments: DataFrame) -> DataFrame:
+    since = materialize(earliest_per_customer(payments))
+    return history_since(stored, since).select("customer_id", MICROS, "txn_id", "_count", "_cents")
