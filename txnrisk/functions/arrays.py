@@ -1,32 +1,35 @@
-"""Array expressions."""
+"""Helpers built on arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_leading(items: Column, max_size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: how many items satisfy ``holds``, given that those all come first."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max_size.bit_length()))])
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, in ascending order."""
+    # Unlike array_compact, array_except does not take the whole projection out of code generation.
+    names = F.array(*[F.when(conditions[name], name) for name in sorted(conditions)])
+    return F.array_except(names, F.array(F.lit(None).cast("string")))
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(items, found + stride - 1)), found + stride).otherwise(found)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def count_leading(items: Column, max_size: int, holds: Callable[[Column], Column]) -> Column:
+    """Binary search: how many items satisfy ``holds``, given that those all come first."""
+    strides = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
 
+    def advance(last: Column, stride: Column) -> Column:
+        return F.when(holds(F.get(items, last + stride)), last + stride).otherwise(last)
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in ascending order."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    return F.aggregate(strides, F.lit(-1), advance) + 1
 
 
-def computed_once(columns: Mapping[str, Column]) -> Column:
-    """Select several costly columns so that each is evaluated once per row.
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a text again for every condition on its fields. It does not look into a generator.
+    would parse a text again for every condition on its fields. It does not look through a generator.
     """
-    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))

@@ -45,7 +45,7 @@ def minutes_since(micros: Column, previous_micros: Column) -> Column:
 
 def request_differs(text: str, usual: str) -> Column:
     """1 if two texts differ in more than letter case and padding, else 0."""
-    return (normalized(text) != normalized(usual)).cast("int")
+    return ((F.col(text) != F.col(usual)) & (normalized(text) != normalized(usual))).cast("int")
 
 
 def request_baseline(rolling_mean: Column, avg_spend: Column) -> Column:

@@ -6,64 +6,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from txnrisk.functions.numbers import is_finite
 from txnrisk.functions.text import matches
 from txnrisk.functions.time import CLOCK_PATTERN, DATE_PATTERN
-from txnrisk.schemas import TIME
+from txnrisk.schemas import LONG, TEXT, TIME, schema_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CHECKSUM = "_checksum"
+_PLAIN_INTEGER = r"0|[1-9][0-9]*"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _TIME = rf"\A({DATE_PATTERN}[T ]{CLOCK_PATTERN})(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
 
 
-def object_fields(body: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of variants, or null unless the body is one JSON object.
+def object_fields(body: Column, written: Sequence[str], texts: Sequence[str] = ()) -> Column:
+    """Some top-level fields as a struct, which is null unless the body is exactly one JSON object.
+
+    The ``written`` fields become strings, whatever their JSON type. The ``texts`` stay variants, which
+    are slower but let ``text`` tell a string from a number.
 
     Spark's parser stops after the first value and overlooks whatever follows. The body is therefore
     parsed as the first item of an array, and counts only if the second item is its own checksum.
     """
-    checksum = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_CHECKSUM}":'), checksum, F.lit("}]"))
-    item_type = StructType([StructField(name, VariantType()) for name in (*names, _CHECKSUM)])
+    checksum = F.xxhash64(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_CHECKSUM}":'), checksum.cast(TEXT), F.lit("}]"))
+    item_type = schema_of(**dict.fromkeys(written, TEXT), **dict.fromkeys(texts, VariantType()), **{_CHECKSUM: LONG})
 
     def first_if_whole(items: Column) -> Column:
-        return F.when(written(F.get(items, 1)[_CHECKSUM]) == checksum, F.get(items, 0))
+        return F.when(F.get(items, 1)[_CHECKSUM] == checksum, F.get(items, 0))
 
     return F.transform(F.array(F.from_json(wrapped, ArrayType(item_type), _STANDARD_JSON)), first_if_whole)[0]
 
 
-def written(value: Column) -> Column:
-    """A string's content, or any other value as JSON; null for JSON's null."""
-    return value.try_cast("string")
-
-
-def text(value: Column) -> Column:
+def text(variant: Column) -> Column:
     """The content of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", written(value))
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast(TEXT))
 
 
-def number(value: Column) -> Column:
+def number(written: Column) -> Column:
     """A finite JSON number, or a string that holds just one."""
-    parsed = written(value).try_cast("double")
-    return F.when(is_finite(parsed) & matches(written(value), _NUMBER), parsed)
+    parsed = written.try_cast("double")
+    return F.when(matches(written, _NUMBER) & is_finite(parsed), parsed)
 
 
-def whole_number(value: Column) -> Column:
+def whole_number(written: Column) -> Column:
     """A ``number`` without a fraction that fits 64 bits."""
-    exact = written(value).try_cast("decimal(38,19)")
-    return F.when((number(value) % 1 == 0) & (exact % 1 == 0), exact.try_cast("long"))
+    exact = written.try_cast("decimal(38,19)")
+    is_whole = (number(written) % 1 == 0) & (exact % 1 == 0)
+    return F.when(matches(written, _PLAIN_INTEGER), written.try_cast(LONG)).when(is_whole, exact.try_cast(LONG))
 
 
-def wall_clock(value: Column) -> Column:
+def wall_clock(written: Column) -> Column:
     """An ISO 8601 time as it is written, without applying its offset."""
-    return F.regexp_extract(written(value), _TIME, 1).try_cast(TIME)
+    return F.regexp_extract(written, _TIME, 1).try_cast(TIME)
 
 
-def offset_minutes(value: Column) -> Column:
+def offset_minutes(written: Column) -> Column:
     """The offset of a readable ISO 8601 time, if it has one."""
-    offset = F.regexp_extract(written(value), _TIME, 2)
+    offset = F.regexp_extract(written, _TIME, 2)
     minutes = F.when(offset == "Z", 0).otherwise(offset.cast("interval hour to minute").cast("int"))
-    return F.when((offset != "") & wall_clock(value).isNotNull(), minutes)
+    return F.when((offset != "") & wall_clock(written).isNotNull(), minutes)

@@ -35,16 +35,21 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
-    """The exact quotient of two integers, rounded half away from zero; null for a zero divisor.
+def rounded_quotient(dividend: Column, divisor: Column, places: int, factor: Column | int = 1) -> Column:
+    """The exact ``dividend * factor / divisor`` of integers, rounded half away from zero.
 
-    Decimal division would round twice, first to its own scale, and can end one digit off.
+    The factor is positive, and a zero divisor gives null. Decimal division would round twice, first
+    to its own scale, and can end one digit off. Slow wide integers are used only where they must be.
     """
     scale = 10**places
-    size = F.abs(divisor).cast(WIDE_INTEGER)
-    steps = whole_quotient(F.abs(dividend).cast(WIDE_INTEGER) * (2 * scale) + size, size * 2)
+
+    def steps(integer_type: str) -> Column:
+        size = F.abs(divisor).cast(integer_type)
+        return whole_quotient(F.abs(dividend).cast(integer_type) * factor * (2 * scale) + size, size * 2)
+
+    is_small = F.abs(dividend.cast("double")) * factor * scale + F.abs(divisor.cast("double")) < float(2**61)
     sign = F.when((dividend < 0) == (divisor < 0), 1).otherwise(-1)
-    return F.when(divisor != 0, steps * sign / scale)
+    return F.when(divisor != 0, F.when(is_small, steps("long")).otherwise(steps(WIDE_INTEGER)) * sign / scale)
 
 
 def round_binary(value: Column, places: int) -> Column:

@@ -31,10 +31,12 @@ def epoch_micros(time: str) -> Column:
     """Whole microseconds since 1970 on the wall clock.
 
     The built-in conversions pass through the session's zone and would move the times that fall
-    into a daylight-saving gap.
+    into a daylight-saving gap. Casting an interval gives whole seconds, so the rest is stretched first.
     """
-    seconds = (F.col(time) - midnight(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(time) - midnight(_EPOCH)
+    seconds = elapsed.cast("long")
+    rest = elapsed - F.expr("INTERVAL 1 SECOND") * seconds
+    return seconds * 1_000_000 + (rest * 1_000_000).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from txnrisk.functions import csv_fields
-from txnrisk.functions.arrays import computed_once
+from txnrisk.functions.arrays import with_computed_once
 from txnrisk.schemas import CSV_KINDS, LONG, TEXT, csv_header, max_length
 from txnrisk.workspace import materialize
 
@@ -125,11 +125,9 @@ def _split(lines: DataFrame) -> DataFrame:
     line, raw = F.col("line_text"), F.col("raw")
     expected = F.coalesce(*[F.when(F.col("file_kind") == kind, len(schema)) for kind, schema in CSV_KINDS.items()])
     is_well_formed = (F.size(raw) == expected) & (F.array_join(raw, ",") == line)
-    return (
-        lines.where("line_no > 1")
-        .withColumn("raw", csv_fields.raw_fields(line))
-        .select(*_LINE, line, computed_once({"fields": F.when(is_well_formed, F.transform(raw, csv_fields.unquoted))}))
-    )
+    fields = F.when(is_well_formed, F.transform(raw, csv_fields.unquoted))
+    data_lines = lines.where("line_no > 1").withColumn("raw", csv_fields.raw_fields(line))
+    return with_computed_once(data_lines, {"fields": fields}).drop("raw")
 
 
 def _parse(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import behaviour
-from txnrisk.functions.numbers import WIDE_INTEGER, cents, rounded_quotient
+from txnrisk.functions.numbers import cents, rounded_quotient
 from txnrisk.functions.time import epoch_micros
 from txnrisk.operators.history import MICROS, fit_timeline, history_since, mean_amount, with_activity
 from txnrisk.operators.slicing import SLICE
@@ -62,14 +62,14 @@ def describe_payments(payments: DataFrame, *keep: str) -> DataFrame:
             "txn_hour": F.hour("txn_ts"),
         }
     )
-    scaled_amount = cents("amount").cast(WIDE_INTEGER) * F.col("_baseline_count")
+    ratio = rounded_quotient(cents("amount"), F.col("_baseline_cents"), places=2, factor=F.col("_baseline_count"))
     return with_baseline.withColumns(
         {
             "txn_day_of_week": behaviour.day_of_week("txn_ts"),
             "is_away_from_home_city": behaviour.differs("city", "home_city"),
             "is_unusual_category": behaviour.differs("merchant_category", "favorite_category"),
             "customer_rolling_avg_amount": mean_amount("_baseline_cents", "_baseline_count"),
-            "amount_vs_own_avg_ratio": rounded_quotient(scaled_amount, F.col("_baseline_cents"), 2),
+            "amount_vs_own_avg_ratio": ratio,
             "minutes_since_last_txn": behaviour.minutes_since(F.col(MICROS), F.col("previous_micros")),
             "is_odd_hour": behaviour.is_odd_hour(F.col("txn_hour")),
         }

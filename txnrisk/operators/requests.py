@@ -6,13 +6,13 @@ tables and streams, and a bad request can only ever affect its own row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import behaviour, json_fields
-from txnrisk.functions.arrays import computed_once, names_where
+from txnrisk.functions.arrays import names_where, with_computed_once
 from txnrisk.functions.time import MINUTE, epoch_micros
 
 RISK_PROFILES = ("low", "medium", "high")
@@ -38,6 +38,8 @@ PARSED_COLUMNS = {
     "previous_txn_ts": ("previous_txn_timestamp", json_fields.wall_clock),
     "previous_offset_minutes": ("previous_txn_timestamp", json_fields.offset_minutes),
 }
+_TEXT_FIELDS = [field for field, read in PARSED_COLUMNS.values() if read is json_fields.text]
+_WRITTEN_FIELDS = sorted({field for field, _ in PARSED_COLUMNS.values()} - set(_TEXT_FIELDS))
 # A caller who leaves out the counts reports just the payment itself.
 _WHEN_ABSENT = {"txns_last_24h": 1, "txns_last_1h": 1}
 
@@ -63,12 +65,12 @@ def parse(requests: DataFrame) -> DataFrame:
     values = {column: read(_field(field)) for column, (field, read) in PARSED_COLUMNS.items()}
     for column, default in _WHEN_ABSENT.items():
         values[column] = F.when(is_object & ~_is_present(column), default).otherwise(values[column])
-    opened = _open_bodies(requests, sorted({field for field, _ in PARSED_COLUMNS.values()}))
-    typed = opened.select("*", computed_once({"is_object": is_object, **values}))
+    opened = _open_bodies(requests, _WRITTEN_FIELDS, _TEXT_FIELDS)
+    typed = with_computed_once(opened, {"is_object": is_object, **values})
 
     broken = {field: ~holds.eqNullSafe(True) for field, holds in _field_rules().items()}
     errors = F.when(F.col("is_object"), names_where(broken)).otherwise(F.array(F.lit("body")))
-    return typed.select("*", computed_once({"errors": errors})).drop("_fields", "_names")
+    return with_computed_once(typed, {"errors": errors}).drop("_fields", "_names")
 
 
 def is_accepted() -> Column:
@@ -135,10 +137,10 @@ def _check_record(requests: DataFrame, fields: Mapping[str, str], is_sound: Colu
     )
 
 
-def _open_bodies(requests: DataFrame, fields: list[str]) -> DataFrame:
+def _open_bodies(requests: DataFrame, written: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
     body = F.col("request_body")
-    contents = {"_fields": json_fields.object_fields(body, fields), "_names": F.json_object_keys(body)}
-    return requests.select("*", computed_once(contents)).drop("request_body")
+    contents = {"_fields": json_fields.object_fields(body, written, texts), "_names": F.json_object_keys(body)}
+    return with_computed_once(requests, contents).drop("request_body")
 
 
 def _field(name: str) -> Column:
@@ -152,4 +154,4 @@ def _is_present(name: str) -> Column:
 
 def _is_given(name: str) -> Column:
     """True if the field is present and holds anything but null."""
-    return _is_present(name) & ~F.is_variant_null(_field(name))
+    return _field(name).isNotNull()

@@ -8,7 +8,8 @@ sample, but they only decide where rows are processed: any cuts give the same re
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -18,16 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txnrisk.functions.arrays import count_leading
+from txnrisk.schemas import INT, LONG, schema_of
+from txnrisk.sources.tables import small_table
 from txnrisk.workspace import shuffle_partitions
 
 SLICE = "_slice"
+_KEY = "_key"
 
 # Keys with fewer rows than this setting are not worth cutting.
 MIN_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 _DEFAULT_MIN_ROWS = 2_000
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 # Bounds the number of cuts, and so the size of everything that is collected or broadcast for them.
-_MAX_SLICES = 65_536
+_MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 24
 
 
@@ -48,17 +52,17 @@ class Slicing:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Find cuts from a count and a bounded sample of ``rows``, which should be cheap to read."""
         spark = rows.sparkSession
-        positions = rows.select(_key_hash(keys).alias("_key"), *order)
+        positions = rows.select(_key_hash(keys).alias(_KEY), *order)
         total = rows.count()
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         slice_rows = max(total / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))))
         cuts = []
         if total > slice_rows:
             stride = int(min(_SAMPLED_ROWS_PER_SLICE, slice_rows))
-            place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+            place = F.row_number().over(Window.partitionBy(_KEY).orderBy(*order))
             sample = positions.sample(stride / slice_rows, seed=1).withColumn("_place", place)
             cuts = sample.where(F.col("_place") % stride == 0).drop("_place").collect()
-        return cls(tuple(keys), tuple(order), tuple(map(tuple, cuts)), positions.schema)
+        return cls(tuple(keys), tuple(order), tuple(map(tuple, cuts)), positions.schema.toNullable())
 
     def shifted(self, offsets: Iterable[int]) -> Slicing:
         """Also cut where copies of the rows land when their first order value moves by each offset."""
@@ -73,9 +77,16 @@ class Slicing:
         """Add each row's slice: 0 for ordinary keys, and rising with the order for heavy ones."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        position = F.struct(_key_hash(self.keys).alias("_key"), *self.order)
-        number = self._number(lambda cut: cut <= position)
-        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy, number), F.lit(0)))
+        names = self._deciding_columns()
+        position = F.struct(*[_key_hash(self.keys) if name == _KEY else F.col(name) for name in names])
+        cut_type = StructType([self.cut_type[name] for name in names])
+        # As JSON, the cuts reach the JVM in one call instead of one call per value.
+        text = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in self.cuts], default=datetime.isoformat)
+        cuts, position = F.from_json(F.lit(text), ArrayType(cut_type)), position.cast(cut_type)
+        if len(names) == 1:
+            cuts, position = cuts[names[0]], F.col(names[0])
+        passed = count_leading(F.sort_array(cuts), len(self.cuts), lambda cut: cut <= position)
+        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy, passed + 1), F.lit(0)))
 
     def spread(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a per-key table for every slice of its key.
@@ -84,18 +95,21 @@ class Slicing:
         """
         if not self.cuts:
             return self.assign(table)
-        key = _key_hash(self.keys)
-        numbers = F.sequence(self._number(lambda cut: cut["_key"] < key), self._number(lambda cut: cut["_key"] <= key))
-        return table.withColumn(SLICE, F.explode(F.when(self.is_heavy, numbers).otherwise(F.array(F.lit(0)))))
-
-    def _number(self, is_passed: Callable[[Column], Column]) -> Column:
-        return count_leading(self._sorted_cuts, len(self.cuts), is_passed) + 1
-
-    @cached_property
-    def _sorted_cuts(self) -> Column:
-        """The cuts as one constant. As JSON they reach the JVM in one call instead of one per value."""
-        text = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in self.cuts], default=datetime.isoformat)
-        return F.sort_array(F.from_json(F.lit(text), ArrayType(self.cut_type)))
+        slices, passed = [], 0
+        for key, cuts in sorted(Counter(cut[0] for cut in self.cuts).items()):
+            slices += [(key, number + 1) for number in range(passed, passed + cuts + 1)]
+            passed += cuts
+        heavy = small_table(table.sparkSession, slices, schema_of(_key=LONG, _number=INT))
+        joined = table.join(F.broadcast(heavy), _key_hash(self.keys) == F.col(_KEY), "left")
+        return joined.select(*table.columns, F.coalesce("_number", F.lit(0)).alias(SLICE))
+
+    def _deciding_columns(self) -> list[str]:
+        """The fewest columns that tell the cuts apart. Usually it is one, which compares much faster."""
+        names = self.cut_type.names
+        start = 1 if len({cut[0] for cut in self.cuts}) == 1 else 0
+        distinct = len(set(self.cuts))
+        end = next(end for end in range(2, len(names) + 1) if len({cut[:end] for cut in self.cuts}) == distinct)
+        return names[start:end]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -26,12 +26,12 @@ def merchant_velocity(transactions: DataFrame) -> DataFrame:
     visits = with_running(visits, by_visitor, previous_visit=Highest(now, "before"))
     visits = materialize(visits.drop("customer_id", SLICE))
 
-    is_repeat = now - previous <= HOUR
-    payments = visits.withColumns({"_count": F.lit(1), "_repeat": is_repeat.cast("int")})
-    lapses = visits.where(is_repeat).select(
-        "merchant_id", (previous + HOUR + 1).alias(MICROS), "txn_id", F.lit(0).alias("_count"), F.lit(-1).alias("_repeat")
-    )
-    timeline = payments.unionByName(lapses, allowMissingColumns=True)
+    def repeat_change(instant: Column, change: int) -> Column:
+        return F.struct(instant.alias(MICROS), F.lit(0).alias("_count"), F.lit(change).alias("_repeat"))
+
+    changes = F.array(repeat_change(now, +1), repeat_change(previous + HOUR + 1, -1))
+    repeats = visits.where(now - previous <= HOUR).select("merchant_id", "txn_id", F.inline(changes))
+    timeline = visits.withColumn("_count", F.lit(1)).unionByName(repeats, allowMissingColumns=True)
     count = F.col("_count")
     measured = with_history(
         timeline,
