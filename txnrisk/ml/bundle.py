@@ -41,7 +41,7 @@ class Bundle:
         manifest = manifests[0]
         positions = {name: position for position, name in enumerate(manifest.model_columns)}
         roots = tuple(_link(tree.nodes, 0, positions) for tree in sorted(trees, key=lambda tree: tree.tree_id))
-        has_scaler = files.matching(spark, f"{folder}/model_scaler.parquet")
+        has_scaler = files.exists(spark, f"{folder}/model_scaler.parquet")
         scaler = Scaler.from_table(tables.read("model_scaler", SCALER_SCHEMA)) if has_scaler else None
         model = TreeModel(tuple(manifest.model_columns), roots, manifest.base_margin)
         return cls(manifest.bundle_name, model, manifest.threshold, scaler)
@@ -72,10 +72,10 @@ class BundleStore:
 
     def load(self, version: int | None = None) -> Bundle:
         """The current bundle, or an earlier version of it."""
-        saved = [commit for commit in self._log.commits() if version in (None, commit.version)]
-        if not saved:
-            raise FileNotFoundError(f"No such bundle has been saved under {self._log.path}")
-        return Bundle.read(self._log.spark, saved[-1].folder)
+        for commit in self._log.newest_first():
+            if version in (None, commit.version):
+                return Bundle.read(self._log.spark, commit.folder)
+        raise FileNotFoundError(f"No such bundle has been saved under {self._log.path}")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:

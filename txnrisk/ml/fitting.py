@@ -37,8 +37,9 @@ class Boosting:
     seed: int = DEFAULT_SEED
 
 
-# For studies that fit several models. It uses every row, so that covers are true row counts.
-QUICK_BOOSTING = Boosting(trees=25, learning_rate=0.2, row_share=1.0, column_share=1.0, min_leaf_rows=20)
+# For class-weighted fits, which stop ranking held-out rows any better after about ten trees.
+# Every tree sees every row, so that covers are true row counts.
+QUICK_BOOSTING = Boosting(trees=12, learning_rate=0.2, row_share=1.0, column_share=1.0, min_leaf_rows=20)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from txnrisk.ml.smote import oversample
 from txnrisk.ml.split import is_training, split_by_time, split_stratified
 from txnrisk.ml.trees import TreeModel
 from txnrisk.operators import metrics
+from txnrisk.parallel import concurrently
 from txnrisk.schemas import DOUBLE, LABEL, LONG, schema_of
 from txnrisk.sources.tables import small_table
 
@@ -115,14 +116,18 @@ def monthly_backtest(features: DataFrame, settings: Boosting = QUICK_BOOSTING) -
     columns = layout.fit_columns(features)
     month = F.trunc("txn_ts", "month")
     months = features.groupBy(month).agg(F.count_if(is_fraud()), F.count_if(~is_fraud())).collect()
-    scored = small_table(features.sparkSession, [], _BACKTEST_SCHEMA)
-    earlier = ClassCounts(0, 0)
+
+    def score_month(first_day: date, earlier: ClassCounts) -> DataFrame:
+        experiment = Experiment(split_by_time(features, first_day), columns)
+        scored = with_probability(experiment.test.where(month == first_day), experiment.weighted_trees(settings))
+        context = {"test_month": first_day, "n_train": earlier.total, "n_train_fraud": earlier.fraud}
+        scored = scored.withColumns({name: F.lit(value) for name, value in context.items()})
+        return scored.select(*_BACKTEST_SCHEMA.names)
+
+    fits, earlier = [], ClassCounts(0, 0)
     for first_day, frauds, legits in sorted(months):
         if earlier.has_both:
-            experiment = Experiment(split_by_time(features, first_day), columns)
-            predictions = with_probability(experiment.test.where(month == first_day), experiment.weighted_trees(settings))
-            context = {"test_month": first_day, "n_train": earlier.total, "n_train_fraud": earlier.fraud}
-            predictions = predictions.withColumns({name: F.lit(value) for name, value in context.items()})
-            scored = scored.unionByName(predictions.select(*scored.columns))
+            fits.append(partial(score_month, first_day, earlier))
         earlier = ClassCounts(earlier.fraud + frauds, earlier.legit + legits)
-    return scored
+    spark = features.sparkSession
+    return reduce(DataFrame.unionByName, concurrently(spark, fits), small_table(spark, [], _BACKTEST_SCHEMA))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.arrays import count_leading
 from txnrisk.functions.labels import DEFAULT_THRESHOLD
 from txnrisk.functions.numbers import share
+from txnrisk.operators.joins import lookup
 from txnrisk.workspace import materialize
 
 QUANTILES = 255
@@ -27,7 +28,7 @@ def binned_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     quantiles = F.percentile_approx("score", F.expr(f"array({steps})"), SKETCH_ACCURACY)
     edges = materialize(scores.where("fraud").groupBy(*by).agg(F.array_distinct(quantiles).alias("_edges")))
     edges_below = count_leading(F.col("_edges"), QUANTILES, lambda edge: edge < F.col("score"))
-    placed = scores.join(edges, list(by), "left").withColumn("_below", edges_below)
+    placed = lookup(scores, edges, by, "left", spread_by="score").withColumn("_below", edges_below)
     on_edge = F.get("_edges", "_below").eqNullSafe(F.col("score"))
     bins = placed.groupBy(*by, "_below", on_edge.alias("on_edge")).agg(
         F.min("score").alias("threshold"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import cents
 from txnrisk.functions.time import epoch_micros, from_epoch_micros
-from txnrisk.operators.features import describe_payments, with_customer_profile, with_merchant_category
+from txnrisk.operators.features import describe_payments, enrich, with_merchant_category
 from txnrisk.operators.history import (
     MICROS,
     earliest_per_customer,
@@ -19,7 +19,7 @@ from txnrisk.operators.history import (
     with_activity,
 )
 from txnrisk.operators.running import Total, with_running
-from txnrisk.operators.slicing import SLICE, Slicing
+from txnrisk.operators.slicing import Slicing
 from txnrisk.workspace import materialize
 
 _STORED_LEVEL = -1
@@ -35,8 +35,7 @@ def requests_for(payments: DataFrame, stored: DataFrame, customers: DataFrame, m
     timeline = materialize(asking.unionByName(known, allowMissingColumns=True))
     slicing = fit_timeline(timeline, ["customer_id"], ["_asks", "txn_id"])
     answered = with_activity(timeline, slicing, F.col("_cents"), F.col("_count")).where("_asks = 1")
-    profiled = answered.join(slicing.spread(customers), ["customer_id", SLICE])
-    return with_merchant_category(profiled, merchants).select(
+    return with_merchant_category(slicing.join(answered, customers), merchants, source=payments).select(
         "txn_id",
         "amount",
         "txn_ts",
@@ -95,10 +94,9 @@ def features_on_arrival(
             F.max("previous_micros").alias("previous_micros"),
         )
     )
-    described = with_merchant_category(with_customer_profile(rows, customers), merchants).join(history, "txn_id")
-    return describe_payments(described, *arrival)
+    return describe_payments(enrich(rows, customers, merchants).join(history, "txn_id"), *arrival)
 
 
 def _stored_history(stored: DataFrame, payments: DataFrame) -> DataFrame:
-    since = materialize(earliest_per_customer(payments))
-    return history_since(stored, since).select("customer_id", MICROS, "txn_id", "_count", "_cents")
+    history = history_since(stored, earliest_per_customer(payments))
+    return history.select("customer_id", MICROS, "txn_id", "_count", "_cents")

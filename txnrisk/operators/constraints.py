@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from txnrisk.functions import csv_fields
 from txnrisk.functions.arrays import with_computed_once
+from txnrisk.operators.joins import lookup
 from txnrisk.schemas import CSV_KINDS, LONG, TEXT, csv_header, max_length
 from txnrisk.workspace import materialize
 
@@ -57,27 +58,28 @@ class CheckedDelivery:
 
     def _loadable(self, kind: str, refused: DataFrame) -> DataFrame:
         units = refused.where(F.col("file_kind") == kind).select(self._unit)
-        if self._unit == "file_name":
-            units = units.distinct()
-        return self._parsed.where(F.col("file_kind") == kind).join(units, self._unit, "left_anti")
+        lines = self._parsed.where(F.col("file_kind") == kind)
+        if self._unit == "line_id":
+            return lines.join(units, "line_id", "left_anti")
+        return lookup(lines, units.distinct(), "file_name", "left_anti", spread_by="line_id")
 
     def _repeated_keys(self) -> DataFrame:
         """The sound lines whose key is also on an earlier sound line of their kind."""
         key = F.coalesce(*[F.col(kind)[schema.names[0]] for kind, schema in CSV_KINDS.items()])
         sound = self._parsed.where(F.isnull("reason")).select(*_LINE, key.alias("key"))
         uses = sound.groupBy("file_kind", "key").agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("uses"))
-        repeats = sound.join(materialize(uses.where("uses > 1")), ["file_kind", "key"])
+        repeats = lookup(sound, materialize(uses.where("uses > 1")), ["file_kind", "key"], spread_by="line_id")
         return repeats.where("line_id > first_line_id").select(*_LINE, F.lit("duplicate_key").alias("reason"))
 
     def _orphans(self, invalid: DataFrame) -> DataFrame:
         """The otherwise valid transaction lines whose customer or merchant is not loaded."""
         lines = self._parsed.where("file_kind = 'transactions' AND reason IS NULL")
-        lines = lines.select(*_LINE, "transactions.customer_id", "transactions.merchant_id")
+        matched = lines = lines.select(*_LINE, "transactions.customer_id", "transactions.merchant_id")
         for kind, key in (("customers", "customer_id"), ("merchants", "merchant_id")):
             loaded = self._loadable(kind, invalid).select(F.col(kind)[key].alias(key), F.lit(True).alias(kind))
-            lines = lines.join(loaded, key, "left")
+            matched = lookup(matched, loaded, key, "left", spread_by="line_id", source=lines)
         reason = F.when(F.isnull("customers"), "unknown_customer").when(F.isnull("merchants"), "unknown_merchant")
-        orphans = lines.select(*_LINE, reason.alias("reason")).where(F.isnotnull("reason"))
+        orphans = matched.select(*_LINE, reason.alias("reason")).where(F.isnotnull("reason"))
         return orphans.join(invalid, "line_id", "left_anti")
 
 

@@ -9,6 +9,7 @@ from txnrisk.functions.labels import is_fraud
 from txnrisk.functions.time import epoch_micros
 from txnrisk.operators import graph
 from txnrisk.operators.history import MICROS
+from txnrisk.operators.joins import lookup
 from txnrisk.operators.running import Highest, Running, Total, with_running
 from txnrisk.operators.slicing import SLICE, Slicing
 from txnrisk.workspace import materialize
@@ -50,7 +51,7 @@ def rings(logins: DataFrame, customers: DataFrame, transactions: DataFrame) -> D
     totals = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.count("has_fraud").alias("ring_fraud_customers")
     )
-    return members.join(materialize(totals), "ring_id").select(
+    return lookup(members, materialize(totals), "ring_id", spread_by="customer_id").select(
         "customer_id", "ring_id", "ring_size", "ring_fraud_customers"
     )
 
@@ -72,8 +73,9 @@ def _as_of(questions: DataFrame, facts: DataFrame, key: str, **measures: Running
 
 
 def _device_memberships(logins: DataFrame, customers: DataFrame) -> DataFrame:
-    uses = logins.where(F.isnotnull("device_id")).join(customers, "customer_id", "semi")
-    return uses.select(F.col("customer_id").alias("node"), F.col("device_id").alias("group")).distinct()
+    uses = logins.select("customer_id", "device_id").dropna()
+    known = lookup(uses.distinct(), customers.select("customer_id"), "customer_id", "left_semi", "device_id", source=uses)
+    return known.toDF("node", "group")
 
 
 def _fraud_customers(transactions: DataFrame) -> DataFrame:

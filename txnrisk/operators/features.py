@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import behaviour
 from txnrisk.functions.numbers import cents, rounded_quotient
-from txnrisk.functions.time import epoch_micros
-from txnrisk.operators.history import MICROS, fit_timeline, history_since, mean_amount, with_activity
-from txnrisk.operators.slicing import SLICE
+from txnrisk.operators.history import MICROS, fit_timeline, history_since, mean_amount, with_activity, with_micros
+from txnrisk.operators.joins import lookup
 from txnrisk.schemas import FEATURES
 from txnrisk.workspace import materialize
 
 
-def with_merchant_category(payments: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the merchant's category, leaving out payments at unknown merchants.
+def with_merchant_category(payments: DataFrame, merchants: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add the merchant's category, leaving out payments at unknown merchants. ``source`` is as in ``lookup``."""
+    return lookup(payments, merchants.select("merchant_id", "merchant_category"), "merchant_id", source=source)
 
-    Spark broadcasts the merchants while they are few, and otherwise splits the large ones' rows.
-    """
-    return payments.join(merchants.select("merchant_id", "merchant_category"), "merchant_id")
+
+def with_customer_profile(payments: DataFrame, customers: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add the customer's profile, leaving out payments of unknown customers. ``source`` is as in ``lookup``."""
+    return lookup(payments, customers, "customer_id", source=source)
 
 
-def with_customer_profile(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer's profile, leaving out payments of unknown customers."""
-    return payments.join(customers, "customer_id")
+def enrich(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add both the customer's profile and the merchant's category."""
+    return with_merchant_category(with_customer_profile(payments, customers), merchants, source=payments)
 
 
 def build_features(transactions: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -32,10 +33,9 @@ def build_features(transactions: DataFrame, customers: DataFrame, merchants: Dat
 
     The windows and the join with the customers share one shuffle on customer and slice.
     """
-    timed = transactions.withColumn(MICROS, epoch_micros("txn_ts"))
-    slicing = fit_timeline(timed, ["customer_id"], ["txn_id"])
-    history = with_activity(with_merchant_category(timed, merchants), slicing, cents("amount"))
-    return describe_payments(history.join(slicing.spread(customers), ["customer_id", SLICE]))
+    slicing = fit_timeline(with_micros(transactions), ["customer_id"], ["txn_id"])
+    history = with_activity(with_micros(with_merchant_category(transactions, merchants)), slicing, cents("amount"))
+    return describe_payments(slicing.join(history, customers))
 
 
 def features_since(transactions: DataFrame, customers: DataFrame, merchants: DataFrame, since: DataFrame) -> DataFrame:
@@ -47,9 +47,8 @@ def features_since(transactions: DataFrame, customers: DataFrame, merchants: Dat
     rows = materialize(history_since(transactions, since))
     slicing = fit_timeline(rows, ["customer_id"], ["txn_id"])
     history = with_activity(rows, slicing, F.col("_cents"), F.col("_count"))
-    wanted = history.where(F.col(MICROS) >= F.col("since_micros"))
-    profiled = wanted.join(slicing.spread(customers), ["customer_id", SLICE])
-    return describe_payments(with_merchant_category(profiled, merchants))
+    wanted = slicing.join(history.where(F.col(MICROS) >= F.col("since_micros")), customers)
+    return describe_payments(with_merchant_category(wanted, merchants, source=rows))
 
 
 def describe_payments(payments: DataFrame, *keep: str) -> DataFrame:

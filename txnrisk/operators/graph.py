@@ -1,8 +1,7 @@
 """Graphs given as memberships: two nodes are linked when they belong to a common group.
 
 The links are never listed, since one large group would give a quadratic number of them. Per-group
-and per-node minima are aggregated map-side and stored before they are joined back, which lets
-Spark broadcast them while they are small and split the join of a large group otherwise.
+and per-node minima are aggregated map-side instead, and joined back without skew.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.joins import lookup
 from txnrisk.workspace import materialize
 
 # The found layers of a search are merged into one table this often, to keep the plan small.
@@ -24,9 +24,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a number of
     passes that grows with the logarithm of a chain's length, and never add to the number of edges.
     """
-    memberships = materialize(memberships)
-    lowest = materialize(memberships.groupBy("group").agg(F.min("node").alias("low")))
-    stars = memberships.join(lowest, "group").select(F.col("node").alias("high"), "low")
+    stars = _in_shared_groups(memberships).select(F.col("node").alias("high"), F.col("lowest").alias("low"))
     edges = materialize(stars.where("high > low").distinct())
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
@@ -40,10 +38,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     the graph, so later passes only read what is still unexplored.
     """
     found = frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    unexplored = materialize(memberships)
+    unexplored = materialize(_in_shared_groups(memberships).select("node", "group"))
     for hops in count(1):
-        entered = unexplored.join(frontier, "node").groupBy("group").agg(F.min("source").alias("source"))
-        offers = materialize(unexplored.join(frontier, "node", "left_anti").join(materialize(entered), "group", "left"))
+        entries = lookup(unexplored, frontier, "node", spread_by="group")
+        entered = materialize(entries.groupBy("group").agg(F.min("source").alias("source")))
+        others = lookup(unexplored, frontier, "node", "left_anti", spread_by="group")
+        offers = materialize(lookup(others, entered, "group", "left", spread_by="node", source=unexplored))
         reached = offers.where(F.isnotnull("source"))
         if reached.isEmpty():
             return found
@@ -54,6 +54,13 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             found = materialize(found)
 
 
+def _in_shared_groups(memberships: DataFrame) -> DataFrame:
+    """The memberships that link anything, each with its group's ``lowest`` node."""
+    memberships = materialize(memberships)
+    groups = memberships.groupBy("group").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return lookup(memberships, materialize(groups.where("size > 1").drop("size")), "group", spread_by="node")
+
+
 def _parents(edges: DataFrame) -> DataFrame:
     """The lowest neighbour of every node that has a lower one."""
     return edges.groupBy("high").agg(F.min("low").alias("parent"))
@@ -61,14 +68,14 @@ def _parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's parent."""
-    parents = materialize(_parents(edges).withColumnRenamed("high", "low"))
-    moved = edges.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
-    return materialize(moved)
+    parents = _parents(edges).withColumnRenamed("high", "low")
+    moved = lookup(edges, parents, "low", "left", spread_by="high")
+    return materialize(moved.select("high", F.coalesce("parent", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its other lower neighbours, to its parent."""
-    linked = edges.join(materialize(_parents(edges)), "high")
+    linked = lookup(edges, _parents(edges), "high", spread_by="low")
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return materialize(linked.select(child.alias("high"), F.col("parent").alias("low")).distinct())
 

@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from txnrisk.functions.behaviour import minutes_since
 from txnrisk.functions.numbers import cents, from_cents, is_finite
 from txnrisk.functions.time import DAY, HOUR, epoch_micros
+from txnrisk.operators.joins import lookup
 from txnrisk.operators.running import Highest, Total
 from txnrisk.operators.slicing import Slicing
 from txnrisk.operators.trailing import TrailingTotal, with_history
+from txnrisk.workspace import materialize
 
 MICROS = "_micros"
 
 
+def with_micros(payments: DataFrame) -> DataFrame:
+    return payments.withColumn(MICROS, epoch_micros("txn_ts"))
+
+
 def fit_timeline(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> Slicing:
     """Slice rows along ``MICROS`` and then ``ties``, also where they leave the two periods."""
     return Slicing.fit(rows, keys, [MICROS, *ties]).shifted([HOUR, DAY])
@@ -56,8 +62,8 @@ def history_since(transactions: DataFrame, since: DataFrame) -> DataFrame:
     older only matter through their count, total and latest time, so they shrink to one summary row
     per customer before anything is sorted. Every row gets ``MICROS``, ``_count`` and ``_cents``.
     """
-    rows = transactions.withColumns({MICROS: epoch_micros("txn_ts"), "_count": F.lit(1), "_cents": cents("amount")})
-    rows = rows.join(since, "customer_id")
+    rows = with_micros(lookup(transactions, since, "customer_id"))
+    rows = rows.withColumns({"_count": F.lit(1), "_cents": cents("amount")})
     is_settled = F.col(MICROS) < F.col("since_micros") - DAY
     summaries = (
         rows.where(is_settled)
@@ -74,7 +80,7 @@ def history_since(transactions: DataFrame, since: DataFrame) -> DataFrame:
 
 def earliest_per_customer(payments: DataFrame) -> DataFrame:
     """The ``since`` table of ``history_since`` for a set of payments."""
-    return payments.groupBy("customer_id").agg(F.min(epoch_micros("txn_ts")).alias("since_micros"))
+    return materialize(payments.groupBy("customer_id").agg(F.min(epoch_micros("txn_ts")).alias("since_micros")))
 
 
 def event_history(events: DataFrame, entity: str, time: str, amount: str, event_id: str) -> DataFrame:

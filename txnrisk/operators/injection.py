@@ -12,6 +12,7 @@ from txnrisk.functions.draws import DEFAULT_SEED, Draws
 from txnrisk.functions.labels import FRAUD
 from txnrisk.functions.numbers import WIDE_INTEGER, cents, from_cents
 from txnrisk.functions.time import midnight
+from txnrisk.operators.joins import lookup
 from txnrisk.operators.running import Highest, with_row_number, with_running
 from txnrisk.operators.slicing import Slicing
 from txnrisk.schemas import LABEL, MONEY, TIME, TRANSACTIONS
@@ -64,14 +65,11 @@ class FraudInjector:
         case = self._draws("away")
         homes = materialize(self._profiles.select("home_city").distinct())
         others = max(homes.count() - 1, 1)
-        cities = with_row_number(homes, ["home_city"], "_home_no", start=0)
+        cities = materialize(with_row_number(homes, ["home_city"], "_home_no", start=0))
         drawn = case.below("city", others)
-        trips = (
-            self._cases("away")
-            .join(cities, "home_city")
-            .withColumn("_city_no", drawn + (drawn >= F.col("_home_no")).cast("int"))
-            .join(cities.toDF("_city", "_city_no"), "_city_no")
-        )
+        trips = lookup(self._cases("away"), cities, "home_city", spread_by="case_no")
+        trips = trips.withColumn("_city_no", drawn + (drawn >= F.col("_home_no")).cast("int"))
+        trips = lookup(trips, cities.toDF("_city", "_city_no"), "_city_no", spread_by="case_no")
         amount = _times_usual_spend(case.uniform("multiple", *patterns.AWAY_MULTIPLES))
         return self._payments("away", trips, case.below("minute", 24 * 60), amount, "_city")
 

@@ -11,6 +11,7 @@ from txnrisk.functions import behaviour
 from txnrisk.functions.labels import class_name, is_fraud
 from txnrisk.functions.numbers import WIDE_INTEGER, money_sum, rounded_quotient
 from txnrisk.operators import metrics
+from txnrisk.operators.features import with_customer_profile
 from txnrisk.operators.running import Total, with_running
 from txnrisk.operators.slicing import Slicing
 from txnrisk.schemas import NUMERIC_FEATURES
@@ -56,7 +57,7 @@ def serving_differences(features: DataFrame, customers: DataFrame) -> DataFrame:
     """How often request-time rules, with weeks starting on Monday, disagree with the stored features."""
     stored_baseline = F.col("customer_rolling_avg_amount")
     # Only a baseline of 0 falls back on the profile, so only those few rows are joined.
-    with_profile = features.where(stored_baseline == 0).join(customers.select("customer_id", "avg_spend"), "customer_id")
+    with_profile = with_customer_profile(features.where(stored_baseline == 0), customers.select("customer_id", "avg_spend"))
     rows = features.where(stored_baseline != 0).unionByName(with_profile, allowMissingColumns=True)
     rows = rows.withColumn("baseline", behaviour.request_baseline(stored_baseline, F.col("avg_spend").cast("double")))
     served = {

@@ -11,6 +11,7 @@ from txnrisk.functions.labels import DEFAULT_THRESHOLD, decision, is_fraud, is_p
 from txnrisk.functions.numbers import share
 from txnrisk.functions.time import before_date
 from txnrisk.operators import metrics
+from txnrisk.operators.joins import lookup
 from txnrisk.workspace import materialize
 
 MODEL = ["model_name"]
@@ -87,7 +88,7 @@ def compare_models(scores: DataFrame) -> DataFrame:
 
 def holdout_check(scores: DataFrame, holdout_from: date) -> DataFrame:
     """Tune each model on the payments before a date, and judge that threshold on the rest."""
-    scores = materialize(scores.select(*MODEL, "score", "fraud", before_date("txn_ts", holdout_from).alias("tuning")))
+    scores = materialize(scores.select(*MODEL, "txn_id", "score", "fraud", before_date("txn_ts", holdout_from).alias("tuning")))
     tuning, fraud = F.col("tuning"), F.col("fraud")
     judged = _with_tuned_threshold(scores, scores.where(tuning))
     flagged = F.col("score") >= F.col("threshold")
@@ -109,7 +110,7 @@ def holdout_check(scores: DataFrame, holdout_from: date) -> DataFrame:
 
 def outcomes_by_segment(scores: DataFrame, dimensions: list[str]) -> DataFrame:
     """Each model's hits and misses per value of each dimension, at its one tuned threshold."""
-    scores = materialize(scores.select(*MODEL, "score", "fraud", *dimensions))
+    scores = materialize(scores.select(*MODEL, "txn_id", "score", "fraud", *dimensions))
     judged = _with_tuned_threshold(scores, scores).withColumn("flagged", F.col("score") >= F.col("threshold"))
     segments = judged.unpivot([*MODEL, "fraud", "flagged"], dimensions, "dimension", "segment")
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
@@ -127,6 +128,5 @@ def outcomes_by_segment(scores: DataFrame, dimensions: list[str]) -> DataFrame:
 
 
 def _with_tuned_threshold(scores: DataFrame, tuning_scores: DataFrame) -> DataFrame:
-    # Once stored, the thresholds have a known size, so Spark broadcasts them without shuffling scores.
     thresholds = materialize(tuned_outcomes(tuning_scores).select(*MODEL, "threshold"))
-    return scores.join(thresholds, MODEL, "left").fillna(DEFAULT_THRESHOLD, ["threshold"])
+    return lookup(scores, thresholds, MODEL, "left").fillna(DEFAULT_THRESHOLD, ["threshold"])

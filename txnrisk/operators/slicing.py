@@ -78,30 +78,34 @@ class Slicing:
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         names = self._deciding_columns()
-        position = F.struct(*[_key_hash(self.keys) if name == _KEY else F.col(name) for name in names])
         cut_type = StructType([self.cut_type[name] for name in names])
         # As JSON, the cuts reach the JVM in one call instead of one call per value.
         text = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in self.cuts], default=datetime.isoformat)
-        cuts, position = F.from_json(F.lit(text), ArrayType(cut_type)), position.cast(cut_type)
+        cuts = F.from_json(F.lit(text), ArrayType(cut_type))
         if len(names) == 1:
             cuts, position = cuts[names[0]], F.col(names[0])
+        else:
+            position = F.struct(*[_key_hash(self.keys) if name == _KEY else name for name in names]).cast(cut_type)
         passed = count_leading(F.sort_array(cuts), len(self.cuts), lambda cut: cut <= position)
         return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy, passed + 1), F.lit(0)))
 
-    def spread(self, table: DataFrame) -> DataFrame:
-        """Repeat each row of a per-key table for every slice of its key.
+    def join(self, sliced: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that have their slice to a table with one row per key, and drop the slice.
 
-        Sliced rows join the result on key and slice, without skew and without being shuffled again.
+        A heavy key's table row is repeated for each of its slices. The join is then free of skew, and
+        rows that come from a window over this slicing are not shuffled again.
         """
-        if not self.cuts:
-            return self.assign(table)
-        slices, passed = [], 0
-        for key, cuts in sorted(Counter(cut[0] for cut in self.cuts).items()):
-            slices += [(key, number + 1) for number in range(passed, passed + cuts + 1)]
-            passed += cuts
-        heavy = small_table(table.sparkSession, slices, schema_of(_key=LONG, _number=INT))
-        joined = table.join(F.broadcast(heavy), _key_hash(self.keys) == F.col(_KEY), "left")
-        return joined.select(*table.columns, F.coalesce("_number", F.lit(0)).alias(SLICE))
+        if self.cuts:
+            slices, passed = [], 0
+            for key, cuts in sorted(Counter(cut[0] for cut in self.cuts).items()):
+                slices += [(key, number + 1) for number in range(passed, passed + cuts + 1)]
+                passed += cuts
+            heavy = small_table(table.sparkSession, slices, schema_of(**{_KEY: LONG, SLICE: INT}))
+            table = table.join(F.broadcast(heavy), _key_hash(self.keys) == F.col(_KEY), "left")
+            table = table.drop(_KEY).fillna(0, [SLICE])
+        else:
+            table = self.assign(table)
+        return sliced.join(table, [*self.keys, SLICE], how).drop(SLICE)
 
     def _deciding_columns(self) -> list[str]:
         """The fewest columns that tell the cuts apart. Usually it is one, which compares much faster."""

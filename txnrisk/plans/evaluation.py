@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.functions.labels import DEFAULT_THRESHOLD
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM
 from txnrisk.operators import approximate, metrics, score_log
-from txnrisk.operators.features import with_customer_profile, with_merchant_category
+from txnrisk.operators.features import enrich
 from txnrisk.operators.score_log import MODEL
 from txnrisk.sources.tables import Tables
 from txnrisk.workspace import materialize
@@ -78,7 +78,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whom each model wrongly declines and where it misses fraud."""
     tables = Tables(spark, data_dir)
-    scores = with_merchant_category(with_customer_profile(_scores(spark, data_dir), tables.customers), tables.merchants)
+    scores = score_log.usable_scores(tables.score_log, enrich(tables.transactions, tables.customers, tables.merchants))
     return score_log.outcomes_by_segment(scores, ["risk_profile", "merchant_category"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.time import within_dates
-from txnrisk.operators import feed, lookups
+from txnrisk.operators import as_of, feed
 from txnrisk.plans.run import Run
 from txnrisk.schemas import TRANSACTIONS
 from txnrisk.sources.tables import Tables
@@ -54,7 +54,7 @@ def requests_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     current = _current_payments(feed.check_messages(tables.feed, tables.customers, tables.merchants))
     new = materialize(feed.unseen(current, tables.transactions))
-    return lookups.requests_for(new, tables.transactions, tables.customers, tables.merchants)
+    return as_of.requests_for(new, tables.transactions, tables.customers, tables.merchants)
 
 
 def _accept_feed(run: Run) -> DataFrame:

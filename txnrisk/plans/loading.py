@@ -68,9 +68,8 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(run: Run, whole_files: bool) -> constraints.CheckedDelivery:
     """Store the tables under the names that the other jobs read, so the output can be their input."""
     delivery = constraints.CheckedDelivery(read_delivery(run.spark, run.inputs.folder), whole_files)
-    for kind in CSV_KINDS:
-        run.outputs.store(f"card_{kind}", delivery.rows(kind))
-    run.outputs.store("quarantined_lines", delivery.quarantine())
+    tables = {f"card_{kind}": delivery.rows(kind) for kind in CSV_KINDS}
+    run.outputs.store_all(**tables, quarantined_lines=delivery.quarantine())
     return delivery
 
 

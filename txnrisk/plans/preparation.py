@@ -64,7 +64,7 @@ def approx_fraud_neighbours(
     data_dir: str,
     output_dir: str | None = None,
     holdout_from: date = DEFAULT_HOLDOUT_FROM,
-    slack: float = 1.0,
+    slack: float = 0.5,
 ) -> DataFrame:
     """Find near training frauds with less work; no distance exceeds ``1 + slack`` times the exact one."""
     frauds = _scaled_training(Run(spark, data_dir, output_dir), holdout_from).where(is_fraud())

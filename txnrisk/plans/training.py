@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from txnrisk.ml.scoring import with_probability
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM
 from txnrisk.ml.training import Experiment, as_scores, monthly_backtest, stack
 from txnrisk.operators import metrics
+from txnrisk.parallel import concurrently
 from txnrisk.plans.run import Run
 from txnrisk.plans.scoring import answer_requests
 from txnrisk.schemas import DOUBLE, NUMERIC_FEATURES, TEXT, schema_of
@@ -35,7 +37,8 @@ def train_fraud_model(
     """
     run = Run(spark, data_dir, output_dir)
     experiment = Experiment.stratified(run.stored_features())
-    linear, boosted = experiment.oversampled_logistic(), experiment.oversampled_trees(Boosting(trees=trees))
+    fits = [experiment.oversampled_logistic, partial(experiment.oversampled_trees, Boosting(trees=trees))]
+    linear, boosted = concurrently(spark, fits)
     bundle = experiment.bundle("boosted_trees", boosted)
     run.bundle_store.save(bundle)
 
@@ -134,9 +137,10 @@ def feature_ablation(
     run = Run(spark, data_dir, output_dir)
     engineered = Experiment.by_time(run.stored_features(), holdout_from)
     raw = engineered.with_columns(["amount", *engineered.columns[len(NUMERIC_FEATURES) :]])
+    raw_model, engineered_model = concurrently(spark, [raw.weighted_trees, engineered.weighted_trees])
     scored = {
-        name: with_probability(_judged_rows(experiment), experiment.weighted_trees())
-        for name, experiment in (("raw", raw), ("engineered", engineered))
+        "raw": with_probability(_judged_rows(raw), raw_model),
+        "engineered": with_probability(_judged_rows(engineered), engineered_model),
     }
     predictions = stack(scored, "feature_set").select("txn_id", "feature_set", "is_fraud", "fraud_probability")
     predictions = run.outputs.store("ablation_scores", predictions)

@@ -32,18 +32,16 @@ class CommitLog:
     spark: SparkSession
     path: str
 
-    def commits(self) -> list[Commit]:
-        """By version, then by kind."""
-        found = []
-        for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            found.append(Commit(int(version), kind, folder))
-        return found
+    def newest_first(self) -> Iterator[Commit]:
+        """By descending version, then kind. Only the folders that the caller gets to are checked."""
+        for name in reversed(files.names_in(self.spark, self.path)):
+            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                version, kind, _ = name.split("-")
+                yield Commit(int(version), kind, f"{self.path}/{name}")
 
     def version(self) -> int:
         """The highest finished version, or -1 if there is none."""
-        return max((commit.version for commit in self.commits()), default=-1)
+        return next((commit.version for commit in self.newest_first()), -1)
 
     @contextmanager
     def write(self, version: int, kind: str) -> Iterator[str]:

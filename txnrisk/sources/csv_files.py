@@ -35,7 +35,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     depth. The last of 'customers', 'merchants' and 'transactions' in a file's path is its kind, and
     files count as delivered in the order of their paths.
     """
-    if files.matching(spark, f"{folder}/csv_lines.parquet"):
+    if files.exists(spark, f"{folder}/csv_lines.parquet"):
         return Tables(spark, folder).csv_lines
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv*")
     kind = F.regexp_extract("file_name", f".*({'|'.join(CSV_KINDS)})", 1)

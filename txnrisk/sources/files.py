@@ -14,10 +14,16 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in ascending order; none if there is no such folder."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def touch(spark: SparkSession, path: str) -> None:

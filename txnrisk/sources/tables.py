@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnrisk import schemas
+from txnrisk.parallel import concurrently
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -34,6 +36,10 @@ class Tables:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}.parquet")
         return self.read(name, rows.schema)
 
+    def store_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Store several independent tables at once."""
+        return concurrently(self.spark, [partial(self.store, name, rows) for name, rows in tables.items()])
+
     @property
     def customers(self) -> DataFrame:
         return self.read("card_customers", schemas.CUSTOMERS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -27,6 +27,7 @@ class VersionedTable:
     """A table with at most one row per ``key``, or an append-only table if there is no key.
 
     Snapshots are split into folders by ``partition_by``; every file is ordered by ``sort_by``.
+    A table with a key compacts itself after every ``compact_after`` upserts.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    compact_after: int = 30
 
     @property
     def _log(self) -> CommitLog:
@@ -49,28 +51,18 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were just before version ``before``."""
-        snapshot, later = None, []
-        for commit in self._log.commits():
-            if before is not None and commit.version >= before:
-                break
-            if commit.kind == _SNAPSHOT:
-                snapshot, later = commit.folder, []
-            else:
-                later.append(commit.folder)
-
-        columns = self.schema.names
-        if snapshot is None:
-            stored = small_table(self.spark, [], self.schema)
-        else:
-            stored = self.spark.read.schema(self.schema).parquet(snapshot)
+        snapshot, later = self._folders(before)
+        reader = self.spark.read
+        stored = reader.schema(self.schema).parquet(snapshot) if snapshot else small_table(self.spark, [], self.schema)
         if later:
-            changes = self.spark.read.schema(StructType(self.schema.fields + _CHANGE_COLUMNS.fields)).parquet(*later)
+            changes = reader.schema(StructType(self.schema.fields + _CHANGE_COLUMNS.fields)).parquet(*later)
             if self.key:
                 stored = stored.join(changes, list(self.key), "left_anti")
             if self.key and len(later) > 1:
-                changes = self._latest_per_key(changes)
-            stored = stored.unionByName(changes.where(~F.col("_removed")).select(*columns))
-        return stored.select(*columns)
+                age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+                changes = changes.withColumn("_age", age).where("_age = 1")
+            stored = stored.unionByName(changes.where(~F.col("_removed")).select(*self.schema.names))
+        return stored.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -84,25 +76,32 @@ class VersionedTable:
         """
         latest = self.version()
         version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
-        if removed is not None:
-            gone = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast(LONG)), version, _CHANGES)
+        rows = rows.select(*self.schema.names)
+        if latest < 0:
+            self._write(rows, version, _SNAPSHOT)
+        elif version > latest:
+            changes = rows.withColumn("_removed", F.lit(False))
+            if removed is not None:
+                gone = removed.select(*self.key, F.lit(True).alias("_removed"))
+                changes = changes.unionByName(gone, allowMissingColumns=True)
+            self._write(changes.withColumn("_version", F.lit(version).cast(LONG)), version, _CHANGES)
+            if self.key and len(self._folders()[1]) >= self.compact_after:
+                self.compact()
 
     def compact(self) -> None:
-        """Store the current rows as one snapshot, so that readers have no changes to apply."""
-        commits = self._log.commits()
-        if commits and commits[-1].kind == _CHANGES:
-            version = commits[-1].version
-            self._write(self.read(before=version + 1), version, _SNAPSHOT)
-
-    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in self.key]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
-        return latest.select(*self.key, "_row.*")
+        """Store the current rows as one snapshot of the same version, leaving no changes to apply."""
+        if self._folders()[1]:
+            self._write(self.read(), self.version(), _SNAPSHOT)
+
+    def _folders(self, before: int | None = None) -> tuple[str | None, list[str]]:
+        """The last snapshot, if any, and the changes after it."""
+        changes = []
+        for commit in self._log.newest_first():
+            if before is None or commit.version < before:
+                if commit.kind == _SNAPSHOT:
+                    return commit.folder, changes
+                changes.append(commit.folder)
+        return None, changes
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if self.partition_by or self.sort_by:

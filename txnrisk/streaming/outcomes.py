@@ -37,7 +37,7 @@ class OutcomeTracker:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
-        self.matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, key=_MATCH, partition_by=["txn_date"])
+        self.matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, key=_MATCH, sort_by=["txn_date"])
         self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=_DAY)
 
     def start(self, scores: DataFrame, transactions: DataFrame, every: str | None = None) -> StreamingQuery:

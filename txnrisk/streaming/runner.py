@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.workspace import materialize, scratch_scope
+from txnrisk.workspace import materialize, runs_on_one_machine, scratch_scope
 
 # State never expires here, so it belongs on disk instead of the heap. A session's own choices win.
 _STATE_SETTINGS = {
@@ -37,7 +37,11 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Every partition is a state store of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 

@@ -17,6 +17,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="txnrisk-"))
     return context.getCheckpointDir()
