@@ -1,12 +1,62 @@
-"""Helpers for comparing results."""
+"""Helpers for building small tables and comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from txnrisk.schemas import DOUBLE, LABEL, LONG, schema_of
+from txnrisk.sources.tables import small_table
+
+# Leaves a field out of a request body.
+ABSENT = object()
+# A Sunday.
+START = datetime(2025, 2, 2)
+
+
+def at(**elapsed: float) -> datetime:
+    return START + timedelta(**elapsed)
+
+
+def payment(txn_id, time=START, amount="10.00", customer=1, merchant=1, city="Alderby", label=0) -> tuple:
+    """A row of the transaction table."""
+    return txn_id, customer, merchant, amount and Decimal(amount), time, city, label
+
+
+def request_body(**changes) -> str:
+    """A valid scoring request with some fields changed."""
+    fields = {
+        "amount": 20.0,
+        "timestamp": "2025-04-06T10:30:00",
+        "merchant_category": "dining",
+        "city": "Alderby",
+        "customer_home_city": "Alderby",
+        "customer_avg_spend": 40.0,
+        "customer_favorite_category": "dining",
+        "customer_risk_profile": "low",
+    }
+    return json.dumps({name: value for name, value in (fields | changes).items() if value is not ABSENT})
+
+
+def vectors(spark: SparkSession, points, frauds: int | None = None) -> DataFrame:
+    """Numbered rows of model inputs, of which the first ``frauds``, or all, are fraud."""
+    rows = [(row, int(frauds is None or row < frauds), list(point)) for row, point in enumerate(points)]
+    return small_table(spark, rows, schema_of(txn_id=LONG, is_fraud=LABEL, features=ArrayType(DOUBLE)))
+
+
+def write_table(folder: Path, name: str, rows: list[tuple], schema: StructType) -> None:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

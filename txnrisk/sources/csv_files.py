@@ -37,7 +37,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     if files.exists(spark, f"{folder}/csv_lines.parquet"):
         return Tables(spark, folder).csv_lines
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    text = spark.read.text(files.literal(folder), recursiveFileLookup=True, pathGlobFilter="*.csv*")
     kind = F.regexp_extract("file_name", f".*({'|'.join(CSV_KINDS)})", 1)
     unknown_kind = F.raise_error(F.concat(F.lit("The path does not say which table it is for: "), "file_name"))
     return (
@@ -63,7 +63,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, numbered: boo
     With ``numbered``, ``row_no`` gives each row's place in the files, taken in name order.
     """
     headed = StructType([StructField(csv_header(field.name), field.dataType) for field in schema])
-    rows = spark.read.options(**_DIALECT).csv(folder, headed, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    rows = reader.csv(files.literal(folder), headed)
     if numbered:
         rows = _with_positions(rows).select(*headed.names, "row_no")
     # The reader turns empty text into null.

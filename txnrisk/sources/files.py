@@ -5,9 +5,16 @@ They go through Hadoop, so they work on every store that Spark can read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and asterisks in it for a pattern."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

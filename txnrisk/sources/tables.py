@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk import schemas
 from txnrisk.parallel import concurrently
+from txnrisk.sources import files
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -29,7 +30,7 @@ class Tables:
     folder: str
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(files.literal(f"{self.folder}/{name}.parquet"))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one of that name, and return the stored rows."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from txnrisk.schemas import LONG, schema_of
+from txnrisk.sources import files
 from txnrisk.sources.commits import CommitLog
 from txnrisk.sources.tables import small_table
 
@@ -52,10 +53,9 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were just before version ``before``."""
         snapshot, later = self._folders(before)
-        reader = self.spark.read
-        stored = reader.schema(self.schema).parquet(snapshot) if snapshot else small_table(self.spark, [], self.schema)
+        stored = self._scan(self.schema, snapshot) if snapshot else small_table(self.spark, [], self.schema)
         if later:
-            changes = reader.schema(StructType(self.schema.fields + _CHANGE_COLUMNS.fields)).parquet(*later)
+            changes = self._scan(StructType(self.schema.fields + _CHANGE_COLUMNS.fields), *later)
             if self.key:
                 stored = stored.join(changes, list(self.key), "left_anti")
             if self.key and len(later) > 1:
@@ -103,6 +103,9 @@ class VersionedTable:
                 changes.append(commit.folder)
         return None, changes
 
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if self.partition_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
