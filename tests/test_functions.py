@@ -111,7 +111,7 @@ def test_microseconds_follow_the_wall_clock(evaluate):
 
 
 def test_binary_search_counts_leading_items(evaluate):
-    below = count_leading(F.lit([1, 3, 3, 5, 8]), 5, lambda item: item < F.col(A))
+    below = count_leading(5, lambda index: F.get(F.lit([1, 3, 3, 5, 8]), index) < F.col(A))
     assert evaluate(below, [(value,) for value in range(10)], LONG) == [0, 0, 1, 1, 3, 3, 4, 4, 4, 5]
 
 

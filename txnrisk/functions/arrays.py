@@ -15,12 +15,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_except(names, F.array(F.lit(None).cast("string")))
 
 
-def count_leading(items: Column, max_size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: how many items satisfy ``holds``, given that those all come first."""
+def count_leading(max_size: int, holds_at: Callable[[Column], Column]) -> Column:
+    """Binary search: at how many indexes from 0 a condition holds, given that those all come first."""
     strides = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
 
     def advance(last: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(items, last + stride)), last + stride).otherwise(last)
+        return F.when(holds_at(last + stride), last + stride).otherwise(last)
 
     return F.aggregate(strides, F.lit(-1), advance) + 1
 

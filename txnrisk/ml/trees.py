@@ -1,14 +1,15 @@
 """A boosted tree model as column functions: its margin, and exact Shapley attributions of it.
 
-Both run on Arrow batches in one pass without a shuffle. The trees are evaluated in NumPy because,
-written as thousands of nested conditions, they outgrow what Spark's code generation can compile.
+Whatever a group of leaves adds to a row's margin or attributions depends only on how the row turns
+at the few splits above them. That is tabulated once per model, so a task only compares and looks
+up, on whole Arrow batches and without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.ml.batches import ship_with_tasks, to_matrix, to_vectors
 
+# Leaves share a table while at most this many splits lie above them, which gives it 256 entries.
+_SPLITS_PER_TABLE = 8
+
 
 class Node(NamedTuple):
     """A leaf with its ``value`` in log-odds, or a split that sends inputs below ``cut`` to the left.
@@ -37,13 +41,34 @@ class Node(NamedTuple):
         return self.left is None
 
     def walk(self) -> Iterator[Node]:
-        """This node and all below it, each before its children and left before right."""
+        """This node and all below it."""
         yield self
         if not self.is_leaf:
             yield from self.left.walk()
             yield from self.right.walk()
 
 
+class _Turn(NamedTuple):
+    """One step towards a leaf, and the share of the split's cover that takes it."""
+
+    feature: int
+    cut: float
+    to_left: bool
+    share: float
+
+
+class _Leaf(NamedTuple):
+    value: float
+    path: tuple[_Turn, ...]
+
+
+class _Table(NamedTuple):
+    """Amounts to add to some outputs, by a pattern with one bit per split that is set for 'left'."""
+
+    splits: list[tuple[int, float]]
+    amounts: dict[int, np.ndarray]
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Trees over the inputs named by ``columns``. Their values and ``base_margin`` add up to log-odds."""
@@ -60,92 +85,105 @@ class TreeModel:
 
     def margin(self, features: Column | str) -> Column:
         """The log-odds of fraud for a vector of inputs."""
-        base_margin = self.base_margin
-        trees = [(tree, np.array([node.value for node in tree.walk() if node.is_leaf])) for tree in self.trees]
-
-        @F.arrow_udf("double")
-        def tree_margin(vectors: pa.Array) -> pa.Array:
-            inputs = np.ascontiguousarray(to_matrix(vectors).T)
-            total = np.full(len(vectors), base_margin)
-            for tree, values in trees:
-                leaf_numbers = iter(np.arange(len(values), dtype=np.min_scalar_type(len(values))))
-                total += values.take(_leaf_reached(tree, inputs, leaf_numbers))
-            return pa.array(total)
-
-        # Otherwise a filter on the result would be given its own copy of the call.
-        return tree_margin.asNondeterministic()(features)
+        return _looked_up(self._margin_tables, 1, features)[0] + self.base_margin
 
     def attributions(self, features: Column | str) -> Column:
         """Each input's Shapley value; with ``expected_margin`` they add up to the margin.
 
-        These are the path-dependent values of Lundberg et al. (2020). What a leaf adds to an input
-        depends only on which of the inputs on its path lead the row astray, so that is tabulated once
-        and looked up per row.
+        These are the path-dependent values of Lundberg et al. (2020).
         """
-        width = len(self.columns)
-        trees = [(tree, list(_leaf_tables(tree, {}))) for tree in self.trees if not tree.is_leaf]
+        return _looked_up([_attribution_table(leaves) for leaves in self._leaf_groups], len(self.columns), features)
 
-        @F.arrow_udf("array<double>")
-        def tree_attributions(vectors: pa.Array) -> pa.Array:
-            inputs = np.ascontiguousarray(to_matrix(vectors).T)
-            totals = np.zeros((width, len(vectors)))
-            for tree, tables in trees:
-                for (path, astray), table in zip(_paths(tree, inputs, (), np.uint16(0)), tables):
-                    patterns = astray.astype(np.intp)
-                    for feature, shares in zip(path, table):
-                        totals[feature] += shares.take(patterns, mode="clip")
-            return to_vectors(totals.T)
+    @cached_property
+    def _leaf_groups(self) -> list[list[_Leaf]]:
+        return [group for tree in self.trees for group in _group_leaves(tree, ())]
 
-        return tree_attributions.asNondeterministic()(features)
+    @cached_property
+    def _margin_tables(self) -> list[_Table]:
+        return [_margin_table(leaves) for leaves in self._leaf_groups]
 
 
-def _leaf_reached(node: Node, inputs: np.ndarray, leaf_numbers: Iterator) -> np.ndarray:
-    """The number of the leaf that each row ends in, counting leaves from the left."""
-    if node.is_leaf:
-        return next(leaf_numbers)
-    left, right = _leaf_reached(node.left, inputs, leaf_numbers), _leaf_reached(node.right, inputs, leaf_numbers)
-    return right - (right - left) * (inputs[node.feature] < node.cut).view(np.uint8)
+def _looked_up(tables: Sequence[_Table], outputs: int, features: Column | str) -> Column:
+    """For each vector of inputs, the sums of its entries in all tables."""
+
+    @F.arrow_udf("array<double>")
+    def look_up(vectors: pa.Array) -> pa.Array:
+        inputs = np.ascontiguousarray(to_matrix(vectors).T)
+        totals = np.zeros((outputs, len(vectors)))
+        for splits, amounts in tables:
+            patterns = np.zeros(len(vectors), dtype=np.min_scalar_type(2 ** len(splits) - 1))
+            for feature, cut in reversed(splits):
+                patterns += patterns + (inputs[feature] < cut).view(np.uint8)
+            patterns = patterns.astype(np.intp)
+            for output, entries in amounts.items():
+                totals[output] += entries.take(patterns)
+        return to_vectors(totals.T)
 
+    # Otherwise a filter on the result would be given its own copy of the call.
+    return look_up.asNondeterministic()(features)
 
-def _paths(node: Node, inputs: np.ndarray, path: tuple[int, ...], astray: np.ndarray) -> Iterator[tuple]:
-    """Per leaf: the distinct inputs on its path, and for each row a bit per input that turns away from it."""
+
+def _group_leaves(node: Node, path: tuple[_Turn, ...]) -> list[list[_Leaf]]:
     if node.is_leaf:
-        yield path, astray
-        return
-    if node.feature not in path:
-        path = (*path, node.feature)
-    bit = np.uint16(1 << path.index(node.feature))
-    turns_left = (inputs[node.feature] < node.cut) * bit
-    yield from _paths(node.left, inputs, path, astray | (turns_left ^ bit))
-    yield from _paths(node.right, inputs, path, astray | turns_left)
-
-
-def _leaf_tables(node: Node, passing: dict[int, float]) -> Iterator[np.ndarray]:
-    """Per leaf: what it adds to each input on its path, for every bit pattern of ``_paths``.
-
-    ``passing`` is the share of the cover that follows the path at the splits on each input. With
-    every input known with probability t, the leaf's weight is a product of one linear factor per
-    input, and an input's Shapley value is the integral over t of the derivative by its own factor
-    (Owen, 1972). Gaussian quadrature gives that integral exactly.
+        return [[_Leaf(node.value, path)]]
+    groups = []
+    for child, to_left in ((node.left, True), (node.right, False)):
+        groups += _group_leaves(child, (*path, _Turn(node.feature, node.cut, to_left, child.cover / node.cover)))
+    together = [leaf for group in groups for leaf in group]
+    return [together] if len(_splits_above(together)) <= _SPLITS_PER_TABLE else groups
+
+
+def _splits_above(leaves: Sequence[_Leaf]) -> list[tuple[int, float]]:
+    return sorted({(turn.feature, turn.cut) for leaf in leaves for turn in leaf.path})
+
+
+def _takes(turn: _Turn, splits: list[tuple[int, float]]) -> np.ndarray:
+    """For each pattern of the splits, whether a row with that pattern takes the turn."""
+    return _pattern_bits(len(splits))[splits.index((turn.feature, turn.cut))] == turn.to_left
+
+
+def _margin_table(leaves: Sequence[_Leaf]) -> _Table:
+    splits = _splits_above(leaves)
+    values = np.zeros(2 ** len(splits))
+    for leaf in leaves:
+        values += leaf.value * np.all([_takes(turn, splits) for turn in leaf.path], axis=0)
+    return _Table(splits, {0: values})
+
+
+def _attribution_table(leaves: Sequence[_Leaf]) -> _Table:
+    """What the leaves add to the Shapley value of each input on their paths.
+
+    If every input is known with probability t, a leaf's weight is a product of one factor per input:
+    from the share of the cover that passes its splits, at t = 0, to whether the row passes them, at
+    t = 1. An input's Shapley value is the change of its own factor times the integral over t of the
+    others (Owen, 1972), which Gaussian quadrature gives exactly.
     """
-    if not node.is_leaf:
-        for child in (node.left, node.right):
-            share = passing.get(node.feature, 1.0) * child.cover / node.cover
-            yield from _leaf_tables(child, passing | {node.feature: share})
-        return
-    unknown = np.array(list(passing.values()))
-    known, times, weights = _quadrature(len(unknown))
-    factors = unknown + times * (known - unknown)
-    others = factors.prod(axis=2, keepdims=True) / factors
-    yield np.ascontiguousarray((node.value * (known - unknown) * (weights * others).sum(axis=0)).T)
+    splits, amounts = _splits_above(leaves), {}
+    for leaf in leaves:
+        inputs = sorted({turn.feature for turn in leaf.path})
+        unknown, known = np.ones((len(inputs), 1)), np.ones((len(inputs), 2 ** len(splits)))
+        for turn in leaf.path:
+            unknown[inputs.index(turn.feature)] *= turn.share
+            known[inputs.index(turn.feature)] *= _takes(turn, splits)
+        change, integral = known - unknown, 0.0
+        for time, weight in _quadrature(len(inputs)):
+            factors = unknown + time * change
+            integral += weight * factors.prod(axis=0) / factors
+        for feature, entries in zip(inputs, leaf.value * change * integral):
+            amounts[feature] = amounts.get(feature, 0.0) + entries
+    return _Table(splits, amounts)
+
+
+@cache
+def _pattern_bits(splits: int) -> np.ndarray:
+    return (np.arange(2**splits) >> np.arange(splits)[:, None] & 1).astype(bool)
 
 
 @cache
-def _quadrature(inputs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each input follows the path in each bit pattern, and Gauss-Legendre points on [0, 1]."""
-    known = 1.0 - (np.arange(2**inputs)[:, None] >> np.arange(inputs) & 1)
-    points, weights = np.polynomial.legendre.leggauss((inputs + 1) // 2)
-    return known, (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+def _quadrature(inputs: int) -> list[tuple[float, float]]:
+    """Gauss-Legendre points and weights on [0, 1], exact for a product of ``inputs - 1`` linear factors."""
+    points, weights = np.polynomial.legendre.leggauss(max((inputs + 1) // 2, 1))
+    return list(zip((points + 1) / 2, weights / 2))
 
 
 ship_with_tasks(__name__)

@@ -27,7 +27,7 @@ def binned_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     steps = ", ".join(f"{step / QUANTILES}D" for step in range(1, QUANTILES + 1))
     quantiles = F.percentile_approx("score", F.expr(f"array({steps})"), SKETCH_ACCURACY)
     edges = materialize(scores.where("fraud").groupBy(*by).agg(F.array_distinct(quantiles).alias("_edges")))
-    edges_below = count_leading(F.col("_edges"), QUANTILES, lambda edge: edge < F.col("score"))
+    edges_below = count_leading(QUANTILES, lambda edge_no: F.get("_edges", edge_no) < F.col("score"))
     placed = lookup(scores, edges, by, "left", spread_by="score").withColumn("_below", edges_below)
     on_edge = F.get("_edges", "_below").eqNullSafe(F.col("score"))
     bins = placed.groupBy(*by, "_below", on_edge.alias("on_edge")).agg(

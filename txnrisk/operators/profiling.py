@@ -175,8 +175,7 @@ def merchant_reach(transactions: DataFrame) -> DataFrame:
 
 def _millionths(value: Column) -> Column:
     """A value in millionths, rounded half away from zero."""
-    shifted = F.abs(value) * 1e6 + 0.5
-    return F.signum(value) * (shifted - F.nanvl(shifted % 1, F.lit(0.0)))
+    return F.signum(value) * F.floor(F.abs(value) * 1e6 + 0.5)
 
 
 def _feature_values(features: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:

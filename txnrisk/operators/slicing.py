@@ -1,37 +1,36 @@
 """Cutting the ordered rows of heavy keys into slices of similar size.
 
 A window sends all rows of a key to one task. Partitioned by key *and slice* instead, an account
-with a third of all payments spreads over a third of the cluster. The cut points come from a
-sample, but they only decide where rows are processed: any cuts give the same results.
+with a third of all payments spreads over the whole cluster. The cut points come from a sample, but
+they only decide where rows are processed: any cuts give the same results.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from txnrisk.functions.arrays import count_leading
-from txnrisk.schemas import INT, LONG, schema_of
-from txnrisk.sources.tables import small_table
+from txnrisk.schemas import INT, LONG
 from txnrisk.workspace import shuffle_partitions
 
 SLICE = "_slice"
-_KEY = "_key"
 
 # Keys with fewer rows than this setting are not worth cutting.
 MIN_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 _DEFAULT_MIN_ROWS = 2_000
+# Slices go to tasks by hash, so each task needs several for the load to even out.
 _SLICES_PER_TASK = 16
 # Bounds the number of cuts, and so the size of everything that is collected or broadcast for them.
-_MAX_SLICES = 16_384
+_MAX_SLICES = 32_768
 _SAMPLED_ROWS_PER_SLICE = 24
 
 
@@ -39,55 +38,66 @@ _SAMPLED_ROWS_PER_SLICE = 24
 class Slicing:
     """Where the rows of each heavy value of ``keys`` are cut, along the ascending ``order`` columns.
 
-    Order columns hold numbers, text or times. Each cut is a key's hash followed by order values. Without
-    keys, the whole table is one heavy key.
+    Order columns hold integers, doubles, text or times. ``cuts`` maps the hash of each heavy key to
+    the order values at which a new slice starts. Without keys, the whole table is one heavy key.
     """
 
     keys: tuple[str, ...]
-    order: tuple[str, ...]
-    cuts: tuple[tuple, ...]
-    cut_type: StructType
+    order_type: StructType
+    cuts: Mapping[int, Sequence[tuple]]
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Find cuts from a count and a bounded sample of ``rows``, which should be cheap to read."""
-        spark = rows.sparkSession
-        positions = rows.select(_key_hash(keys).alias(_KEY), *order)
-        total = rows.count()
+        spark, total = rows.sparkSession, rows.count()
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         slice_rows = max(total / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))))
-        cuts = []
+        cuts = defaultdict(list)
         if total > slice_rows:
             stride = int(min(_SAMPLED_ROWS_PER_SLICE, slice_rows))
-            place = F.row_number().over(Window.partitionBy(_KEY).orderBy(*order))
-            sample = positions.sample(stride / slice_rows, seed=1).withColumn("_place", place)
-            cuts = sample.where(F.col("_place") % stride == 0).drop("_place").collect()
-        return cls(tuple(keys), tuple(order), tuple(map(tuple, cuts)), positions.schema.toNullable())
+            sample = rows.sample(stride / slice_rows, seed=1).select(_key_hash(keys).alias("_key"), *order).dropna()
+            place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+            for key, *cut, _ in sample.withColumn("_place", place).where(F.col("_place") % stride == 0).collect():
+                cuts[key].append(tuple(cut))
+        return cls(tuple(keys), rows.select(*order).schema.toNullable(), dict(cuts))
 
-    def shifted(self, offsets: Iterable[int]) -> Slicing:
-        """Also cut where copies of the rows land when their first order value moves by each offset."""
-        moved = [(key, first + offset, *rest) for offset in {0, *offsets} for key, first, *rest in self.cuts]
-        return replace(self, cuts=tuple(moved))
+    @property
+    def order(self) -> list[str]:
+        return self.order_type.names
 
     @cached_property
     def is_heavy(self) -> Column:
-        return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        return _key_hash(self.keys).isin(list(self.cuts))
+
+    def shifted(self, offsets: Iterable[int]) -> Slicing:
+        """Also cut where copies of the rows land when their first order value moves by each offset."""
+        offsets = {0, *offsets}
+
+        def moved(cuts: Sequence[tuple]) -> list[tuple]:
+            return [(first + offset, *rest) for first, *rest in cuts for offset in offsets]
+
+        return replace(self, cuts={key: moved(cuts) for key, cuts in self.cuts.items()})
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: 0 for ordinary keys, and rising with the order for heavy ones."""
+        """Add each row's slice: 0 for ordinary keys, and rising from 1 with the order for heavy ones."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        names = self._deciding_columns()
-        cut_type = StructType([self.cut_type[name] for name in names])
-        # As JSON, the cuts reach the JVM in one call instead of one call per value.
-        text = json.dumps([dict(zip(self.cut_type.names, cut)) for cut in self.cuts], default=datetime.isoformat)
-        cuts = F.from_json(F.lit(text), ArrayType(cut_type))
-        if len(names) == 1:
-            cuts, position = cuts[names[0]], F.col(names[0])
-        else:
-            position = F.struct(*[_key_hash(self.keys) if name == _KEY else name for name in names]).cast(cut_type)
-        passed = count_leading(F.sort_array(cuts), len(self.cuts), lambda cut: cut <= position)
-        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy, passed + 1), F.lit(0)))
+        in_order = [sorted(cuts) for cuts in self.cuts.values()]
+        # For each order column that is needed to tell cuts apart, its values at the cuts of the row's key.
+        bounds = {}
+        for column, field in enumerate(self.order_type.fields[: self._deciding_columns()]):
+            values = [[cut[column] for cut in cuts] for cuts in in_order]
+            bounds[field.name] = F.get(_constant(values, ArrayType(field.dataType)), "_key_no")
+
+        def is_passed(cut_no: Column) -> Column:
+            passed = F.lit(True)
+            for name, values in reversed(bounds.items()):
+                bound, value = F.get(values, cut_no), F.col(name)
+                passed = (bound <= value) & ((bound < value) | passed)
+            return passed
+
+        number = F.when(F.isnotnull("_key_no"), count_leading(max(map(len, in_order)), is_passed) + 1)
+        return rows.withColumn("_key_no", self._key_no).withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_key_no")
 
     def join(self, sliced: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have their slice to a table with one row per key, and drop the slice.
@@ -95,26 +105,30 @@ class Slicing:
         A heavy key's table row is repeated for each of its slices. The join is then free of skew, and
         rows that come from a window over this slicing are not shuffled again.
         """
+        slices = F.array(F.lit(0))
         if self.cuts:
-            slices, passed = [], 0
-            for key, cuts in sorted(Counter(cut[0] for cut in self.cuts).items()):
-                slices += [(key, number + 1) for number in range(passed, passed + cuts + 1)]
-                passed += cuts
-            heavy = small_table(table.sparkSession, slices, schema_of(**{_KEY: LONG, SLICE: INT}))
-            table = table.join(F.broadcast(heavy), _key_hash(self.keys) == F.col(_KEY), "left")
-            table = table.drop(_KEY).fillna(0, [SLICE])
-        else:
-            table = self.assign(table)
-        return sliced.join(table, [*self.keys, SLICE], how).drop(SLICE)
-
-    def _deciding_columns(self) -> list[str]:
-        """The fewest columns that tell the cuts apart. Usually it is one, which compares much faster."""
-        names = self.cut_type.names
-        start = 1 if len({cut[0] for cut in self.cuts}) == 1 else 0
-        distinct = len(set(self.cuts))
-        end = next(end for end in range(2, len(names) + 1) if len({cut[:end] for cut in self.cuts}) == distinct)
-        return names[start:end]
+            last = F.get(_constant([len(cuts) + 1 for cuts in self.cuts.values()], INT), self._key_no)
+            slices = F.coalesce(F.sequence(F.lit(1), last), slices)
+        return sliced.join(table.withColumn(SLICE, F.explode(slices)), [*self.keys, SLICE], how).drop(SLICE)
+
+    @property
+    def _key_no(self) -> Column:
+        """The place of a heavy key in ``cuts``; null for other keys."""
+        place = F.array_position(_constant(list(self.cuts), LONG), _key_hash(self.keys))
+        return F.when(self.is_heavy, place.cast("int") - 1)
+
+    def _deciding_columns(self) -> int:
+        """How many leading order columns tell all cuts apart. It is one unless many rows tie in it."""
+        width = 1
+        while any(len({cut[:width] for cut in cuts}) < len(set(cuts)) for cuts in self.cuts.values()):
+            width += 1
+        return width
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
+
+
+def _constant(items: list, item_type: DataType) -> Column:
+    """An array literal. As JSON it reaches the JVM in one call instead of one call per item."""
+    return F.from_json(F.lit(json.dumps(items, default=datetime.isoformat)), ArrayType(item_type))

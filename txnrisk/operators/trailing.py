@@ -2,7 +2,7 @@
 
 Spark evaluates a sliding frame by aggregating it anew for every row, which is quadratic for a busy
 account, and a frame cannot reach into another slice. Everything here is therefore reduced to
-running aggregates, with helper rows that mark when a value enters and leaves the period.
+growing frames. Heavy keys also get helper rows that mark when a value enters and leaves the period.
 """
 
 from __future__ import annotations
@@ -118,24 +118,31 @@ def _reduce_max(rows: DataFrame, slicing: Slicing, name: str, measure: TrailingM
     def block(instant: Column) -> Column:
         return instant - F.pmod(instant, F.lit(span))
 
-    def ranked(rank: Column) -> Column:
-        return F.struct(rank.alias("rank"), F.col(name).alias("value"))
+    # Led by a rank, a maximum prefers the latest block among entries and the earliest among exits.
+    entry = F.struct(block(now + 1).alias("rank"), F.col(name).alias("value"))
+    departure = F.struct((-block(now + span)).alias("rank"), F.col(name).alias("value"))
 
-    def helper(instant: Column, entry: Column | None, departure: Column | None) -> Column:
-        return F.struct(instant.alias(time), F.lit(entry).alias(entered), F.lit(departure).alias(leaving))
+    def peak(best_entry: Column, best_departure: Column) -> Column:
+        return F.greatest(
+            F.when(best_entry["rank"] == block(now), best_entry["value"]),
+            F.when(best_departure["rank"] == -block(now), best_departure["value"]),
+        )
 
-    def in_own_block(column: str, rank: Column) -> Column:
-        return F.when(F.col(column)["rank"] == rank, F.col(column)["value"])
+    window = Window.partitionBy(*keys, SLICE)
+    in_one_slice = peak(
+        F.max(entry).over(window.orderBy(now).rangeBetween(Window.unboundedPreceding, -1)),
+        F.max(departure).over(window.orderBy(now.desc()).rangeBetween(Window.unboundedPreceding, span)),
+    )
+    if not slicing.cuts:
+        return _Reduction(None, {}, {name: in_one_slice})
 
-    instants = rows.select(*keys, time, name)
-    if slicing.cuts:
-        heavy = instants.where(slicing.is_heavy).groupBy(*keys, time).agg(F.max(name).alias(name))
-        instants = instants.where(~slicing.is_heavy).unionByName(heavy)
     marks = F.array(
-        helper(now + 1, ranked(block(now + 1)), None), helper(now + span + 1, None, ranked(-block(now + span)))
+        F.struct((now + 1).alias(time), entry.alias(entered), F.lit(None).alias(leaving)),
+        F.struct((now + span + 1).alias(time), F.lit(None).alias(entered), departure.alias(leaving)),
     )
+    instants = rows.where(slicing.is_heavy).groupBy(*keys, time).agg(F.max(name).alias(name))
     return _Reduction(
         instants.select(*keys, F.inline(marks)),
-        {entered: Highest(F.col(entered), "before"), leaving: Highest(F.col(leaving), "after")},
-        {name: F.greatest(in_own_block(entered, block(now)), in_own_block(leaving, -block(now)))},
+        {leaving: Highest(F.col(leaving), "after"), entered: Highest(F.col(entered), "before")},
+        {name: F.when(F.col(SLICE) == 0, in_one_slice).otherwise(peak(F.col(entered), F.col(leaving)))},
     )

@@ -27,11 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not runs_on_one_machine(spark):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or current.rsplit("/", 1)[0] != files.qualified(spark, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="txnrisk-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
     return context.getCheckpointDir()
 
 
