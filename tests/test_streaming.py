@@ -14,9 +14,16 @@ from txnrisk.sources.tables import Tables
 from txnrisk.streaming import results_sql
 from txnrisk.streaming.feed import FeedIngest, PaymentScorer
 from txnrisk.streaming.outcomes import OutcomeTracker
-from txnrisk.streaming.replay import Inbox
+from txnrisk.streaming.replay import Replay
 from txnrisk.streaming.requests import RequestScorer
 from txnrisk.streaming.retraining import stream_retrain_and_swap
+from txnrisk.streaming.transactions import stream_velocity_alerts
+
+
+def deliver(rows, inbox):
+    """Add rows to a folder, and return the stream of that folder."""
+    rows.write.mode("append").parquet(str(inbox))
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(str(inbox))
 
 
 @pytest.fixture
@@ -29,10 +36,9 @@ def interrupted(monkeypatch, tmp_path):
     """Run a stream over two deliveries, stopping it once just before a table commits the second."""
 
     def run(start, deliveries, table) -> None:
-        inbox = Inbox.for_replay(deliveries[0], str(tmp_path / "inbox"))
-        inbox.deliver(deliveries[0])
-        start(inbox.stream()).awaitTermination()
-        inbox.deliver(deliveries[1])
+        stream = deliver(deliveries[0], tmp_path / "inbox")
+        start(stream).awaitTermination()
+        deliver(deliveries[1], tmp_path / "inbox")
         commit = files.touch
 
         def stop_at_table(spark, path):
@@ -42,8 +48,8 @@ def interrupted(monkeypatch, tmp_path):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
             patch.setattr(files, "touch", stop_at_table)
-            start(inbox.stream()).awaitTermination()
-        start(inbox.stream()).awaitTermination()
+            start(stream).awaitTermination()
+        start(stream).awaitTermination()
 
     return run
 
@@ -81,11 +87,10 @@ def test_payment_decisions_do_not_depend_on_batch_sizes(spark, tables, tmp_path,
 
 def test_a_replaced_score_is_taken_out_of_its_day_once(spark, tables, tmp_path, interrupted):
     tracker = OutcomeTracker(spark, str(tmp_path))
-    labels = Inbox.for_replay(tables.transactions, str(tmp_path / "labels"))
-    labels.deliver(tables.transactions)
+    labels = deliver(tables.transactions, tmp_path / "labels")
     deliveries = [tables.score_log.where("score_id % 2 = 0"), tables.score_log]
 
-    interrupted(lambda scores: tracker.start(scores, labels.stream()), deliveries, tracker.days)
+    interrupted(lambda scores: tracker.start(scores, labels), deliveries, tracker.days)
 
     assert_matches_sql(tracker.days.read(), results_sql.DAILY_OUTCOMES, tables.folder)
 
@@ -105,6 +110,17 @@ def test_a_better_model_takes_over_while_every_request_is_answered(spark, sample
     assert set(rows_of(answers.where("bundle_name = 'retrained_1'").drop("bundle_name"))) <= set(rows_of(in_bulk))
 
 
-def test_a_used_folder_is_refused_for_a_replay(tables, tmp_path):
-    with pytest.raises(FileExistsError):
-        Inbox.for_replay(tables.feed, str(tmp_path))
+def test_a_stopped_replay_goes_on_where_it_was(spark, tables, tmp_path, monkeypatch):
+    deliver_part = Replay.deliver
+
+    def stop_after_second(replay, number):
+        deliver_part(replay, number)
+        if number == 1:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Replay, "deliver", stop_after_second)
+        stream_velocity_alerts(spark, tables.folder, str(tmp_path))
+    alerts = stream_velocity_alerts(spark, tables.folder, str(tmp_path))
+
+    assert_matches_sql(alerts, results_sql.VELOCITY_ALERTS, tables.folder)

@@ -6,15 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from txnrisk.functions.draws import DEFAULT_SEED
-from txnrisk.functions.labels import DEFAULT_THRESHOLD, is_fraud
+from txnrisk.functions.labels import DEFAULT_THRESHOLD, is_fraud, predicts_fraud
 from txnrisk.ml import layout
-from txnrisk.ml.bundle import Bundle
 from txnrisk.ml.classes import ClassCounts
 from txnrisk.ml.fitting import QUICK_BOOSTING, Boosting, LinearModel, fit_boosted, fit_logistic
 from txnrisk.ml.scaling import Scaler
@@ -26,12 +26,25 @@ from txnrisk.operators import metrics
 from txnrisk.parallel import concurrently
 from txnrisk.schemas import DOUBLE, LABEL, LONG, schema_of
 from txnrisk.sources.tables import small_table
+from txnrisk.workspace import materialize
 
 _BACKTEST_SCHEMA = schema_of(
     txn_id=LONG, test_month=DateType(), is_fraud=LABEL, n_train=LONG, n_train_fraud=LONG, fraud_probability=DOUBLE
 )
 
 
+class Assessment(NamedTuple):
+    """One model's ROC area, which is undefined if a class is missing, and its threshold of highest F1."""
+
+    roc_auc: float | None
+    threshold: float
+
+    @classmethod
+    def of(cls, scores: DataFrame) -> Assessment:
+        area, best = metrics.score_curve(scores, []).agg(metrics.area_under_curve(), metrics.best_f1_point()).first()
+        return cls(area, best.threshold if best else DEFAULT_THRESHOLD)
+
+
 @dataclass(frozen=True)
 class Experiment:
     """A feature table divided by ``split_name``, and the inputs that models see of it.
@@ -88,17 +101,9 @@ class Experiment:
         """Trees for which both classes weigh the same; no neighbours are searched and no rows added."""
         return fit_boosted(self.training, self.columns, settings, self.counts.fraud_weight)
 
-    def test_area(self, model: TreeModel) -> float | None:
-        """A model's ROC area on the test side; none if a class is missing there."""
-        return metrics.roc_area(self._test_curve(model), []).first().roc_auc
-
-    def bundle(self, name: str, model: TreeModel) -> Bundle:
-        """A model with the threshold that gives it the highest F1 on the test side."""
-        threshold = metrics.best_f1(self._test_curve(model), []).first().threshold
-        return Bundle(name, model, DEFAULT_THRESHOLD if threshold is None else threshold, self.scaler)
-
-    def _test_curve(self, model: TreeModel) -> DataFrame:
-        return metrics.score_curve(as_scores(with_probability(self.with_columns(model.columns).test, model)), [])
+    def assess(self, model: TreeModel) -> Assessment:
+        """Judge any tree model, whatever its columns, on the test side."""
+        return Assessment.of(as_scores(with_probability(self.with_columns(model.columns).test, model)))
 
 
 def as_scores(predictions: DataFrame, *keep: str) -> DataFrame:
@@ -111,6 +116,28 @@ def stack(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [table.withColumn(column, F.lit(name)) for name, table in tables.items()])
 
 
+def compare_variants(linear: DataFrame, boosted: DataFrame) -> tuple[DataFrame, float]:
+    """The results of both models' scores at the default cut and of the boosted one tuned, and that threshold."""
+    linear_fit, boosted_fit = concurrently(linear.sparkSession, [partial(Assessment.of, s) for s in (linear, boosted)])
+
+    def outcomes(scores: DataFrame, fit: Assessment, tuned: bool = False) -> DataFrame:
+        flagged = F.col("score") >= fit.threshold if tuned else predicts_fraud(F.col("score"))
+        return scores.agg(*metrics.outcome_counts(flagged)).withColumns(
+            {
+                "threshold": F.lit(fit.threshold if tuned else DEFAULT_THRESHOLD),
+                "fraud_f1": metrics.f1_score(F.col("tp"), F.col("fp") + F.col("fn")),
+                "roc_auc": F.lit(fit.roc_auc).cast(DOUBLE),
+            }
+        )
+
+    variants = {
+        "logistic": outcomes(linear, linear_fit),
+        "boosted": outcomes(boosted, boosted_fit),
+        "boosted_tuned": outcomes(boosted, boosted_fit, tuned=True),
+    }
+    return materialize(stack(variants, "model_variant")), boosted_fit.threshold
+
+
 def monthly_backtest(features: DataFrame, settings: Boosting = QUICK_BOOSTING) -> DataFrame:
     """Score each calendar month with class-weighted trees fitted on the months before it."""
     columns = layout.fit_columns(features)

@@ -16,6 +16,7 @@ from txnrisk.functions.arrays import count_leading
 from txnrisk.functions.labels import DEFAULT_THRESHOLD
 from txnrisk.functions.numbers import share
 from txnrisk.operators.joins import lookup
+from txnrisk.operators.metrics import class_totals
 from txnrisk.workspace import materialize
 
 QUANTILES = 255
@@ -53,8 +54,7 @@ def bounded_roc_area(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     estimate = F.sum(legits * (F.col("tp") - frauds / 2))
     doubt = F.sum(F.when(~F.col("on_edge"), legits * frauds / 2).otherwise(0.0))
     return bins.groupBy(*by).agg(
-        F.sum("frauds").alias("n_fraud"),
-        F.sum("legits").alias("n_legit"),
+        *class_totals(),
         F.try_divide(estimate, pairs).alias("auc_estimate"),
         F.try_divide(estimate - doubt, pairs).alias("auc_low"),
         F.try_divide(estimate + doubt, pairs).alias("auc_high"),

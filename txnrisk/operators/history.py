@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.behaviour import minutes_since
 from txnrisk.functions.numbers import cents, from_cents, is_finite
-from txnrisk.functions.time import DAY, HOUR, epoch_micros
+from txnrisk.functions.time import DAY, HOUR, epoch_micros, from_epoch_micros
 from txnrisk.operators.joins import lookup
 from txnrisk.operators.running import Highest, Total
 from txnrisk.operators.slicing import Slicing
@@ -75,7 +75,10 @@ def history_since(transactions: DataFrame, since: DataFrame) -> DataFrame:
             F.sum("_cents").alias("_cents"),
         )
     )
-    return rows.where(~is_settled).unionByName(summaries, allowMissingColumns=True)
+    # Implied by the other condition, but this one reaches the scan and skips the older row groups.
+    earliest = since.agg(from_epoch_micros(F.min("since_micros") - DAY)).scalar()
+    recent = rows.where(~is_settled & (F.col("txn_ts") >= earliest))
+    return recent.unionByName(summaries, allowMissingColumns=True)
 
 
 def earliest_per_customer(payments: DataFrame) -> DataFrame:

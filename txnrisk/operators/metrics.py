@@ -48,25 +48,32 @@ def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("_descending", SLICE)
 
 
-def roc_area(curve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The share of fraud and legitimate pairs in which the fraud scores higher, ties counting half."""
+def area_under_curve() -> Column:
+    """Aggregate of a curve: the share of fraud and legitimate pairs that the fraud wins, ties counting half."""
     twice_won = F.col("legits").cast(WIDE_INTEGER) * (2 * F.col("tp") - F.col("frauds"))
     pairs = F.sum("frauds").cast("double") * F.sum("legits")
-    return curve.groupBy(*by).agg(
-        F.sum("frauds").alias("n_fraud"),
-        F.sum("legits").alias("n_legit"),
-        F.try_divide(F.sum(twice_won).cast("double"), 2 * pairs).alias("roc_auc"),
-    )
+    return F.try_divide(F.sum(twice_won).cast("double"), 2 * pairs)
 
 
-def best_f1(curve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The point of the curve with the highest F1, the lowest threshold on ties, and its four counts."""
+def best_f1_point() -> Column:
+    """Aggregate of a curve: its point with the highest F1, the lowest threshold on ties."""
     point = F.struct("threshold", "fraud_precision", "fraud_recall", "f1", "tp", "fp")
-    best = curve.groupBy(*by).agg(
-        F.max_by(point, F.struct("f1", -F.col("threshold"))).alias("best"),
-        F.sum("frauds").alias("n_fraud"),
-        F.sum("legits").alias("n_legit"),
-    )
+    return F.max_by(point, F.struct("f1", -F.col("threshold")))
+
+
+def class_totals() -> list[Column]:
+    """Aggregates of a curve: the number of scores of each class."""
+    return [F.sum("frauds").alias("n_fraud"), F.sum("legits").alias("n_legit")]
+
+
+def roc_area(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each model's class counts and exact ROC area, which is null if a class is missing."""
+    return curve.groupBy(*by).agg(*class_totals(), area_under_curve().alias("roc_auc"))
+
+
+def best_f1(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each model's threshold of highest F1, with its measures and four outcome counts."""
+    best = curve.groupBy(*by).agg(*class_totals(), best_f1_point().alias("best"))
     return best.select(
         *by,
         "best.*",

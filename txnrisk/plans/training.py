@@ -8,21 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.labels import DEFAULT_THRESHOLD, predicts_fraud
+from txnrisk.functions.labels import predicts_fraud
 from txnrisk.ml import explain, scoring
+from txnrisk.ml.bundle import Bundle
 from txnrisk.ml.classes import ClassCounts, balance_report
 from txnrisk.ml.fitting import Boosting, fit_logistic
 from txnrisk.ml.scoring import with_probability
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM
-from txnrisk.ml.training import Experiment, as_scores, monthly_backtest, stack
+from txnrisk.ml.training import Experiment, as_scores, compare_variants, monthly_backtest, stack
 from txnrisk.operators import metrics
 from txnrisk.parallel import concurrently
 from txnrisk.plans.run import Run
 from txnrisk.plans.scoring import answer_requests
 from txnrisk.schemas import DOUBLE, NUMERIC_FEATURES, TEXT, schema_of
 from txnrisk.sources.tables import small_table
-from txnrisk.workspace import materialize
 
+_BUNDLE_NAME = "boosted_trees"
 _VARIANT = ["model_variant"]
 _COEFFICIENTS_SCHEMA = schema_of(column_name=TEXT, coefficient=DOUBLE, objective=DOUBLE)
 
@@ -32,26 +33,30 @@ def train_fraud_model(
 ) -> DataFrame:
     """Fit both classifiers on one split, tune, explain and save the boosted one, and return the test results.
 
-    Beside the bundle in ``model`` it stores the class balance, the per-class report, the test rows'
-    attributions and the most influential inputs.
+    Beside the bundle in ``model`` it stores the class balance, the per-class report, the confusion
+    matrices, the test rows' scores and attributions, and the most influential inputs.
     """
     run = Run(spark, data_dir, output_dir)
     experiment = Experiment.stratified(run.stored_features())
     fits = [experiment.oversampled_logistic, partial(experiment.oversampled_trees, Boosting(trees=trees))]
     linear, boosted = concurrently(spark, fits)
-    bundle = experiment.bundle("boosted_trees", boosted)
-    run.bundle_store.save(bundle)
 
     explained = explain.with_attributions(with_probability(experiment.test, boosted), boosted)
-    explained = run.outputs.store("test_attributions", explained.drop("txn_ts", "split_name", "features"))
-    run.outputs.store("top_features", explain.most_influential(explained, boosted.columns))
+    linear_scores = with_probability(experiment.scaler.transform(experiment.test), linear)
+    explained, linear_scores = run.outputs.store_all(
+        test_attributions=explained.select("txn_id", "is_fraud", "fraud_probability", "margin", "base_value", "shap"),
+        test_baseline_scores=linear_scores.select("txn_id", "is_fraud", "fraud_probability"),
+    )
+    results, threshold = compare_variants(as_scores(linear_scores), as_scores(explained))
+    run.bundle_store.save(Bundle(_BUNDLE_NAME, boosted, threshold, experiment.scaler))
 
-    linear_scores = as_scores(with_probability(experiment.scaler.transform(experiment.test), linear))
-    results = materialize(_test_results(materialize(linear_scores), as_scores(explained), bundle.threshold))
-    run.outputs.store("classification_report", metrics.class_report(results, _VARIANT))
     test = ClassCounts.of(experiment.test)
-    run.outputs.store("class_balance", balance_report(spark, ClassCounts.of(experiment.rows), test))
-
+    run.outputs.store_all(
+        class_balance=balance_report(spark, ClassCounts.of(experiment.rows), test),
+        classification_report=metrics.class_report(results, _VARIANT),
+        confusion_matrix=metrics.confusion_cells(results, _VARIANT),
+        top_features=explain.most_influential(explained, boosted.columns),
+    )
     sizes = {
         "n_train": experiment.counts.total,
         "n_balanced": experiment.counts.oversampled.total,
@@ -71,7 +76,8 @@ def train_save_and_serve(
     """
     run = Run(spark, data_dir, output_dir)
     experiment = Experiment.stratified(run.stored_features())
-    fitted = experiment.bundle("boosted_trees", experiment.oversampled_trees(Boosting(trees=trees)))
+    model = experiment.oversampled_trees(Boosting(trees=trees))
+    fitted = Bundle(_BUNDLE_NAME, model, experiment.assess(model).threshold, experiment.scaler)
     run.bundle_store.save(fitted)
     answers = answer_requests(run, run.bundle_store.load())
     before = scoring.score(run.request_features(), fitted)
@@ -162,28 +168,3 @@ def _predictions(scored: DataFrame, context: str) -> DataFrame:
 def _judged_rows(experiment: Experiment) -> DataFrame:
     """The held-out rows; none if training lacks a class, since class weights are then undefined."""
     return experiment.test.where(F.lit(experiment.counts.has_both))
-
-
-def _test_results(linear: DataFrame, boosted: DataFrame, tuned_threshold: float) -> DataFrame:
-    """Outcome counts, F1 and ROC area of both models, and of the boosted one at its tuned threshold."""
-
-    def area(scores: DataFrame) -> float | None:
-        return metrics.roc_area(metrics.score_curve(scores, []), []).first().roc_auc
-
-    def outcomes(scores: DataFrame, roc_auc: float | None, tuned: float | None = None) -> DataFrame:
-        flagged = predicts_fraud(F.col("score")) if tuned is None else F.col("score") >= tuned
-        return scores.agg(*metrics.outcome_counts(flagged)).withColumns(
-            {
-                "threshold": F.lit(DEFAULT_THRESHOLD if tuned is None else tuned),
-                "fraud_f1": metrics.f1_score(F.col("tp"), F.col("fp") + F.col("fn")),
-                "roc_auc": F.lit(roc_auc).cast(DOUBLE),
-            }
-        )
-
-    boosted_area = area(boosted)
-    variants = {
-        "logistic": outcomes(linear, area(linear)),
-        "boosted": outcomes(boosted, boosted_area),
-        "boosted_tuned": outcomes(boosted, boosted_area, tuned_threshold),
-    }
-    return stack(variants, *_VARIANT)

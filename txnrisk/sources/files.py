@@ -43,3 +43,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")

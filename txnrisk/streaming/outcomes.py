@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from txnrisk.operators.score_log import valid_scores
 from txnrisk.plans.run import Run
 from txnrisk.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from txnrisk.sources.versioned import VersionedTable
-from txnrisk.streaming.replay import Inbox, deliveries
+from txnrisk.streaming.replay import Replay, play
 from txnrisk.streaming.runner import start_stream
 from txnrisk.workspace import materialize
 
@@ -65,12 +63,9 @@ class OutcomeTracker:
 def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match streamed scores with streamed labels, and return each model's hits and misses per day."""
     run = Run(spark, data_dir, output_dir)
-    folder, log, transactions = run.path("daily_confusion"), run.inputs.score_log, run.inputs.transactions
+    folder = run.path("daily_confusion")
     tracker = OutcomeTracker(spark, folder)
-    scores, labels = Inbox.for_replay(log, f"{folder}/score_inbox"), Inbox.for_replay(transactions, f"{folder}/label_inbox")
-    for parts in zip_longest(deliveries(log, "score_id"), deliveries(transactions, "txn_id")):
-        for inbox, part in zip((scores, labels), parts):
-            if part is not None:
-                inbox.deliver(part)
-        tracker.start(scores.stream(), labels.stream()).awaitTermination()
+    scores = Replay(run.inputs.score_log, "score_id", f"{folder}/scores")
+    labels = Replay(run.inputs.transactions, "txn_id", f"{folder}/labels")
+    play(tracker.start, scores, labels)
     return tracker.days.read()
