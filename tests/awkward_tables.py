@@ -15,6 +15,7 @@ from txnrisk import schemas
 
 BUSY = 1
 CUSTOMERS = range(1, 21)
+RISKS = ["low", "?"]
 CITIES = ["Alderby", "alderby", "Alderby\xa0", "\tÉcrin", "écrin", "Ecrin", "", " ", 'Quay "3", West']
 # Offsets that land exactly on, and just beside, the ends of the trailing periods.
 EDGES = [
@@ -48,7 +49,7 @@ def write_awkward_tables(sample_dir: str, folder: Path) -> None:
 def _customers(draw: random.Random) -> list[tuple]:
     spends = ["0.00", "-4.00", "0.01", "12.50", "40.00"]
     return [
-        (number, draw.choice(CITIES), Decimal(spends[number % 5]), draw.choice(["dining", ""]), draw.choice(["low", "?"]))
+        (number, draw.choice(CITIES), Decimal(spends[number % 5]), draw.choice(["dining", ""]), draw.choice(RISKS))
         for number in CUSTOMERS
     ]
 
@@ -79,7 +80,8 @@ def _feed(draw: random.Random, stored: list[tuple]) -> list[tuple]:
         _payment(draw, draw.randrange(1900, 2400), draw.choice([BUSY, draw.randrange(2, 23)]), _time(draw))
         for _ in range(600)
     ]
-    payments += stored[:5] + [payment(None), payment(1, amount=None), payment(2, city="x" * 51), payment(3, merchant=-9)]
+    payments += stored[:5]
+    payments += [payment(None), payment(1, amount=None), payment(2, city="x" * 51), payment(3, merchant=-9)]
     payments += [payment(5000, city="𝔵" * 50), payment(5001, customer=None, merchant=-9)]
     messages = [(-number, at(days=60, hours=draw.randrange(150)), *row) for number, row in enumerate(payments)]
     return messages + messages[::7]
@@ -115,7 +117,7 @@ def _csv_lines() -> list[tuple]:
             *["8,7,7,5,2025-01-01 00:00:00,Alderby,0"] * 300,
         ],
     }
-    lines = [(*file, number, text) for file, texts in files.items() for number, text in enumerate(["header", *texts], 1)]
+    lines = [(*file, *line) for file, texts in files.items() for line in enumerate(["header", *texts], 1)]
     return [(100_000 + number, *line) for number, line in enumerate(lines)]
 
 
@@ -140,7 +142,12 @@ def _scores(draw: random.Random, payments: int) -> list[tuple]:
         "broken": lambda: draw.choice([math.nan, None, 1.5]),
     }
     entries = [
-        (draw.choice([draw.randrange(payments + 50), draw.randrange(payments), 5, None]), name, score(), at(days=day % 3))
+        (
+            draw.choice([draw.randrange(payments + 50), draw.randrange(payments), 5, None]),
+            name,
+            score(),
+            at(days=day % 3),
+        )
         for name, score in models.items()
         for day in range(900)
     ]
@@ -164,6 +171,11 @@ def _logins(draw: random.Random) -> list[tuple]:
 def _events(draw: random.Random) -> list[tuple]:
     values = [0.0, 2.5, -2.5, 7.0, math.nan, math.inf, None]
     return [
-        (draw.randrange(20), draw.choice([START, _time(draw), _time(draw), None]), draw.choice([-1, -1, -2, None]), value)
+        (
+            draw.randrange(20),
+            draw.choice([START, _time(draw), _time(draw), None]),
+            draw.choice([-1, -1, -2, None]),
+            value,
+        )
         for value in values * 300
     ]

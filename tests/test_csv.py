@@ -50,7 +50,8 @@ def test_each_bad_line_is_quarantined_under_its_first_fault(spark, delivery, tmp
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantined_lines.parquet"))
     refused = [(number, *line) for number, line in enumerate(TRANSACTION_LINES.items(), 2) if line[1]]
-    assert sorted(quarantine.where("file_kind = 'transactions'").select("line_no", "line_text", "reason").collect()) == refused
+    transaction_lines = quarantine.where("file_kind = 'transactions'").select("line_no", "line_text", "reason")
+    assert sorted(transaction_lines.collect()) == refused
     assert rows_of(Tables(spark, str(tmp_path)).transactions.where("txn_id < 20")) == [
         (1, 1, 1, Decimal("45.13"), datetime(2025, 1, 1, 10, 0, 0, 250000), ' Quay "3", West', 0),
         (2, 1, 1, Decimal("-0.01"), datetime(2025, 1, 1, 10), "", 1),
@@ -75,13 +76,18 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
         (tmp_path / f"merchants_{name}.csv").write_text("".join(f"{name}{number}\n" for number in range(1, 201)))
     lines = read_delivery(spark, str(tmp_path)).orderBy("line_id").collect()
     assert [(line.line_id, line.line_no, line.line_text) for line in lines] == [
-        (start + number, number, f"{name}{number}") for start, name in ((0, "a"), (200, "b")) for number in range(1, 201)
+        (start + number, number, f"{name}{number}")
+        for start, name in ((0, "a"), (200, "b"))
+        for number in range(1, 201)
     ]
 
 
 def test_export_reads_back_exactly_and_in_order(spark, tmp_path):
     cities = ["", " ", '""', '"', " a\t", "a,b", "\\", '\\"', "#1", "null", "two\nlines", "a\r\nb", "Вельд\xa0", "'"]
-    rows = [payment(-number, at(days=35, hours=2.5, microseconds=number), "-0.10", city=city) for number, city in enumerate(cities)]
+    rows = [
+        payment(-number, at(days=35, hours=2.5, microseconds=number), "-0.10", city=city)
+        for number, city in enumerate(cities)
+    ]
     write_csv(small_table(spark, rows[::-1], schemas.TRANSACTIONS), str(tmp_path / "out"), ["txn_ts", "txn_id"])
     read_back = read_csv(spark, str(tmp_path / "out"), schemas.TRANSACTIONS, numbered=True)
     assert sorted(rows_of(read_back), key=lambda row: row[-1]) == [(*row, number) for number, row in enumerate(rows, 1)]
@@ -91,4 +97,5 @@ def test_an_export_loads_again_as_the_same_tables(spark, awkward_dir, tmp_path):
     loading.csv_export(spark, awkward_dir, str(tmp_path))
     assert loading.csv_load_quarantine(spark, str(tmp_path / "csv"), str(tmp_path)).isEmpty()
     for kind in schemas.CSV_KINDS:
-        assert rows_of(getattr(Tables(spark, str(tmp_path)), kind)) == rows_of(getattr(Tables(spark, awkward_dir), kind))
+        loaded, original = (getattr(Tables(spark, folder), kind) for folder in (str(tmp_path), awkward_dir))
+        assert rows_of(loaded) == rows_of(original)

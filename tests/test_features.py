@@ -59,7 +59,10 @@ def test_features_at_period_ends_ties_and_cold_starts(features_of):
 
 
 def test_class_means_skip_null_ratios(features_of):
-    assert rows_of(profiling.class_means(features_of(PAYMENTS))) == [(0, 5, 2.0, 1.18, 0.2, 0.6), (1, 2, 1.0, 10.0, 0.5, 1.0)]
+    assert rows_of(profiling.class_means(features_of(PAYMENTS))) == [
+        (0, 5, 2.0, 1.18, 0.2, 0.6),
+        (1, 2, 1.0, 10.0, 0.5, 1.0),
+    ]
 
 
 def test_later_and_orphaned_payments_change_no_earlier_row(features_of):
@@ -69,7 +72,8 @@ def test_later_and_orphaned_payments_change_no_earlier_row(features_of):
 
 def test_windows_and_customer_join_share_one_shuffle(spark, awkward_dir, small_slices, no_broadcast, capsys):
     Run(spark, awkward_dir).derive_features().explain()
-    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(customer_id" in line]
+    plan = capsys.readouterr().out.splitlines()
+    shuffles = [line for line in plan if "Exchange hashpartitioning(customer_id" in line]
     # One each for the payments, the customers and the heavy customers' slice totals.
     assert sum("_slice" in line for line in shuffles) == 3
 
@@ -77,7 +81,8 @@ def test_windows_and_customer_join_share_one_shuffle(spark, awkward_dir, small_s
 def test_refresh_derives_only_what_a_change_touches(spark, dimensions, features_of):
     stored = materialize(features_of(PAYMENTS))
     late = payment(8, at(hours=1, minutes=30), "1.00")
-    changed = feed.refreshed_features(stored, small_table(spark, [late, PAYMENTS[6]], schemas.TRANSACTIONS), *dimensions)
+    arrivals = small_table(spark, [late, PAYMENTS[6]], schemas.TRANSACTIONS)
+    changed = feed.refreshed_features(stored, arrivals, *dimensions)
     assert rows_of(changed) == rows_of(features_of([*PAYMENTS, late]).where("txn_id IN (4, 5, 8)"))
 
 

@@ -48,7 +48,7 @@ def test_weeks_start_on_sunday_or_monday(evaluate):
 
 
 def test_only_requests_overlook_case_and_padding(evaluate):
-    pairs = [(text, "Écrin") for text in ("Écrin", "éCRIN", "\xa0Écrin\t　", "Ecrin", "Alderby", "")]
+    pairs = [(text, "Écrin") for text in ("Écrin", "éCRIN", "\xa0Écrin\t\u3000", "Ecrin", "Alderby", "")]
     assert evaluate(behaviour.differs(A, B), pairs, TEXT, TEXT) == [0, 1, 1, 1, 1, 1]
     assert evaluate(behaviour.request_differs(A, B), pairs, TEXT, TEXT) == [0, 0, 0, 1, 1, 1]
 
@@ -106,7 +106,8 @@ def test_quotient_is_rounded_once_and_away_from_zero(evaluate):
 def test_microseconds_follow_the_wall_clock(evaluate):
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 58, 7), datetime.min, datetime.max]
     rows = [(time,) for time in times]
-    assert evaluate(epoch_micros(A), rows, TIME) == [(time - datetime(1970, 1, 1)) // timedelta.resolution for time in times]
+    expected = [(time - datetime(1970, 1, 1)) // timedelta.resolution for time in times]
+    assert evaluate(epoch_micros(A), rows, TIME) == expected
     assert evaluate(from_epoch_micros(epoch_micros(A)) == F.col(A), rows, TIME) == [True] * len(times)
 
 
@@ -117,7 +118,9 @@ def test_binary_search_counts_leading_items(evaluate):
 
 def test_draws_are_uniform_and_independent(spark):
     draws = Draws(42, "id")
-    sample = spark.range(20_000).select(draws.uniform("x").alias("x"), draws.integer("die", 1, 6).alias("die")).toPandas()
+    drawn = {"x": draws.uniform("x"), "die": draws.integer("die", 1, 6)}
+    sample = spark.range(20_000).withColumns(drawn).toPandas()
     assert 0 <= sample.x.min() and sample.x.max() < 1 and sample.x.mean() == pytest.approx(0.5, abs=0.01)
-    assert sample.die.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(1, 7), 1 / 6), abs=0.01)
+    faces = sample.die.value_counts(normalize=True).to_dict()
+    assert faces == pytest.approx(dict.fromkeys(range(1, 7), 1 / 6), abs=0.01)
     assert abs(sample.x.corr(sample.die)) < 0.03

@@ -50,9 +50,14 @@ def test_roc_area_equals_the_share_of_won_pairs(spark, models, small_slices):
 
 
 def test_ties_go_to_the_lowest_threshold(spark):
-    scores = {"tie": ([0.9, 0.8, 0.7, 0.6], [1, 0, 1, 0]), "useless": ([0.9, 0.8, 0.7], [0, 0, 1]), "clean": ([0.4, 0.2], [0, 0])}
+    scores = {
+        "tie": ([0.9, 0.8, 0.7, 0.6], [1, 0, 1, 0]),
+        "useless": ([0.9, 0.8, 0.7], [0, 0, 1]),
+        "clean": ([0.4, 0.2], [0, 0]),
+    }
     curve = metrics.score_curve(score_table(spark, scores), BY)
-    assert rows_of(metrics.best_f1(curve, BY).select("model", "threshold")) == [("clean", 0.2), ("tie", 0.7), ("useless", 0.7)]
+    tuned = metrics.best_f1(curve, BY).select("model", "threshold")
+    assert rows_of(tuned) == [("clean", 0.2), ("tie", 0.7), ("useless", 0.7)]
     assert rows_of(metrics.cheapest_threshold(curve, BY, missed_cost=1, decline_cost=1)) == [
         ("clean", None, 0, 0, 0),
         ("tie", 0.7, 0, 1, 1),

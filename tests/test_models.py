@@ -46,7 +46,8 @@ def shapley_by_all_subsets(model: TreeModel, point) -> np.ndarray:
         worth = {known: expected_value(tree, point, known) for known in subsets}
         for known in subsets:
             for feature in tested - known:
-                values[feature] += (worth[known | {feature}] - worth[known]) / (len(tested) * math.comb(len(tested) - 1, len(known)))
+                weight = 1 / (len(tested) * math.comb(len(tested) - 1, len(known)))
+                values[feature] += weight * (worth[known | {feature}] - worth[known])
     return values
 
 
@@ -70,13 +71,14 @@ def test_margins_and_attributions_follow_their_definitions(spark, model):
     rows = explain.with_attributions(with_probability(vectors(spark, points), model), model).collect()
     assert len(rows) == len(points)
     for row in rows:
-        assert row.margin == pytest.approx(-0.3 + sum(expected_value(tree, row.features, range(6)) for tree in model.trees))
+        leaves = [expected_value(tree, row.features, range(len(COLUMNS))) for tree in model.trees]
+        assert row.margin == pytest.approx(-0.3 + sum(leaves))
         assert row.base_value + sum(row.shap) == pytest.approx(row.margin)
         assert row.shap == pytest.approx(shapley_by_all_subsets(model, row.features), abs=1e-12)
         assert row.shap[-1] == 0
 
 
-def test_rankings_break_ties_by_input_order(spark):
+def test_summaries_of_attributions_with_ties_and_zeros(spark):
     explained = vectors(spark, [[5.0, 6.0, 7.0, 8.0], [1.0, 2.0, 3.0, 4.0]]).withColumn(
         "shap", F.expr("if(txn_id = 0, array(0.5D, -2D, 0.5D, 0.75D), array(-0.5D, 0D, 0.5D, 0D))")
     )
@@ -90,6 +92,12 @@ def test_rankings_break_ties_by_input_order(spark):
         (2, "a", 0.5, -0.5, 0.5),
         (3, "c", 0.5, 0.5, 0.5),
     ]
+    assert sorted(explain.directions(explained, "abcd").collect()) == [
+        ("a", 1, 5.0, 1, 1.0),
+        ("b", 0, None, 1, 6.0),
+        ("c", 2, 5.0, 0, None),
+        ("d", 1, 8.0, 0, None),
+    ]
 
 
 def test_explanation_jobs_agree_with_the_deployed_models_scores(spark, sample_dir):
@@ -102,6 +110,9 @@ def test_explanation_jobs_agree_with_the_deployed_models_scores(spark, sample_di
     ranking = scoring.top_features(spark, sample_dir).collect()
     assert [(pytest.approx(row.mean_abs_shap), row.feature) for row in ranking] == influence
 
+    raising = {row.feature: row.n_raising for row in scoring.attribution_directions(spark, sample_dir).collect()}
+    assert raising == dict(zip(columns, (attributions > 0).sum(axis=0)))
+
     alerts = {row.request_id for row in scoring.score_requests(spark, sample_dir).where("decision = 'Fraud'").collect()}
     reasons = scoring.alert_reasons(spark, sample_dir).collect()
     assert alerts and sorted(row[:2] for row in reasons) == sorted((alert, no) for alert in alerts for no in (1, 2, 3))
@@ -111,7 +122,8 @@ def test_exported_trees_score_as_mllib_does_even_on_a_cut(spark, labelled_points
     def with_vector(points):
         return vectors(spark, points, frauds=60).withColumn("vector", array_to_vector("features"))
 
-    fitted = GBTClassifier(featuresCol="vector", labelCol="is_fraud", maxIter=4, maxDepth=4).fit(with_vector(labelled_points))
+    classifier = GBTClassifier(featuresCol="vector", labelCol="is_fraud", maxIter=4, maxDepth=4)
+    fitted = classifier.fit(with_vector(labelled_points))
     model = TreeModel(COLUMNS, export_trees(spark, fitted))
     splits = [node for tree in model.trees for node in tree.walk() if not node.is_leaf]
     on_cuts = [np.full(len(COLUMNS), cut) for node in splits for cut in (node.cut, math.nextafter(node.cut, -math.inf))]

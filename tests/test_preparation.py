@@ -19,14 +19,15 @@ from txnrisk.schemas import CATEGORICAL_FEATURES
 def neighbours_by_all_pairs(points, k=3):
     found = []
     for row, point in enumerate(points):
-        others = sorted((distance, other) for other, distance in enumerate(np.linalg.norm(points - point, axis=1)) if other != row)
+        distances = np.linalg.norm(points - point, axis=1)
+        others = sorted((distance, other) for other, distance in enumerate(distances) if other != row)
         found += [(row, place, other, float(distance)) for place, (distance, other) in enumerate(others[:k], 1)]
     return found
 
 
 @pytest.mark.parametrize(("frauds", "rows"), [(0, 2), (3, 10), (1_503, 200_001)])
 def test_split_holds_out_exactly_a_fifth_of_each_class(spark, frauds, rows):
-    table = spark.range(rows).selectExpr("id AS txn_id", f"CASE WHEN id < {frauds} THEN 1 ELSE id % 2 * 2 END AS is_fraud")
+    table = spark.range(rows).selectExpr("id AS txn_id", f"if(id < {frauds}, 1, id % 2 * 2) AS is_fraud")
     test = split_stratified(table).where("split_name = 'test'")
     assert test.agg(F.count_if(F.expr("is_fraud = 1")), F.count("*")).first() == (
         round(frauds / 5),
@@ -50,7 +51,8 @@ def test_scaler_leaves_constants_centred_and_indicators_alone(spark):
     points[:, 2] = 0.1
     table = vectors(spark, points).repartition(4)
     expected = points.copy()
-    expected[:, :11] = (points[:, :11] - points[:, :11].mean(axis=0)) / np.where(np.arange(11) == 2, 1, points[:, :11].std(axis=0))
+    deviations = np.where(np.arange(11) == 2, 1, points[:, :11].std(axis=0))
+    expected[:, :11] = (points[:, :11] - points[:, :11].mean(axis=0)) / deviations
 
     scaled = Scaler.fit(table).transform(table).orderBy("txn_id").collect()
 
@@ -59,7 +61,7 @@ def test_scaler_leaves_constants_centred_and_indicators_alone(spark):
 
 
 def test_free_text_is_refused_as_a_category(spark):
-    table = spark.range(layout.MAX_LEVELS).select(*[F.col("id").cast("string").alias(name) for name in CATEGORICAL_FEATURES])
+    table = spark.range(layout.MAX_LEVELS).selectExpr(*[f"string(id) AS {name}" for name in CATEGORICAL_FEATURES])
     with pytest.raises(ValueError, match="levels"):
         layout.fit_columns(table)
 

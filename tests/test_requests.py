@@ -61,7 +61,8 @@ def test_times_keep_their_wall_clock(through):
         "2025-01-01T23:00:00.5Z": (datetime(2025, 1, 1, 23, 0, 0, 500000), 0),
         "2025-01-01T23:00:00-00:30": (datetime(2025, 1, 1, 23), -30),
         "2025-01-01T23:00:00+05:45": (datetime(2025, 1, 1, 23), 345),
-        **dict.fromkeys(["2025-02-30T10:00:00Z", "2025-01-01", "2025-01-01T10:00", "2025-01-01T10:00:60"], (None, None)),
+        **dict.fromkeys(["2025-02-30T10:00:00Z", "2025-01-01T10:00:60"], (None, None)),
+        **dict.fromkeys(["2025-01-01", "2025-01-01T10:00"], (None, None)),
         **dict.fromkeys(["2025-01-01T10:00:00+0100", "2025-01-01T10:00:00.1234567", 1735725600], (None, None)),
     }
     parsed = through(requests.parse, [request_body(timestamp=written) for written in readings])
@@ -71,7 +72,8 @@ def test_times_keep_their_wall_clock(through):
 def test_every_failing_field_is_named(through):
     previous = "previous_txn_timestamp"
     cases = [
-        ({"city": "", "customer_avg_spend": 0, "txns_last_1h": 0, "customer_rolling_avg_amount": None, previous: None}, []),
+        ({"city": "", "customer_avg_spend": 0, "txns_last_1h": 0}, []),
+        ({"customer_rolling_avg_amount": None, previous: None}, []),
         ({"amount": 0, "city": ABSENT, "customer_risk_profile": "Low"}, ["amount", "city", "customer_risk_profile"]),
         ({"amount": ABSENT, "Amount": 5}, ["amount"]),
         ({"customer_avg_spend": -1, "txns_last_24h": None}, ["customer_avg_spend", "txns_last_24h"]),

@@ -39,7 +39,8 @@ def test_running_aggregates(spark, rows):
     result = with_running(table, Slicing.fit(table, ["key"], ["time", "id"]), **measures)
 
     def expected(row):
-        framed = [[other[3] for other in rows if other[0] == row[0] and holds(other[1:3], row[1:3])] for holds in frames.values()]
+        same_key = [other for other in rows if other[0] == row[0]]
+        framed = [[other[3] for other in same_key if holds(other[1:3], row[1:3])] for holds in frames.values()]
         return row[2], *(aggregate for values in framed for aggregate in (sum(values), max(values, default=None)))
 
     assert_same_rows(rows_of(result.select("id", *measures)), [expected(row) for row in rows])
@@ -59,7 +60,12 @@ def test_trailing_aggregates(spark, rows):
         return [other[3] for other in rows if other[0] == row[0] and first <= other[1] - row[1] <= last]
 
     expected = [
-        (row[2], sum(between(row, -SPAN, 0)), sum(between(row, -3 * SPAN, -1)), max(between(row, -SPAN, -1), default=None))
+        (
+            row[2],
+            sum(between(row, -SPAN, 0)),
+            sum(between(row, -3 * SPAN, -1)),
+            max(between(row, -SPAN, -1), default=None),
+        )
         for row in rows
     ]
     assert_same_rows(rows_of(result.select("id", "recent", "earlier", "peak")), expected)
@@ -79,6 +85,11 @@ def test_a_key_with_a_third_of_the_rows_is_cut_small(spark, time):
     assert sizes.where(F.col(SLICE) > 0).select("key").distinct().collect() == [(-1,)]
 
 
+def test_salted_lookup_matches_keys_of_different_widths(spark, small_slices, no_broadcast):
+    facts = spark.range(500).selectExpr("id % 2 AS key", "id")
+    assert lookup(facts, spark.range(2).selectExpr("int(id) AS key"), "key", spread_by="id").count() == 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("threshold", [10**9, 20_000, -1], ids=["small table", "few rows", "salted"])
 def test_lookup_equals_a_plain_join(spark, configure, small_slices, threshold, how):

@@ -40,6 +40,15 @@ def test_upserts_removals_and_compaction_keep_every_version_readable(table, rows
     assert rows_of(table.read(before=2)) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_an_older_row_written_later_does_not_win(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, key=["id"], newest_by=["text"])
+    table.upsert(rows((1, "m"), (2, "m"), (3, "m")))
+    table.upsert(rows((1, "a"), (2, "z")))
+    table.compact()
+    table.upsert(rows((2, "n"), (4, "a")))
+    assert rows_of(table.read()) == [(1, "m"), (2, "z"), (3, "m"), (4, "a")]
+
+
 def test_a_repeated_version_is_not_appended_twice(spark, tmp_path, rows):
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     for version in (0, 0, 1, 1):

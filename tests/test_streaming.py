@@ -67,10 +67,12 @@ def test_requests_are_answered_or_rejected_exactly_once(spark, tables, tmp_path,
 
 def test_older_versions_that_arrive_later_do_not_win(tables, tmp_path, interrupted):
     ingest = FeedIngest(tables, str(tmp_path))
+    deliveries = [tables.feed.where("message_id % 3 != 0"), tables.feed.where("message_id % 3 != 1")]
 
-    interrupted(ingest.start, [tables.feed.where("message_id % 3 != 0"), tables.feed.where("message_id % 3 != 1")], ingest.payments)
+    interrupted(ingest.start, deliveries, ingest.payments)
 
-    assert_matches_sql(ingest.payments.read().select("message_id"), f"SELECT message_id FROM ({feed_sql.CURRENT_MESSAGES})", tables.folder)
+    current = f"SELECT message_id FROM ({feed_sql.CURRENT_MESSAGES})"
+    assert_matches_sql(ingest.payments.read().select("message_id"), current, tables.folder)
     unsound = f"SELECT message_id FROM txn_feed EXCEPT SELECT message_id FROM ({feed_sql.SOUND_MESSAGES})"
     assert_matches_sql(ingest.quarantine.read().select("message_id"), unsound, tables.folder)
 

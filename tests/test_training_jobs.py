@@ -26,7 +26,8 @@ def relabelled(sample_dir, folder, label) -> str:
     for name in ("card_customers", "card_merchants"):
         shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
     payments = pq.read_table(f"{sample_dir}/card_transactions.parquet").to_pylist()
-    write_table(folder, "card_transactions", [tuple((row | {"is_fraud": label(row)}).values()) for row in payments], TRANSACTIONS)
+    rows = [tuple((row | {"is_fraud": label(row)}).values()) for row in payments]
+    write_table(folder, "card_transactions", rows, TRANSACTIONS)
     return str(folder)
 
 
@@ -36,7 +37,8 @@ def output(tmp_path_factory) -> str:
 
 
 def test_training_job_reports_and_stores_consistent_results(spark, training_dir, output):
-    report = {row.model_variant: row for row in training.train_fraud_model(spark, training_dir, output, TREES).collect()}
+    variants = training.train_fraud_model(spark, training_dir, output, TREES).collect()
+    report = {row.model_variant: row for row in variants}
 
     logistic, boosted, tuned = (report[name] for name in ("logistic", "boosted", "boosted_tuned"))
     assert logistic.roc_auc > 0.85 and tuned.roc_auc == boosted.roc_auc > 0.88
@@ -54,7 +56,8 @@ def test_training_job_reports_and_stores_consistent_results(spark, training_dir,
         15,
         12,
     ]
-    assert {row.n_rows for row in stored("class_balance").where("stage = 'balanced'").collect()} == {tuned.n_balanced / 2}
+    balanced = stored("class_balance").where("stage = 'balanced'").collect()
+    assert {row.n_rows for row in balanced} == {tuned.n_balanced / 2}
 
 
 def test_a_reloaded_bundle_answers_as_the_fitted_model_did(spark, sample_dir, tmp_path):
@@ -88,7 +91,10 @@ def test_backtest_scores_every_month_but_the_first(spark, training_dir, output):
 
 def test_held_out_labels_do_not_influence_the_model(spark, sample_dir, tmp_path):
     flipped = relabelled(sample_dir, tmp_path, lambda row: row["is_fraud"] ^ (row["txn_ts"] >= datetime(2025, 3, 14)))
-    scores = [sorted(training.class_weighted_trees(spark, tables).drop("is_fraud").collect()) for tables in (sample_dir, flipped)]
+    scores = [
+        sorted(training.class_weighted_trees(spark, tables).drop("is_fraud").collect())
+        for tables in (sample_dir, flipped)
+    ]
     assert scores[0] and scores[0] == scores[1]
 
 

@@ -49,8 +49,8 @@ class LinearModel:
 
     def margin(self, features: str) -> Column:
         """The log-odds of fraud for a vector of inputs."""
-        terms = F.zip_with(features, F.lit(list(self.coefficients)), lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        terms = [F.get(features, position) * weight for position, weight in enumerate(self.coefficients)]
+        return _balanced_sum([F.lit(self.intercept), *terms])
 
     def objective(self, rows: DataFrame, fraud_weight: float = 1.0) -> float:
         """What ``fit_logistic`` minimises, for this model on these rows."""
@@ -136,6 +136,12 @@ def _examples(rows: DataFrame, width: int, fraud_weight: float) -> tuple[DataFra
     return checkpoint(examples) if counts.has_both else examples, counts
 
 
+def _balanced_sum(terms: Sequence[Column]) -> Column:
+    """A sum whose expression stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+
+
 def _prior_margin(counts: ClassCounts) -> float:
     """With a class missing there is nothing to learn but the smoothed fraud rate."""
     return math.log((counts.fraud + 0.5) / (counts.legit + 0.5))

@@ -46,6 +46,7 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         features = F.col("features")
-        scaled = [(features[i] - mean) / deviation for i, (mean, deviation) in enumerate(zip(self.means, self.deviations))]
+        statistics = enumerate(zip(self.means, self.deviations))
+        scaled = [(features[position] - mean) / deviation for position, (mean, deviation) in statistics]
         indicators = F.slice(features, len(scaled) + 1, F.size(features))
         return rows.withColumn("features", F.concat(F.array(*scaled), indicators))

@@ -67,7 +67,9 @@ class CheckedDelivery:
         """The sound lines whose key is also on an earlier sound line of their kind."""
         key = F.coalesce(*[F.col(kind)[schema.names[0]] for kind, schema in CSV_KINDS.items()])
         sound = self._parsed.where(F.isnull("reason")).select(*_LINE, key.alias("key"))
-        uses = sound.groupBy("file_kind", "key").agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("uses"))
+        uses = sound.groupBy("file_kind", "key").agg(
+            F.min("line_id").alias("first_line_id"), F.count("*").alias("uses")
+        )
         repeats = lookup(sound, materialize(uses.where("uses > 1")), ["file_kind", "key"], spread_by="line_id")
         return repeats.where("line_id > first_line_id").select(*_LINE, F.lit("duplicate_key").alias("reason"))
 

@@ -21,7 +21,10 @@ def sharing_at_payment(transactions: DataFrame, logins: DataFrame) -> DataFrame:
     """Each payment's latest login, and how many other customers had used its device and address."""
     logins = logins.where(F.isnotnull("customer_id")).withColumn(MICROS, epoch_micros("login_ts"))
     sign_ins = logins.select(
-        "customer_id", MICROS, F.col("login_id").alias("_id"), F.struct(MICROS, "login_id", *_SHARING_COUNTS).alias("login")
+        "customer_id",
+        MICROS,
+        F.col("login_id").alias("_id"),
+        F.struct(MICROS, "login_id", *_SHARING_COUNTS).alias("login"),
     )
     payments = transactions.select("customer_id", epoch_micros("txn_ts").alias(MICROS), F.col("txn_id").alias("_id"))
     payments = _as_of(payments, materialize(sign_ins.distinct()), "customer_id", login=Highest(F.col("login")))
@@ -74,7 +77,8 @@ def _as_of(questions: DataFrame, facts: DataFrame, key: str, **measures: Running
 
 def _device_memberships(logins: DataFrame, customers: DataFrame) -> DataFrame:
     uses = logins.select("customer_id", "device_id").dropna()
-    known = lookup(uses.distinct(), customers.select("customer_id"), "customer_id", "left_semi", "device_id", source=uses)
+    ids = customers.select("customer_id")
+    known = lookup(uses.distinct(), ids, "customer_id", "left_semi", spread_by="device_id", source=uses)
     return known.toDF("node", "group")
 
 

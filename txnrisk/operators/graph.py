@@ -83,5 +83,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("is_child"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("is_child")
+    )
     return degrees.where("is_child AND degree > 1").isEmpty()

@@ -35,7 +35,8 @@ class FraudInjector:
         self._transactions, self._seed = transactions, seed
         self._profiles = customers.select("customer_id", "home_city", "avg_spend")
         self._customers = with_row_number(self._profiles, ["customer_id"], "_customer_no", start=0)
-        self._merchants = with_row_number(merchants.select("merchant_id"), ["merchant_id"], "_merchant_no", start=0)
+        numbered = with_row_number(merchants.select("merchant_id"), ["merchant_id"], "_merchant_no", start=0)
+        self._merchants = materialize(numbered)
         self._n_customers, self._n_merchants = customers.count(), merchants.count()
         self._stored = transactions.agg(
             F.min("txn_ts").cast("date").alias("first_day"),
@@ -105,7 +106,8 @@ class FraudInjector:
                 "is_fraud": F.lit(1).cast(LABEL),
             }
         )
-        return payments.join(self._merchants, "_merchant_no").select("origin", "case_no", "step_no", *TRANSACTIONS.names)
+        payments = payments.join(self._merchants, "_merchant_no")
+        return payments.select("origin", "case_no", "step_no", *TRANSACTIONS.names)
 
     @cached_property
     def _first_id(self) -> int:

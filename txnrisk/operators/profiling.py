@@ -57,7 +57,8 @@ def serving_differences(features: DataFrame, customers: DataFrame) -> DataFrame:
     """How often request-time rules, with weeks starting on Monday, disagree with the stored features."""
     stored_baseline = F.col("customer_rolling_avg_amount")
     # Only a baseline of 0 falls back on the profile, so only those few rows are joined.
-    with_profile = with_customer_profile(features.where(stored_baseline == 0), customers.select("customer_id", "avg_spend"))
+    spends = customers.select("customer_id", "avg_spend")
+    with_profile = with_customer_profile(features.where(stored_baseline == 0), spends)
     rows = features.where(stored_baseline != 0).unionByName(with_profile, allowMissingColumns=True)
     rows = rows.withColumn("baseline", behaviour.request_baseline(stored_baseline, F.col("avg_spend").cast("double")))
     served = {
@@ -125,7 +126,8 @@ def population_stability(stored: DataFrame, live: DataFrame) -> DataFrame:
 
     is_edge = deciles_within("stored_up_to") > deciles_within("stored_up_to - stored")
     edges = running.groupBy("feature", "n_stored", "n_live").agg(
-        *[F.sort_array(F.collect_list(F.when(is_edge, F.col(f"{side}_up_to")))).alias(side) for side in ("stored", "live")]
+        F.sort_array(F.collect_list(F.when(is_edge, F.col("stored_up_to")))).alias("stored"),
+        F.sort_array(F.collect_list(F.when(is_edge, F.col("live_up_to")))).alias("live"),
     )
 
     def bin_shares(side: str) -> Column:

@@ -6,6 +6,7 @@ small table with one row per slice, which is aggregated map-side and broadcast.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -18,18 +19,19 @@ from txnrisk.operators.slicing import SLICE, Slicing
 
 
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """An aggregate of ``value`` over a key's rows before, up to or after the current one, or all."""
 
     value: Column
     over: Literal["before", "through", "after", "all"] = "through"
 
+    @abstractmethod
     def aggregate(self, values: Column) -> Column:
-        raise NotImplementedError
+        """The aggregate function, which applies to values and to its own results alike."""
 
+    @abstractmethod
     def combine(self, inside: Column, outside: Column) -> Column:
         """Merge the results from inside and outside the row's slice; either may be null."""
-        raise NotImplementedError
 
     def inside_slice(self, slicing: Slicing) -> Column:
         """The result from the rows of the row's own slice."""
@@ -88,7 +90,8 @@ def with_running(rows: DataFrame, slicing: Slicing, **measures: Running) -> Data
     def merged(name: str, measure: Running) -> Column:
         own, carry = F.col(name), F.col("_carried")[name]
         if measure.over == "all":
-            own, carry = F.coalesce(carry, own), F.lit(None)
+            # The result over all slices already includes the row's own.
+            own = F.when(carry.isNull(), own)
         return measure.combine(own, carry)
 
     same_slice = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in place]

@@ -47,7 +47,12 @@ def outcomes_by_cut(scores: DataFrame) -> DataFrame:
     """Each model's outcome counts at the 'default' and at its 'tuned' cut, from one curve."""
     curve = metrics.score_curve(scores, MODEL)
     flagged = predicts_fraud(F.col("threshold"))
-    cells = {"tp": ("frauds", flagged), "fp": ("legits", flagged), "fn": ("frauds", ~flagged), "tn": ("legits", ~flagged)}
+    cells = {
+        "tp": ("frauds", flagged),
+        "fp": ("legits", flagged),
+        "fn": ("frauds", ~flagged),
+        "tn": ("legits", ~flagged),
+    }
     default = curve.groupBy(*MODEL).agg(
         *[F.sum(F.col(count) * side.cast("int")).alias(cell) for cell, (count, side) in cells.items()]
     )
@@ -77,7 +82,8 @@ def compare_models(scores: DataFrame) -> DataFrame:
         F.count_if(fraud & flags_b & ~flags_a).alias("caught_only_b"),
     )
     sides = [*pair, "side"]
-    areas = metrics.roc_area(metrics.score_curve(shared.unpivot([*pair, "fraud"], ["a", "b"], "side", "score"), sides), sides)
+    curves = metrics.score_curve(shared.unpivot([*pair, "fraud"], ["a", "b"], "side", "score"), sides)
+    areas = metrics.roc_area(curves, sides)
     areas = areas.groupBy(*pair).agg(
         *[F.max(F.when(F.col("side") == name, F.col("roc_auc"))).alias(f"roc_auc_{name}") for name in "ab"]
     )
@@ -88,7 +94,8 @@ def compare_models(scores: DataFrame) -> DataFrame:
 
 def holdout_check(scores: DataFrame, holdout_from: date) -> DataFrame:
     """Tune each model on the payments before a date, and judge that threshold on the rest."""
-    scores = materialize(scores.select(*MODEL, "txn_id", "score", "fraud", before_date("txn_ts", holdout_from).alias("tuning")))
+    is_early = before_date("txn_ts", holdout_from)
+    scores = materialize(scores.select(*MODEL, "txn_id", "score", "fraud", is_early.alias("tuning")))
     tuning, fraud = F.col("tuning"), F.col("fraud")
     judged = _with_tuned_threshold(scores, scores.where(tuning))
     flagged = F.col("score") >= F.col("threshold")

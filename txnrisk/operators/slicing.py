@@ -42,7 +42,7 @@ class Slicing:
     the order values at which a new slice starts. Without keys, the whole table is one heavy key.
     """
 
-    keys: tuple[str, ...]
+    key_type: StructType
     order_type: StructType
     cuts: Mapping[int, Sequence[tuple]]
 
@@ -52,14 +52,19 @@ class Slicing:
         spark, total = rows.sparkSession, rows.count()
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         slice_rows = max(total / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))))
-        cuts = defaultdict(list)
+        key_type, cuts = rows.select(*keys).schema, defaultdict(list)
         if total > slice_rows:
             stride = int(min(_SAMPLED_ROWS_PER_SLICE, slice_rows))
-            sample = rows.sample(stride / slice_rows, seed=1).select(_key_hash(keys).alias("_key"), *order).dropna()
+            positions = rows.select(_key_hash(key_type).alias("_key"), *order)
+            sample = positions.sample(stride / slice_rows, seed=1).dropna()
             place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
             for key, *cut, _ in sample.withColumn("_place", place).where(F.col("_place") % stride == 0).collect():
                 cuts[key].append(tuple(cut))
-        return cls(tuple(keys), rows.select(*order).schema.toNullable(), dict(cuts))
+        return cls(key_type, rows.select(*order).schema, dict(cuts))
+
+    @property
+    def keys(self) -> list[str]:
+        return self.key_type.names
 
     @property
     def order(self) -> list[str]:
@@ -67,7 +72,7 @@ class Slicing:
 
     @cached_property
     def is_heavy(self) -> Column:
-        return _key_hash(self.keys).isin(list(self.cuts))
+        return _key_hash(self.key_type).isin(list(self.cuts))
 
     def shifted(self, offsets: Iterable[int]) -> Slicing:
         """Also cut where copies of the rows land when their first order value moves by each offset."""
@@ -114,7 +119,7 @@ class Slicing:
     @property
     def _key_no(self) -> Column:
         """The place of a heavy key in ``cuts``; null for other keys."""
-        place = F.array_position(_constant(list(self.cuts), LONG), _key_hash(self.keys))
+        place = F.array_position(_constant(list(self.cuts), LONG), _key_hash(self.key_type))
         return F.when(self.is_heavy, place.cast("int") - 1)
 
     def _deciding_columns(self) -> int:
@@ -125,8 +130,9 @@ class Slicing:
         return width
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _key_hash(key_type: StructType) -> Column:
+    """Equal keys of different types hash differently, so a joined table's keys are cast first."""
+    return F.xxhash64(F.lit(0), *[F.col(key.name).try_cast(key.dataType) for key in key_type])
 
 
 def _constant(items: list, item_type: DataType) -> Column:

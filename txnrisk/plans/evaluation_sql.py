@@ -28,7 +28,8 @@ best AS (FROM curve QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY
 
 
 def _mid_rank(score: str, group: str) -> str:
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {score}) + (count(*) OVER (PARTITION BY {group}, {score}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {score})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {score}) + ({ties} - 1) / 2"
 
 
 def _area(mid_rank: str) -> str:
@@ -64,7 +65,8 @@ cells AS (
     SELECT model_name, threshold, unnest(['Fraud', 'Fraud', 'Legit', 'Legit']) AS actual_class,
            unnest(['Fraud', 'Legit', 'Fraud', 'Legit']) AS predicted_class FROM best)
 SELECT model_name, actual_class, predicted_class, threshold,
-       count(*) FILTER (fraud = (actual_class = 'Fraud') AND (score >= threshold) = (predicted_class = 'Fraud')) AS n_txns
+       count(*) FILTER (fraud = (actual_class = 'Fraud') AND (score >= threshold) = (predicted_class = 'Fraud'))
+           AS n_txns
 FROM cells JOIN usable USING (model_name) GROUP BY ALL
 """
 
@@ -80,10 +82,12 @@ classes AS (
           FROM (SELECT model_name, fraud, unnest(['default', 'tuned']) AS cut_name,
                        unnest([score > 0.5, score >= threshold]) AS flagged FROM usable JOIN best USING (model_name)))
     GROUP BY model_name, cut_name, positive)
-SELECT model_name, cut_name, report_line, p AS precision_score, r AS recall_score, f AS f1_score, n AS n_actual, accuracy
+SELECT model_name, cut_name, report_line, p AS precision_score, r AS recall_score, f AS f1_score, n AS n_actual,
+       accuracy
 FROM classes
 UNION ALL
-SELECT model_name, cut_name, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT, max(accuracy) FROM classes GROUP BY 1, 2
+SELECT model_name, cut_name, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT, max(accuracy)
+FROM classes GROUP BY 1, 2
 UNION ALL
 SELECT model_name, cut_name, 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n),
        sum(n)::BIGINT, max(accuracy)
@@ -138,7 +142,8 @@ SEGMENT_OUTCOMES = f"""
 WITH {_tuning()}
 SELECT model_name, dimension, segment, {OUTCOME_COUNTS}, {_share("tp", "tp + fp")} AS fraud_precision,
        {_share("tp", "tp + fn")} AS fraud_recall, {_share("fp", "fp + tn")} AS false_decline_rate
-FROM (SELECT model_name, fraud, score >= threshold AS flagged, unnest(['risk_profile', 'merchant_category']) AS dimension,
+FROM (SELECT model_name, fraud, score >= threshold AS flagged,
+             unnest(['risk_profile', 'merchant_category']) AS dimension,
              unnest([risk_profile, merchant_category]) AS segment
       FROM usable JOIN best USING (model_name)
       JOIN card_customers USING (customer_id) JOIN card_merchants USING (merchant_id))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import history, velocity
+from txnrisk.operators.features import enrich
 from txnrisk.plans.run import Run
+from txnrisk.schemas import CUSTOMERS, TRANSACTIONS
 from txnrisk.sources.tables import Tables
 
 
@@ -16,6 +18,13 @@ def transaction_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return run.feature_table.read()
 
 
+def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each payment to its customer's profile and merchant's category, for analyses that need no history."""
+    tables = Tables(spark, data_dir)
+    enriched = enrich(tables.transactions, tables.customers, tables.merchants)
+    return enriched.select(*TRANSACTIONS.names, *CUSTOMERS.names[1:], "merchant_category")
+
+
 def customer_history_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each customer's current history, which callers send along with a scoring request."""
     run = Run(spark, data_dir, output_dir)

@@ -34,6 +34,11 @@ def rounded(dividend: str, divisor: str, places: int) -> str:
 
 TRANSACTION_FEATURES = features_over("card_transactions")
 
+ENRICHED_TRANSACTIONS = """
+SELECT t.*, c.* EXCLUDE (customer_id), merchant_category
+FROM card_transactions t JOIN card_customers c USING (customer_id) JOIN card_merchants USING (merchant_id)
+"""
+
 CUSTOMER_HISTORY = """
 WITH clock AS (SELECT max(txn_ts) AS as_of FROM card_transactions)
 SELECT customer_id, as_of, count(txn_id) AS n_txns, coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_amount,

@@ -31,7 +31,8 @@ def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply new, late and corrected payments to the stored feature table, deriving only what they touch."""
     run = Run(spark, data_dir, output_dir)
-    refreshed = feed.refreshed_features(run.stored_features(), _accept_feed(run), run.inputs.customers, run.inputs.merchants)
+    stored, tables = run.stored_features(), run.inputs
+    refreshed = feed.refreshed_features(stored, _accept_feed(run), tables.customers, tables.merchants)
     run.feature_table.upsert(refreshed)
     return run.feature_table.read()
 

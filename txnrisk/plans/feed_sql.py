@@ -29,7 +29,8 @@ SELECT p.txn_id, p.amount, p.txn_ts, merchant_category, p.city, home_city AS cus
 FROM payments p JOIN card_customers USING (customer_id) JOIN card_merchants USING (merchant_id) JOIN (
     SELECT p.txn_id, avg(h.amount) AS customer_rolling_avg_amount,
            1 + count(*) FILTER (h.txn_ts >= p.txn_ts - INTERVAL 1 DAY) AS txns_last_24h,
-           1 + count(*) FILTER (h.txn_ts >= p.txn_ts - INTERVAL 1 HOUR) AS txns_last_1h, max(h.txn_ts) AS previous_txn_ts
+           1 + count(*) FILTER (h.txn_ts >= p.txn_ts - INTERVAL 1 HOUR) AS txns_last_1h,
+           max(h.txn_ts) AS previous_txn_ts
     FROM payments p LEFT JOIN card_transactions h ON h.customer_id = p.customer_id AND h.txn_ts <= p.txn_ts
     GROUP BY p.txn_id) history USING (txn_id)
 """

@@ -60,7 +60,8 @@ def injected_pattern_recall(
     planted = materialize(_injector(tables, seed).all_patterns())
     history = tables.transactions.unionByName(planted.select(*TRANSACTIONS.names))
     features = features_since(history, tables.customers, tables.merchants, earliest_per_customer(planted))
-    scored = score(features.join(planted.select("txn_id", "origin", "case_no"), "txn_id"), run.deployed_model(model_dir))
+    cases = planted.select("txn_id", "origin", "case_no")
+    scored = score(features.join(cases, "txn_id"), run.deployed_model(model_dir))
     decided = scored.select(*TRANSACTIONS.names, "origin", "case_no", "fraud_probability", "decision")
     return with_recall(materialize(decided))
 

@@ -16,8 +16,10 @@ fields AS (
     SELECT *, CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE nullif(raw, '') END AS text,
            NOT CASE
                WHEN text IS NULL THEN true
-               WHEN suffix(field_name, '_id') THEN regexp_full_match(text, '-?\d+') AND try_cast(text AS BIGINT) IS NOT NULL
-               WHEN field_name = 'is_fraud' THEN regexp_full_match(text, '-?\d+') AND try_cast(text AS SMALLINT) IS NOT NULL
+               WHEN suffix(field_name, '_id')
+                   THEN regexp_full_match(text, '-?\d+') AND try_cast(text AS BIGINT) IS NOT NULL
+               WHEN field_name = 'is_fraud'
+                   THEN regexp_full_match(text, '-?\d+') AND try_cast(text AS SMALLINT) IS NOT NULL
                WHEN field_name IN ('amount', 'avg_spend')
                    THEN regexp_full_match(text, '-?\d+(\.\d+)?') AND try_cast(text AS DECIMAL(10, 2)) IS NOT NULL
                WHEN field_name = 'timestamp'

@@ -25,7 +25,8 @@ GROUP BY is_fraud
 FEATURE_ROC_AREAS = f"""
 WITH ranked AS (
     SELECT feature, is_fraud = 1 AS fraud,
-           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid
+           rank() OVER (PARTITION BY feature ORDER BY value)
+               + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid
     FROM (SELECT is_fraud, {_VALUES} FROM ({TRANSACTION_FEATURES})) WHERE value IS NOT NULL)
 SELECT feature, count(*) FILTER (fraud) AS n_fraud, count(*) FILTER (NOT fraud) AS n_legit,
        (sum(mid) FILTER (fraud) - n_fraud * (n_fraud + 1) / 2) / nullif(n_fraud * n_legit, 0) AS roc_auc

@@ -20,11 +20,13 @@ def input_vector(columns: str) -> str:
 _BODIES = r"""
 bodies AS (
     SELECT DISTINCT request_id, received_at,
-           CASE WHEN json_valid(request_body) THEN if(json_type(request_body) = 'OBJECT', request_body, NULL) END AS body
+           CASE WHEN json_valid(request_body) THEN if(json_type(request_body) = 'OBJECT', request_body, NULL)
+           END AS body
     FROM scoring_requests),
 members AS (
     SELECT request_id, e.key, e.type, e.value ->> '$' AS written,
-           CASE WHEN regexp_full_match(written, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') THEN try_cast(written AS DOUBLE) END AS number,
+           CASE WHEN regexp_full_match(written, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+                THEN try_cast(written AS DOUBLE) END AS number,
            regexp_extract(written, '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)'
                                    '(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$', ['clock', 'zone']) AS parts,
            try_cast(parts['clock'] AS TIMESTAMP) AS clock
@@ -80,7 +82,8 @@ parsed AS (
 accepted AS (
     SELECT request_id, received_at, amount, hour(txn_ts)::INT AS txn_hour, dayofweek(txn_ts)::INT AS txn_day_of_week,
            ({normalized("city")} <> {normalized("customer_home_city")})::INT AS is_away_from_home_city,
-           ({normalized("merchant_category")} <> {normalized("customer_favorite_category")})::INT AS is_unusual_category,
+           ({normalized("merchant_category")} <> {normalized("customer_favorite_category")})::INT
+               AS is_unusual_category,
            txns_last_24h, txns_last_1h, baseline AS customer_rolling_avg_amount,
            if(baseline = 0, 1, printf('%.2f', amount / baseline)::DOUBLE) AS amount_vs_own_avg_ratio,
            coalesce(gap / 6e7, 999999) AS minutes_since_last_txn, (hour(txn_ts) IN (1, 2, 3, 4, 5))::INT AS is_odd_hour,
@@ -91,7 +94,8 @@ accepted AS (
 TRANSACTION_RECORD_CHECKS = f"""
 WITH {_BODIES}
 SELECT request_id, problem IS NULL AS accepted, problem, missing_fields FROM (
-    SELECT *, list_filter(['amount', 'city', 'merchant_category', 'timestamp'], lambda n: f[n] IS NULL) AS missing_fields,
+    SELECT *, list_filter(['amount', 'city', 'merchant_category', 'timestamp'],
+                          lambda n: f[n] IS NULL) AS missing_fields,
            CASE WHEN missing_fields <> [] THEN 'missing_fields' WHEN f['amount'].number >= 0 THEN NULL
                 ELSE 'bad_amount' END AS problem
     FROM opened)

@@ -54,3 +54,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = resolve(spark, source)
     if not file_system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder, at any depth."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +28,17 @@ _CHANGE_COLUMNS = schema_of(_version=LONG, _removed=BooleanType())
 class VersionedTable:
     """A table with at most one row per ``key``, or an append-only table if there is no key.
 
-    Snapshots are split into folders by ``partition_by``; every file is ordered by ``sort_by``.
-    A table with a key compacts itself after every ``compact_after`` upserts.
+    Of the rows written for a key, the one with the highest ``newest_by`` values counts, and among
+    equals the last one written. Snapshots are split into folders by ``partition_by``, and every file
+    is ordered by ``sort_by``. After every ``compact_after`` upserts, the table compacts itself if its
+    changes have grown to a quarter of the snapshot, which keeps rewriting in proportion to new data.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     compact_after: int = 30
@@ -53,16 +57,20 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were just before version ``before``."""
         snapshot, later = self._folders(before)
+        key, columns = list(self.key), self.schema.names
         stored = self._scan(self.schema, snapshot) if snapshot else small_table(self.spark, [], self.schema)
-        if later:
-            changes = self._scan(StructType(self.schema.fields + _CHANGE_COLUMNS.fields), *later)
-            if self.key:
-                stored = stored.join(changes, list(self.key), "left_anti")
-            if self.key and len(later) > 1:
-                age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-                changes = changes.withColumn("_age", age).where("_age = 1")
-            stored = stored.unionByName(changes.where(~F.col("_removed")).select(*self.schema.names))
-        return stored.select(*self.schema.names)
+        if not later:
+            return stored.select(*columns)
+
+        candidates = changes = self._scan(StructType(self.schema.fields + _CHANGE_COLUMNS.fields), *later)
+        if self.newest_by:
+            contested = stored.join(changes, key, "left_semi").withColumn("_removed", F.lit(False))
+            candidates = changes.unionByName(contested, allowMissingColumns=True)
+        if key and (self.newest_by or len(later) > 1):
+            age = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, [*self.newest_by, "_version"])))
+            candidates = candidates.withColumn("_age", age).where("_age = 1")
+        untouched = stored.join(changes, key, "left_anti") if key else stored
+        return untouched.select(*columns).union(candidates.where(~F.col("_removed")).select(*columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -85,7 +93,7 @@ class VersionedTable:
                 gone = removed.select(*self.key, F.lit(True).alias("_removed"))
                 changes = changes.unionByName(gone, allowMissingColumns=True)
             self._write(changes.withColumn("_version", F.lit(version).cast(LONG)), version, _CHANGES)
-            if self.key and len(self._folders()[1]) >= self.compact_after:
+            if self._is_compaction_due():
                 self.compact()
 
     def compact(self) -> None:
@@ -93,6 +101,11 @@ class VersionedTable:
         if self._folders()[1]:
             self._write(self.read(), self.version(), _SNAPSHOT)
 
+    def _is_compaction_due(self) -> bool:
+        snapshot, later = self._folders()
+        size = partial(files.size, self.spark)
+        return len(later) % self.compact_after == 0 and 4 * sum(map(size, later)) >= size(snapshot)
+
     def _folders(self, before: int | None = None) -> tuple[str | None, list[str]]:
         """The last snapshot, if any, and the changes after it."""
         changes = []
