@@ -12,7 +12,7 @@ from txnrisk.sources.csv_files import read_csv, read_delivery, write_csv
 from txnrisk.sources.tables import Tables, small_table
 
 TRANSACTION_LINES = {
-    '1,1,1,45.125,2025-01-01 10:00:00.25," Quay ""3"", West",0': None,
+    '1,1,1,45.125' + "0" * 60 + ',2025-01-01 10:00:00.25," Quay ""3"", West",0': None,
     '2,1,1,"-0.005",2025-01-01 10:00:00,"",1': None,
     "3,1,1,5,2025-01-01 10:00:00,Alderby": "malformed",
     '4,1,1,5,2025-01-01 10:00:00,"Alderby,0': "malformed",

@@ -31,7 +31,7 @@ def test_only_one_well_formed_object_is_a_body(through):
     body = request_body()
     broken = [None, "", "null", "7", '"text"', f"[{body}]", body[:-1], body + "x", body + body, f"{body},{body}"]
     broken += [body + "]", body + ',{"_checksum":1}]', body.replace('"', "'"), body[:-1] + ",}", with_raw("x", "NaN")]
-    broken += [with_raw("x", "01"), with_raw("x", '"\t"')]
+    broken += [with_raw("x", "01"), with_raw("x", '"\t"'), with_raw("previous_txn_timestamp", '"unclosed\t')]
     for row in through(requests.parse, broken):
         assert (row.is_object, row.errors) == (False, ["body"]), broken[row.request_id]
         assert all(row[column] is None for column in requests.PARSED_COLUMNS)

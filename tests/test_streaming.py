@@ -17,6 +17,7 @@ from txnrisk.streaming.outcomes import OutcomeTracker
 from txnrisk.streaming.replay import Replay
 from txnrisk.streaming.requests import RequestScorer
 from txnrisk.streaming.retraining import stream_retrain_and_swap
+from txnrisk.streaming.thinning import thin_out
 from txnrisk.streaming.transactions import stream_velocity_alerts
 
 
@@ -126,3 +127,10 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, tables, tmp_path, monkeypa
     alerts = stream_velocity_alerts(spark, tables.folder, str(tmp_path))
 
     assert_matches_sql(alerts, results_sql.VELOCITY_ALERTS, tables.folder)
+
+
+def test_a_flood_of_one_key_shrinks_before_the_shuffle_and_keeps_its_newest_row(spark):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key", "-id AS version")
+    flood = [row.version for row in thin_out(rows, ["key"], ["version"]).collect() if row.key == -1]
+    assert sorted(flood) == [-1500, 0]
+    assert thin_out(rows, ["key"]).count() == 2002

@@ -20,21 +20,22 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _TIME = rf"\A({DATE_PATTERN}[T ]{CLOCK_PATTERN})(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
 
 
-def object_fields(body: Column, written: Sequence[str], texts: Sequence[str] = ()) -> Column:
+def object_fields(body: Column, names: Column, written: Sequence[str], texts: Sequence[str] = ()) -> Column:
     """Some top-level fields as a struct, which is null unless the body is exactly one JSON object.
 
     The ``written`` fields become strings, whatever their JSON type. The ``texts`` stay variants, which
     are slower but let ``text`` tell a string from a number.
 
-    Spark's parser stops after the first value and overlooks whatever follows. The body is therefore
-    parsed as the first item of an array, and counts only if the second item is its own checksum.
+    Spark's parser is lenient in two ways. It may skip over a broken value, so ``names`` must be the
+    body's ``json_object_keys``, which are null in that case. And it overlooks whatever follows the
+    object, so the body is parsed as the first item of an array whose second must be its checksum.
     """
     checksum = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_CHECKSUM}":'), checksum.cast(TEXT), F.lit("}]"))
     item_type = schema_of(**dict.fromkeys(written, TEXT), **dict.fromkeys(texts, VariantType()), **{_CHECKSUM: LONG})
 
     def first_if_whole(items: Column) -> Column:
-        return F.when(F.get(items, 1)[_CHECKSUM] == checksum, F.get(items, 0))
+        return F.when(names.isNotNull() & (F.get(items, 1)[_CHECKSUM] == checksum), F.get(items, 0))
 
     return F.transform(F.array(F.from_json(wrapped, ArrayType(item_type), _STANDARD_JSON)), first_if_whole)[0]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from txnrisk.ml.scaling import SCALER_SCHEMA, Scaler
 from txnrisk.ml.trees import Node, TreeModel
@@ -34,11 +34,9 @@ class Bundle:
     def read(cls, spark: SparkSession, folder: str) -> Bundle:
         """Load the tables ``model_manifest``, ``model_trees`` and, if it is there, ``model_scaler``."""
         tables = Tables(spark, folder)
-        manifests = tables.read("model_manifest", MODEL_MANIFEST).take(2)
-        trees = tables.read("model_trees", MODEL_TREES).take(MAX_TREES + 1)
-        if len(manifests) != 1 or len(trees) > MAX_TREES:
-            raise ValueError(f"{folder} must hold one manifest row and at most {MAX_TREES} trees")
-        manifest = manifests[0]
+        manifest, trees = _manifest(tables), tables.read("model_trees", MODEL_TREES).take(MAX_TREES + 1)
+        if len(trees) > MAX_TREES:
+            raise ValueError(f"The model in {folder} has more than {MAX_TREES} trees")
         positions = {name: position for position, name in enumerate(manifest.model_columns)}
         roots = tuple(_link(tree.nodes, 0, positions) for tree in sorted(trees, key=lambda tree: tree.tree_id))
         has_scaler = files.exists(spark, f"{folder}/model_scaler.parquet")
@@ -80,8 +78,23 @@ class BundleStore:
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """The current bundle of a ``BundleStore``, or the one whose tables lie directly in ``path``."""
-    store = BundleStore(spark, path)
-    return store.load() if store.version() >= 0 else Bundle.read(spark, path)
+    return Bundle.read(spark, _current_folder(spark, path))
+
+
+def load_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Only the column order of the bundle that ``load_bundle`` would give."""
+    return tuple(_manifest(Tables(spark, _current_folder(spark, path))).model_columns)
+
+
+def _current_folder(spark: SparkSession, path: str) -> str:
+    return next((commit.folder for commit in CommitLog(spark, path).newest_first()), path)
+
+
+def _manifest(tables: Tables) -> Row:
+    rows = tables.read("model_manifest", MODEL_MANIFEST).take(2)
+    if len(rows) != 1:
+        raise ValueError(f"The manifest in {tables.folder} must have exactly one row")
+    return rows[0]
 
 
 def _link(nodes: Sequence, number: int, positions: Mapping[str, int]) -> Node:

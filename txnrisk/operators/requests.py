@@ -139,8 +139,9 @@ def _check_record(requests: DataFrame, fields: Mapping[str, str], is_sound: Colu
 
 def _open_bodies(requests: DataFrame, written: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
     body = F.col("request_body")
-    contents = {"_fields": json_fields.object_fields(body, written, texts), "_names": F.json_object_keys(body)}
-    return with_computed_once(requests, contents).drop("request_body")
+    named = requests.withColumn("_names", F.json_object_keys(body))
+    fields = json_fields.object_fields(body, F.col("_names"), written, texts)
+    return with_computed_once(named, {"_fields": fields}).drop("request_body")
 
 
 def _field(name: str) -> Column:

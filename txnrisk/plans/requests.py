@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.ml.bundle import load_columns
 from txnrisk.ml.layout import encode
 from txnrisk.operators import requests
 from txnrisk.plans.run import Run
@@ -38,6 +39,5 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_request_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Lay out each accepted request's inputs in the model's column order."""
-    run = Run(spark, data_dir)
-    columns = run.deployed_model(model_dir).model.columns
-    return run.request_features().select("request_id", encode(columns).alias("features"))
+    columns = load_columns(spark, model_dir or data_dir)
+    return Run(spark, data_dir).request_features().select("request_id", encode(columns).alias("features"))

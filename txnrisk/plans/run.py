@@ -53,7 +53,7 @@ class Run:
 
     def deployed_model(self, model_dir: str | None = None) -> Bundle:
         """The bundle in ``model_dir``, or else the one among the input tables."""
-        return load_bundle(self.spark, model_dir) if model_dir else Bundle.read(self.spark, self.inputs.folder)
+        return load_bundle(self.spark, model_dir or self.inputs.folder)
 
     def requests(self) -> DataFrame:
         """The raw requests, each once."""

@@ -6,6 +6,7 @@ all, and a stopped write leaves only a folder that they ignore. Nothing is ever
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from txnrisk.sources import files
 
 _MARKER = "_COMMITTED"
+_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>\w+)-\w+")
 
 
 class Commit(NamedTuple):
@@ -35,9 +37,9 @@ class CommitLog:
     def newest_first(self) -> Iterator[Commit]:
         """By descending version, then kind. Only the folders that the caller gets to are checked."""
         for name in reversed(files.names_in(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                version, kind, _ = name.split("-")
-                yield Commit(int(version), kind, f"{self.path}/{name}")
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if parts and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield Commit(int(parts["version"]), parts["kind"], folder)
 
     def version(self) -> int:
         """The highest finished version, or -1 if there is none."""

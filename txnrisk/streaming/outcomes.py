@@ -15,6 +15,7 @@ from txnrisk.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from txnrisk.sources.versioned import VersionedTable
 from txnrisk.streaming.replay import Replay, play
 from txnrisk.streaming.runner import start_stream
+from txnrisk.streaming.thinning import thin_out
 from txnrisk.workspace import materialize
 
 _DAY = ["model_name", "txn_date"]
@@ -40,7 +41,8 @@ class OutcomeTracker:
 
     def start(self, scores: DataFrame, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         labels = transactions.select("txn_id", F.to_date("txn_ts").alias("txn_date"), is_fraud().alias("fraud"))
-        matched = valid_scores(scores).join(labels, "txn_id").select(*_MATCHES.names)
+        candidates = thin_out(valid_scores(scores), ["model_name", "txn_id"], newest_by=["scored_at", "score_id"])
+        matched = candidates.join(labels, "txn_id").select(*_MATCHES.names)
         return start_stream(matched, self._checkpoint, self._count, every)
 
     def _count(self, batch: DataFrame, number: int) -> None:
