@@ -33,6 +33,8 @@ def build_features(transactions: DataFrame, customers: DataFrame, merchants: Dat
 
     The windows and the join with the customers share one shuffle on customer and slice.
     """
+    # The join implies this filter, but stated first it lets Spark see that two branches share their input.
+    transactions = transactions.where(F.isnotnull("customer_id"))
     slicing = fit_timeline(with_micros(transactions), ["customer_id"], ["txn_id"])
     history = with_activity(with_micros(with_merchant_category(transactions, merchants)), slicing, cents("amount"))
     return describe_payments(slicing.join(history, customers))

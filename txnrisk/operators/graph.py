@@ -34,22 +34,21 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the lowest nearest ``source``, for every node that a source can reach.
 
-    A breadth-first search from all sources at once. Each pass takes the groups it has used out of
-    the graph, so later passes only read what is still unexplored.
+    A breadth-first search from all sources at once. A node's neighbours are at most one hop nearer, so
+    a pass has to rule out only the last two layers, and writes nothing but the next one.
     """
-    found = frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    unexplored = materialize(_in_shared_groups(memberships).select("node", "group"))
+    links = materialize(_in_shared_groups(memberships).select("node", "group"))
+    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    found = last_two = frontier
+    nearest = F.min("source").alias("source")
     for hops in count(1):
-        entries = lookup(unexplored, frontier, "node", spread_by="group")
-        entered = materialize(entries.groupBy("group").agg(F.min("source").alias("source")))
-        others = lookup(unexplored, frontier, "node", "left_anti", spread_by="group")
-        offers = materialize(lookup(others, entered, "group", "left", spread_by="node", source=unexplored))
-        reached = offers.where(F.isnotnull("source"))
-        if reached.isEmpty():
+        entered = materialize(lookup(links, frontier, "node", spread_by="group").groupBy("group").agg(nearest))
+        members = lookup(links, entered, "group", spread_by="node")
+        reached = members.groupBy("node").agg(F.lit(hops).alias("hops"), nearest)
+        layer = materialize(reached.join(last_two, "node", "left_anti"))
+        if layer.isEmpty():
             return found
-        frontier = reached.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        unexplored = offers.where(F.isnull("source")).select("node", "group")
-        found = found.unionByName(frontier)
+        found, last_two, frontier = found.union(layer), frontier.union(layer), layer
         if hops % _LAYERS_PER_TABLE == 0:
             found = materialize(found)
 
