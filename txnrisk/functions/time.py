@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from txnrisk.schemas import TIME
 
 # Lengths of time in microseconds.
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
@@ -36,7 +37,7 @@ def epoch_micros(time: str) -> Column:
     elapsed = F.col(time) - midnight(_EPOCH)
     seconds = elapsed.cast("long")
     rest = elapsed - F.expr("INTERVAL 1 SECOND") * seconds
-    return seconds * 1_000_000 + (rest * 1_000_000).cast("long")
+    return seconds * SECOND + (rest * SECOND).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -45,6 +46,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return midnight(_EPOCH) + seconds.cast("interval day to second")
 
 
+def period_start(micros: Column, length: int) -> Column:
+    """Round a time down to a multiple of ``length``, also before 1970."""
+    return micros - F.pmod(micros, F.lit(length))
+
+
 def before_date(time: str, day: date) -> Column:
     return F.col(time) < midnight(day)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import cents
-from txnrisk.functions.time import epoch_micros, from_epoch_micros
+from txnrisk.functions.time import DAY, HOUR, SECOND, epoch_micros, from_epoch_micros, period_start
 from txnrisk.operators.features import describe_payments, enrich, with_merchant_category
 from txnrisk.operators.history import (
     MICROS,
@@ -16,8 +16,10 @@ from txnrisk.operators.history import (
     fit_timeline,
     history_since,
     mean_amount,
+    summary_columns,
     with_activity,
 )
+from txnrisk.operators.joins import fits_broadcast
 from txnrisk.operators.running import Total, with_running
 from txnrisk.operators.slicing import Slicing
 from txnrisk.workspace import materialize
@@ -98,5 +100,22 @@ def features_on_arrival(
 
 
 def _stored_history(stored: DataFrame, payments: DataFrame) -> DataFrame:
-    history = history_since(stored, earliest_per_customer(payments))
-    return history.select("customer_id", MICROS, "txn_id", "_count", "_cents")
+    """The stored rows of the payments' customers, summed up as far as no answer is changed by it.
+
+    One backdated payment reaches far into a busy account's history. While the payments are few, that
+    history is therefore kept row by row only in the seconds in which one of their periods starts or ends.
+    """
+    columns = ["customer_id", MICROS, "txn_id", "_count", "_cents"]
+    history = history_since(stored, earliest_per_customer(payments)).select(*columns)
+    asked = payments.select("customer_id", period_start(epoch_micros("txn_ts"), SECOND).alias("_second"))
+    if not fits_broadcast(asked):
+        return history
+    ends = F.explode(F.array(*[F.col("_second") - span for span in (0, HOUR, DAY)]))
+    edges = asked.withColumn("_second", ends).distinct().withColumn("_is_edge", F.lit(True))
+    return (
+        history.withColumn("_second", period_start(F.col(MICROS), SECOND))
+        .join(F.broadcast(edges), ["customer_id", "_second"], "left")
+        .groupBy("customer_id", "_second", F.when(F.col("_is_edge"), F.col("txn_id")))
+        .agg(*summary_columns())
+        .select(*columns)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import behaviour
 from txnrisk.functions.numbers import cents, rounded_quotient
-from txnrisk.operators.history import MICROS, fit_timeline, history_since, mean_amount, with_activity, with_micros
+from txnrisk.operators.history import MICROS, fit_timeline, mean_amount, with_activity, with_micros
 from txnrisk.operators.joins import lookup
 from txnrisk.schemas import FEATURES
 from txnrisk.workspace import materialize
@@ -40,16 +40,15 @@ def build_features(transactions: DataFrame, customers: DataFrame, merchants: Dat
     return describe_payments(slicing.join(history, customers))
 
 
-def features_since(transactions: DataFrame, customers: DataFrame, merchants: DataFrame, since: DataFrame) -> DataFrame:
-    """The feature rows of the customers in ``since``, from their ``since_micros`` on.
+def features_since(history: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The feature rows of a ``history_since``, from each customer's ``since_micros`` on.
 
-    They equal those of ``build_features`` if every merchant is known, but older payments are only
-    summed up, never sorted.
+    They equal those of ``build_features`` over the whole table, provided every merchant is known.
     """
-    rows = materialize(history_since(transactions, since))
+    rows = materialize(history)
     slicing = fit_timeline(rows, ["customer_id"], ["txn_id"])
-    history = with_activity(rows, slicing, F.col("_cents"), F.col("_count"))
-    wanted = slicing.join(history.where(F.col(MICROS) >= F.col("since_micros")), customers)
+    measured = with_activity(rows, slicing, F.col("_cents"), F.col("_count"))
+    wanted = slicing.join(measured.where(F.col(MICROS) >= F.col("since_micros")), customers)
     return describe_payments(with_merchant_category(wanted, merchants, source=rows))
 
 

@@ -55,26 +55,28 @@ def mean_amount(total_cents: str, count: str) -> Column:
     return F.try_divide(F.col(total_cents), F.col(count) * 100)
 
 
-def history_since(transactions: DataFrame, since: DataFrame) -> DataFrame:
+def as_history(payments: DataFrame, since: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """The payments of the customers in ``since``, with ``since_micros``, ``MICROS``, ``_count`` and ``_cents``."""
+    rows = with_micros(lookup(payments, since, "customer_id", source=source))
+    return rows.withColumns({"_count": F.lit(1), "_cents": cents("amount")})
+
+
+def summary_columns() -> list[Column]:
+    """Aggregates that make one history row stand for several."""
+    latest = [F.max(name).alias(name) for name in (MICROS, "txn_id")]
+    return [*latest, F.sum("_count").alias("_count"), F.sum("_cents").alias("_cents")]
+
+
+def history_since(transactions: DataFrame, since: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The stored history that payments of some customers need from a given time on.
 
     ``since`` has a ``customer_id`` and that time in ``since_micros``. Payments more than a day
     older only matter through their count, total and latest time, so they shrink to one summary row
-    per customer before anything is sorted. Every row gets ``MICROS``, ``_count`` and ``_cents``.
+    per customer before anything is sorted. ``source`` is as in ``lookup``.
     """
-    rows = with_micros(lookup(transactions, since, "customer_id"))
-    rows = rows.withColumns({"_count": F.lit(1), "_cents": cents("amount")})
+    rows = as_history(transactions, since, source)
     is_settled = F.col(MICROS) < F.col("since_micros") - DAY
-    summaries = (
-        rows.where(is_settled)
-        .groupBy("customer_id", "since_micros")
-        .agg(
-            F.max("txn_id").alias("txn_id"),
-            F.max(MICROS).alias(MICROS),
-            F.count("*").alias("_count"),
-            F.sum("_cents").alias("_cents"),
-        )
-    )
+    summaries = rows.where(is_settled).groupBy("customer_id", "since_micros").agg(*summary_columns())
     # Implied by the other condition, but this one reaches the scan and skips the older row groups.
     earliest = since.agg(from_epoch_micros(F.min("since_micros") - DAY)).scalar()
     recent = rows.where(~is_settled & (F.col("txn_ts") >= earliest))

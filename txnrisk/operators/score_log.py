@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.labels import DEFAULT_THRESHOLD, decision, is_fraud, is_probability, predicts_fraud
@@ -100,7 +100,7 @@ def holdout_check(scores: DataFrame, holdout_from: date) -> DataFrame:
     judged = _with_tuned_threshold(scores, scores.where(tuning))
     flagged = F.col("score") >= F.col("threshold")
 
-    def f1_among(rows):
+    def f1_among(rows: Column) -> Column:
         return metrics.f1_score(F.count_if(rows & fraud & flagged), F.count_if(rows & (fraud != flagged)))
 
     return judged.groupBy(*MODEL).agg(

@@ -8,11 +8,13 @@ growing frames. Heavy keys also get helper rows that mark when a value enters an
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.time import period_start
 from txnrisk.operators.running import Highest, Running, Total, with_running
 from txnrisk.operators.slicing import SLICE, Slicing
 
@@ -114,9 +116,7 @@ def _reduce_max(rows: DataFrame, slicing: Slicing, name: str, measure: TrailingM
     keys, time = slicing.keys, slicing.order[0]
     entered, leaving = f"_entered_{name}", f"_leaving_{name}"
     now, span = F.col(time), measure.span
-
-    def block(instant: Column) -> Column:
-        return instant - F.pmod(instant, F.lit(span))
+    block = partial(period_start, length=span)
 
     # Led by a rank, a maximum prefers the latest block among entries and the earliest among exits.
     entry = F.struct(block(now + 1).alias("rank"), F.col(name).alias("value"))

@@ -9,7 +9,7 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import is_fraud
 from txnrisk.ml.scoring import score
 from txnrisk.operators.features import features_since
-from txnrisk.operators.history import earliest_per_customer
+from txnrisk.operators.history import earliest_per_customer, history_since
 from txnrisk.operators.injection import FraudInjector, with_injected, with_recall
 from txnrisk.operators.running import with_row_number
 from txnrisk.plans.loading import TIME_ORDER
@@ -58,8 +58,9 @@ def injected_pattern_recall(
     run = Run(spark, data_dir)
     tables = run.inputs
     planted = materialize(_injector(tables, seed).all_patterns())
-    history = tables.transactions.unionByName(planted.select(*TRANSACTIONS.names))
-    features = features_since(history, tables.customers, tables.merchants, earliest_per_customer(planted))
+    combined = tables.transactions.unionByName(planted.select(*TRANSACTIONS.names))
+    history = history_since(combined, earliest_per_customer(planted))
+    features = features_since(history, tables.customers, tables.merchants)
     cases = planted.select("txn_id", "origin", "case_no")
     scored = score(features.join(cases, "txn_id"), run.deployed_model(model_dir))
     decided = scored.select(*TRANSACTIONS.names, "origin", "case_no", "fraud_probability", "decision")
