@@ -79,17 +79,21 @@ def test_extreme_spends_and_ids_and_a_single_city(spark):
     assert source.away().isEmpty()
 
 
-def test_appended_table_is_exported_in_time_order(spark, sample_dir, tmp_path):
-    combined = injection.append_injected_patterns(spark, sample_dir, str(tmp_path))
+def test_appended_table_is_exported_in_time_order(spark, awkward_dir, tmp_path):
+    combined = injection.append_injected_patterns(spark, awkward_dir, str(tmp_path))
     exported = read_csv(spark, str(tmp_path / "injected/transactions"), schemas.TRANSACTIONS, numbered=True)
     rows = rows_of(combined)
     assert_same_rows(rows_of(exported), [(*row[:7], row[-1]) for row in rows])
-    assert [row[:7] for row in rows if row[7] == "stored"] == rows_of(Tables(spark, sample_dir).transactions)
+    assert [row[:7] for row in rows if row[7] == "stored"] == rows_of(Tables(spark, awkward_dir).transactions)
+    jobs = {"burst": injection.inject_bursts, "spike": injection.inject_spikes, "away": injection.inject_away}
+    for origin, job in jobs.items():
+        alone = rows_of(job(spark, awkward_dir).select(*schemas.TRANSACTIONS.names))
+        assert alone and [row[:7] for row in rows if row[7] == origin] == alone
 
 
-def test_recall_comes_from_scoring_the_combined_history(spark, sample_dir):
-    result = injection.injected_pattern_recall(spark, sample_dir).toArrow()
-    tables = connect(sample_dir)
+def test_recall_comes_from_scoring_the_combined_history(spark, awkward_dir):
+    result = injection.injected_pattern_recall(spark, awkward_dir).toArrow()
+    tables = connect(awkward_dir)
     tables.register("planted", result)
     history = f"(FROM card_transactions UNION ALL SELECT {', '.join(schemas.TRANSACTIONS.names)} FROM planted)"
     expected = tables.sql(

@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import vectors
+from tests.support import connect, vectors
 from txnrisk.ml import explain
 from txnrisk.ml.bundle import Bundle, BundleStore, load_bundle
 from txnrisk.ml.fitting import Boosting, export_trees, fit_boosted, fit_logistic
@@ -18,6 +18,9 @@ from txnrisk.ml.scaling import Scaler
 from txnrisk.ml.scoring import with_probability
 from txnrisk.ml.trees import Node, TreeModel
 from txnrisk.plans import scoring
+from txnrisk.plans.preparation_sql import STANDARDIZED_FEATURES
+from txnrisk.plans.requests_sql import ALIGNED_REQUESTS
+from txnrisk.plans.training import logistic_coefficients
 
 COLUMNS = tuple("abcdef")
 
@@ -51,6 +54,17 @@ def shapley_by_all_subsets(model: TreeModel, point) -> np.ndarray:
     return values
 
 
+def logistic_by_newton(points: np.ndarray, frauds: np.ndarray, fraud_weight: float) -> tuple[np.ndarray, float]:
+    """The best coefficients, the intercept last, and the objective that they reach."""
+    inputs, weights = np.c_[points, np.ones(len(points))], np.where(frauds, fraud_weight, 1.0)
+    penalty, best = np.diag([1.0] * points.shape[1] + [0.0]), np.zeros(inputs.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-inputs @ best))
+        curvature = inputs.T * (weights * chance * (1 - chance)) @ inputs + penalty
+        best -= np.linalg.solve(curvature, inputs.T @ (weights * (chance - frauds)) + penalty @ best)
+    return best, weights @ np.logaddexp(0, np.where(frauds, -1, 1) * (inputs @ best)) + best @ penalty @ best / 2
+
+
 @pytest.fixture(scope="module")
 def model() -> TreeModel:
     draw = random.Random(4)
@@ -100,22 +114,27 @@ def test_summaries_of_attributions_with_ties_and_zeros(spark):
     ]
 
 
-def test_explanation_jobs_agree_with_the_deployed_models_scores(spark, sample_dir):
-    columns = Bundle.read(spark, sample_dir).model.columns
-    explained = scoring.shap_values(spark, sample_dir).toPandas()
+def test_explanation_jobs_agree_with_the_deployed_models_scores(spark, awkward_dir):
+    deployed = Bundle.read(spark, awkward_dir).model
+    columns = deployed.columns
+    explained = scoring.shap_values(spark, awkward_dir).toPandas()
     attributions = np.stack(explained.shap)
     np.testing.assert_allclose(explained.base_value + attributions.sum(axis=1), explained.margin, atol=1e-9)
 
     influence = sorted(zip(np.abs(attributions).mean(axis=0), columns), reverse=True)[:15]
-    ranking = scoring.top_features(spark, sample_dir).collect()
+    ranking = scoring.top_features(spark, awkward_dir).collect()
     assert [(pytest.approx(row.mean_abs_shap), row.feature) for row in ranking] == influence
 
-    raising = {row.feature: row.n_raising for row in scoring.attribution_directions(spark, sample_dir).collect()}
+    raising = {row.feature: row.n_raising for row in scoring.attribution_directions(spark, awkward_dir).collect()}
     assert raising == dict(zip(columns, (attributions > 0).sum(axis=0)))
 
-    alerts = {row.request_id for row in scoring.score_requests(spark, sample_dir).where("decision = 'Fraud'").collect()}
-    reasons = scoring.alert_reasons(spark, sample_dir).collect()
+    answers = scoring.score_requests(spark, awkward_dir).collect()
+    alerts = {row.request_id for row in answers if row.decision == "Fraud"}
+    reasons = scoring.alert_reasons(spark, awkward_dir).collect()
     assert alerts and sorted(row[:2] for row in reasons) == sorted((alert, no) for alert in alerts for no in (1, 2, 3))
+    inputs = dict(connect(awkward_dir).sql(ALIGNED_REQUESTS).fetchall())[min(alerts)]
+    strongest = sorted(zip(shapley_by_all_subsets(deployed, inputs), columns, inputs), reverse=True)[:3]
+    assert [(pytest.approx(row.shap), row.feature, row.feature_value) for row in sorted(reasons)[:3]] == strongest
 
 
 def test_exported_trees_score_as_mllib_does_even_on_a_cut(spark, labelled_points):
@@ -140,21 +159,26 @@ def test_boosting_does_not_depend_on_the_layout_of_its_input(spark, labelled_poi
 
 
 def test_logistic_fit_reaches_the_minimum_that_newtons_method_finds(spark, labelled_points):
-    inputs, frauds = np.c_[labelled_points, np.ones(400)], np.arange(400) < 60
-    weights, penalty, best = np.where(frauds, 5.0, 1.0), np.diag([1.0] * 6 + [0.0]), np.zeros(7)
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-inputs @ best))
-        curvature = inputs.T * (weights * chance * (1 - chance)) @ inputs + penalty
-        best -= np.linalg.solve(curvature, inputs.T @ (weights * (chance - frauds)) + penalty @ best)
-    minimum = weights @ np.logaddexp(0, np.where(frauds, -1, 1) * (inputs @ best)) + best @ penalty @ best / 2
-
+    best, minimum = logistic_by_newton(labelled_points, np.arange(400) < 60, fraud_weight=5.0)
     table = vectors(spark, labelled_points, frauds=60)
+
     model = fit_logistic(table, COLUMNS, fraud_weight=5.0)
 
     assert model.objective(table, 5.0) == pytest.approx(minimum, rel=1e-7)
     assert [*model.coefficients, model.intercept] == pytest.approx(best, abs=1e-3)
 
 
+def test_coefficients_job_reaches_the_minimum_on_awkward_tables(spark, awkward_dir):
+    rows = connect(awkward_dir).sql(f"FROM ({STANDARDIZED_FEATURES}) WHERE split_name = 'train'").df()
+    frauds = (rows.is_fraud == 1).to_numpy()
+    best, minimum = logistic_by_newton(np.stack(rows.features), frauds, (~frauds).sum() / frauds.sum())
+
+    coefficients = logistic_coefficients(spark, awkward_dir).collect()
+
+    assert len(coefficients) == len(best) and coefficients[-1].column_name == "intercept"
+    assert coefficients[0].objective == pytest.approx(minimum, rel=1e-6)
+
+
 @pytest.mark.parametrize("fit", [fit_boosted, fit_logistic])
 def test_one_class_gives_a_constant_model(spark, labelled_points, fit):
     table = vectors(spark, labelled_points, frauds=0)

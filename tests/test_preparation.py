@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, connect, rows_of, vectors
 from txnrisk.ml import layout
+from txnrisk.ml.classes import ClassCounts
 from txnrisk.ml.neighbours import nearest_neighbours
 from txnrisk.ml.scaling import Scaler
 from txnrisk.ml.smote import oversample, synthetic_frauds
@@ -108,6 +109,24 @@ def test_synthetic_frauds_lie_between_neighbours_and_even_out_the_classes(spark)
     assert sorted(synthetic_frauds(table.repartition(3)).collect()) == rows
 
 
+def test_split_and_oversampling_jobs_on_awkward_tables(spark, awkward_dir, tmp_path):
+    tables = connect(awkward_dir)
+    scaled = tables.sql(preparation_sql.STANDARDIZED_FEATURES).df().set_index("txn_id")
+    neighbours = {(row[0], row[2]) for row in tables.sql(preparation_sql.NEAREST_FRAUDS).fetchall()}
+
+    split = preparation.stratified_split(spark, awkward_dir, str(tmp_path)).toPandas()
+    made = preparation.smote_oversample(spark, awkward_dir, str(tmp_path)).toPandas()
+
+    assert sorted(split.txn_id) == sorted(scaled.index)
+    for _, sides in split.split_name.groupby(split.is_fraud == 1):
+        assert (sides == "test").sum() == round(len(sides) / 5)
+    assert set(zip(made.base_txn_id, made.neighbour_txn_id)) <= neighbours
+    start, end = (np.stack(scaled.features[ids]) for ids in (made.base_txn_id, made.neighbour_txn_id))
+    np.testing.assert_allclose(np.stack(made.features), start + made.mix.to_numpy()[:, None] * (end - start), atol=1e-9)
+    legit = ((scaled.split_name == "train") & (scaled.is_fraud != 1)).sum()
+    assert ClassCounts.of(spark.read.parquet(str(tmp_path / "balanced_training.parquet"))) == (legit, legit)
+
+
 @pytest.mark.parametrize("frauds", [1, 7], ids=["a lone fraud", "frauds in the majority"])
 def test_nothing_is_added_where_oversampling_does_not_apply(spark, frauds):
     assert oversample(vectors(spark, np.eye(10), frauds)).count() == 10

@@ -60,6 +60,16 @@ def test_training_job_reports_and_stores_consistent_results(spark, training_dir,
     assert {row.n_rows for row in balanced} == {tuned.n_balanced / 2}
 
 
+def test_single_classifiers_score_every_payment_on_one_split(spark, training_dir, output):
+    linear = training.logistic_baseline(spark, training_dir, output).toPandas().sort_values("txn_id")
+    boosted = training.boosted_trees(spark, training_dir, output, TREES).toPandas().sort_values("txn_id")
+    assert list(linear.split_name) == list(boosted.split_name)
+    for predictions, floor in ((linear, 0.85), (boosted, 0.88)):
+        assert len(predictions) == pq.read_metadata(f"{training_dir}/card_transactions.parquet").num_rows
+        assert (predictions.predicted_fraud == (predictions.fraud_probability > 0.5)).all()
+        assert area(predictions[predictions.split_name == "test"]) > floor
+
+
 def test_a_reloaded_bundle_answers_as_the_fitted_model_did(spark, sample_dir, tmp_path):
     answers = training.train_save_and_serve(spark, sample_dir, str(tmp_path), TREES).collect()
     assert all(row.fraud_probability == round(row.probability_before_save, 4) for row in answers)

@@ -38,8 +38,9 @@ _SAMPLED_ROWS_PER_SLICE = 24
 class Slicing:
     """Where the rows of each heavy value of ``keys`` are cut, along the ascending ``order`` columns.
 
-    Order columns hold integers, doubles, text or times. ``cuts`` maps the hash of each heavy key to
-    the order values at which a new slice starts. Without keys, the whole table is one heavy key.
+    Order columns hold integers, doubles, text or times. ``cuts`` maps the hashes of the heavy keys, in
+    ascending order, to the order values at which a new slice starts. Without keys, the whole table is
+    one heavy key.
     """
 
     key_type: StructType
@@ -55,12 +56,12 @@ class Slicing:
         key_type, cuts = rows.select(*keys).schema, defaultdict(list)
         if total > slice_rows:
             stride = int(min(_SAMPLED_ROWS_PER_SLICE, slice_rows))
-            positions = rows.select(_key_hash(key_type).alias("_key"), *order)
+            positions = rows.select(F.expr(_key_hash(key_type)).alias("_key"), *order)
             sample = positions.sample(stride / slice_rows, seed=1).dropna()
             place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
             for key, *cut, _ in sample.withColumn("_place", place).where(F.col("_place") % stride == 0).collect():
                 cuts[key].append(tuple(cut))
-        return cls(key_type, rows.select(*order).schema, dict(cuts))
+        return cls(key_type, rows.select(*order).schema, dict(sorted(cuts.items())))
 
     @property
     def keys(self) -> list[str]:
@@ -72,7 +73,7 @@ class Slicing:
 
     @cached_property
     def is_heavy(self) -> Column:
-        return _key_hash(self.key_type).isin(list(self.cuts))
+        return F.expr(f"{_key_hash(self.key_type)} IN ({', '.join(f'{key}L' for key in self.cuts)})")
 
     def shifted(self, offsets: Iterable[int]) -> Slicing:
         """Also cut where copies of the rows land when their first order value moves by each offset."""
@@ -102,7 +103,7 @@ class Slicing:
             return passed
 
         number = F.when(F.isnotnull("_key_no"), count_leading(max(map(len, in_order)), is_passed) + 1)
-        return rows.withColumn("_key_no", self._key_no).withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_key_no")
+        return self._with_key_no(rows).withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_key_no")
 
     def join(self, sliced: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have their slice to a table with one row per key, and drop the slice.
@@ -112,15 +113,17 @@ class Slicing:
         """
         slices = F.array(F.lit(0))
         if self.cuts:
-            last = F.get(_constant([len(cuts) + 1 for cuts in self.cuts.values()], INT), self._key_no)
-            slices = F.coalesce(F.sequence(F.lit(1), last), slices)
-        return sliced.join(table.withColumn(SLICE, F.explode(slices)), [*self.keys, SLICE], how).drop(SLICE)
-
-    @property
-    def _key_no(self) -> Column:
-        """The place of a heavy key in ``cuts``; null for other keys."""
-        place = F.array_position(_constant(list(self.cuts), LONG), _key_hash(self.key_type))
-        return F.when(self.is_heavy, place.cast("int") - 1)
+            last = F.get(_constant([len(cuts) + 1 for cuts in self.cuts.values()], INT), "_key_no")
+            table, slices = self._with_key_no(table), F.coalesce(F.sequence(F.lit(1), last), slices)
+        repeated = table.withColumn(SLICE, F.explode(slices)).drop("_key_no")
+        return sliced.join(repeated, [*self.keys, SLICE], how).drop(SLICE)
+
+    def _with_key_no(self, rows: DataFrame) -> DataFrame:
+        """Add ``_key_no``: the place of a heavy key in ``cuts``, or null for other keys."""
+        heavy_keys = _constant(list(self.cuts), LONG)
+        place = count_leading(len(self.cuts), lambda number: F.get(heavy_keys, number) < F.col("_key"))
+        hashed = rows.withColumn("_key", F.when(self.is_heavy, F.expr(_key_hash(self.key_type))))
+        return hashed.withColumn("_key_no", F.when(F.isnotnull("_key"), place)).drop("_key")
 
     def _deciding_columns(self) -> int:
         """How many leading order columns tell all cuts apart. It is one unless many rows tie in it."""
@@ -130,9 +133,10 @@ class Slicing:
         return width
 
 
-def _key_hash(key_type: StructType) -> Column:
-    """Equal keys of different types hash differently, so a joined table's keys are cast first."""
-    return F.xxhash64(F.lit(0), *[F.col(key.name).try_cast(key.dataType) for key in key_type])
+def _key_hash(key_type: StructType) -> str:
+    """As SQL. Equal keys of different types hash differently, so a joined table's keys are cast first."""
+    keys = [f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in key_type]
+    return f"xxhash64({', '.join(['0', *keys])})"
 
 
 def _constant(items: list, item_type: DataType) -> Column:
