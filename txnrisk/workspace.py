@@ -93,3 +93,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
+    """As many tasks as a shuffle gets, or fewer if they would have too little to do."""
+    return max(min(rows // min_task_rows, shuffle_partitions(spark)), 1)
