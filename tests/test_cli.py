@@ -16,6 +16,8 @@ def test_every_job_is_listed_with_its_purpose():
 def test_job_parameters_become_typed_options(capsys):
     options = cli.build_parser().parse_args(["feature_backfill", "in", "--first", "2025-03-01", "--last", "2025-03-02"])
     assert (options.data_dir, options.output_dir, options.first) == ("in", None, date(2025, 3, 1))
+    options = cli.build_parser().parse_args(["train_fraud_model", "in", "--whole-indicators"])
+    assert (options.trees, options.whole_indicators) == (200, True)
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["feature_backfill", "in"])
     assert "--first" in capsys.readouterr().err

@@ -109,6 +109,13 @@ def test_synthetic_frauds_lie_between_neighbours_and_even_out_the_classes(spark)
     assert sorted(synthetic_frauds(table.repartition(3)).collect()) == rows
 
 
+def test_whole_indicators_take_the_levels_of_both_ends(spark):
+    points = np.c_[np.arange(6)[:, None] * np.ones(11), np.eye(6)]
+    made = oversample(vectors(spark, points, frauds=2), whole_indicators=True).where("txn_id IS NULL").collect()
+    assert [row.features[11:] for row in made] == [[1, 1, 0, 0, 0, 0]] * 2
+    assert all(0 < row.features[10] < 1 for row in made)
+
+
 def test_split_and_oversampling_jobs_on_awkward_tables(spark, awkward_dir, tmp_path):
     tables = connect(awkward_dir)
     scaled = tables.sql(preparation_sql.STANDARDIZED_FEATURES).df().set_index("txn_id")

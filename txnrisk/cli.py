@@ -39,14 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new folder to write the result to as Parquet, instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            is_required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(parameter.annotation, str),
-                required=is_required,
-                default=parameter.default,
-                help=None if is_required or parameter.default is None else "default: %(default)s",
-            )
+            _add_option(command, parameter)
     return parser
 
 
@@ -58,3 +51,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(destination)
     else:
         result.show(truncate=40)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, convert = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES.get(parameter.annotation, str)
+    if parameter.default is False:
+        command.add_argument(option, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(option, type=convert, required=True)
+    else:
+        shown = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=convert, default=parameter.default, help=shown)

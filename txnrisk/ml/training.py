@@ -89,13 +89,13 @@ class Experiment:
     def scaler(self) -> Scaler:
         return Scaler.fit(self.training)
 
-    def oversampled_logistic(self, seed: int = DEFAULT_SEED) -> LinearModel:
+    def oversampled_logistic(self, seed: int = DEFAULT_SEED, whole_indicators: bool = False) -> LinearModel:
         """The linear baseline; it takes scaled inputs."""
-        return fit_logistic(oversample(self.scaler.transform(self.training), seed), self.columns)
+        return fit_logistic(oversample(self.scaler.transform(self.training), seed, whole_indicators), self.columns)
 
-    def oversampled_trees(self, settings: Boosting = Boosting()) -> TreeModel:
+    def oversampled_trees(self, settings: Boosting = Boosting(), whole_indicators: bool = False) -> TreeModel:
         """The main classifier."""
-        return fit_boosted(oversample(self.training, settings.seed), self.columns, settings)
+        return fit_boosted(oversample(self.training, settings.seed, whole_indicators), self.columns, settings)
 
     def weighted_trees(self, settings: Boosting = QUICK_BOOSTING) -> TreeModel:
         """Trees for which both classes weigh the same; no neighbours are searched and no rows added."""

@@ -29,16 +29,24 @@ _COEFFICIENTS_SCHEMA = schema_of(column_name=TEXT, coefficient=DOUBLE, objective
 
 
 def train_fraud_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = Boosting.trees
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = Boosting.trees,
+    whole_indicators: bool = False,
 ) -> DataFrame:
     """Fit both classifiers on one split, tune, explain and save the boosted one, and return the test results.
 
     Beside the bundle in ``model`` it stores the class balance, the per-class report, the confusion
-    matrices, the test rows' scores and attributions, and the most influential inputs.
+    matrices, the test rows' scores and attributions, and the most influential inputs. With
+    ``whole_indicators``, the category indicators of synthetic frauds stay 0 or 1.
     """
     run = Run(spark, data_dir, output_dir)
     experiment = Experiment.stratified(run.stored_features())
-    fits = [experiment.oversampled_logistic, partial(experiment.oversampled_trees, Boosting(trees=trees))]
+    fits = [
+        partial(experiment.oversampled_logistic, whole_indicators=whole_indicators),
+        partial(experiment.oversampled_trees, Boosting(trees=trees), whole_indicators),
+    ]
     linear, boosted = concurrently(spark, fits)
 
     explained = explain.with_attributions(with_probability(experiment.test, boosted), boosted)
