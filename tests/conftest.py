@@ -30,14 +30,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def training_dir() -> str:
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def training_dir(samples) -> str:
     """Tables with enough frauds to judge a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

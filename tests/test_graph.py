@@ -8,7 +8,9 @@ import pytest
 from tests.support import assert_same_rows, rows_of
 from txnrisk.operators import graph
 from txnrisk.schemas import LONG, TEXT, schema_of
+from txnrisk.sources import files
 from txnrisk.sources.tables import small_table
+from txnrisk.workspace import shared_folder
 
 MEMBERSHIPS = schema_of(node=LONG, group=TEXT)
 
@@ -55,3 +57,11 @@ def test_nearest_source_is_the_lowest_at_the_fewest_hops(spark, source_count):
     )
 
     assert_same_rows(rows_of(found), [(node, *min(options)) for node, options in offers.items()])
+
+
+def test_searches_leave_only_their_result_in_the_shared_folder(spark):
+    memberships, folder = small_table(spark, tangle(4), MEMBERSHIPS), shared_folder(spark)
+    before = len(files.names_in(spark, folder))
+    sources = memberships.where("node < 0").select("node").distinct()
+    results = [graph.connected_components(memberships), graph.nearest_sources(memberships, sources)]
+    assert len(files.names_in(spark, folder)) == before + 2 and all(result.count() for result in results)

@@ -6,13 +6,14 @@ and per-node minima are aggregated map-side instead, and joined back without ske
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup
-from txnrisk.workspace import materialize
+from txnrisk.workspace import distill, materialize, release
 
 # The found layers of a search are merged into one table this often, to keep the plan small.
 _LAYERS_PER_TABLE = 32
@@ -24,11 +25,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a number of
     passes that grows with the logarithm of a chain's length, and never add to the number of edges.
     """
-    stars = _in_shared_groups(memberships).select(F.col("node").alias("high"), F.col("lowest").alias("low"))
-    edges = materialize(stars.where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return distill(memberships.sparkSession, lambda: _contract_to_stars(memberships))
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -37,20 +34,35 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. A node's neighbours are at most one hop nearer, so
     a pass has to rule out only the last two layers, and writes nothing but the next one.
     """
+    return distill(memberships.sparkSession, lambda: _search_in_layers(memberships, sources))
+
+
+def _contract_to_stars(memberships: DataFrame) -> DataFrame:
+    stars = _in_shared_groups(memberships).select(F.col("node").alias("high"), F.col("lowest").alias("low"))
+    edges = materialize(stars.where("high > low").distinct())
+    while not _are_stars(edges):
+        for step in (_large_star, _small_star):
+            edges, earlier = materialize(step(edges)), edges
+            release(earlier)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _search_in_layers(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     links = materialize(_in_shared_groups(memberships).select("node", "group"))
-    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    found = last_two = frontier
+    layers = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
     nearest = F.min("source").alias("source")
     for hops in count(1):
-        entered = materialize(lookup(links, frontier, "node", spread_by="group").groupBy("group").agg(nearest))
+        entered = materialize(lookup(links, layers[-1], "node", spread_by="group").groupBy("group").agg(nearest))
         members = lookup(links, entered, "group", spread_by="node")
         reached = members.groupBy("node").agg(F.lit(hops).alias("hops"), nearest)
-        layer = materialize(reached.join(last_two, "node", "left_anti"))
-        if layer.isEmpty():
-            return found
-        found, last_two, frontier = found.union(layer), frontier.union(layer), layer
+        layers.append(materialize(reached.join(reduce(DataFrame.union, layers[-2:]), "node", "left_anti")))
+        release(entered)
+        if layers[-1].isEmpty():
+            return reduce(DataFrame.union, layers)
         if hops % _LAYERS_PER_TABLE == 0:
-            found = materialize(found)
+            older = layers[:-2]
+            layers[:-2] = [materialize(reduce(DataFrame.union, older))]
+            release(*older)
 
 
 def _in_shared_groups(memberships: DataFrame) -> DataFrame:
@@ -69,14 +81,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's parent."""
     parents = _parents(edges).withColumnRenamed("high", "low")
     moved = lookup(edges, parents, "low", "left", spread_by="high")
-    return materialize(moved.select("high", F.coalesce("parent", "low").alias("low")))
+    return moved.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its other lower neighbours, to its parent."""
     linked = lookup(edges, _parents(edges), "high", spread_by="low")
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return materialize(linked.select(child.alias("high"), F.col("parent").alias("low")).distinct())
+    return linked.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -31,4 +31,8 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("txnrisk").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Spark's default of 200 is meant for a cluster, and a stream keeps a state store for each partition.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

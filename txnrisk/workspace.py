@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,7 @@ from txnrisk.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
-
-
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or current.rsplit("/", 1)[0] != files.qualified(spark, configured):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
     return context.getCheckpointDir()
@@ -68,8 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for path in made:
-            file_system, location = files.resolve(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -80,8 +77,19 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     with scratch_folder(spark) as path:
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return _stored(rows, path, spark)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    with scratch_folder(spark) as path, scratch_scope(spark):
+        return _stored(build(), path, spark)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables from ``materialize`` or ``distill`` that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folders.pop(table))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -98,3 +106,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
     """As many tasks as a shuffle gets, or fewer if they would have too little to do."""
     return max(min(rows // min_task_rows, shuffle_partitions(spark)), 1)
+
+
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    table = reader.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    file_system, location = files.resolve(spark, scratch_path)
+    file_system.delete(location, True)
