@@ -48,6 +48,9 @@ def test_only_one_well_formed_object_is_a_body(through):
         ("city", {'""': "", '"\\u00c9\\n"': "É\n", '"12"': "12", "12": None, "false": None, '{"a": "b"}': None}),
         ("txns_last_1h", {"3.0": 3, '"4"': 4, "1e2": 100, "-2": -2, "2.5": None, "1e-30": None, "null": None}),
         ("txns_last_1h", {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), str(2**63): None, "1e19": None}),
+        ("txns_last_1h", {"1e-400": None, '"1e-400"': None, f"1.{'0' * 30}1": None, "0e-400": 0, "0.0e999": 0}),
+        ("txns_last_1h", {"1200e-2": 12, "1250e-2": None, "0.05e2": 5, f"7.{'0' * 60}": 7, "-0": 0, "1e999": None}),
+        ("city", {'{"a": 1, "a": 2}': None, '[{"a": 1, "a": 2}]': None, '{"a": 1, "a": 2}, "city": "last"': "last"}),
     ],
 )
 def test_values_are_read_strictly_and_the_last_of_a_name_counts(through, column, readings):

@@ -16,11 +16,13 @@ from txnrisk.schemas import LONG, TEXT, TIME, schema_of
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CHECKSUM = "_checksum"
 _PLAIN_INTEGER = r"0|[1-9][0-9]*"
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NUMBER = r"-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?"
 _TIME = rf"\A({DATE_PATTERN}[T ]{CLOCK_PATTERN})(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
 
 
-def object_fields(body: Column, names: Column, written: Sequence[str], texts: Sequence[str] = ()) -> Column:
+def object_fields(
+    body: Column, names: Column, written: Sequence[str], texts: Sequence[str] = (), exact: Sequence[str] = ()
+) -> Column:
     """Some top-level fields as a struct, which is null unless the body is exactly one JSON object.
 
     The ``written`` fields become strings, whatever their JSON type. The ``texts`` stay variants, which
@@ -29,8 +31,11 @@ def object_fields(body: Column, names: Column, written: Sequence[str], texts: Se
     Spark's parser is lenient in two ways. It may skip over a broken value, so ``names`` must be the
     body's ``json_object_keys``, which are null in that case. And it overlooks whatever follows the
     object, so the body is parsed as the first item of an array whose second must be its checksum.
+    It also rounds numbers to doubles, so those of the ``exact`` fields are put in quotes first.
     """
     checksum = F.xxhash64(body)
+    if exact:
+        body = F.regexp_replace(body, rf'("(?:{"|".join(exact)})"\s*:\s*)({_NUMBER})', '$1"$2"')
     wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_CHECKSUM}":'), checksum.cast(TEXT), F.lit("}]"))
     item_type = schema_of(**dict.fromkeys(written, TEXT), **dict.fromkeys(texts, VariantType()), **{_CHECKSUM: LONG})
 
@@ -40,9 +45,13 @@ def object_fields(body: Column, names: Column, written: Sequence[str], texts: Se
     return F.transform(F.array(F.from_json(wrapped, ArrayType(item_type), _STANDARD_JSON)), first_if_whole)[0]
 
 
-def text(variant: Column) -> Column:
-    """The content of a JSON string."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast(TEXT))
+def text(variant: Column, last_written: Column) -> Column:
+    """The content of a JSON string. Where names are repeated, ``last_written`` is the field as ``written``.
+
+    A value that cannot become a variant, such as an object that repeats a name, leaves an earlier one in place.
+    """
+    content = variant.cast(TEXT)
+    return F.when((F.schema_of_variant(variant) == "STRING") & F.coalesce(content == last_written, F.lit(True)), content)
 
 
 def number(written: Column) -> Column:
@@ -53,9 +62,12 @@ def number(written: Column) -> Column:
 
 def whole_number(written: Column) -> Column:
     """A ``number`` without a fraction that fits 64 bits."""
-    exact = written.try_cast("decimal(38,19)")
-    is_whole = (number(written) % 1 == 0) & (exact % 1 == 0)
-    return F.when(matches(written, _PLAIN_INTEGER), written.try_cast(LONG)).when(is_whole, exact.try_cast(LONG))
+    whole, fraction, exponent = (F.regexp_extract(written, _NUMBER, group) for group in (1, 2, 3))
+    # Judged by its digits, since any numeric type would round a tiny fraction away.
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    is_whole = digits - F.length(whole) <= F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    value = F.when(digits == 0, 0).when(is_whole, written.try_cast("decimal(38,0)").try_cast(LONG))
+    return F.when(matches(written, _PLAIN_INTEGER), written.try_cast(LONG)).when(matches(written, _NUMBER), value)
 
 
 def wall_clock(written: Column) -> Column:

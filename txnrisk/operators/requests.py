@@ -62,7 +62,10 @@ def parse(requests: DataFrame) -> DataFrame:
     ``errors`` names the JSON fields that break a rule, or just 'body' if that is no JSON object.
     """
     is_object = F.isnotnull("_fields")
-    values = {column: read(_field(field)) for column, (field, read) in PARSED_COLUMNS.items()}
+    values = {
+        column: read(_field(field), F.col("_repeats")[field]) if field in _TEXT_FIELDS else read(_field(field))
+        for column, (field, read) in PARSED_COLUMNS.items()
+    }
     for column, default in _WHEN_ABSENT.items():
         values[column] = F.when(is_object & ~_is_present(column), default).otherwise(values[column])
     opened = _open_bodies(requests, _WRITTEN_FIELDS, _TEXT_FIELDS)
@@ -70,7 +73,7 @@ def parse(requests: DataFrame) -> DataFrame:
 
     broken = {field: ~holds.eqNullSafe(True) for field, holds in _field_rules().items()}
     errors = F.when(F.col("is_object"), names_where(broken)).otherwise(F.array(F.lit("body")))
-    return with_computed_once(typed, {"errors": errors}).drop("_fields", "_names")
+    return with_computed_once(typed, {"errors": errors}).drop("_fields", "_repeats", "_names")
 
 
 def is_accepted() -> Column:
@@ -138,10 +141,14 @@ def _check_record(requests: DataFrame, fields: Mapping[str, str], is_sound: Colu
 
 
 def _open_bodies(requests: DataFrame, written: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
-    body = F.col("request_body")
+    body, names = F.col("request_body"), F.col("_names")
     named = requests.withColumn("_names", F.json_object_keys(body))
-    fields = json_fields.object_fields(body, F.col("_names"), written, texts)
-    return with_computed_once(named, {"_fields": fields}).drop("request_body")
+    counts = [name for name in written if name in _WHEN_ABSENT]
+    opened = {"_fields": json_fields.object_fields(body, names, written, texts, exact=counts)}
+    if texts:
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        opened["_repeats"] = F.when(has_repeats, json_fields.object_fields(body, names, texts))
+    return with_computed_once(named, opened).drop("request_body")
 
 
 def _field(name: str) -> Column:
