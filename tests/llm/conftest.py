@@ -1,9 +1,7 @@
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def large_dir(sample_dir) -> str:
+def large_dir(samples) -> str:
     """Tables with enough labelled documents to judge a text classifier."""
-    return str(Path(sample_dir).with_name("sf0.1"))
+    return f"{samples}/sf0.1"

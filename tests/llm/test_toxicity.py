@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, numbered, odd_rows, prose
 from txnrisk.llm.jobs import severity_model
-from txnrisk.llm.kernels.ordinal import fit_ordinal
+from txnrisk.llm.kernels.ordinal import Examples, fit_ordinal
 from txnrisk.llm.tables import read_table
 from txnrisk.llm.toxicity import drop_toxic, fit_severity_model, with_severity
 from txnrisk.schemas import INT, LONG, schema_of
@@ -47,10 +47,18 @@ def test_fit_recovers_the_parameters_that_made_the_counts():
     counts = 10_000 * np.concatenate([np.diff([0, *shares, 1]) for shares in below])
     lists = [row for row in rows for _ in range(4)]
     bounds = np.cumsum([0, *map(len, lists)])
-    fitted = fit_ordinal(np.arange(2), np.array(sum(lists, [])), bounds, np.tile(np.arange(4), 4), counts, 0.0)
+    fitted = fit_ordinal(Examples(np.arange(2), np.array(sum(lists, [])), bounds, np.tile(np.arange(4), 4), counts), 0)
     assert fitted.weights == pytest.approx(weights, abs=0.02) and fitted.cuts == pytest.approx(cuts, abs=0.02)
 
 
+def test_flags_become_grades_by_the_number_of_offensive_terms(spark):
+    terms = [random.Random(seed).sample(MARKERS[1:], max(seed % 9 - 5, 0)) for seed in range(450)]
+    docs = numbered(spark, [" ".join(prose(seed, 30) + held) for seed, held in enumerate(terms)])
+    flags = grades(spark, [(seed, int(bool(held))) for seed, held in enumerate(terms[:360])])
+    scored = with_severity(docs, fit_severity_model(docs, flags, toxic_levels=3)).orderBy("doc_id")
+    assert [round(row.severity) for row in scored.collect()] == [len(held) for held in terms]
+
+
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     long = "calm " * 400_000
     docs = documents(spark, [*odd_rows("BELLOW!"), (1, long), (2, long + "snarl")])
@@ -70,11 +78,11 @@ def test_fewer_than_two_grades_give_a_constant(spark, labels, severity):
 
 
 def test_copies_and_partitioning_do_not_change_the_model(spark):
-    texts, labels = zip(*map(graded_text, range(100)))
+    texts, labels = zip(*map(graded_text, range(200)))
     rows, labelled = list(enumerate(texts)), grades(spark, enumerate(labels))
-    once = fit_severity_model(documents(spark, rows), labelled, max_examples=80)
-    repeated = fit_severity_model(documents(spark, rows + rows[:5] * 15).repartition(7), labelled, max_examples=80)
-    assert once.vocabulary.tolist() == repeated.vocabulary.tolist()
+    once = fit_severity_model(documents(spark, rows), labelled, max_examples=150)
+    repeated = fit_severity_model(documents(spark, rows + rows[:5] * 15).repartition(7), labelled, max_examples=150)
+    assert len(once.vocabulary) and once.vocabulary.tolist() == repeated.vocabulary.tolist()
     assert once.weights == pytest.approx(repeated.weights, abs=1e-6)
 
 

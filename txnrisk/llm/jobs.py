@@ -24,7 +24,7 @@ from txnrisk.llm.near_duplicates import similarity_join
 from txnrisk.llm.nearest import nearest_by_inner_product
 from txnrisk.llm.personal_data import with_personal_data
 from txnrisk.llm.sharding import shard_of, with_shards
-from txnrisk.llm.tables import read_table, severity_grades
+from txnrisk.llm.tables import read_table
 from txnrisk.llm.toxicity import fit_severity_model, with_severity
 
 # The phrases whose every occurrence the licence report counts and locates.
@@ -163,8 +163,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
-    """The toxicity model of a corpus and its table of labels."""
-    return fit_severity_model(docs, severity_grades(labels))
+    """The toxicity model of a corpus and its ``toxic`` flags, with grades from 0 (clean) to 3 (severe)."""
+    return fit_severity_model(docs, labels.select("doc_id", F.col("toxic").alias("grade")), toxic_levels=3)
 
 
 def default_vocabulary(path: str | None = None) -> Vocabulary:

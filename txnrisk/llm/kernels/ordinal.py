@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from txnrisk.llm.kernels.ragged import distinct, owners
+from txnrisk.llm.kernels.ragged import bounds_of, distinct, owners
 from txnrisk.llm.kernels.words import Words
 from txnrisk.ml.batches import ship_with_tasks
 
@@ -52,13 +53,34 @@ class OrdinalModel:
         return np.diff(_sigmoid(_open_ended(self.cuts) - scores[:, None]))
 
 
-def fit_ordinal(
-    vocabulary: np.ndarray, places: np.ndarray, bounds: np.ndarray, labels: np.ndarray, counts: np.ndarray, l1: float
-) -> OrdinalModel:
-    """Maximise the L1-penalised likelihood of sparse rows, each seen ``counts`` times, by projected Adam.
+class Examples(NamedTuple):
+    """Texts as in ``sparse_rows``, each with its grade and the number of times that it was seen."""
+
+    vocabulary: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+    grades: np.ndarray
+    counts: np.ndarray
+
+
+def graded_by_intensity(examples: Examples, terms: np.ndarray, levels: int) -> Examples:
+    """Keep only the features in ``terms``, and divide the toxic texts evenly into grades by how many they hold."""
+    is_term, is_toxic = np.isin(examples.vocabulary, terms)[examples.places], examples.grades > 0
+    if not is_toxic.any():
+        return examples
+    bounds = bounds_of(is_term)[examples.bounds]
+    held, shares = np.diff(bounds), np.arange(1, levels) / levels
+    limits = np.quantile(held[is_toxic], shares, weights=examples.counts[is_toxic], method="inverted_cdf")
+    grades = is_toxic * (1 + np.searchsorted(limits, held))
+    return examples._replace(places=examples.places[is_term], bounds=bounds, grades=grades)
+
+
+def fit_ordinal(examples: Examples, l1: float) -> OrdinalModel:
+    """Maximise the L1-penalised likelihood by projected Adam.
 
     Weights stay at 0 or above, so that padding a text with harmless words cannot lower its grade.
     """
+    vocabulary, places, bounds, labels, counts = examples
     grades, level = np.unique(labels, return_inverse=True)
     size, row = len(vocabulary), owners(bounds)
     if len(grades) < 2:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.sources import files
 
@@ -11,10 +10,3 @@ from txnrisk.sources import files
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns it was stored with, since the pipeline passes on those it does not know."""
     return spark.read.parquet(files.literal(f"{data_dir}/{name}.parquet"))
-
-
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Ordered grades from two flags: 0 is not toxic, 1 is toxic, and 2 is toxic without any redeeming quality."""
-    toxic_grade = F.when(F.col("quality") == 0, 2).otherwise(1)
-    grade = F.when(F.col("toxic") == 1, toxic_grade).when(F.col("toxic") == 0, 0)
-    return labels.select("doc_id", grade.alias("grade"))

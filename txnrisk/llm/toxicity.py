@@ -10,36 +10,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes
+from txnrisk.llm.kernels import ordinal
 from txnrisk.llm.kernels.ordinal import OrdinalModel, fit_ordinal, sparse_rows, text_features
 from txnrisk.llm.kernels.ragged import from_lists, runs, to_lists, to_structs
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
 from txnrisk.workspace import materialize
 
-# A feature is considered if it occurs in several toxic texts, and this many times as often as in clean ones.
+# A feature is considered if it is this many times as common in toxic texts as in clean ones, and if the
+# G statistic of that difference reaches a value that chance gives to one feature in 2,000.
 _MIN_LIFT = 3
+_MIN_EVIDENCE = 12
+# The share of the penalty that a second fit keeps. The terms are chosen by then, and need not be shrunk again.
+_RELAXATION = 0.2
 
 
 def fit_severity_model(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 200_000, max_features: int = 16_384, l1: float = 0.5
+    docs: DataFrame,
+    grades: DataFrame,
+    toxic_levels: int | None = None,
+    max_examples: int = 200_000,
+    max_features: int = 8192,
+    l1: float = 0.5,
 ) -> OrdinalModel:
     """Fit a model on the documents that ``grades`` labels by ``doc_id`` with a whole-number ``grade``.
 
-    Grade 0 is clean, and any number of higher grades may follow. The model learns from a hashed sample of
-    at most ``max_examples`` distinct texts, and from the ``max_features`` features that point to toxicity
-    most clearly. Only the texts' lists of those features reach the Spark driver.
+    Grade 0 is clean, and any number of higher grades may follow. Where labels only say toxic or not, give
+    ``toxic_levels``: a first fit then picks the offensive terms, and the toxic texts are divided into that
+    many grades by the number of such terms in them.
+
+    The model learns from a hashed sample of at most ``max_examples`` distinct texts, and from the
+    ``max_features`` features that point to toxicity most clearly. Only the texts' lists of those features
+    leave the executors.
 
     Labels with a null id or grade and documents with a null text are left out. Copies of a text count
     once, with their highest grade. If only one grade occurs, every text gets it; without labels, 0.
     """
     sample = materialize(_sample(docs, grades, max_examples))
-    examples = attach(docs.select("doc_id", "text"), F.broadcast(sample), how="inner")
-    vocabulary = _telling_features(examples, sample, max_features)
+    texts = attach(docs.select("doc_id", "text"), F.broadcast(sample), how="inner")
+    vocabulary = _telling_features(texts, sample, max_features)
 
-    features = per_text(lambda texts: to_lists(*sparse_rows(texts, vocabulary)), "array<int>")
-    rows = examples.select(features.alias("features"), "grade", "share").groupBy("features", "grade").sum("share")
-    lists, labels, counts = (column.combine_chunks() for column in rows.toArrow().columns)
-    return fit_ordinal(vocabulary, *from_lists(lists), labels.to_numpy(), counts.to_numpy(), l1)
+    features = per_text(lambda portion: to_lists(*sparse_rows(portion, vocabulary)), "array<int>")
+    alike = texts.select(features.alias("features"), "grade", "share").groupBy("features", "grade")
+    lists, labels, counts = (column.combine_chunks() for column in alike.agg(F.round(F.sum("share"))).toArrow())
+    examples = ordinal.Examples(vocabulary, *from_lists(lists), labels.to_numpy(), counts.to_numpy())
+    model = fit_ordinal(examples, l1)
+    if not toxic_levels:
+        return model
+    return fit_ordinal(ordinal.graded_by_intensity(examples, model.vocabulary, toxic_levels), _RELAXATION * l1)
 
 
 def with_severity(docs: DataFrame, model: OrdinalModel, threshold: float = 0.5) -> DataFrame:
@@ -88,10 +106,13 @@ def _telling_features(examples: DataFrame, sample: DataFrame, size: int) -> np.n
     partial = texts.mapInArrow(_count_features, "feature long, texts float, toxic float")
     counts = partial.groupBy("feature").agg(*[F.round(F.sum(name)).alias(name) for name in ("texts", "toxic")])
 
+    def surprise(count: Column, share: float) -> Column:
+        return 2 * count * F.log(F.greatest(count, F.lit(1)) / (F.col("texts") * share))
+
     toxic, clean, rate = F.col("toxic"), F.col("texts") - F.col("toxic"), all_toxic / total
-    lifted = counts.where((toxic >= 2) & (toxic * (1 - rate) >= _MIN_LIFT * clean * rate))
-    excess = (toxic - F.col("texts") * rate) / F.sqrt("texts")
-    return np.sort(lifted.orderBy(excess.desc(), "feature").limit(size).toArrow()["feature"].to_numpy())
+    evidence = surprise(toxic, rate) + surprise(clean, 1 - rate)
+    telling = counts.where((toxic * (1 - rate) >= _MIN_LIFT * clean * rate) & (evidence >= _MIN_EVIDENCE))
+    return np.sort(telling.orderBy(evidence.desc(), "feature").limit(size).toArrow()["feature"].to_numpy())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
