@@ -28,13 +28,16 @@ def enrich(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
     return with_merchant_category(with_customer_profile(payments, customers), merchants, source=payments)
 
 
+def with_calendar(payments: DataFrame) -> DataFrame:
+    """Add the payment's hour and weekday."""
+    return payments.withColumns({"txn_hour": F.hour("txn_ts"), "txn_day_of_week": behaviour.day_of_week("txn_ts")})
+
+
 def build_features(transactions: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """The feature table of all transactions whose customer and merchant exist.
 
     The windows and the join with the customers share one shuffle on customer and slice.
     """
-    # The join implies this filter, but stated first it lets Spark see that two branches share their input.
-    transactions = transactions.where(F.isnotnull("customer_id"))
     slicing = fit_timeline(with_micros(transactions), ["customer_id"], ["txn_id"])
     history = with_activity(with_micros(with_merchant_category(transactions, merchants)), slicing, cents("amount"))
     return describe_payments(slicing.join(history, customers))
@@ -55,17 +58,15 @@ def features_since(history: DataFrame, customers: DataFrame, merchants: DataFram
 def describe_payments(payments: DataFrame, *keep: str) -> DataFrame:
     """The feature columns of payments that carry their profile, merchant category and history."""
     has_history = F.col("prior_count") > 0
-    with_baseline = payments.withColumns(
+    with_baseline = with_calendar(payments).withColumns(
         {
             "_baseline_count": F.when(has_history, F.col("prior_count")).otherwise(1),
             "_baseline_cents": F.when(has_history, F.col("prior_total")).otherwise(cents("avg_spend")),
-            "txn_hour": F.hour("txn_ts"),
         }
     )
     ratio = rounded_quotient(cents("amount"), F.col("_baseline_cents"), places=2, factor=F.col("_baseline_count"))
     return with_baseline.withColumns(
         {
-            "txn_day_of_week": behaviour.day_of_week("txn_ts"),
             "is_away_from_home_city": behaviour.differs("city", "home_city"),
             "is_unusual_category": behaviour.differs("merchant_category", "favorite_category"),
             "customer_rolling_avg_amount": mean_amount("_baseline_cents", "_baseline_count"),

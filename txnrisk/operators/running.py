@@ -71,10 +71,11 @@ class Highest(Running):
         return F.greatest(inside, outside)
 
 
-def with_running(rows: DataFrame, slicing: Slicing, **measures: Running) -> DataFrame:
+def with_running(rows: DataFrame, slicing: Slicing, heavy: DataFrame | None = None, **measures: Running) -> DataFrame:
     """Add a column per measure, and the slice that the result is partitioned by.
 
-    The rows are shuffled once. The rows of heavy keys are read a second time, for the slice totals.
+    The rows are shuffled once. The rows of heavy keys are read a second time, for the slice totals,
+    unless the caller has them at hand as ``heavy``.
     """
     sliced = slicing.assign(rows)
     place = [*slicing.keys, SLICE]
@@ -82,7 +83,7 @@ def with_running(rows: DataFrame, slicing: Slicing, **measures: Running) -> Data
     if not slicing.cuts:
         return windowed.withColumns({name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()})
 
-    per_slice = sliced.where(slicing.is_heavy).groupBy(*place)
+    per_slice = (sliced.where(slicing.is_heavy) if heavy is None else slicing.assign(heavy)).groupBy(*place)
     per_slice = per_slice.agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
     outside = [m.outside_slice(slicing, F.col(name)).alias(name) for name, m in measures.items()]
     carried = per_slice.select(F.struct(*place, *outside).alias("_carried"))

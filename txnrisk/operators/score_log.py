@@ -71,7 +71,7 @@ def compare_models(scores: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return scores.withColumnsRenamed({"model_name": f"model_{name}", "score": name})
 
-    shared = side("a").join(side("b"), ["txn_id", "fraud"]).where("model_a < model_b")
+    shared = materialize(side("a").join(side("b"), ["txn_id", "fraud"]).where("model_a < model_b").drop("txn_id"))
     fraud, flags_a, flags_b = F.col("fraud"), predicts_fraud(F.col("a")), predicts_fraud(F.col("b"))
     decisions = shared.groupBy(*pair).agg(
         F.count("*").alias("n_shared"),

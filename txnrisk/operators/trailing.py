@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.time import period_start
 from txnrisk.operators.running import Highest, Running, Total, with_running
 from txnrisk.operators.slicing import SLICE, Slicing
+from txnrisk.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -61,25 +62,30 @@ def with_history(rows: DataFrame, slicing: Slicing, **measures: Running | Traili
     """Add a column per running or trailing measure, and the slice, in one shuffle of ``rows``.
 
     The slicing's first order column is the time as an integer. The others break ties and are never
-    null; helper rows leave them null, and so come before the real rows of their time.
+    null; helper rows leave them null, and so come before the real rows of their time. The heavy keys' rows,
+    from which both the helper rows and the slices' totals come, are set aside in one pass.
     """
     real = rows.withColumns({"_real": F.lit(True), **{name: m.value for name, m in measures.items()}})
     running = {name: replace(m, value=F.col(name)) for name, m in measures.items() if isinstance(m, Running)}
     totals = {name: m for name, m in measures.items() if isinstance(m, TrailingTotal)}
-    reductions = [_reduce_totals(real, slicing, totals)] if totals else []
-    reductions += [_reduce_max(real, slicing, name, m) for name, m in measures.items() if isinstance(m, TrailingMax)]
+    heavy = None
+    if slicing.cuts:
+        heavy = materialize(real.where(slicing.is_heavy).select(*slicing.keys, *slicing.order, *measures))
+    reductions = [_reduce_totals(heavy, slicing, totals)] if totals else []
+    reductions += [_reduce_max(heavy, slicing, name, m) for name, m in measures.items() if isinstance(m, TrailingMax)]
 
     timeline, working, results = real, {}, {}
     for reduction in reductions:
         if reduction.helpers is not None:
             timeline = timeline.unionByName(reduction.helpers, allowMissingColumns=True)
+            heavy = heavy.unionByName(reduction.helpers, allowMissingColumns=True)
         working |= reduction.running
         results |= reduction.results
-    measured = with_running(timeline, slicing, **running, **working).withColumns(results)
+    measured = with_running(timeline, slicing, heavy, **running, **working).withColumns(results)
     return measured.where("_real").drop("_real", *working)
 
 
-def _reduce_totals(rows: DataFrame, slicing: Slicing, totals: dict[str, TrailingTotal]) -> _Reduction:
+def _reduce_totals(heavy: DataFrame | None, slicing: Slicing, totals: dict[str, TrailingTotal]) -> _Reduction:
     """An ordinary key subtracts two cumulative sums. A heavy key adds up changes across its slices."""
     keys, time = slicing.keys, slicing.order[0]
     by_time = Window.partitionBy(*keys, SLICE).orderBy(time)
@@ -99,7 +105,7 @@ def _reduce_totals(rows: DataFrame, slicing: Slicing, totals: dict[str, Trailing
         return F.struct((F.col(time) + offset).alias(time), *changes)
 
     offsets = sorted({offset for m in totals.values() for offset in (m.enters, m.leaves)})
-    instants = rows.where(slicing.is_heavy).groupBy(*keys, time).agg(*[F.sum(name).alias(name) for name in totals])
+    instants = heavy.groupBy(*keys, time).agg(*[F.sum(name).alias(name) for name in totals])
     return _Reduction(
         instants.select(*keys, F.inline(F.array(*map(changes_after, offsets)))),
         {column: Total(F.col(column)) for column in change.values()},
@@ -107,7 +113,7 @@ def _reduce_totals(rows: DataFrame, slicing: Slicing, totals: dict[str, Trailing
     )
 
 
-def _reduce_max(rows: DataFrame, slicing: Slicing, name: str, measure: TrailingMax) -> _Reduction:
+def _reduce_max(heavy: DataFrame | None, slicing: Slicing, name: str, measure: TrailingMax) -> _Reduction:
     """A maximum cannot be subtracted, so time is divided into blocks of one period (van Herk, 1992).
 
     A value then counts from its entry to the end of that block, and from the start of the next block
@@ -140,7 +146,7 @@ def _reduce_max(rows: DataFrame, slicing: Slicing, name: str, measure: TrailingM
         F.struct((now + 1).alias(time), entry.alias(entered), F.lit(None).alias(leaving)),
         F.struct((now + span + 1).alias(time), F.lit(None).alias(entered), departure.alias(leaving)),
     )
-    instants = rows.where(slicing.is_heavy).groupBy(*keys, time).agg(F.max(name).alias(name))
+    instants = heavy.groupBy(*keys, time).agg(F.max(name).alias(name))
     return _Reduction(
         instants.select(*keys, F.inline(marks)),
         {leaving: Highest(F.col(leaving), "after"), entered: Highest(F.col(entered), "before")},
