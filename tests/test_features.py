@@ -109,3 +109,29 @@ def test_backfill_replaces_its_dates_and_no_others(spark, data_dir, features_of)
 
     for _ in range(2):
         assert rows_of(feature_backfill(spark, str(data_dir), output, first=monday, last=monday)) == expected
+
+
+def test_a_table_of_other_input_is_rebuilt_and_a_current_one_is_not(spark, data_dir, sample_dir):
+    def stored_rows(source) -> tuple[int, int]:
+        run = Run(spark, str(source), str(data_dir / "output"))
+        assert run.payments().count() == run.features().count() == run.stored_features().count()
+        return run.feature_table.read().count(), run.feature_table.storage.version()
+
+    assert [stored_rows(source) for source in (sample_dir, data_dir, data_dir)] == [(3000, 0), (7, 1), (7, 1)]
+    write_table(data_dir, "card_transactions", [*PAYMENTS, payment(8)], schemas.TRANSACTIONS)
+    assert stored_rows(data_dir) == (8, 2)
+
+
+def test_backfill_never_passes_off_a_partial_table_as_the_whole(spark, data_dir):
+    output, monday = str(data_dir / "output"), date(2025, 2, 3)
+
+    def backfill_and_read(*added) -> tuple[int, int, bool]:
+        write_table(data_dir, "card_transactions", [*PAYMENTS, *added], schemas.TRANSACTIONS)
+        filled = feature_backfill(spark, str(data_dir), output, first=monday, last=monday).count()
+        run = Run(spark, str(data_dir), output)
+        version = run.feature_table.storage.version()
+        return filled, run.stored_features().count(), run.feature_table.storage.version() > version
+
+    assert backfill_and_read() == (7, 7, False)
+    assert backfill_and_read(payment(8, at(hours=47))) == (8, 8, False)
+    assert backfill_and_read(payment(8, at(hours=47)), payment(9, at(days=9))) == (8, 9, True)

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from tests.support import rows_of
 from txnrisk import workspace
 from txnrisk.schemas import LONG, TEXT, schema_of
+from txnrisk.sources import files
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.versioned import VersionedTable
 
@@ -40,6 +41,21 @@ def test_upserts_removals_and_compaction_keep_every_version_readable(table, rows
     assert rows_of(table.read(before=2)) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_small_upserts_to_a_large_table_leave_few_folders_to_read(spark, table, rows, monkeypatch):
+    table.replace(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text"))
+    for number in range(1, 13):
+        table.upsert(rows((0, f"v{number}"), (-number, "new")), removed=rows((number, None)))
+
+    checked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: checked.append(arguments) or exists(*arguments))
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+
+    assert len(folders) <= 3 and len(checked) <= 3 and min(folders).startswith("0000000000-snapshot")
+    expected = [*((-number, "new") for number in range(12, 0, -1)), (0, "v12")]
+    assert sorted(table.read().where("id <= 12").collect()) == expected
+    assert table.read(before=7).where("id <= 12").count() == 13
+
+
 def test_an_older_row_written_later_does_not_win(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, key=["id"], newest_by=["text"])
     table.upsert(rows((1, "m"), (2, "m"), (3, "m")))

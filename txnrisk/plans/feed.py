@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.time import within_dates
 from txnrisk.operators import as_of, feed
+from txnrisk.operators.features import enrich
 from txnrisk.plans.run import Run
-from txnrisk.schemas import TRANSACTIONS
-from txnrisk.sources.tables import Tables
+from txnrisk.schemas import CATEGORICAL_FEATURES, TRANSACTIONS
+from txnrisk.sources.feature_table import UNKNOWN_SOURCE
+from txnrisk.sources.tables import Tables, checksum
 from txnrisk.sources.versioned import VersionedTable
 from txnrisk.workspace import materialize
 
+# The columns that the feature table takes over from the base tables.
+_COPIED = [*TRANSACTIONS.names, "home_city", *CATEGORICAL_FEATURES]
+
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's new and corrected payments into a stored copy of the transactions."""
@@ -40,13 +45,22 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir:
 def feature_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first: date, last: date
 ) -> DataFrame:
-    """Rebuild the stored features of the dates ``first`` through ``last``, leaving all others untouched."""
+    """Rebuild the stored features of the dates ``first`` through ``last``, leaving all others untouched.
+
+    Without a stored table, all dates are built. Other jobs go on to use the table only if its payments and
+    profiles then equal the input's on all dates.
+    """
     run = Run(spark, data_dir, output_dir)
-    table, tables = run.feature_table, run.inputs
-    changes = feed.backfilled_features(
-        table.read_dates(first, last), tables.transactions, tables.customers, tables.merchants, first, last
-    )
-    table.upsert(changes.rows, removed=changes.removed)
+    table, tables = run.feature_table, (run.inputs.transactions, run.inputs.customers, run.inputs.merchants)
+    if table.storage.exists():
+        source, changes = run.source, feed.backfilled_features(table.read_dates(first, last), *tables, first, last)
+        was_current = table.source() == source
+        table.set_source(source if was_current else UNKNOWN_SOURCE)
+        table.upsert(changes.rows, removed=changes.removed)
+        if not was_current and checksum(table.read().select(_COPIED)) == checksum(enrich(*tables).select(_COPIED)):
+            table.set_source(source)
+    else:
+        run.rebuild_features()
     return table.read().withColumn("backfilled", within_dates("txn_ts", first, last))
 
 

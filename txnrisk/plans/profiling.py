@@ -36,7 +36,7 @@ def training_serving_skew(spark: SparkSession, data_dir: str, output_dir: str |
 
 def fraud_rate_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show where fraud concentrates: by merchant category, risk profile, city, hour and weekday."""
-    return profiling.fraud_by_segment(Run(spark, data_dir, output_dir).stored_features(), SEGMENT_DIMENSIONS)
+    return profiling.fraud_by_segment(Run(spark, data_dir, output_dir).payments(), SEGMENT_DIMENSIONS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.ml.bundle import Bundle, BundleStore, load_bundle
 from txnrisk.operators import requests
-from txnrisk.operators.features import build_features
-from txnrisk.sources.feature_table import FeatureTable
+from txnrisk.operators.features import build_features, enrich, with_calendar
+from txnrisk.schemas import CSV_KINDS
+from txnrisk.sources import files
+from txnrisk.sources.feature_table import UNKNOWN_SOURCE, FeatureTable
 from txnrisk.sources.tables import Tables
 from txnrisk.workspace import output_folder
 
 
 class Run:
-    """One run of a job. Runs that share an ``output_dir`` share the feature table stored there."""
+    """One run of a job. Runs that share an ``output_dir`` share the feature table stored there.
+
+    That table is used only while the files of the three base tables are those that it was built from.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
@@ -40,16 +45,34 @@ class Run:
     def derive_features(self) -> DataFrame:
         return build_features(self.inputs.transactions, self.inputs.customers, self.inputs.merchants)
 
-    def stored_features(self) -> DataFrame:
-        """The stored feature table, which is built first if the output folder has none."""
-        if not self.feature_table.storage.exists():
-            self.feature_table.replace(self.derive_features())
+    @cached_property
+    def source(self) -> str:
+        """The fingerprint of the base tables. A folder that nobody asked for is not used again, and needs none."""
+        tables = [f"{self.inputs.folder}/card_{kind}.parquet" for kind in CSV_KINDS]
+        return files.fingerprint(self.spark, tables) if self._output_dir else UNKNOWN_SOURCE
+
+    def rebuild_features(self) -> DataFrame:
+        """Derive and store the whole feature table."""
+        source = self.source
+        self.feature_table.replace(self.derive_features(), source)
         return self.feature_table.read()
 
+    def stored_features(self) -> DataFrame:
+        """The stored feature table, which is built first if it is missing, partial or of other input."""
+        return self.feature_table.read() if self._has_current_features() else self.rebuild_features()
+
     def features(self) -> DataFrame:
-        """The features for a job that reads them once: the stored ones if there are any."""
-        is_stored = self._output_dir is not None and self.feature_table.storage.exists()
-        return self.feature_table.read() if is_stored else self.derive_features()
+        """The features for a job that reads them once: the stored ones if they are current."""
+        return self.feature_table.read() if self._has_current_features() else self.derive_features()
+
+    def payments(self) -> DataFrame:
+        """Like ``features``, for a job that needs no history: payments with profile, category, hour and weekday."""
+        if self._has_current_features():
+            return self.feature_table.read()
+        return with_calendar(enrich(self.inputs.transactions, self.inputs.customers, self.inputs.merchants))
+
+    def _has_current_features(self) -> bool:
+        return bool(self._output_dir) and self.feature_table.source() == self.source
 
     def deployed_model(self, model_dir: str | None = None) -> Bundle:
         """The bundle in ``model_dir``, or else the one among the input tables."""

@@ -34,12 +34,13 @@ class CommitLog:
     spark: SparkSession
     path: str
 
-    def newest_first(self) -> Iterator[Commit]:
-        """By descending version, then kind. Only the folders that the caller gets to are checked."""
-        for name in reversed(files.names_in(self.spark, self.path)):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and files.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield Commit(int(parts["version"]), parts["kind"], folder)
+    def newest_first(self, before: int | None = None, kind: str | None = None) -> Iterator[Commit]:
+        """By descending version, then kind. Only the wanted folders that the caller gets to are checked."""
+        for parts in filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.names_in(self.spark, self.path)))):
+            commit = Commit(int(parts["version"]), parts["kind"], f"{self.path}/{parts[0]}")
+            is_wanted = kind in (None, commit.kind) and (before is None or commit.version < before)
+            if is_wanted and files.exists(self.spark, f"{commit.folder}/{_MARKER}"):
+                yield commit
 
     def version(self) -> int:
         """The highest finished version, or -1 if there is none."""
@@ -51,3 +52,9 @@ class CommitLog:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield folder
         files.touch(self.spark, f"{folder}/{_MARKER}")
+
+    def append(self, kind: str) -> int:
+        """Commit the next version with nothing but its kind, and return its number."""
+        version = self.version() + 1
+        with self.write(version, kind):
+            return version

@@ -10,8 +10,11 @@ from pyspark.sql.types import DateType, StructType
 
 from txnrisk.functions.time import within_dates
 from txnrisk.schemas import FEATURES, schema_of
+from txnrisk.sources.commits import CommitLog
 from txnrisk.sources.versioned import VersionedTable
 
+UNKNOWN_SOURCE = "unknown"
+
 _STORED_SCHEMA = StructType(FEATURES.fields + schema_of(txn_month=DateType()).fields)
 
 
@@ -31,6 +34,15 @@ class FeatureTable:
             partition_by=["txn_month"],
             sort_by=["customer_id", "txn_ts"],
         )
+        self._sources = CommitLog(spark, f"{folder}/transaction_features/sources")
+
+    def source(self) -> str:
+        """The fingerprint of the input that the table wholly covers, if that is known."""
+        return next((commit.kind for commit in self._sources.newest_first()), UNKNOWN_SOURCE)
+
+    def set_source(self, source: str) -> None:
+        if source != self.source():
+            self._sources.append(source)
 
     def read(self) -> DataFrame:
         return self.storage.read().drop("txn_month")
@@ -40,8 +52,11 @@ class FeatureTable:
         months = self.storage.read().where(F.col("txn_month").between(first.replace(day=1), last))
         return months.where(within_dates("txn_ts", first, last)).drop("txn_month")
 
-    def replace(self, features: DataFrame) -> None:
+    def replace(self, features: DataFrame, source: str = UNKNOWN_SOURCE) -> None:
+        """A stop at any point leaves the source unknown rather than wrong."""
+        self.set_source(UNKNOWN_SOURCE)
         self.storage.replace(_with_month(features))
+        self.set_source(source)
 
     def upsert(self, features: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         self.storage.upsert(_with_month(features), version, removed)

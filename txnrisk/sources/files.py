@@ -6,6 +6,7 @@ They go through Hadoop, so they work on every store that Spark can read.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -35,8 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in ascending order; none if there is no such folder."""
     file_system, location = resolve(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(location):
+        return []
+    # Joined on the JVM's side, any number of paths takes one call to fetch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return sorted(path.rsplit("/", 1)[1] for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -60,3 +65,10 @@ def size(spark: SparkSession, folder: str) -> int:
     """The bytes in a folder, at any depth."""
     file_system, location = resolve(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A name for the files under some paths, which changes with any of their names, sizes or times."""
+    listed = spark.read.format("binaryFile").load([literal(path) for path in paths], recursiveFileLookup=True)
+    (digest,) = listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return digest or "0"

@@ -8,6 +8,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def checksum(table: DataFrame) -> tuple:
+    """Equal for tables with the same rows in any order, and otherwise almost never."""
+    nulls = [F.isnull(name) for name in table.columns]
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns, *nulls).cast("decimal(38,0)"))).first())
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables in one folder, each a file or folder named ``<table>.parquet``."""

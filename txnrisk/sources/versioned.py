@@ -20,7 +20,9 @@ from txnrisk.sources import files
 from txnrisk.sources.commits import CommitLog
 from txnrisk.sources.tables import small_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# In alphabetical order, so that of one version the folder that covers most comes first in the log.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+_CLUSTERED_PAGES = {"parquet.page.row.count.limit": 1000}
 _CHANGE_COLUMNS = schema_of(_version=LONG, _removed=BooleanType())
 
 
@@ -30,8 +32,11 @@ class VersionedTable:
 
     Of the rows written for a key, the one with the highest ``newest_by`` values counts, and among
     equals the last one written. Snapshots are split into folders by ``partition_by``, and every file
-    is ordered by ``sort_by``. After every ``compact_after`` upserts, the table compacts itself if its
-    changes have grown to a quarter of the snapshot, which keeps rewriting in proportion to new data.
+    is ordered by ``sort_by``. A ``clustered`` table also orders a snapshot's rows across files and keeps its
+    pages small, so that a filter on those columns reads little else.
+
+    A read opens fewer than ``compact_after`` folders of changes. At that number they are merged into one, or
+    into a new snapshot if they have grown to a quarter of the last, which keeps rewriting in proportion.
     """
 
     spark: SparkSession
@@ -41,6 +46,7 @@ class VersionedTable:
     newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    clustered: bool = False
     compact_after: int = 30
 
     @property
@@ -62,13 +68,12 @@ class VersionedTable:
         if not later:
             return stored.select(*columns)
 
-        candidates = changes = self._scan(StructType(self.schema.fields + _CHANGE_COLUMNS.fields), *later)
+        candidates = changes = self._scan_changes(later)
         if self.newest_by:
             contested = stored.join(changes, key, "left_semi").withColumn("_removed", F.lit(False))
             candidates = changes.unionByName(contested, allowMissingColumns=True)
-        if key and (self.newest_by or len(later) > 1):
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, [*self.newest_by, "_version"])))
-            candidates = candidates.withColumn("_age", age).where("_age = 1")
+        if self.newest_by or len(later) > 1:
+            candidates = self._newest(candidates)
         untouched = stored.join(changes, key, "left_anti") if key else stored
         return untouched.select(*columns).union(candidates.where(~F.col("_removed")).select(*columns))
 
@@ -93,34 +98,51 @@ class VersionedTable:
                 gone = removed.select(*self.key, F.lit(True).alias("_removed"))
                 changes = changes.unionByName(gone, allowMissingColumns=True)
             self._write(changes.withColumn("_version", F.lit(version).cast(LONG)), version, _CHANGES)
-            if self._is_compaction_due():
-                self.compact()
+            self._tidy()
 
     def compact(self) -> None:
         """Store the current rows as one snapshot of the same version, leaving no changes to apply."""
         if self._folders()[1]:
             self._write(self.read(), self.version(), _SNAPSHOT)
 
-    def _is_compaction_due(self) -> bool:
+    def _tidy(self) -> None:
         snapshot, later = self._folders()
-        size = partial(files.size, self.spark)
-        return len(later) % self.compact_after == 0 and 4 * sum(map(size, later)) >= size(snapshot)
+        if len(later) >= self.compact_after:
+            size = partial(files.size, self.spark)
+            if 4 * sum(map(size, later)) >= size(snapshot):
+                self.compact()
+            else:
+                self._write(self._newest(self._scan_changes(later)), self.version(), _MERGED)
 
     def _folders(self, before: int | None = None) -> tuple[str | None, list[str]]:
         """The last snapshot, if any, and the changes after it."""
         changes = []
-        for commit in self._log.newest_first():
-            if before is None or commit.version < before:
-                if commit.kind == _SNAPSHOT:
-                    return commit.folder, changes
-                changes.append(commit.folder)
+        for commit in self._log.newest_first(before):
+            if commit.kind == _SNAPSHOT:
+                return commit.folder, changes
+            changes.append(commit.folder)
+            if commit.kind == _MERGED:
+                return next(self._log.newest_first(commit.version, _SNAPSHOT)).folder, changes
         return None, changes
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The row that counts for each key, even if it is a removal."""
+        if not self.key:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.newest_by, "_version"])))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
 
+    def _scan_changes(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(StructType(self.schema.fields + _CHANGE_COLUMNS.fields), *folders)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if self.clustered and kind != _CHANGES:
+            rows = rows.repartitionByRange(*self.sort_by)
         if self.partition_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.options(**_CLUSTERED_PAGES) if self.clustered else rows.write
         with self._log.write(version, kind) as folder:
-            rows.write.parquet(folder, partitionBy=list(self.partition_by) if kind == _SNAPSHOT else None)
+            writer.parquet(folder, partitionBy=list(self.partition_by) if kind == _SNAPSHOT else None)
