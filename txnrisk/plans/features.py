@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import history, velocity
 from txnrisk.operators.features import enrich
+from txnrisk.operators.profiles import observed_profiles
 from txnrisk.plans.run import Run
 from txnrisk.schemas import CUSTOMERS, TRANSACTIONS
 from txnrisk.sources.tables import Tables
+from txnrisk.workspace import materialize
 
 
 def transaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored feature table: each payment with its customer's profile, history and flags."""
-    run = Run(spark, data_dir, output_dir)
-    run.feature_table.replace(run.derive_features())
-    return run.feature_table.read()
+    return Run(spark, data_dir, output_dir).rebuild_features()
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,17 @@ def customer_history_snapshot(spark: SparkSession, data_dir: str, output_dir: st
     return run.outputs.store("customer_history", snapshot)
 
 
+def derive_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive each customer's profile from their payments, for data whose declared profiles are stale.
+
+    The profiles are stored as ``derived_customers``, which can stand in for ``card_customers``.
+    """
+    run = Run(spark, data_dir, output_dir)
+    derived = materialize(observed_profiles(run.inputs.transactions, run.inputs.customers, run.inputs.merchants))
+    run.outputs.store("derived_customers", derived.select(*CUSTOMERS.names))
+    return derived
+
+
 def merchant_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the merchant's recent payments and customers to each payment, to expose shops where cards are tried."""
     return velocity.merchant_velocity(Tables(spark, data_dir).transactions)

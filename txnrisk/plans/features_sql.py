@@ -81,3 +81,27 @@ FROM (SELECT DISTINCT event_id, user_id, ts, value FROM events
 WINDOW by_time AS (PARTITION BY user_id ORDER BY ts),
        earlier AS (PARTITION BY user_id ORDER BY ts, event_id, value ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
 """
+
+DERIVED_PROFILES = """
+WITH evidence AS (
+    SELECT t.*, merchant_category FROM card_transactions t LEFT JOIN card_merchants USING (merchant_id)
+    WHERE amount > 0 AND is_fraud <> 1),
+cities AS (
+    SELECT customer_id, city FROM evidence GROUP BY customer_id, city
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, city) = 1),
+categories AS (
+    SELECT customer_id, merchant_category FROM evidence WHERE merchant_category IS NOT NULL
+    GROUP BY customer_id, merchant_category
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, merchant_category) = 1),
+spending AS (
+    SELECT customer_id, count(*) AS n, ((sum(amount) * 200)::HUGEINT + count(*)) // (2 * count(*)) AS cents
+    FROM evidence GROUP BY customer_id)
+SELECT customer_id, coalesce(city, c.home_city) AS home_city,
+       coalesce(cents::BIGINT * 0.01, c.avg_spend)::DECIMAL(10, 2) AS avg_spend,
+       coalesce(merchant_category, c.favorite_category) AS favorite_category, risk_profile, coalesce(n, 0) AS n_txns,
+       if(cents <> c.avg_spend * 100, ['avg_spend'], [])
+       || if(merchant_category <> c.favorite_category, ['favorite_category'], [])
+       || if(city <> c.home_city, ['home_city'], []) AS changed_columns
+FROM card_customers c LEFT JOIN cities USING (customer_id) LEFT JOIN categories USING (customer_id)
+     LEFT JOIN spending USING (customer_id)
+"""
