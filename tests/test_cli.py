@@ -1,6 +1,9 @@
 """The command line."""
 
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,13 +19,21 @@ def test_every_job_is_listed_with_its_purpose():
 def test_job_parameters_become_typed_options(capsys):
     options = cli.build_parser().parse_args(["feature_backfill", "in", "--first", "2025-03-01", "--last", "2025-03-02"])
     assert (options.data_dir, options.output_dir, options.first) == ("in", None, date(2025, 3, 1))
-    options = cli.build_parser().parse_args(["train_fraud_model", "in", "--whole-indicators"])
+    options = cli.build_parser().parse_args(["train_fraud_model", "in"])
     assert (options.trees, options.whole_indicators) == (200, True)
+    assert not cli.build_parser().parse_args(["train_fraud_model", "in", "--no-whole-indicators"]).whole_indicators
+    assert cli.build_parser().parse_args(["cross_validated_tuning", "in", "--depths", "3", "5"]).depths == [3, 5]
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["feature_backfill", "in"])
     assert "--first" in capsys.readouterr().err
 
 
+def test_starting_loads_no_sql():
+    script = "import sys; from txnrisk import cli; cli.build_parser(); print(*sys.modules)"
+    loaded = subprocess.check_output([sys.executable, "-c", script], cwd=Path(cli.__file__).parents[1], text=True)
+    assert not [name for name in loaded.split() if name.startswith("txnrisk") and name.endswith("_sql")]
+
+
 def test_a_job_runs_and_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["decide_logged_scores", sample_dir, "--threshold", "0", "--result", str(tmp_path / "result")])
     decisions = {row.decision for row in spark.read.parquet(str(tmp_path / "result")).collect()}

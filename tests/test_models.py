@@ -6,13 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import connect, vectors
 from txnrisk.ml import explain
-from txnrisk.ml.bundle import Bundle, BundleStore, load_bundle
+from txnrisk.ml.bundle import MAX_TREES_SETTING, Bundle, BundleStore, load_bundle
 from txnrisk.ml.fitting import Boosting, export_trees, fit_boosted, fit_logistic
 from txnrisk.ml.scaling import Scaler
 from txnrisk.ml.scoring import with_probability
@@ -158,6 +159,23 @@ def test_boosting_does_not_depend_on_the_layout_of_its_input(spark, labelled_poi
     assert fit_boosted(table, COLUMNS, settings) == fit_boosted(table.repartition(7), COLUMNS, settings)
 
 
+def test_boosting_does_not_depend_on_the_cluster(spark, monkeypatch, configure):
+    points = np.random.default_rng(7).normal(size=(40_000, len(COLUMNS)))
+    points[:8000] += 0.5
+    table, models = vectors(spark, points.tolist(), frauds=8000), []
+    for cores, partitions in ((2, 3), (64, 16)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", partitions)
+        models.append(fit_boosted(table.repartition(partitions), COLUMNS, Boosting(trees=4)))
+    assert models[0] == models[1]
+
+
+def test_the_size_limit_of_a_model_is_a_setting(spark, sample_dir, configure):
+    configure(MAX_TREES_SETTING, 199)
+    with pytest.raises(ValueError, match=MAX_TREES_SETTING):
+        load_bundle(spark, sample_dir)
+
+
 def test_logistic_fit_reaches_the_minimum_that_newtons_method_finds(spark, labelled_points):
     best, minimum = logistic_by_newton(labelled_points, np.arange(400) < 60, fraud_weight=5.0)
     table = vectors(spark, labelled_points, frauds=60)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, connect, rows_of, vectors
 from txnrisk.ml import layout
+from txnrisk.ml.cells import Cells
 from txnrisk.ml.classes import ClassCounts
 from txnrisk.ml.neighbours import nearest_neighbours
 from txnrisk.ml.scaling import Scaler
@@ -61,10 +62,12 @@ def test_scaler_leaves_constants_centred_and_indicators_alone(spark):
     assert rows_of(Scaler.fit(table.limit(0)).transform(table)) == rows_of(table)
 
 
-def test_free_text_is_refused_as_a_category(spark):
+def test_free_text_is_refused_as_a_category_unless_allowed(spark, configure):
     table = spark.range(layout.MAX_LEVELS).selectExpr(*[f"string(id) AS {name}" for name in CATEGORICAL_FEATURES])
     with pytest.raises(ValueError, match="levels"):
         layout.fit_columns(table)
+    configure(layout.MAX_LEVELS_SETTING, 3 * layout.MAX_LEVELS)
+    assert len(layout.fit_columns(table)) > 3 * layout.MAX_LEVELS
 
 
 @pytest.mark.parametrize("shape", ["scattered with an outlier", "grid with ties and copies", "all equal"])
@@ -79,6 +82,28 @@ def test_neighbours_equal_those_from_all_pairs(spark, shape):
     assert_same_rows(rows_of(found), neighbours_by_all_pairs(points))
 
 
+def test_full_cells_are_split_again_and_the_search_stays_exact(spark):
+    points = np.random.default_rng(4).lognormal(size=(1000, 4))
+    table = vectors(spark, points)
+    cells = Cells.fit(table, 1000, 4, cell_rows=10, max_children=4)
+    assert len(cells.boxes) >= 3 and cells.points.groupBy("cell").count().agg(F.max("count")).first()[0] <= 20
+    assert_same_rows(rows_of(nearest_neighbours(table, block_rows=10, max_children=4)), neighbours_by_all_pairs(points))
+
+
+def test_slack_gives_way_to_recall_and_no_result_depends_on_the_partitions(spark, configure):
+    points = np.random.default_rng(5).normal(size=(1000, 8))
+    table, exact = vectors(spark, points), {(row[0], row[2]) for row in neighbours_by_all_pairs(points)}
+
+    def search(partitions: int, min_recall: float) -> set:
+        configure("spark.sql.shuffle.partitions", partitions)
+        found = nearest_neighbours(table.repartition(partitions), slack=100, min_recall=min_recall, block_rows=16)
+        return {(row.txn_id, row.neighbour_txn_id) for row in found.collect()}
+
+    checked = search(3, 0.95)
+    assert len(search(3, 0.0) & exact) < 0.8 * len(exact) and 0.95 * len(exact) <= len(checked & exact) < len(exact)
+    assert checked == search(16, 0.95)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_list_all_the_others(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2)

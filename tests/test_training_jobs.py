@@ -1,4 +1,4 @@
-"""The training jobs, judged on held-out rows. The main classifier is cut to a few trees for speed."""
+"""The training jobs, judged on held-out rows. The main classifier is fitted in full once, and otherwise cut short."""
 
 import shutil
 from datetime import date, datetime
@@ -37,7 +37,7 @@ def output(tmp_path_factory) -> str:
 
 
 def test_training_job_reports_and_stores_consistent_results(spark, training_dir, output):
-    variants = training.train_fraud_model(spark, training_dir, output, TREES).collect()
+    variants = training.train_fraud_model(spark, training_dir, output).collect()
     report = {row.model_variant: row for row in variants}
 
     logistic, boosted, tuned = (report[name] for name in ("logistic", "boosted", "boosted_tuned"))
@@ -50,7 +50,9 @@ def test_training_job_reports_and_stores_consistent_results(spark, training_dir,
         return spark.read.parquet(f"{output}/{name}.parquet")
 
     bundle = load_bundle(spark, f"{output}/model")
-    assert (len(bundle.model.trees), bundle.threshold) == (TREES, tuned.threshold) and bundle.scaler
+    assert (len(bundle.model.trees), bundle.threshold) == (200, tuned.threshold) and bundle.scaler
+    assert max(len(list(tree.walk())) for tree in bundle.model.trees) == 2**5 - 1
+    assert [tree.cover / tuned.n_balanced for tree in bundle.model.trees] == pytest.approx([0.8] * 200, abs=0.02)
     assert [stored(name).count() for name in ("test_attributions", "top_features", "classification_report")] == [
         tuned.n_test,
         15,
@@ -99,6 +101,23 @@ def test_backtest_scores_every_month_but_the_first(spark, training_dir, output):
     assert set(march.n_train) == set(february.n_train + len(february))
 
 
+def test_tuning_holds_out_whole_customers_and_saves_the_best_depth(spark, training_dir, tmp_path):
+    scores = training.cross_validated_tuning(spark, training_dir, str(tmp_path), depths=(3, 1), trees=4).toPandas()
+
+    payments = pq.read_table(f"{training_dir}/card_transactions.parquet", columns=["txn_id", "customer_id"]).to_pandas()
+    folds = scores.merge(payments)[["customer_id", "fold_no"]].drop_duplicates()
+    assert len(scores) == 2 * len(payments) and folds.customer_id.is_unique
+    assert set(folds.fold_no) == {1, 2, 3} and np.ptp(folds.fold_no.value_counts()) <= 1
+    for _, rows in scores.groupby(["max_depth", "fold_no"]):
+        assert rows.fold_auc.to_numpy() == pytest.approx(area(rows))
+    means = scores.drop_duplicates(["max_depth", "fold_no"]).groupby("max_depth").fold_auc.mean()
+    assert scores.mean_auc.to_numpy() == pytest.approx(means[scores.max_depth].to_numpy()) and means.max() > 0.82
+    assert (scores.chosen == (scores.max_depth == means.idxmax())).all()
+    bundle = load_bundle(spark, str(tmp_path / "model"))
+    assert (bundle.name, len(bundle.model.trees)) == (f"depth_{means.idxmax()}", 4)
+    assert bundle.threshold in set(scores[scores.chosen].fraud_probability)
+
+
 def test_held_out_labels_do_not_influence_the_model(spark, sample_dir, tmp_path):
     flipped = relabelled(sample_dir, tmp_path, lambda row: row["is_fraud"] ^ (row["txn_ts"] >= datetime(2025, 3, 14)))
     scores = [
@@ -112,3 +131,4 @@ def test_weighted_jobs_return_nothing_without_frauds(spark, sample_dir, tmp_path
     honest = relabelled(sample_dir, tmp_path, lambda row: 0)
     for job in (training.class_weighted_trees, training.logistic_coefficients, training.out_of_time_backtest):
         assert job(spark, honest, honest).isEmpty()
+    assert training.cross_validated_tuning(spark, honest, honest).isEmpty()

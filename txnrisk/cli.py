@@ -8,31 +8,41 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from txnrisk import plans, streaming
 from txnrisk.session import create_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that starts with a session and a data folder."""
+def jobs_of(module: ModuleType) -> Jobs:
+    """Every public function of a module that starts with a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The batch and stream jobs on payments."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            if not found.name.endswith("_sql"):
+                jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Card-fraud analytics on Apache Spark.")
+def build_parser(jobs: Jobs | None = None, program: str = "txnrisk") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -43,8 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(create_session(), **options)
     if destination:
@@ -55,8 +65,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option, convert = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES.get(parameter.annotation, str)
-    if parameter.default is False:
-        command.add_argument(option, action="store_true")
+    if isinstance(parameter.default, bool):
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif isinstance(parameter.default, tuple):
+        command.add_argument(option, type=type(parameter.default[0]), nargs="+", default=parameter.default)
     elif parameter.default is parameter.empty:
         command.add_argument(option, type=convert, required=True)
     else:

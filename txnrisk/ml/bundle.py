@@ -14,7 +14,8 @@ from txnrisk.sources import files
 from txnrisk.sources.commits import CommitLog
 from txnrisk.sources.tables import Tables, small_table
 
-# A model travels to every task, so an implausibly large one is refused instead of loaded.
+# A model travels to every task, so one with more trees than this setting allows is refused instead of loaded.
+MAX_TREES_SETTING = "spark.txnrisk.maxTrees"
 MAX_TREES = 20_000
 
 
@@ -33,10 +34,10 @@ class Bundle:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Bundle:
         """Load the tables ``model_manifest``, ``model_trees`` and, if it is there, ``model_scaler``."""
-        tables = Tables(spark, folder)
-        manifest, trees = _manifest(tables), tables.read("model_trees", MODEL_TREES).take(MAX_TREES + 1)
-        if len(trees) > MAX_TREES:
-            raise ValueError(f"The model in {folder} has more than {MAX_TREES} trees")
+        tables, most = Tables(spark, folder), int(spark.conf.get(MAX_TREES_SETTING, str(MAX_TREES)))
+        manifest, trees = _manifest(tables), tables.read("model_trees", MODEL_TREES).take(most + 1)
+        if len(trees) > most:
+            raise ValueError(f"The model in {folder} has more than {most} trees; see {MAX_TREES_SETTING}")
         positions = {name: position for position, name in enumerate(manifest.model_columns)}
         roots = tuple(_link(tree.nodes, 0, positions) for tree in sorted(trees, key=lambda tree: tree.tree_id))
         has_scaler = files.exists(spark, f"{folder}/model_scaler.parquet")

@@ -22,6 +22,12 @@ class ClassCounts(NamedTuple):
     def of(cls, rows: DataFrame) -> ClassCounts:
         return cls(*rows.agg(F.count_if(is_fraud()), F.count_if(~is_fraud())).first())
 
+    def __add__(self, other: ClassCounts) -> ClassCounts:
+        return ClassCounts(self.fraud + other.fraud, self.legit + other.legit)
+
+    def __sub__(self, other: ClassCounts) -> ClassCounts:
+        return ClassCounts(self.fraud - other.fraud, self.legit - other.legit)
+
     @property
     def total(self) -> int:
         return self.fraud + self.legit
@@ -51,7 +57,7 @@ def class_weight(fraud_weight: float) -> Column:
 
 def balance_report(spark: SparkSession, overall: ClassCounts, test: ClassCounts) -> DataFrame:
     """Each class's rows and share overall, in both sides of a split, and after oversampling."""
-    train = ClassCounts(overall.fraud - test.fraud, overall.legit - test.legit)
+    train = overall - test
     stages = {"all": overall, "test": test, "train": train, "balanced": train.oversampled}
     rows = [
         (stage, name, count, count / counts.total if counts.total else None)

@@ -18,8 +18,9 @@ from txnrisk.ml.classes import ClassCounts, class_weight
 from txnrisk.ml.trees import Node, TreeModel
 from txnrisk.workspace import checkpoint, scratch_folder
 
-# Fitting makes hundreds of passes, so tasks that are too small cost more than they gain.
-_MIN_TASK_ROWS = 10_000
+# Fitting makes hundreds of passes, so tasks that are too small cost more than they gain. With more rows,
+# both the number of tasks and their size grow, until the size reaches its limit.
+_MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 1_000_000
 
 
@@ -37,8 +38,8 @@ class Boosting:
     seed: int = DEFAULT_SEED
 
 
-# For class-weighted fits, which stop ranking held-out rows any better after about ten trees.
-# Every tree sees every row, so that covers are true row counts.
+# The defaults of class-weighted fits: few trees with large steps. Every tree sees every row, so that covers are
+# true row counts.
 QUICK_BOOSTING = Boosting(trees=12, learning_rate=0.2, row_share=1.0, column_share=1.0, min_leaf_rows=20)
 
 
@@ -62,25 +63,36 @@ class LinearModel:
 
 
 def fit_logistic(
-    rows: DataFrame, columns: Sequence[str], fraud_weight: float = 1.0, max_iterations: int = 1000
+    rows: DataFrame,
+    columns: Sequence[str],
+    fraud_weight: float = 1.0,
+    max_iterations: int = 1000,
+    counts: ClassCounts | None = None,
 ) -> LinearModel:
-    """Minimise the weighted sum of log losses plus half the squared coefficients, the intercept aside."""
-    examples, counts = _examples(rows, len(columns), fraud_weight)
+    """Minimise the weighted sum of log losses plus half the squared coefficients, the intercept aside.
+
+    A caller that knows the rows' class ``counts`` saves a pass by giving them.
+    """
+    counts = counts or ClassCounts.of(rows)
     if not counts.has_both:
         return LinearModel((0.0,) * len(columns), _prior_margin(counts))
     # MLlib averages the losses, so the penalty is divided by the total weight as well.
     total_weight = counts.legit + counts.fraud * fraud_weight
     fitted = LogisticRegression(
         maxIter=max_iterations, regParam=1 / total_weight, standardization=False, tol=1e-7, weightCol="weight"
-    ).fit(examples)
+    ).fit(_examples(rows, counts, len(columns), fraud_weight))
     return LinearModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def fit_boosted(
-    rows: DataFrame, columns: Sequence[str], settings: Boosting = Boosting(), fraud_weight: float = 1.0
+    rows: DataFrame,
+    columns: Sequence[str],
+    settings: Boosting = Boosting(),
+    fraud_weight: float = 1.0,
+    counts: ClassCounts | None = None,
 ) -> TreeModel:
-    """Fit boosted trees, and return them in the form that scoring and explanation use."""
-    examples, counts = _examples(rows, len(columns), fraud_weight)
+    """Fit boosted trees, in the form that scoring and explanation use. ``counts`` is as in ``fit_logistic``."""
+    counts = counts or ClassCounts.of(rows)
     if not counts.has_both:
         return TreeModel(tuple(columns), (), _prior_margin(counts))
     fitted = GBTClassifier(
@@ -93,7 +105,7 @@ def fit_boosted(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
         weightCol="weight",
-    ).fit(examples)
+    ).fit(_examples(rows, counts, len(columns), fraud_weight))
     return TreeModel(tuple(columns), export_trees(rows.sparkSession, fitted))
 
 
@@ -118,22 +130,20 @@ def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> tuple[N
     return tuple(convert(saved[tree_no], 0, 2 * weight) for tree_no, weight in enumerate(fitted.treeWeights))
 
 
-def _examples(rows: DataFrame, width: int, fraud_weight: float) -> tuple[DataFrame, ClassCounts]:
-    """The rows as MLlib takes them, in an order that depends only on their content.
+def _examples(rows: DataFrame, counts: ClassCounts, width: int, fraud_weight: float) -> DataFrame:
+    """The rows as MLlib takes them, in partitions and an order that depend only on their content.
 
     MLlib samples rows by position and pairs them with cached predictions by position. The
     checkpoint keeps both valid when a lost executor's partitions have to be read again.
     """
-    counts = ClassCounts.of(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(counts.total // _MIN_TASK_ROWS, cores), counts.total // _MAX_TASK_ROWS, 1)
+    tasks = max(math.ceil(math.sqrt(counts.total / _MIN_TASK_ROWS)), counts.total // _MAX_TASK_ROWS)
     shuffled = rows.withColumn("_place", F.xxhash64(*rows.columns)).repartition(tasks, "_place")
     examples = shuffled.sortWithinPartitions("_place").select(
         array_to_vector(F.col("features")).alias("features", metadata={"ml_attr": {"num_attrs": width}}),
         is_fraud().cast("double").alias("label"),
         class_weight(fraud_weight).alias("weight"),
     )
-    return checkpoint(examples) if counts.has_both else examples, counts
+    return checkpoint(examples)
 
 
 def _balanced_sum(terms: Sequence[Column]) -> Column:

@@ -11,7 +11,8 @@ from txnrisk.functions.behaviour import NEUTRAL_RATIO
 from txnrisk.schemas import CATEGORICAL_FEATURES, INT, NUMERIC_FEATURES, TEXT, schema_of
 from txnrisk.sources.tables import small_table
 
-# More levels than this mean that a column holds free text, which indicators cannot encode.
+# More levels than this setting allows mean that a column holds free text, which indicators cannot encode.
+MAX_LEVELS_SETTING = "spark.txnrisk.maxLevels"
 MAX_LEVELS = 10_000
 
 _LAYOUT_SCHEMA = schema_of(column_no=INT, column_name=TEXT, source_column=TEXT, level_name=TEXT)
@@ -19,9 +20,10 @@ _LAYOUT_SCHEMA = schema_of(column_no=INT, column_name=TEXT, source_column=TEXT,
 
 def fit_columns(features: DataFrame) -> tuple[str, ...]:
     """The input names for a feature table. Each category's first level is implied by the others."""
-    levels = features.unpivot([], list(CATEGORICAL_FEATURES), "source", "level").distinct().take(MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"The categorical columns have more than {MAX_LEVELS} levels")
+    most = int(features.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
+    levels = features.unpivot([], list(CATEGORICAL_FEATURES), "source", "level").distinct().take(most + 1)
+    if len(levels) > most:
+        raise ValueError(f"The categorical columns have more than {most} levels; see {MAX_LEVELS_SETTING}")
     indicators = [
         f"{source}_{level}"
         for source in CATEGORICAL_FEATURES

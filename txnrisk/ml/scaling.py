@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import DOUBLE, NUMERIC_FEATURES, TEXT, schema_of
@@ -26,6 +26,11 @@ class Scaler:
     @classmethod
     def fit(cls, training: DataFrame) -> Scaler:
         """Measure the ``features`` of the training rows. Without rows, nothing will be scaled."""
+        return cls.from_statistics(training.agg(*cls.statistics()).first())
+
+    @staticmethod
+    def statistics() -> list[Column]:
+        """The aggregates that ``from_statistics`` takes, for a caller that measures more in the same pass."""
         statistics = []
         for position in range(len(NUMERIC_FEATURES)):
             value = F.col("features")[position]
@@ -33,7 +38,10 @@ class Scaler:
             varies = F.min(value) < F.max(value)
             statistics.append(F.coalesce(F.when(varies, F.avg(value)), F.min(value), F.lit(0.0)))
             statistics.append(F.when(varies, F.stddev_pop(value)).otherwise(1.0))
-        measured = training.agg(*statistics).first()
+        return statistics
+
+    @classmethod
+    def from_statistics(cls, measured: tuple[float, ...]) -> Scaler:
         return cls(measured[0::2], measured[1::2])
 
     @classmethod

@@ -81,25 +81,35 @@ class Experiment:
         return self.rows.where(~is_training())
 
     @cached_property
+    def _statistics(self) -> tuple:
+        return tuple(self.training.agg(F.count_if(is_fraud()), F.count_if(~is_fraud()), *Scaler.statistics()).first())
+
+    @property
     def counts(self) -> ClassCounts:
         """The classes of the training side."""
-        return ClassCounts.of(self.training)
+        return ClassCounts(*self._statistics[:2])
 
-    @cached_property
+    @property
     def scaler(self) -> Scaler:
-        return Scaler.fit(self.training)
+        return Scaler.from_statistics(self._statistics[2:])
+
+    @property
+    def scaled_training(self) -> DataFrame:
+        return self.scaler.transform(self.training)
 
     def oversampled_logistic(self, seed: int = DEFAULT_SEED, whole_indicators: bool = False) -> LinearModel:
         """The linear baseline; it takes scaled inputs."""
-        return fit_logistic(oversample(self.scaler.transform(self.training), seed, whole_indicators), self.columns)
+        balanced = oversample(self.scaled_training, seed, whole_indicators, self.counts)
+        return fit_logistic(balanced, self.columns, counts=self.counts.oversampled)
 
     def oversampled_trees(self, settings: Boosting = Boosting(), whole_indicators: bool = False) -> TreeModel:
         """The main classifier."""
-        return fit_boosted(oversample(self.training, settings.seed, whole_indicators), self.columns, settings)
+        balanced = oversample(self.training, settings.seed, whole_indicators, self.counts)
+        return fit_boosted(balanced, self.columns, settings, counts=self.counts.oversampled)
 
     def weighted_trees(self, settings: Boosting = QUICK_BOOSTING) -> TreeModel:
         """Trees for which both classes weigh the same; no neighbours are searched and no rows added."""
-        return fit_boosted(self.training, self.columns, settings, self.counts.fraud_weight)
+        return fit_boosted(self.training, self.columns, settings, self.counts.fraud_weight, self.counts)
 
     def assess(self, model: TreeModel) -> Assessment:
         """Judge any tree model, whatever its columns, on the test side."""
@@ -155,6 +165,6 @@ def monthly_backtest(features: DataFrame, settings: Boosting = QUICK_BOOSTING) -
     for first_day, frauds, legits in sorted(months):
         if earlier.has_both:
             fits.append(partial(score_month, first_day, earlier))
-        earlier = ClassCounts(earlier.fraud + frauds, earlier.legit + legits)
+        earlier += ClassCounts(frauds, legits)
     spark = features.sparkSession
     return reduce(DataFrame.unionByName, concurrently(spark, fits), small_table(spark, [], _BACKTEST_SCHEMA))

@@ -10,16 +10,17 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import is_fraud
 from txnrisk.ml import layout, smote
 from txnrisk.ml.classes import ClassCounts, balance_report
-from txnrisk.ml.neighbours import nearest_neighbours
+from txnrisk.ml.neighbours import DEFAULT_RECALL, nearest_neighbours
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM, held_out, split_stratified
 from txnrisk.ml.training import Experiment
 from txnrisk.plans.run import Run
+from txnrisk.workspace import materialize
 
 
 def model_column_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the model's column order: the numeric features, then the category indicators."""
     run = Run(spark, data_dir, output_dir)
-    return run.outputs.store("model_columns", layout.describe_columns(spark, layout.fit_columns(run.features())))
+    return run.outputs.store("model_columns", layout.describe_columns(spark, layout.fit_columns(run.payments())))
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,13 +33,13 @@ def stratified_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Hold out a random fifth of each class for testing."""
-    features = Run(spark, data_dir, output_dir).stored_features()
-    return split_stratified(features, seed=seed).select("txn_id", "is_fraud", "split_name")
+    labels = Run(spark, data_dir, output_dir).payments().select("txn_id", "is_fraud")
+    return split_stratified(materialize(labels), seed=seed)
 
 
 def class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the class counts overall, on each side of the split and after balancing."""
-    overall = ClassCounts.of(Run(spark, data_dir, output_dir).features())
+    overall = ClassCounts.of(Run(spark, data_dir, output_dir).payments())
     return balance_report(spark, overall, test=ClassCounts(*map(held_out, overall)))
 
 
@@ -56,7 +57,8 @@ def fraud_nearest_neighbours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = DEFAULT_HOLDOUT_FROM
 ) -> DataFrame:
     """Find each training fraud's three most similar training frauds, exactly."""
-    return nearest_neighbours(_scaled_training(Run(spark, data_dir, output_dir), holdout_from).where(is_fraud()))
+    experiment = Experiment.by_time(Run(spark, data_dir, output_dir).stored_features(), holdout_from)
+    return nearest_neighbours(experiment.scaled_training.where(is_fraud()))
 
 
 def approx_fraud_neighbours(
@@ -65,10 +67,14 @@ def approx_fraud_neighbours(
     output_dir: str | None = None,
     holdout_from: date = DEFAULT_HOLDOUT_FROM,
     slack: float = 0.5,
+    min_recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
-    """Find near training frauds with less work; no distance exceeds ``1 + slack`` times the exact one."""
-    frauds = _scaled_training(Run(spark, data_dir, output_dir), holdout_from).where(is_fraud())
-    return nearest_neighbours(frauds, slack=slack)
+    """Find near training frauds with less work; no distance exceeds ``1 + slack`` times the exact one.
+
+    The slack is lowered as far as needed to find the share ``min_recall`` of a sample's true neighbours.
+    """
+    experiment = Experiment.by_time(Run(spark, data_dir, output_dir).stored_features(), holdout_from)
+    return nearest_neighbours(experiment.scaled_training.where(is_fraud()), slack=slack, min_recall=min_recall)
 
 
 def smote_oversample(
@@ -80,10 +86,6 @@ def smote_oversample(
 ) -> DataFrame:
     """Store a training set balanced with synthetic frauds, and return the synthetic rows."""
     run = Run(spark, data_dir, output_dir)
-    balanced = run.outputs.store("balanced_training", smote.oversample(_scaled_training(run, holdout_from), seed))
-    return balanced.where("synthetic_no IS NOT NULL").drop("txn_id")
-
-
-def _scaled_training(run: Run, holdout_from: date) -> DataFrame:
     experiment = Experiment.by_time(run.stored_features(), holdout_from)
-    return experiment.scaler.transform(experiment.training)
+    balanced = smote.oversample(experiment.scaled_training, seed, counts=experiment.counts)
+    return run.outputs.store("balanced_training", balanced).where("synthetic_no IS NOT NULL").drop("txn_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,10 +14,11 @@ from txnrisk.functions.labels import predicts_fraud
 from txnrisk.ml import explain, scoring
 from txnrisk.ml.bundle import Bundle
 from txnrisk.ml.classes import ClassCounts, balance_report
-from txnrisk.ml.fitting import Boosting, fit_logistic
+from txnrisk.ml.fitting import QUICK_BOOSTING, Boosting, fit_logistic
 from txnrisk.ml.scoring import with_probability
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM
-from txnrisk.ml.training import Experiment, as_scores, compare_variants, monthly_backtest, stack
+from txnrisk.ml.training import Assessment, Experiment, as_scores, compare_variants, monthly_backtest, stack
+from txnrisk.ml.tuning import CrossValidation, depth_report
 from txnrisk.operators import metrics
 from txnrisk.parallel import concurrently
 from txnrisk.plans.run import Run
@@ -33,13 +36,13 @@ def train_fraud_model(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = Boosting.trees,
-    whole_indicators: bool = False,
+    whole_indicators: bool = True,
 ) -> DataFrame:
     """Fit both classifiers on one split, tune, explain and save the boosted one, and return the test results.
 
     Beside the bundle in ``model`` it stores the class balance, the per-class report, the confusion
-    matrices, the test rows' scores and attributions, and the most influential inputs. With
-    ``whole_indicators``, the category indicators of synthetic frauds stay 0 or 1.
+    matrices, the test rows' scores and attributions, and the most influential inputs. The category
+    indicators of synthetic frauds stay 0 or 1, unless ``whole_indicators`` is turned off.
     """
     run = Run(spark, data_dir, output_dir)
     experiment = Experiment.stratified(run.stored_features())
@@ -58,9 +61,9 @@ def train_fraud_model(
     results, threshold = compare_variants(as_scores(linear_scores), as_scores(explained))
     run.bundle_store.save(Bundle(_BUNDLE_NAME, boosted, threshold, experiment.scaler))
 
-    test = ClassCounts.of(experiment.test)
+    test = ClassCounts.of(explained)
     run.outputs.store_all(
-        class_balance=balance_report(spark, ClassCounts.of(experiment.rows), test),
+        class_balance=balance_report(spark, experiment.counts + test, test),
         classification_report=metrics.class_report(results, _VARIANT),
         confusion_matrix=metrics.confusion_cells(results, _VARIANT),
         top_features=explain.most_influential(explained, boosted.columns),
@@ -126,32 +129,45 @@ def logistic_coefficients(
 
 
 def class_weighted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = DEFAULT_HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_from: date = DEFAULT_HOLDOUT_FROM,
+    trees: int = QUICK_BOOSTING.trees,
 ) -> DataFrame:
     """Balance the classes by weights instead of synthetic rows, and score the held-out payments."""
     experiment = Experiment.by_time(Run(spark, data_dir, output_dir).stored_features(), holdout_from)
-    scored = with_probability(_judged_rows(experiment), experiment.weighted_trees())
+    scored = with_probability(_judged_rows(experiment), experiment.weighted_trees(replace(QUICK_BOOSTING, trees=trees)))
     return _predictions(scored.withColumn("fraud_weight", F.lit(experiment.counts.fraud_weight)), "fraud_weight")
 
 
 def explain_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = DEFAULT_HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_from: date = DEFAULT_HOLDOUT_FROM,
+    trees: int = QUICK_BOOSTING.trees,
 ) -> DataFrame:
     """Fit class-weighted trees and give each input's share of every held-out payment's score."""
     experiment = Experiment.by_time(Run(spark, data_dir, output_dir).stored_features(), holdout_from)
-    model = experiment.weighted_trees()
+    model = experiment.weighted_trees(replace(QUICK_BOOSTING, trees=trees))
     explained = explain.with_attributions(with_probability(_judged_rows(experiment), model), model)
     return explained.select("txn_id", "is_fraud", "fraud_probability", "margin", "base_value", "shap")
 
 
 def feature_ablation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = DEFAULT_HOLDOUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_from: date = DEFAULT_HOLDOUT_FROM,
+    trees: int = QUICK_BOOSTING.trees,
 ) -> DataFrame:
     """Score the held-out payments with and without the engineered features, and store both ROC areas."""
     run = Run(spark, data_dir, output_dir)
     engineered = Experiment.by_time(run.stored_features(), holdout_from)
     raw = engineered.with_columns(["amount", *engineered.columns[len(NUMERIC_FEATURES) :]])
-    raw_model, engineered_model = concurrently(spark, [raw.weighted_trees, engineered.weighted_trees])
+    fits = [partial(each.weighted_trees, replace(QUICK_BOOSTING, trees=trees)) for each in (raw, engineered)]
+    raw_model, engineered_model = concurrently(spark, fits)
     scored = {
         "raw": with_probability(_judged_rows(raw), raw_model),
         "engineered": with_probability(_judged_rows(engineered), engineered_model),
@@ -163,9 +179,34 @@ def feature_ablation(
     return predictions
 
 
-def out_of_time_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = QUICK_BOOSTING.trees
+) -> DataFrame:
     """Replay monthly retraining: score each month with a model that has seen only earlier months."""
-    return monthly_backtest(Run(spark, data_dir, output_dir).stored_features())
+    return monthly_backtest(Run(spark, data_dir, output_dir).stored_features(), replace(QUICK_BOOSTING, trees=trees))
+
+
+def cross_validated_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = (2, 4, 6),
+    folds: int = 3,
+    trees: int = QUICK_BOOSTING.trees,
+) -> DataFrame:
+    """Choose the trees' depth by cross-validation on unseen customers, then fit and save the winner.
+
+    Returns each payment's held-out probability at each depth, or nothing if a fold lacks a class. The
+    folds' ROC areas are stored as ``tuning_report``, and the bundle's threshold is tuned on held-out scores.
+    """
+    run = Run(spark, data_dir, output_dir)
+    validation = CrossValidation(run.stored_features(), folds, replace(QUICK_BOOSTING, trees=trees))
+    scores = run.outputs.store("tuning_scores", validation.held_out_scores(depths))
+    report = run.outputs.store("tuning_report", depth_report(scores))
+    if winner := report.where("chosen").first():
+        threshold = Assessment.of(as_scores(scores.where(F.col("max_depth") == winner.max_depth))).threshold
+        run.bundle_store.save(Bundle(f"depth_{winner.max_depth}", validation.fit_on_all(winner.max_depth), threshold))
+    return scores.join(report, ["max_depth", "fold_no"]).select(*scores.columns, "fold_auc", "mean_auc", "chosen")
 
 
 def _predictions(scored: DataFrame, context: str) -> DataFrame:
