@@ -2,10 +2,11 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
-from tests.support import at, payment, rows_of
+from tests.support import at, payment, rows_of, write_table
 from txnrisk import schemas
 from txnrisk.plans import loading
 from txnrisk.sources.csv_files import read_csv, read_delivery, write_csv
@@ -15,7 +16,7 @@ TRANSACTION_LINES = {
     '1,1,1,45.125' + "0" * 60 + ',2025-01-01 10:00:00.25," Quay ""3"", West",0': None,
     '2,1,1,"-0.005",2025-01-01 10:00:00,"",1': None,
     "3,1,1,5,2025-01-01 10:00:00,Alderby": "malformed",
-    '4,1,1,5,2025-01-01 10:00:00,"Alderby,0': "malformed",
+    '4,1,1,5,2025-01-01 10:00:00,Al"der"by,0': "malformed",
     "": "malformed",
     "5,1,1,x,2025-01-01 10:00:00,,0": "null_value",
     "6,1,1.0,5,2025-01-01 10:00:00," + "x" * 51 + ",0": "bad_value",
@@ -26,6 +27,7 @@ TRANSACTION_LINES = {
     "01,9,1,5,2025-01-01 10:00:00,Alderby,0": "duplicate_key",
     "10,9,9,5,2025-01-01 10:00:00,Alderby,0": "unknown_customer",
     "11,1,9,5,2025-01-01 10:00:00,Alderby,0": "unknown_merchant",
+    '12,1,1,5,2025-01-01 10:00:00,"Alderby,0': "malformed",
 }
 
 
@@ -64,8 +66,8 @@ def test_strict_load_refuses_whole_files_and_replaces_earlier_tables(spark, deli
 
     report = loading.csv_load_strict(spark, delivery, str(tmp_path))
 
-    refused = {row.file_name.rsplit("/", 1)[1] for row in report.where("load_status = 'refused'").collect()}
-    assert refused == {"more_customers.csv", "a.csv", "b.csv"}
+    refused = {row.file_name for row in report.where("load_status = 'refused'").collect()}
+    assert refused == {"more_customers.csv", "transactions/a.csv", "transactions/b.csv"}
     assert rows_of(tables.customers.select("customer_id")) == [(1,)]
     assert rows_of(tables.transactions.select("txn_id")) == [(21,)]
 
@@ -74,7 +76,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
     configure("spark.sql.files.maxPartitionBytes", 300)
     for name in ("a", "b"):
         (tmp_path / f"merchants_{name}.csv").write_text("".join(f"{name}{number}\n" for number in range(1, 201)))
-    lines = read_delivery(spark, str(tmp_path)).orderBy("line_id").collect()
+    lines = read_delivery(spark, str(tmp_path)).records.orderBy("line_id").collect()
     assert [(line.line_id, line.line_no, line.line_text) for line in lines] == [
         (start + number, number, f"{name}{number}")
         for start, name in ((0, "a"), (200, "b"))
@@ -99,3 +101,42 @@ def test_an_export_loads_again_as_the_same_tables(spark, awkward_dir, tmp_path):
     for kind in schemas.CSV_KINDS:
         loaded, original = (getattr(Tables(spark, folder), kind) for folder in (str(tmp_path), awkward_dir))
         assert rows_of(loaded) == rows_of(original)
+
+
+def test_line_breaks_in_text_survive_export_and_reload(spark, tmp_path):
+    cities = ["two\nlines", "\n", "a\r\nb", "end\r", "\rstart", '"\n"', 'a,"\n\n,b']
+    write_table(tmp_path, "card_customers", [(1, cities[0], Decimal(5), "dining", "low\n")], schemas.CUSTOMERS)
+    write_table(tmp_path, "card_merchants", [(no, "dining", city) for no, city in enumerate(cities)], schemas.MERCHANTS)
+    payments = [payment(no, city=city) for no, city in enumerate(cities)]
+    write_table(tmp_path, "card_transactions", payments, schemas.TRANSACTIONS)
+    loading.csv_export(spark, str(tmp_path), str(tmp_path))
+
+    assert loading.csv_folder_load(spark, str(tmp_path / "csv"), str(tmp_path / "once")).where("reason > ''").isEmpty()
+    assert loading.csv_load_quarantine(spark, str(tmp_path / "once/csv"), str(tmp_path / "twice")).isEmpty()
+
+    for kind in schemas.CSV_KINDS:
+        loaded, original = (getattr(Tables(spark, str(folder)), kind) for folder in (tmp_path / "twice", tmp_path))
+        assert rows_of(loaded) == rows_of(original)
+
+
+def test_records_span_blocks_and_an_open_quote_swallows_later_lines(spark, tmp_path, configure, small_slices):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    filler = '\nsaid ""so"", twice' * 300
+    records = {
+        '1,dining,"Upper\nAlderby"': (None, 1, "Upper\nAlderby"),
+        f'2,"long{filler}","short\ntext"': ("too_long", None, None),
+        f'3,"long{filler}",x,"one field too many{filler}"': ("malformed", None, None),
+        f'"4{filler}",dining,Alderby': ("bad_value", None, None),
+        "5,dining,Alderby": (None, 5, "Alderby"),
+        '6,dining,"Alderby\n7,dining,Alderby': ("malformed", None, None),
+    }
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/merchants 100%+.csv").write_text("\n".join(['"head\ner"', *records, ""]))
+
+    report = sorted(loading.csv_folder_load(spark, str(tmp_path / "in"), str(tmp_path)).collect())
+
+    starts = accumulate([record.count("\n") + 1 for record in records], initial=3)
+    places = enumerate(zip(starts, records.values()), 2)
+    assert report == [("merchants 100%+.csv", number, start, *outcome) for number, (start, outcome) in places]
+    parts = spark.read.parquet(str(tmp_path / "quarantined_lines.parquet")).orderBy("line_no").collect()
+    assert "\n".join(part.line_text for part in parts) == "\n".join(text for text, (bad, *_) in records.items() if bad)

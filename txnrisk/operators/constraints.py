@@ -15,12 +15,12 @@ from txnrisk.operators.joins import lookup
 from txnrisk.schemas import CSV_KINDS, LONG, TEXT, csv_header, max_length
 from txnrisk.workspace import materialize
 
-_LINE = ["line_id", "file_name", "file_kind", "line_no"]
+_LINE = ["line_id", "file_name", "file_kind", "line_no", "record_no"]
 _FIELD_RULES = ("null_value", "bad_value", "too_long")
 
 
 class CheckedDelivery:
-    """The lines of a delivery, divided into rows to load and lines to refuse.
+    """The records of a delivery, each taken as one line, divided into rows to load and lines to refuse.
 
     With ``whole_files``, one bad line keeps its whole file out, and with it every transaction of a
     customer or merchant in that file. Lines are parsed once; the checks then shuffle only keys.
@@ -38,9 +38,22 @@ class CheckedDelivery:
         """The typed rows to load into the table of one kind."""
         return self._loadable(kind, self.refused).select(f"{kind}.*")
 
-    def quarantine(self) -> DataFrame:
-        """The refused lines with their text, and the first rule that each one breaks."""
-        return self.refused.join(self._lines.select("line_id", "line_text"), "line_id")
+    def quarantine(self, parts: DataFrame) -> DataFrame:
+        """The refused records' whole text, in the ``parts`` between line breaks, and the first rule each one breaks."""
+        return lookup(parts, materialize(self.refused.drop("line_no")), "line_id", spread_by="line_no")
+
+    def record_report(self) -> DataFrame:
+        """Every record below a header with its ``reason`` if it is refused, and else its stored key and city."""
+        city = F.coalesce("customers.home_city", "merchants.city", "transactions.city")
+        judged = self._parsed.drop("reason").join(self.refused.select("line_id", "reason"), "line_id", "left")
+        return judged.select(
+            "file_name",
+            "record_no",
+            F.col("line_no").alias("first_line"),
+            "reason",
+            F.when(F.isnull("reason"), _key()).alias("key_value"),
+            F.when(F.isnull("reason"), city).alias("city"),
+        )
 
     def file_report(self) -> DataFrame:
         """Each file's lines, bad lines and loaded rows."""
@@ -65,8 +78,7 @@ class CheckedDelivery:
 
     def _repeated_keys(self) -> DataFrame:
         """The sound lines whose key is also on an earlier sound line of their kind."""
-        key = F.coalesce(*[F.col(kind)[schema.names[0]] for kind, schema in CSV_KINDS.items()])
-        sound = self._parsed.where(F.isnull("reason")).select(*_LINE, key.alias("key"))
+        sound = self._parsed.where(F.isnull("reason")).select(*_LINE, _key().alias("key"))
         uses = sound.groupBy("file_kind", "key").agg(
             F.min("line_id").alias("first_line_id"), F.count("*").alias("uses")
         )
@@ -124,6 +136,11 @@ def key_violations(lines: DataFrame) -> DataFrame:
     )
 
 
+def _key() -> Column:
+    """The first field of a parsed line."""
+    return F.coalesce(*[F.col(kind)[schema.names[0]] for kind, schema in CSV_KINDS.items()])
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """The lines below the headers with their ``fields``, which are null for a malformed line."""
     line, raw = F.col("line_text"), F.col("raw")

@@ -5,34 +5,44 @@ The loading jobs take a folder of CSV files, or one that holds them as the table
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import constraints, feed, profiling
+from txnrisk.parallel import concurrently
 from txnrisk.plans.run import Run
 from txnrisk.schemas import CSV_KINDS, TRANSACTIONS
-from txnrisk.sources.csv_files import read_csv, read_delivery, write_csv
-from txnrisk.sources.tables import Tables
+from txnrisk.sources.csv_files import Delivery, read_csv, read_csv_folder, read_delivery, write_csv
+from txnrisk.sources.tables import Tables, checksum
 
 TIME_ORDER = ["txn_ts", "txn_id"]
 
 
 def csv_load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV files into typed tables, set each bad line aside, and return those with their reason."""
-    delivery = _load(Run(spark, data_dir, output_dir), whole_files=False)
+    delivery = _load(Run(spark, data_dir, output_dir), read_delivery(spark, data_dir))
     return delivery.refused.select("line_id", "file_name", "line_no", "reason")
 
 
 def csv_load_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each CSV file whole or not at all, and return every file's outcome."""
-    return _load(Run(spark, data_dir, output_dir), whole_files=True).file_report()
+    return _load(Run(spark, data_dir, output_dir), read_delivery(spark, data_dir), whole_files=True).file_report()
+
+
+def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV files, whose quoted text may span lines, export it clean, and account for every record."""
+    run = Run(spark, data_dir, output_dir)
+    checked = _load(run, read_csv_folder(spark, data_dir))
+    concurrently(spark, [partial(write_csv, getattr(run.outputs, kind), run.path(f"csv/{kind}")) for kind in CSV_KINDS])
+    return checked.record_report()
 
 
 def csv_to_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from CSV files to typed tables, the feature table and its class report; return the features."""
     run = Run(spark, data_dir, output_dir)
-    _load(run, whole_files=False)
-    run.feature_table.replace(Run(spark, run.outputs.folder).derive_features())
-    features = run.feature_table.read()
+    _load(run, read_delivery(spark, data_dir))
+    features = Run(spark, run.outputs.folder, run.outputs.folder).rebuild_features()
     run.outputs.store("class_separation", profiling.class_means(features))
     return features
 
@@ -43,7 +53,7 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
     for kind, table in (("customers", run.inputs.customers), ("merchants", run.inputs.merchants)):
         write_csv(table, run.path(f"csv/{kind}"))
         read_back = read_csv(spark, run.path(f"csv/{kind}"), table.schema)
-        if _fingerprint(read_back) != _fingerprint(table):
+        if checksum(read_back) != checksum(table):
             raise ValueError(f"The exported {kind} do not read back as they were")
     write_csv(run.inputs.transactions, run.path("csv/transactions"), TIME_ORDER)
     return read_csv(spark, run.path("csv/transactions"), TRANSACTIONS, numbered=True)
@@ -51,12 +61,12 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def column_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every CSV field, the values that are null, unreadable or too long."""
-    return constraints.field_violations(read_delivery(spark, data_dir))
+    return constraints.field_violations(read_delivery(spark, data_dir).records)
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys in the CSV files that are missing or repeated."""
-    return constraints.key_violations(read_delivery(spark, data_dir))
+    return constraints.key_violations(read_delivery(spark, data_dir).records)
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +75,9 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.missing_ids(tables.feed, tables.customers, tables.merchants)
 
 
-def _load(run: Run, whole_files: bool) -> constraints.CheckedDelivery:
+def _load(run: Run, delivery: Delivery, whole_files: bool = False) -> constraints.CheckedDelivery:
     """Store the tables under the names that the other jobs read, so the output can be their input."""
-    delivery = constraints.CheckedDelivery(read_delivery(run.spark, run.inputs.folder), whole_files)
-    tables = {f"card_{kind}": delivery.rows(kind) for kind in CSV_KINDS}
-    run.outputs.store_all(**tables, quarantined_lines=delivery.quarantine())
-    return delivery
-
-
-def _fingerprint(table: DataFrame) -> tuple:
-    return tuple(table.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+    checked = constraints.CheckedDelivery(delivery.records, whole_files)
+    tables = {f"card_{kind}": checked.rows(kind) for kind in CSV_KINDS}
+    run.outputs.store_all(**tables, quarantined_lines=checked.quarantine(delivery.lines))
+    return checked

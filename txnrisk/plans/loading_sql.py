@@ -48,7 +48,7 @@ checked AS (
     FROM typed)"""
 
 
-def _judged(unit: str) -> str:
+def judged_lines(unit: str) -> str:
     """Every line with its final reason, when a bad line keeps out its ``unit``: itself or its file."""
     return f"""{_CHECKED},
 loadable AS (FROM checked QUALIFY count(own_reason) OVER (PARTITION BY {unit}) = 0),
@@ -63,12 +63,12 @@ judged AS (
 
 
 REFUSED_LINES = f"""
-WITH {_judged("line_id")}
+WITH {judged_lines("line_id")}
 SELECT line_id, file_name, line_no, reason FROM judged WHERE reason IS NOT NULL
 """
 
 FILE_OUTCOMES = f"""
-WITH {_judged("file_name")}
+WITH {judged_lines("file_name")}
 SELECT f.file_name, f.file_kind, count(line_id) AS data_lines, count(reason) AS bad_lines,
        min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line,
        if(bad_lines = 0, 'loaded', 'refused') AS load_status, if(bad_lines = 0, count(line_id), 0) AS rows_loaded
@@ -77,7 +77,7 @@ GROUP BY f.file_name, f.file_kind
 """
 
 LOADED_FEATURES = f"""
-WITH {_judged("line_id")},
+WITH {judged_lines("line_id")},
 customers AS (
     SELECT id AS customer_id, texts[2] AS home_city, try_cast(texts[3] AS DECIMAL(10, 2)) AS avg_spend,
            texts[4] AS favorite_category, texts[5] AS risk_profile

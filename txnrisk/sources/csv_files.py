@@ -1,14 +1,15 @@
-"""Headed CSV files: reading a delivery line by line, and a lossless export."""
+"""Headed CSV files: reading a delivery record by record, and a lossless export."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from txnrisk.operators.running import Total, with_running
+from txnrisk.operators.running import Highest, Total, with_running
 from txnrisk.operators.slicing import Slicing
 from txnrisk.schemas import CSV_KINDS, CSV_LINES, TEXT, csv_header
 from txnrisk.sources import files
@@ -26,26 +27,57 @@ _DIALECT = {
 }
 # Spark pads file numbers to five digits; with more files, name order would not be row order.
 _MAX_ORDERED_FILES = 100_000
+# No row that fits a table has this many line breaks in its text, or this many fields.
+_MAX_RECORD_LINES = 200
+_MAX_FIELDS = 16
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery as a table of numbered lines.
+class Delivery(NamedTuple):
+    """CSV ``records`` with the columns of ``csv_lines`` and their ``record_no``, and the ``lines`` they consist of.
 
-    The folder holds either such a table, named ``csv_lines``, or the CSV files themselves at any
-    depth. The last of 'customers', 'merchants' and 'transactions' in a file's path is its kind, and
-    files count as delivered in the order of their paths.
+    A record has the ``line_id`` and ``line_no`` of its first line. A line has its record's ``line_id``, and its
+    own ``line_no`` and ``line_text``.
     """
-    if files.exists(spark, f"{folder}/csv_lines.parquet"):
-        return Tables(spark, folder).csv_lines
-    text = spark.read.text(files.literal(folder), recursiveFileLookup=True, pathGlobFilter="*.csv*")
+
+    records: DataFrame
+    lines: DataFrame
+
+
+def read_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The folder's table ``csv_lines``, in which every line is a record, or else its CSV files."""
+    if not files.exists(spark, f"{folder}/csv_lines.parquet"):
+        return read_csv_folder(spark, folder)
+    lines = Tables(spark, folder).csv_lines
+    return Delivery(lines.withColumn("record_no", F.col("line_no")), lines.select("line_id", "line_no", "line_text"))
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> Delivery:
+    """The CSV files of a folder at any depth, named by their path within it and taken in that order.
+
+    The last of 'customers', 'merchants' and 'transactions' in a file's full path is its kind. A record ends at
+    a line feed with an even number of quotes before it, and a carriage return before that is dropped. The
+    quotes are counted by running totals, so a large file is still read by many tasks.
+    """
+    text = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    lines = _in_records(_with_positions(text))
+    is_alone = F.col("opens") & F.col("closes")
+    record = ["file_name", "record_no", "first"]
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "line_text")))["line_text"], "\n")
+    spanning = lines.where(~is_alone & _decides_record()).groupBy(*record).agg(joined.alias("line_text"))
+    records = lines.where(is_alone).select(*record, "line_text").union(spanning)
+
     kind = F.regexp_extract("file_name", f".*({'|'.join(CSV_KINDS)})", 1)
     unknown_kind = F.raise_error(F.concat(F.lit("The path does not say which table it is for: "), "file_name"))
-    return (
-        _with_positions(text)
-        .withColumnsRenamed({"value": "line_text", "row_no": "line_id", "row_in_file": "line_no"})
-        .withColumn("file_kind", F.when(kind != "", kind).otherwise(unknown_kind))
-        .select(*CSV_LINES.names)
+    described = records.withColumns(
+        {
+            "line_id": F.col("first.row_no"),
+            "line_no": F.col("first.row_in_file"),
+            "file_kind": F.when(kind != "", kind).otherwise(unknown_kind),
+            "file_name": F.replace("file_name", F.lit(f"{files.qualified(spark, folder)}/")),
+        }
     )
+    parts = lines.select(F.col("first.row_no").alias("line_id"), F.col("row_in_file").alias("line_no"), "line_text")
+    return Delivery(described.select(*CSV_LINES.names, "record_no"), parts)
 
 
 def write_csv(table: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
@@ -72,6 +104,33 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, numbered: boo
     return rows.withColumnsRenamed(dict(zip(headed.names, schema.names))).fillna("", texts)
 
 
+def _in_records(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record_no``, that record's ``first`` line, and whether it ``opens`` and ``closes`` it."""
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"')))
+    marked = lines.withColumns({"quotes": quotes, "delimits": F.replace(value, F.lit('""')).contains('"')})
+    slicing = Slicing.fit(marked, ["file_name"], ["row_no"])
+    before = {"quoted": Total(F.col("quotes"), "before"), "delimited": Total(F.col("delimits").cast("int"), "before")}
+    counted = materialize(with_running(marked, slicing, **before))
+
+    opens, closes = F.col("quoted") % 2 == 0, (F.col("quoted") + F.col("quotes")) % 2 == 0
+    first = Highest(F.when(opens, F.struct("row_no", "row_in_file", "delimited")))
+    placed = with_running(counted, slicing, record_no=Total(opens.cast("int")), first=first)
+    text = F.when(closes, F.regexp_replace(value, r"\r\z", "")).otherwise(value)
+    return materialize(placed.withColumns({"opens": opens, "closes": closes, "line_text": text}).drop("value"))
+
+
+def _decides_record() -> Column:
+    """Whether a line is needed to judge its record. Every line of a record that can be loaded is.
+
+    An unclosed quote may swallow a whole file. Far into such a record, a line that neither opens nor closes a
+    field only lengthens a value that is refused anyway, and so is not gathered with the others.
+    """
+    is_early = F.col("row_no") - F.col("first.row_no") < _MAX_RECORD_LINES
+    delimits_field = F.col("delimits") & (F.col("delimited") - F.col("first.delimited") < _MAX_FIELDS)
+    return is_early | delimits_field | F.col("closes")
+
+
 def _with_positions(scan: DataFrame) -> DataFrame:
     """Add ``file_name``, ``row_in_file`` and the overall ``row_no`` to rows just read from files.
 
@@ -82,7 +141,7 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     rows = materialize(
         scan.select(
             "*",
-            F.col("_metadata.file_path").alias("file_name"),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block_start"),
             F.monotonically_increasing_id().alias("_id"),
         )
