@@ -1,24 +1,33 @@
 """Streams give the same results after redelivery, reordering and a stop in the middle of a batch."""
 
+import json
+import random
+from threading import Event
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, connect, rows_of
+from tests.support import assert_matches_sql, at, connect, payment, request_body, rows_of, write_table
+from txnrisk import cli, schemas
 from txnrisk.ml import scoring
 from txnrisk.ml.bundle import Bundle, BundleStore
+from txnrisk.ml.training import Assessment, Experiment
 from txnrisk.ml.trees import TreeModel
-from txnrisk.plans import feed_sql, requests_sql, scoring_sql
+from txnrisk.operators.features import build_features
+from txnrisk.plans import features_sql, feed_sql, requests_sql, scoring_sql
 from txnrisk.sources import files
-from txnrisk.sources.tables import Tables
+from txnrisk.sources.tables import Tables, small_table
 from txnrisk.streaming import results_sql
 from txnrisk.streaming.feed import FeedIngest, PaymentScorer
+from txnrisk.streaming.inbox import RequestInbox
 from txnrisk.streaming.outcomes import OutcomeTracker
 from txnrisk.streaming.replay import Replay
-from txnrisk.streaming.requests import RequestScorer
-from txnrisk.streaming.retraining import stream_retrain_and_swap
+from txnrisk.streaming.requests import HourlyMonitor, RequestScorer, score_request_stream
+from txnrisk.streaming.retraining import LatestBundle, Policy, Retrainer, stream_retrain_and_swap
 from txnrisk.streaming.thinning import thin_out
-from txnrisk.streaming.transactions import stream_velocity_alerts
+from txnrisk.streaming.transactions import FeatureUpdater, stream_velocity_alerts
 
 
 def deliver(rows, inbox):
@@ -98,6 +107,121 @@ def test_a_replaced_score_is_taken_out_of_its_day_once(spark, tables, tmp_path,
     assert_matches_sql(tracker.days.read(), results_sql.DAILY_OUTCOMES, tables.folder)
 
 
+def test_features_equal_a_rebuild_after_late_payments_and_a_stop(tables, tmp_path, interrupted):
+    updater = FeatureUpdater(tables, str(tmp_path))
+    deliveries = [tables.transactions.where("txn_id % 9 != 0"), tables.transactions]
+    interrupted(updater.start, deliveries, updater.features.storage)
+    assert_matches_sql(updater.features.read(), features_sql.TRANSACTION_FEATURES, tables.folder)
+
+
+def test_features_equal_a_rebuild_when_corrections_move_payments(spark, tmp_path):
+    write_table(tmp_path, "card_customers", [(no, "Alderby", 5, "dining", "low") for no in range(4)], schemas.CUSTOMERS)
+    write_table(tmp_path, "card_merchants", [(1, "dining", "Alderby")], schemas.MERCHANTS)
+    tables, draw, current = Tables(spark, str(tmp_path)), random.Random(3), {}
+    updater = FeatureUpdater(tables, str(tmp_path))
+    for version, size in enumerate((25, 3, 3, 2, 2, 1)):
+        batch = {
+            no: payment(no, at(hours=12 * draw.randrange(60)), f"{draw.randrange(99)}.00", customer=draw.randrange(4))
+            for no in draw.sample(range(35), size)
+        }
+        updater.refresh(small_table(spark, batch.values(), schemas.TRANSACTIONS), version)
+        current |= batch
+    payments = small_table(spark, current.values(), schemas.TRANSACTIONS)
+    rebuilt = build_features(payments, tables.customers, tables.merchants)
+    assert rows_of(updater.features.read()) == rows_of(rebuilt)
+
+
+def test_hours_count_each_request_once_across_a_stop(spark, tables, tmp_path, interrupted):
+    monitor, bundle = HourlyMonitor(spark, str(tmp_path)), Bundle.read(spark, tables.folder)
+    deliveries = [tables.requests.where("request_id % 2 = 0"), tables.requests]
+    interrupted(lambda stream: monitor.start(stream, bundle), deliveries, monitor.hours)
+    assert_matches_sql(monitor.hours.read(), results_sql.HOURLY_DECISIONS, tables.folder)
+
+
+def test_a_rerun_answers_new_requests_and_refuses_a_rewritten_source(spark, sample_dir, tmp_path):
+    requests = pq.read_table(f"{sample_dir}/scoring_requests.parquet")
+
+    def rerun(rows):
+        pq.write_table(rows, tmp_path / "scoring_requests.parquet")
+        return score_request_stream(spark, str(tmp_path), str(tmp_path / "output"), sample_dir)
+
+    assert 0 < rerun(requests[150:]).count() <= len(requests) - 150
+    for _ in range(2):
+        assert_matches_sql(rerun(requests), scoring_sql.TIMED_ANSWERS, sample_dir)
+    with pytest.raises(ValueError, match="changed or gone"):
+        rerun(requests[:150])
+
+
+def test_a_watched_folder_is_answered_while_running_and_after_a_restart(spark, sample_dir, tmp_path):
+    # The requests, and the line that is none, are made up for the test.
+    def drop(name: str, bodies: dict, *lines: str) -> None:
+        rows = [dict(zip(schemas.REQUESTS.names, (no, "2025-04-01T10:00:00", text))) for no, text in bodies.items()]
+        (tmp_path / name).write_text("\n".join([*map(json.dumps, rows), *lines]))
+        (tmp_path / name).rename(tmp_path / "inbox" / name)
+
+    job = RequestInbox(spark, str(tmp_path / "inbox"), str(tmp_path / "request_inbox"))
+    query = job.start(Bundle.read(spark, sample_dir), every="100 milliseconds")
+    drop("a.json", {1: request_body(), 2: "{"}, "no request", "")
+    while not job.replies.exists():
+        query.processAllAvailable()
+    query.stop()
+    drop("b.json", {1: request_body(), 3: request_body(amount=-1)})
+
+    cli.main(["watch_request_folder", sample_dir, f"--inbox={tmp_path}/inbox", f"--output-dir={tmp_path}", "--once"])
+
+    replies = job.replies.read().select("request_id", "run_no", "errors", F.isnotnull("decision"))
+    assert sorted(replies.collect()) == [(1, 1, [], True), (2, 1, ["body"], False), (3, 2, ["amount"], False)]
+    assert rows_of(job.unreadable.read()) == [("no request",)]
+
+
+@pytest.mark.parametrize(
+    ("policy", "published"),
+    [
+        (Policy(min_new_share=0), [False, False, True]),
+        (Policy(min_new_share=0, max_area_loss=0.02), [True, False, True]),
+        (Policy(min_new_share=10), [False]),
+    ],
+    ids=["no loss by default", "losses do not add up", "too few new labels"],
+)
+def test_which_challengers_are_fitted_and_published(spark, sample_dir, tmp_path, monkeypatch, policy, published):
+    # Each stand-in model carries its ROC area as its base margin.
+    areas = iter([0.885, 0.87, 0.91])
+    monkeypatch.setattr(Experiment, "weighted_trees", lambda *_: TreeModel(("amount",), (), next(areas)))
+    monkeypatch.setattr(Experiment, "assess", lambda _, model: Assessment(model.base_margin, 0.5))
+    tables, store = Tables(spark, sample_dir), BundleStore(spark, str(tmp_path / "model"))
+    store.save(Bundle("deployed", TreeModel(("amount",), (), 0.9), 0.5))
+    tables.feed.repartition(3).write.parquet(str(tmp_path / "inbox"))
+    trainer = Retrainer(tables, store, str(tmp_path), policy)
+
+    messages = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    trainer.start(messages).awaitTermination()
+
+    trials = trainer.trials.read().where("roc_auc > 0").orderBy("batch_no").collect()
+    assert [trial.published for trial in trials] == published and store.version() == sum(published)
+
+
+def test_requests_are_answered_while_a_fit_is_running(spark, sample_dir, tmp_path, monkeypatch):
+    fitting, answered, fit = Event(), Event(), Experiment.weighted_trees
+
+    def slow_fit(experiment, settings):
+        fitting.set()
+        assert answered.wait(120)
+        return fit(experiment, settings)
+
+    monkeypatch.setattr(Experiment, "weighted_trees", slow_fit)
+    tables, store = Tables(spark, sample_dir), BundleStore(spark, str(tmp_path / "model"))
+    store.save(Bundle("coin", TreeModel(("amount",), ()), 0.5))
+    scorer, requests = RequestScorer(spark, str(tmp_path / "scoring")), deliver(tables.requests, tmp_path / "requests")
+
+    training = Retrainer(tables, store, str(tmp_path / "training")).start(deliver(tables.feed, tmp_path / "feed"))
+    assert fitting.wait(120)
+    scorer.start(requests, LatestBundle(store)).awaitTermination()
+    assert training.isActive and scorer.decisions.read().where("bundle_name = 'coin'").count() > 200
+    answered.set()
+    training.awaitTermination()
+    assert store.load().name == "retrained_1"
+
+
 def test_a_better_model_takes_over_while_every_request_is_answered(spark, sample_dir, tmp_path):
     BundleStore(spark, str(tmp_path / "first")).save(Bundle("coin", TreeModel(("amount",), ()), 0.5))
 
@@ -129,8 +253,7 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, tables, tmp_path, monkeypa
     assert_matches_sql(alerts, results_sql.VELOCITY_ALERTS, tables.folder)
 
 
-def test_a_flood_of_one_key_shrinks_before_the_shuffle_and_keeps_its_newest_row(spark):
+def test_a_flood_of_one_key_shrinks_before_the_shuffle(spark):
     rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key", "-id AS version")
-    flood = [row.version for row in thin_out(rows, ["key"], ["version"]).collect() if row.key == -1]
-    assert sorted(flood) == [-1500, 0]
-    assert thin_out(rows, ["key"]).count() == 2002
+    thinned = thin_out(rows, ["key"]).collect()
+    assert len(thinned) == 2002 and sorted(row.version for row in thinned if row.key == -1) == [-1500, 0]

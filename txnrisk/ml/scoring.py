@@ -35,17 +35,23 @@ def judge_requests(raw: DataFrame, bundle: Bundle) -> DataFrame:
     return scored.select("request_id", "received_at", "errors", *outcome)
 
 
-def answers(judged: DataFrame, bundle: Bundle) -> DataFrame:
-    """The answers to the accepted requests. The numbers are rounded only after deciding."""
-    return judged.where(requests.is_accepted()).select(
-        "request_id",
-        "received_at",
-        round_binary(F.col("fraud_probability"), ANSWER_DECIMALS).alias("fraud_probability"),
-        "decision",
-        F.lit(round(bundle.threshold, ANSWER_DECIMALS)).alias("threshold_used"),
+def replies(judged: DataFrame, bundle: Bundle) -> DataFrame:
+    """The reply to every request; a refused one gets only its errors. Numbers are rounded only after deciding."""
+    return judged.withColumns(
+        {
+            "accepted": requests.is_accepted(),
+            "fraud_probability": round_binary(F.col("fraud_probability"), ANSWER_DECIMALS),
+            "threshold_used": F.when(requests.is_accepted(), round(bundle.threshold, ANSWER_DECIMALS)),
+        }
     )
 
 
+def answers(judged: DataFrame, bundle: Bundle) -> DataFrame:
+    """The replies to the accepted requests."""
+    answered = replies(judged.where(requests.is_accepted()), bundle)
+    return answered.select("request_id", "received_at", "fraud_probability", "decision", "threshold_used")
+
+
 def rejections(judged: DataFrame) -> DataFrame:
     """The refused requests with their failing fields."""
     return judged.where(~requests.is_accepted()).select("request_id", "received_at", "errors")

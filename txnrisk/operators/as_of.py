@@ -19,7 +19,7 @@ from txnrisk.operators.history import (
     summary_columns,
     with_activity,
 )
-from txnrisk.operators.joins import fits_broadcast
+from txnrisk.operators.joins import lookup
 from txnrisk.operators.running import Total, with_running
 from txnrisk.operators.slicing import Slicing
 from txnrisk.workspace import materialize
@@ -33,7 +33,7 @@ def requests_for(payments: DataFrame, stored: DataFrame, customers: DataFrame, m
     Payments do not see each other, and one that is backdated sees nothing after its own time.
     """
     asking = payments.withColumns({MICROS: epoch_micros("txn_ts"), "_count": F.lit(0), "_asks": F.lit(1)})
-    known = _stored_history(stored, payments).withColumn("_asks", F.lit(0))
+    known = _summarised(history_since(stored, earliest_per_customer(payments)), payments).withColumn("_asks", F.lit(0))
     timeline = materialize(asking.unionByName(known, allowMissingColumns=True))
     slicing = fit_timeline(timeline, ["customer_id"], ["_asks", "txn_id"])
     answered = with_activity(timeline, slicing, F.col("_cents"), F.col("_count")).where("_asks = 1")
@@ -52,9 +52,9 @@ def requests_for(payments: DataFrame, stored: DataFrame, customers: DataFrame, m
 
 
 def features_on_arrival(
-    payments: DataFrame, stored: DataFrame, customers: DataFrame, merchants: DataFrame, arrival: Sequence[str]
+    payments: DataFrame, past: DataFrame, customers: DataFrame, merchants: DataFrame, arrival: Sequence[str]
 ) -> DataFrame:
-    """Each payment's features over the stored history plus the payments that had arrived by then.
+    """Each payment's features over the ``past``, a ``history_since``, plus the payments that had arrived by then.
 
     A payment's history is thus limited in two orders, of arrival and of payment time. Pairing up a
     customer's payments would be quadratic, so their arrivals are halved recursively instead: at each
@@ -81,7 +81,7 @@ def features_on_arrival(
         tells.alias("_count"),
         (tells * F.col("_cents")).alias("_cents"),
     )
-    known = _stored_history(stored, payments).withColumns({"_level": F.lit(_STORED_LEVEL), "_block": F.lit(0)})
+    known = _summarised(past, payments).withColumns({"_level": F.lit(_STORED_LEVEL), "_block": F.lit(0)})
     timeline = materialize(meetings.unionByName(known))
     slicing = fit_timeline(timeline, ["customer_id", "_level", "_block"], ["txn_id"])
     history = (
@@ -99,23 +99,15 @@ def features_on_arrival(
     return describe_payments(enrich(rows, customers, merchants).join(history, "txn_id"), *arrival)
 
 
-def _stored_history(stored: DataFrame, payments: DataFrame) -> DataFrame:
-    """The stored rows of the payments' customers, summed up as far as no answer is changed by it.
+def _summarised(history: DataFrame, payments: DataFrame) -> DataFrame:
+    """The history of the payments' customers, summed up as far as no answer is changed by it.
 
-    One backdated payment reaches far into a busy account's history. While the payments are few, that
-    history is therefore kept row by row only in the seconds in which one of their periods starts or ends.
+    One backdated payment reaches far into a busy account's history. That history is therefore kept row
+    by row only in the seconds in which one of the payments' periods starts or ends.
     """
-    columns = ["customer_id", MICROS, "txn_id", "_count", "_cents"]
-    history = history_since(stored, earliest_per_customer(payments)).select(*columns)
-    asked = payments.select("customer_id", period_start(epoch_micros("txn_ts"), SECOND).alias("_second"))
-    if not fits_broadcast(asked):
-        return history
-    ends = F.explode(F.array(*[F.col("_second") - span for span in (0, HOUR, DAY)]))
-    edges = asked.withColumn("_second", ends).distinct().withColumn("_is_edge", F.lit(True))
-    return (
-        history.withColumn("_second", period_start(F.col(MICROS), SECOND))
-        .join(F.broadcast(edges), ["customer_id", "_second"], "left")
-        .groupBy("customer_id", "_second", F.when(F.col("_is_edge"), F.col("txn_id")))
-        .agg(*summary_columns())
-        .select(*columns)
-    )
+    columns, place = ["customer_id", MICROS, "txn_id", "_count", "_cents"], ["customer_id", "_second"]
+    asked = period_start(epoch_micros("txn_ts"), SECOND)
+    edges = payments.select("customer_id", F.explode(F.array(asked, asked - HOUR, asked - DAY)).alias("_second"))
+    rows = materialize(history.select(*columns, period_start(F.col(MICROS), SECOND).alias("_second")))
+    marked = lookup(rows, materialize(edges.distinct().withColumn("_is_edge", F.lit(True))), place, "left")
+    return marked.groupBy(*place, F.when(F.col("_is_edge"), F.col("txn_id"))).agg(*summary_columns()).select(*columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,55 +12,62 @@ from pyspark.sql.types import BooleanType, DateType
 from txnrisk.functions.labels import is_fraud, predicts_fraud
 from txnrisk.operators.metrics import outcome_counts
 from txnrisk.operators.score_log import valid_scores
+from txnrisk.parallel import concurrently
 from txnrisk.plans.run import Run
 from txnrisk.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from txnrisk.sources.pruning import key_ranges
 from txnrisk.sources.versioned import VersionedTable
 from txnrisk.streaming.replay import Replay, play
 from txnrisk.streaming.runner import start_stream
-from txnrisk.streaming.thinning import thin_out
 from txnrisk.workspace import materialize
 
 _DAY = ["model_name", "txn_date"]
-_MATCH = [*_DAY, "txn_id"]
+_SCORE = ["txn_id", "model_name"]
 _CELLS = ["tp", "fp", "fn", "tn"]
 _DAYS = schema_of(model_name=TEXT, txn_date=DateType(), **dict.fromkeys(_CELLS, LONG))
-_MATCHES = schema_of(
-    model_name=TEXT, txn_date=DateType(), txn_id=LONG, scored_at=TIME, score_id=LONG, score=DOUBLE, fraud=BooleanType()
-)
+_SCORES = schema_of(txn_id=LONG, model_name=TEXT, scored_at=TIME, score_id=LONG, score=DOUBLE)
+_LABELS = schema_of(txn_id=LONG, txn_date=DateType(), fraud=BooleanType())
 
 
 class OutcomeTracker:
-    """Joins scores with labels, whichever comes first, and keeps the counts per model and date in ``days``.
+    """Matches scores with labels, whichever comes first, and keeps the counts per model and date in ``days``.
 
-    ``matches`` holds the score that currently counts for each model and payment. When a newer one
-    arrives, the older one's outcome is taken out of its day again.
+    The stream has no state. Each label, and each model's newest score of a payment, is stored once in the order
+    of ``txn_id``. A micro-batch reads those of its own payments, and replaces their outcomes in ``days``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
-        self.matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, key=_MATCH, sort_by=["txn_date"])
+        self._checkpoint, by_payment = f"{folder}/checkpoint", {"sort_by": ["txn_id"], "clustered": True}
+        self.scores = VersionedTable(spark, f"{folder}/newest_scores", _SCORES, key=_SCORE, **by_payment)
+        self.labels = VersionedTable(spark, f"{folder}/known_labels", _LABELS, key=["txn_id"], **by_payment)
         self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=_DAY)
 
     def start(self, scores: DataFrame, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         labels = transactions.select("txn_id", F.to_date("txn_ts").alias("txn_date"), is_fraud().alias("fraud"))
-        candidates = thin_out(valid_scores(scores), ["model_name", "txn_id"], newest_by=["scored_at", "score_id"])
-        matched = candidates.join(labels, "txn_id").select(*_MATCHES.names)
-        return start_stream(matched, self._checkpoint, self._count, every)
+        both = valid_scores(scores).select(*_SCORES.names).unionByName(labels, allowMissingColumns=True)
+        return start_stream(both.where(F.isnotnull("txn_id")), self._checkpoint, self._count, every)
 
     def _count(self, batch: DataFrame, number: int) -> None:
-        first, last = batch.agg(F.min("txn_date"), F.max("txn_date")).first()
-        stored = self.matches.read(before=number).where(F.col("txn_date").between(first, last))
-        counted = materialize(stored.join(batch, _MATCH, "left_semi"))
-        latest = F.max(F.struct("scored_at", "score_id", "score", "fraud")).alias("latest")
-        current = batch.unionByName(counted).groupBy(*_MATCH).agg(latest).select(*_MATCH, "latest.*")
-        self.matches.upsert(current, number)
-
-        def outcomes(matches: DataFrame, sign: int) -> DataFrame:
-            counts = matches.groupBy(*_DAY).agg(*outcome_counts(predicts_fraud(F.col("score"))))
+        payments = materialize(batch.select("txn_id").distinct())
+        is_near = key_ranges(payments, "txn_id")
+
+        def update(table: VersionedTable) -> tuple[DataFrame, DataFrame]:
+            """The table's rows of the batch's payments, before and after the batch."""
+            values = [name for name in table.schema.names if name not in table.key]
+            before = materialize(table.read(before=number).where(is_near).join(payments, "txn_id", "left_semi"))
+            versions = batch.select(*table.schema.names).dropna().union(before).groupBy(*table.key)
+            after = materialize(versions.agg(F.max(F.struct(*values)).alias("newest")).select(*table.key, "newest.*"))
+            table.upsert(after, number)
+            return before, after
+
+        def outcomes(scores: DataFrame, labels: DataFrame, sign: int) -> DataFrame:
+            counts = scores.join(labels, "txn_id").groupBy(*_DAY).agg(*outcome_counts(predicts_fraud(F.col("score"))))
             return counts.withColumns({cell: F.col(cell) * sign for cell in _CELLS})
 
-        touched = self.days.read(before=number).where(F.col("txn_date").between(first, last))
-        parts = touched.unionByName(outcomes(current, 1)).unionByName(outcomes(counted, -1))
+        updates = [partial(update, table) for table in (self.scores, self.labels)]
+        before, after = zip(*concurrently(batch.sparkSession, updates))
+        changes = materialize(outcomes(*before, -1).union(outcomes(*after, 1)))
+        parts = self.days.read(before=number).join(changes, _DAY, "left_semi").unionByName(changes)
         self.days.upsert(parts.groupBy(*_DAY).agg(*[F.sum(cell).alias(cell) for cell in _CELLS]), number)
 
 
