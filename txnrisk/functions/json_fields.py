@@ -51,7 +51,8 @@ def text(variant: Column, last_written: Column) -> Column:
     A value that cannot become a variant, such as an object that repeats a name, leaves an earlier one in place.
     """
     content = variant.cast(TEXT)
-    return F.when((F.schema_of_variant(variant) == "STRING") & F.coalesce(content == last_written, F.lit(True)), content)
+    is_last = F.coalesce(content == last_written, F.lit(True))
+    return F.when((F.schema_of_variant(variant) == "STRING") & is_last, content)
 
 
 def number(written: Column) -> Column:
