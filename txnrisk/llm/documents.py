@@ -5,16 +5,22 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.kernels.words import PORTION_BYTES, text_portions
-from txnrisk.ml.batches import ship_with_tasks
+from txnrisk.ml.batches import ship_with_tasks, to_vectors
 
 KEY = "row_key"
 
+# A Bloom filter gets 16 bits per key, up to 64 MB.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 23
+
 
 def row_key() -> Column:
     """128 bits that tell documents apart even if ``doc_id`` is null or repeated. Repeated rows share them."""
@@ -33,6 +39,29 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None, how:
     return keyed.join(results.withColumnRenamed(KEY, name), name, how).drop(name)
 
 
+def may_be_among(keys: DataFrame) -> Column:
+    """True for every document whose ``KEY`` is in a table, and for about one in a hundred others.
+
+    This Bloom filter keeps the texts that an exact join would not match out of its shuffle. Its size is
+    bounded; beyond 30 million keys it merely lets more of the others through.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+
+    def probe(key: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(key)
+        bits = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in (58, 52, 46)]
+        masks = [F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64) for bit in bits]
+        return F.pmod(hashed, F.lit(words)).cast("int"), reduce(lambda left, right: left.bitwiseOR(right), masks)
+
+    word, mask = probe(F.col(KEY))
+    used, masks = (column.to_numpy() for column in keys.groupBy(word).agg(F.bit_or(mask)).toArrow())
+    bitmap = np.zeros((1, words), np.int64)
+    bitmap[0, used] = masks
+    word, mask = probe(row_key())
+    stored = keys.sparkSession.createDataFrame(pa.table({"bitmap": to_vectors(bitmap)})).scalar()
+    return F.get(stored, word).bitwiseAND(mask) == mask
+
+
 def ascii_lower(text: Column) -> Column:
     """Only A-Z in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

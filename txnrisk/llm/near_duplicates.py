@@ -2,7 +2,7 @@
 
 1. Texts with the same words collapse into one node with a MinHash signature.
 2. Nodes that share a band meet with their signatures alone, and implausible pairs are pruned.
-3. Only nodes that still have a partner get their texts, and every remaining pair is verified exactly, once.
+3. Only the texts of nodes that still have a partner are shuffled, and each remaining pair is verified exactly, once.
 4. The links' connected components are the classes.
 
 Pairs never become rows. A large group is cut into blocks, a task compares two blocks (a tile), and hands
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes, unused_name
+from txnrisk.llm.documents import KEY, attach, may_be_among, per_text, row_key, text_bytes, unused_name
 from txnrisk.llm.kernels import minhash
 from txnrisk.llm.kernels.minhash import Similarity, exact_jaccard, tile_pairs, unite, whole_tiles
 from txnrisk.llm.kernels.ragged import portions, runs, to_structs
 from txnrisk.llm.kernels.words import PORTION_BYTES, mix
 from txnrisk.ml.batches import ship_with_tasks
 from txnrisk.operators.graph import connected_components
-from txnrisk.workspace import materialize
+from txnrisk.workspace import distill, materialize
 
 # A text counts as at least this many shingles, so that a block is bounded in texts and in shingles alike.
 _SHINGLES_PER_TEXT = 500
@@ -46,15 +46,17 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     to its copies; null counts as empty. Rows with a null or repeated ``doc_id`` are documents like any
     other, and a null id names a class only if there is no other. Further columns are ignored.
     """
-    return _classify(docs, similarity, block_texts).select("doc_id", "class_id", "n_links")
+    rows = distill(docs.sparkSession, lambda: _classify(docs, similarity, block_texts))
+    return rows.select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 512) -> DataFrame:
     """Keep one row, with all its columns, of each class of ``similarity_join``: one with the lowest ``doc_id``."""
-    rows = _classify(docs, similarity, block_texts)
-    name = unused_name()
-    kept = rows.where(F.col(KEY) == F.col("leader")).select(F.col(KEY).alias(name)).distinct()
-    return docs.withColumn(name, row_key()).dropDuplicates([name]).join(kept, name).drop(name)
+    linked = distill(docs.sparkSession, lambda: _classify(docs, similarity, block_texts).where("n_links > 0"))
+    in_doubt, name = may_be_among(linked), unused_name()
+    followers = linked.where(F.col(KEY) != F.col("leader")).select(F.col(KEY).alias(name)).distinct()
+    each_once = docs.where(in_doubt).withColumn(name, row_key()).dropDuplicates([name])
+    return docs.where(~in_doubt).union(each_once.join(followers, name, "left_anti").drop(name))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -81,7 +83,8 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> Data
     outcomes = nodes.select("wording", "first", "copies").join(classes, "wording", "left")
     leader, n_links = F.coalesce("leader", "first"), F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     outcome = [leader["doc_id"].alias("class_id"), leader[KEY].alias("leader"), n_links.alias("n_links")]
-    return rows.select("doc_id", KEY, "wording").join(materialize(outcomes.select("wording", *outcome)), "wording")
+    classified = rows.join(materialize(outcomes.select("wording", *outcome)), "wording")
+    return classified.select("doc_id", KEY, "class_id", "n_links", "leader")
 
 
 def _plausible_groups(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -120,7 +123,7 @@ def _verified_links(
     visits = met.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
     wanted = materialize(visits.join(nodes.select("node", "size", "copies", f"first.{KEY}"), "node"))
 
-    texts = attach(docs.select("doc_id", "text"), wanted, how="inner")
+    texts = attach(docs.select("doc_id", "text").where(may_be_among(wanted)), wanted, how="inner")
     placed = texts.select("node", "size", "copies", "block", "partners", text_bytes()).dropDuplicates(["node"])
     return materialize(_in_tiles(placed, partial(_verify, similarity), "node long, links long, root long"))
 
