@@ -61,11 +61,9 @@ def with_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Sequenc
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
-    """Write Parquet files to a new folder with one subfolder per shard. Many tasks share a large shard."""
-    sharded, order = rows.withColumn("shard", shard_of(rows, shards, key)), ["shard", key]
-    tie = unused_name()
-    spread = sharded.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(*order, tie)
-    spread.sortWithinPartitions(*order).drop(tie).write.partitionBy("shard").parquet(folder)
+    """Write Parquet files to a new folder with one subfolder per shard. Spark splits large shards into many files."""
+    sharded = rows.withColumn("shard", shard_of(rows, shards, key))
+    sharded.hint("rebalance", "shard").write.parquet(folder, partitionBy="shard")
 
 
 def _as_long(rows: DataFrame, key: str) -> Column:
