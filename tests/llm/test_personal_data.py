@@ -11,6 +11,8 @@ from txnrisk.llm.personal_data import Bootstrapping, redact, with_personal_data
 from txnrisk.schemas import TEXT, schema_of
 from txnrisk.sources.tables import small_table
 
+CARD, PHONE = "4111 1111 1111 1111", "+1 (555) 010-9999"
+
 
 def digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
@@ -45,7 +47,7 @@ def redacted(spark, texts, *settings):
 
 def test_formats_equal_brute_force_on_tangled_texts(spark):
     draw = random.Random(1)
-    parts = [*"@..- +(_a7é🙂\n", "a@b.co", "10.0.255.1", "0000000000001", "256", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    parts = [*"@..- +(_a7é🙂\n", "a@b.co", "10.0.255.1", "0000000000001", "256", CARD, PHONE]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500)]
     marked = with_personal_data(numbered(spark, texts), Bootstrapping(rounds=0))
     rows = marked.orderBy("doc_id").select("spans").collect()
@@ -58,7 +60,8 @@ def test_patterns_discover_identifiers_that_bring_in_further_patterns(spark):
     first = [f"Please ring 555-01{number:02} today" for number in range(20)]
     bridge = [f"Fax: 555-01{number:02}" for number in range(20)]
     unrelated = [f"Order {number} shipped" for number in range(700_000, 700_030)] + ["Order +44 20 7946 0999 shipped"]
-    texts = ["Please ring 555-0100 today", "Fax: (020) 555 0777", "Order 700001 shipped", *seeds, *first, *bridge, *unrelated]
+    texts = ["Please ring 555-0100 today", "Fax: (020) 555 0777", "Order 700001 shipped"]
+    texts += seeds + first + bridge + unrelated
     assert redacted(spark, texts, Bootstrapping(rounds=1))[:3] == ["Please ring [PHONE] today", *texts[1:3]]
     assert redacted(spark, texts)[:3] == ["Please ring [PHONE] today", "Fax: [PHONE]", texts[2]]
 
@@ -68,22 +71,30 @@ def test_copies_of_one_seed_make_no_pattern(spark):
 
 
 def test_given_seeds_and_cues(spark):
-    seeds = small_table(spark, [(f"MRN-{number:04}", "patient") for number in range(9)], schema_of(value=TEXT, kind=TEXT))
+    seeds = small_table(spark, [(f"MRN-{n:04}", "patient") for n in range(9)], schema_of(value=TEXT, kind=TEXT))
     texts = ["chart no. ZX-99812 closed", 'API_KEY = "k3y-made-up"', *(f"chart no. MRN-{n:04} open" for n in range(9))]
     assert redacted(spark, texts, Bootstrapping(), seeds)[:2] == ["chart no. [PATIENT] closed", 'API_KEY = "[SECRET]"']
 
 
+def test_identifiers_that_run_into_each_other_and_access_keys_are_masked(spark):
+    texts = [f"{PHONE} {CARD}", f"10.0.0.1 {CARD.replace(' ', '')} 10.0.0.2", f"{CARD} 12", "key AKIA" + "MADEUP00" * 2]
+    assert redacted(spark, texts) == ["[PHONE] [CARD]", "[IP] [CARD] [IP]", "[CARD] 12", "key [SECRET]"]
+
+
 def test_overlapping_spans_leave_nothing_behind(spark):
-    texts = ["é🙂 me@10.0.0.1.example, é 10.0.0.2", "+4111 1111 1111 1111@x.yz!"]
-    assert redacted(spark, texts) == ["é🙂 [EMAIL], é [IP]", "+[CARD]!"]
+    texts = ["é🙂 me@10.0.0.1.example, é 10.0.0.2", f"{CARD}@x.yz!"]
+    assert redacted(spark, texts) == ["é🙂 [EMAIL], é [IP]", "[CARD]!"]
 
 
 def test_odd_rows_and_long_runs(spark, no_broadcast):
-    runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "1." * 150_000, "a-" * 150_000 + " 1", "(" * 300_000 + "1"]
-    long = ["x@" + "a." * 100_000 + "a", "é a@b.co" * 20_000]
-    docs = documents(spark, [*odd_rows("to a@b.co"), *enumerate(runs + long)])
-    masked = redact(docs)
-    expected = [*odd_rows("to [EMAIL]"), *enumerate([*runs[:3], "[IP]." * 37_500, *runs[4:], "[EMAIL]", "é [EMAIL]" * 20_000])]
+    harmless = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a-" * 150_000 + " 1", "(" * 300_000 + "1"]
+    long = dict(zip(harmless, harmless)) | {
+        "1." * 150_000: "[IP]." * 37_500,
+        "x@" + "a." * 100_000 + "a": "[EMAIL]",
+        "é a@b.co" * 20_000: "é [EMAIL]" * 20_000,
+    }
+    docs = documents(spark, [*odd_rows("to a@b.co"), *enumerate(long)])
+    masked, expected = redact(docs), [*odd_rows("to [EMAIL]"), *enumerate(long.values())]
     assert masked.dtypes == docs.dtypes
     assert sorted(map(tuple, masked.select("doc_id", "text").collect()), key=repr) == sorted(expected, key=repr)
     assert with_personal_data(docs.limit(0)).count() == 0
@@ -91,8 +102,8 @@ def test_odd_rows_and_long_runs(spark, no_broadcast):
 
 def test_job_equals_brute_force(spark, training_dir):
     expected = []
-    for key, text in connect(training_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1").fetchall():
-        spans = brute_force(text)
+    for key, text in connect(training_dir).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
+        spans = brute_force(text or "")
         digest = sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((key, *[sum(span[0] == kind for span in spans) for kind in PLAIN_FORMATS], digest))
     assert sorted(find_personal_data(spark, training_dir).drop("spans").collect()) == expected

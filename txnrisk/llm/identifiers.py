@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnrisk.functions.text import matches
 from txnrisk.llm.matching import PLACE, let, located
 
 
@@ -45,6 +46,16 @@ FORMATS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 }
 
+SECRET = "secret"
+# The published formats of AWS, GitHub and Slack access keys.
+_ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}"
+
+
+def kind_of(value: Column) -> Column:
+    """The kind of identifier that a whole value is by its format, or null."""
+    kinds = [F.when(matches(value, pattern) & is_valid(value), kind) for kind, (pattern, is_valid) in FORMATS.items()]
+    return F.coalesce(*kinds, F.when(matches(value, _ACCESS_KEY), SECRET))
+
 
 def formatted_spans(text: Column) -> Column:
     """The place and ``kind`` of every valid match. Kinds may overlap, and a match that fails is not retried."""

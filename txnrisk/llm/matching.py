@@ -75,7 +75,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def reach_back(partial: Column, power: Column) -> Column:
         distance = F.pow(2, power).cast("int")
-        return F.transform(partial, lambda own, number: F.coalesce(combine(F.get(partial, number - distance), own), own))
+        return F.transform(partial, lambda own, at: F.coalesce(combine(F.get(partial, at - distance), own), own))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, reach_back)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import with_computed_once
 from txnrisk.llm.documents import KEY, attach, row_key, unused_name
-from txnrisk.llm.identifiers import FORMATS, formatted_spans
+from txnrisk.llm.identifiers import FORMATS, SECRET, formatted_spans, kind_of
 from txnrisk.llm.matching import PLACE, located, replaced
 from txnrisk.workspace import materialize
 
@@ -25,10 +25,13 @@ SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_ke
 
 # Every identifier has one of these characters, so other texts need no closer look.
 _TELLTALE = "[0-9@]"
-# At least six characters: digits in groups, or a single token with a digit or an at sign.
+# A phone number, card number or IP address even if more digits follow; any digits in groups; or a single
+# token with a digit or an at sign.
 _CANDIDATE = (
     r"(?<![\p{L}0-9._%+@-])(?:"
-    r"(?=[+(0-9][ ().0-9-]{5})\+?\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++)*+(?![A-Za-z_%+@]|[.-][A-Za-z])"
+    r"(?:\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?|[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
+    r"(?= [0-9])"
+    r"|(?=[+(0-9][ ().0-9-]{5})\+?\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++)*+(?![A-Za-z_%+@]|[.-][A-Za-z])"
     r"|(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9][A-Za-z0-9._%+@-]{4,}[A-Za-z0-9])"
 )
 _MIN_CHARACTERS = 6
@@ -55,9 +58,9 @@ def with_personal_data(
 ) -> DataFrame:
     """Add the column ``name``, in place of any such, with the spans of personal data in each whole ``text``.
 
-    A span has its place (``matching.PLACE``), a ``kind``, and ``learned``, which is false if its format
-    gave it away. Spans are ordered by start, then by kind as in ``identifiers.FORMATS``; only those of
-    different formats can overlap. ``seeds`` may add known identifiers as ``value`` and ``kind``.
+    A span has its place (``matching.PLACE``), a ``kind``, and ``learned``, which is false for the plain matches
+    of ``identifiers.FORMATS``. Spans are ordered by start, then by kind as listed there, and may overlap.
+    ``seeds`` may add known identifiers as ``value`` and ``kind``.
 
     Null and empty texts have no spans. Every row gets the spans of its own text, also if ``doc_id`` is null
     or repeated. An instance with equal evidence for two kinds gets the alphabetically last.
@@ -93,8 +96,8 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), seeds: Da
 def _mentions(docs: DataFrame, secret_cues: Sequence[str]) -> DataFrame:
     """A row per formatted span, and one with a ``value`` and ``patterns`` per mention of a possible identifier.
 
-    A mention is ``covered`` if it overlaps a formatted span. It is a seed, and has a ``kind``, if it is covered
-    or follows a cue.
+    A mention is ``covered`` if it lies within a formatted span. It is a seed, and has a ``kind``, if it is
+    covered, has a known format once it is cut from the digits beside it, or follows a cue.
     """
     texts = docs.select(row_key().alias(KEY), F.make_valid_utf8("text").alias("text"))
     text, nothing = F.col("text"), F.lit(None).cast("string")
@@ -111,18 +114,17 @@ def _mentions(docs: DataFrame, secret_cues: Sequence[str]) -> DataFrame:
     rows = with_computed_once(texts, {KEY: F.col(KEY), "entries": entries}).select(KEY, F.inline("entries"))
     rows = rows.where(F.isnull("value") | (F.length("value") >= _MIN_CHARACTERS)).distinct()
 
-    # The formatted span that reaches furthest among those that start before the mention ends.
-    position = F.when(F.isnull("value"), F.col("start") + 0.5).otherwise(F.col("end"))
+    # The formatted span that reaches furthest among those that start no later than the mention.
     reaching = F.when(F.isnull("value"), F.struct("end", "kind"))
-    rows = rows.withColumn("furthest", F.max(reaching).over(Window.partitionBy(KEY).orderBy(position)))
-    covered = F.coalesce(F.col("furthest.end") > F.col("start"), F.lit(False))
+    rows = rows.withColumn("furthest", F.max(reaching).over(Window.partitionBy(KEY).orderBy("start")))
+    covered = F.coalesce(F.col("furthest.end") >= F.col("end"), F.lit(False))
     cue = F.regexp_extract(F.lower("before"), r"""([\p{L}_]+)["']? ?[:=] ?["']?\z""", 1)
-    seed_kind = F.when(covered, F.col("furthest.kind")).when(cue.isin(*secret_cues), "secret")
+    signs = [F.when(covered, F.col("furthest.kind")), kind_of(F.col("value")), F.when(cue.isin(*secret_cues), SECRET)]
     return rows.select(
         KEY,
         *PLACE,
         "value",
-        F.coalesce("kind", seed_kind).alias("kind"),
+        F.coalesce("kind", *signs).alias("kind"),
         covered.alias("covered"),
         _patterns().alias("patterns"),
     )
