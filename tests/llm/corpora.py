@@ -41,7 +41,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def odd_rows(text: str) -> list[tuple]:
     """Null and empty texts, null and repeated ids and a repeated row, partly with the given text."""
-    return [(-1, None), (-2, ""), (-3, " \n\t"), (-4, "?!"), (None, text), (None, None), (-5, text), (-5, text), (-5, "x")]
+    wordless = [(-1, None), (-2, ""), (-3, " \n\t"), (-4, "?!"), (None, None)]
+    return [*wordless, (None, text), (-5, text), (-5, text), (-5, "x")]
 
 
 def runs_python(result: DataFrame) -> bool:

@@ -15,7 +15,8 @@ from tests.support import connect
 from txnrisk.llm import bpe
 from txnrisk.llm.jobs import default_vocabulary, tokenize_documents
 
-FRAGMENTS = [*" \n\t\xa0\x1c'''stmd1!é語🙂<|", "re", "ll", "ve", "  ", "the", "aaaa", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t\xa0\x1c'''stmd1!é語🙂<|", "re", "ll", "ve", "  ", "the", "aaaa"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def test_any_texts_encode_like_the_library(library, vocabulary, texts):
 def test_long_pieces_and_tied_ranks(library, vocabulary):
     draw = random.Random(1)
     runs = [letter * length for letter in "a. 0\n語" for length in (2, 3, 31, 32, 127, 128, 129, 1001)]
-    assert_encodes_like(library, vocabulary, [*runs, *("".join(draw.choices("etaon", k=k)) for k in (200, 201, 50_000))])
+    words = ["".join(draw.choices("etaon", k=length)) for length in (200, 201, 50_000)]
+    assert_encodes_like(library, vocabulary, runs + words)
 
 
 def test_characters_from_all_of_unicode(library, vocabulary):
@@ -53,7 +55,7 @@ def test_characters_from_all_of_unicode(library, vocabulary):
 
 def test_arbitrary_ids_decode_like_the_library(library, vocabulary):
     draw = random.Random(2)
-    lists = [[draw.choice([draw.randrange(256), draw.randrange(50_200, 50_300)]) for _ in range(n % 9)] for n in range(900)]
+    lists = [draw.choices([*range(256), *range(50_200, 50_300)], k=number % 9) for number in range(900)]
     assert vocabulary.decode(pa.array(lists)).to_pylist() == [library.decode(ids, False) for ids in lists]
     assert vocabulary.decode(pa.array([None, [64, None, -1, 65]])).to_pylist() == ["", "ab"]
 

@@ -39,7 +39,7 @@ def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 def test_copies_of_every_length_are_found_across_benchmark_parts(spark):
     items = [prose(length, length) for length in [*range(5, 70), 300, 700]]
-    texts = [prose(-number, 11) + [word.upper() + "," for word in item] + prose(9, 3) for number, item in enumerate(items)]
+    texts = [prose(-1, 11) + [word.upper() + "," for word in item] + prose(-2, 3) for item in items]
     found = leaks_of(spark, texts, items, Overlap(part_words=1200))
     assert found == [[(number, 11, 11 + len(item), 1.0)] for number, item in enumerate(items)]
 
@@ -68,7 +68,8 @@ def test_odd_rows(spark, no_broadcast):
     assert found == leaked + ["Row(item_id=[], start=[])"] * 6
     kept = drop_contaminated(docs, items)
     assert kept.schema == docs.schema and kept.count() == 6
-    assert drop_contaminated(docs, items.limit(0)).count() == 10 and drop_contaminated(docs.limit(0), items).count() == 0
+    assert drop_contaminated(docs, items.limit(0)).count() == 10
+    assert drop_contaminated(docs.limit(0), items).count() == 0
 
 
 def test_job_flags_the_documents_that_hold_an_item(spark, training_dir):

@@ -17,7 +17,8 @@ from txnrisk.llm.language_model import fit_language_model, with_language_scores
 def patterned(seed: int) -> list[str]:
     """Words of which every third repeats the number of the one two places before it."""
     draw = random.Random(seed)
-    return [word for n in draw.choices(range(12), k=40) for word in (f"open{n}", f"any{draw.randrange(30)}", f"shut{n}")]
+    numbers = draw.choices(range(12), k=40)
+    return [word for n in numbers for word in (f"open{n}", f"any{draw.randrange(30)}", f"shut{n}")]
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,7 @@ def test_empty_tables(spark):
 def test_job_matches_sql_and_beats_the_base_on_held_out_documents(spark, training_dir):
     result, database = score_language(spark, training_dir), connect(training_dir)
     ids = [key for (key,) in database.sql("SELECT doc_id FROM documents").fetchall()]
-    database.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % key) % 10 == 0 for key in ids]}))
+    held_out = [zlib.crc32(str(key).encode()) % 10 == 0 for key in ids]
+    database.register("folds", pa.table({"doc_id": ids, "held_out": held_out}))
     assert_same_rows(rows_of(result.drop("score")), database.sql(UNIGRAM_SCORES).fetchall())
     assert result.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1

@@ -22,7 +22,7 @@ def test_exact_templates_are_found_wherever_brute_force_finds_them(spark):
     found = spans_of(spark, map(", ".join, texts), [Template("any", " ".join(phrase)) for phrase in phrases])
     for words, spans in zip(texts, found):
         places = [(at, at + len(each), number) for at in range(len(words)) for number, each in enumerate(phrases)]
-        assert [span[:3] for span in spans] == [(a, b, number) for a, b, number in places if words[a:b] == phrases[number]]
+        assert [span[:3] for span in spans] == [(a, b, no) for a, b, no in places if words[a:b] == phrases[no]]
 
 
 def test_edited_notice_is_one_span_across_diagonals(spark):

@@ -34,7 +34,7 @@ def test_recall_with_unequal_norms_over_many_tiles(spark):
 
 
 def test_job_recall(spark, large_dir):
-    points = np.array([row[0] for row in connect(large_dir).sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall()])
+    points = np.array(connect(large_dir).sql("SELECT embedding FROM embeddings ORDER BY vec_id").fetchall())[:, 0]
     assert recall(nearest_embeddings(spark, large_dir).collect(), points, 20) >= 0.95
 
 
@@ -47,11 +47,11 @@ def test_few_clustered_vectors_are_verified():
 
 
 def test_odd_rows_and_ties(spark):
-    unusable = [(1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [np.nan, 1.0]), (5, [np.inf, 1.0]), (6, []), (None, [9.0, 9.0])]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [-2.0, 1.0]), (8, [3.0]), (9, [-1.0]), *[(n, [2.0, 5.0]) for n in (12, 10, 11)]]
-    vectors = embeddings(spark, unusable + usable)
+    unusable = [*enumerate([None, [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], []], 1), (None, [9.0, 9.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [-2.0, 1.0]), (8, [3.0]), (9, [-1.0])]
+    vectors = embeddings(spark, unusable + usable + [(number, [2.0, 5.0]) for number in (12, 10, 11)])
     found = nearest_by_inner_product(vectors, vectors.where("vec_id <= 8 AND vec_id != 7"), 20, block_rows=2)
-    assert sorted(found.collect()) == [(0, 1, 10, 2.0), (0, 2, 11, 2.0), (0, 3, 12, 2.0), (0, 4, 7, -2.0), (8, 1, 9, -3.0)]
+    assert sorted(found.collect()) == [(0, 1, 10, 2), (0, 2, 11, 2), (0, 3, 12, 2), (0, 4, 7, -2), (8, 1, 9, -3)]
     assert nearest_by_inner_product(vectors.limit(0), vectors, 3).count() == 0
 
 

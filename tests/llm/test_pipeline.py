@@ -36,5 +36,6 @@ def test_stages_pass_on_odd_rows_and_extra_columns(spark, corpus_dir, rows, kept
     types = docs.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, corpus_dir))
-        assert docs.dtypes == types and docs.where("concat(toxic, leaks, spans, row_key) != repeat('mine', 4)").isEmpty()
+        assert docs.dtypes == types
+        assert docs.where("concat(toxic, leaks, spans, row_key) != repeat('mine', 4)").isEmpty()
     assert len(corpus_pipeline.encode_tokens(spark, docs, corpus_dir).select("n_tokens").collect()) == kept

@@ -29,7 +29,8 @@ def grades(spark, rows):
 def model(spark):
     texts, labels = zip(*map(graded_text, range(600)))
     docs = documents(spark, [*enumerate(texts), *odd_rows("plain words")])
-    return fit_severity_model(docs, grades(spark, [*enumerate(labels), (None, 3), (1, None), (-1, 3), (-5, 0), (999, 1)]))
+    odd_labels = [(None, 3), (1, None), (-1, 3), (-5, 0), (999, 1)]
+    return fit_severity_model(docs, grades(spark, [*enumerate(labels), *odd_labels]))
 
 
 def test_expected_severity_recovers_the_grades_of_unseen_texts(spark, model):
@@ -91,5 +92,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     held_out = F.col("doc_id") % 5 == 0
     scored = with_severity(docs, severity_model(docs, labels.where(~held_out)))
     judged = scored.join(labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth")), "doc_id")
-    caught, flagged, toxic = judged.selectExpr("count_if(toxic AND truth)", "count_if(toxic)", "count_if(truth)").first()
+    counts = judged.selectExpr("count_if(toxic AND truth)", "count_if(toxic)", "count_if(truth)")
+    caught, flagged, toxic = counts.first()
     assert caught / toxic >= 0.9 and caught / flagged >= 0.9

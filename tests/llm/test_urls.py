@@ -81,7 +81,7 @@ def test_odd_rows(spark, rules, no_broadcast):
     long = "https://shop.example/" + "/".join(map(str, range(20_000))) + "/offers"
     urls = [None, "", "://", "https://casino.org/", long, *["https://casino.example/"] * 3]
     judged = judge_urls(pages(spark, urls), URL_RULES, rules)
-    assert Counter(map(tuple, judged.select("url", "verdict").collect())) == Counter(zip(urls, ["allow"] * 4 + ["block"] * 4))
+    assert Counter(judged.select("url", "verdict").collect()) == Counter(zip(urls, ["allow"] * 4 + ["block"] * 4))
     assert judge_urls(pages(spark, []), URL_RULES, rules).count() == 0
 
 

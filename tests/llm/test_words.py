@@ -20,7 +20,8 @@ def test_equal_hashes_mean_equal_words(texts):
 
 def test_every_byte_and_the_order_of_a_long_word_count():
     parts = [b"a" * 8, b"b" * 8, b"c" * 8]
-    variants = [b"".join(parts), parts[0] + parts[2] + parts[1], *(b"x" * n + b"y" + b"x" * (99 - n) for n in range(100))]
+    variants = [b"".join(parts), parts[0] + parts[2] + parts[1]]
+    variants += [b"x" * place + b"y" + b"x" * (99 - place) for place in range(100)]
     assert len(set(Words(variants, b" ").hashes())) == len(variants)
 
 

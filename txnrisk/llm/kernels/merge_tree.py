@@ -37,7 +37,8 @@ class Merges:
         widths = 1 << np.frexp(sizes)[1].astype(np.int64)
         for width in np.unique(widths).tolist():
             pieces = np.flatnonzero(widths == width)
-            sources, leaves = ranges(bounds[pieces], sizes[pieces]), ranges(width * np.arange(len(pieces)), sizes[pieces])
+            sources = ranges(bounds[pieces], sizes[pieces])
+            leaves = ranges(width * np.arange(len(pieces)), sizes[pieces])
             padded = np.full(width * len(pieces), _GONE)
             padded[leaves] = tokens[sources]
             merge = self._merge_side_by_side if width <= _MAX_SHARED_WIDTH else self._merge_one_by_one
