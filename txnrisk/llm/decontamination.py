@@ -23,7 +23,7 @@ from txnrisk.llm.kernels.simhash import Item, ItemFinder
 from txnrisk.llm.kernels.words import Words, rolling_hashes
 from txnrisk.workspace import materialize
 
-_LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double>>"
+_LEAK = "struct<item_id: long, start: long, end: long, similarity: double>"
 
 
 @dataclass(frozen=True)
@@ -63,12 +63,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = _weighted_items(benchmark, overlap.shingle_words)
-    parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / overlap.part_words)
-    found = []
+    parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / overlap.part_words)
+    found = [docs.limit(0).select(row_key().alias(KEY), F.lit(None).cast(_LEAK).alias("leak"))]
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part).collect()
         listed = [Item(item_id, np.array(words).view(np.uint64), weights) for item_id, words, weights in rows]
-        found.append(_search(docs, ItemFinder(listed, overlap.shingle_words, overlap.threshold, overlap.radius)))
+        if listed:
+            found.append(_search(docs, ItemFinder(listed, overlap.shingle_words, overlap.threshold, overlap.radius)))
     return reduce(DataFrame.union, found)
 
 
@@ -96,5 +97,5 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _search(docs: DataFrame, finder: ItemFinder) -> DataFrame:
     """A row for each ``leak`` of the finder's items."""
     leak = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
-    leaks = per_text(lambda texts: pa.array(finder.find(texts), pa.list_(leak)), _LEAKS)
+    leaks = per_text(lambda texts: pa.array(finder.find(texts), pa.list_(leak)), f"array<{_LEAK}>")
     return materialize(docs.select(row_key().alias(KEY), "text").select(KEY, F.explode(leaks).alias("leak")))

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from txnrisk.llm.kernels.ragged import bounds_of, distinct, portions, ranges
-from txnrisk.llm.kernels.words import Words, rolling_hashes
+from txnrisk.llm.kernels.ragged import bounds_of, distinct, owners, portions, ranges, runs
+from txnrisk.llm.kernels.words import Words, mix, rolling_hashes
 from txnrisk.ml.batches import ship_with_tasks
 
 # Items of similar length share a window size, so that a text is fingerprinted only a few times.
 _WINDOW_SIZES = sorted({round(255 / 1.25**step) for step in range(26)})
-_SLAB_WORDS = 8192
+_SLAB_WORDS = 1 << 15
 _MAX_PAIRS = 1 << 20
 
 
@@ -81,6 +82,35 @@ class Item:
     weights: Mapping[int, float]
 
 
+class ShingleBags:
+    """The items' shingles with their weights and repeats, for comparing many passages at once."""
+
+    def __init__(self, items: Sequence[Item], shingle_words: int) -> None:
+        bags = [np.unique(rolling_hashes(item.words, shingle_words), return_counts=True) for item in items]
+        listed = [(item, shingles.view(np.int64).tolist()) for item, (shingles, _) in zip(items, bags)]
+        numbers = owners(bounds_of([len(shingles) for _, shingles in listed]))
+        shingles, self._repeats = map(np.concatenate, zip(*bags))
+        self._entries = pd.Index(self._keys(numbers, shingles))
+        self._weights = np.array([item.weights.get(shingle, 1.0) for item, own in listed for shingle in own])
+        self._totals = np.bincount(numbers, self._weights * self._repeats)
+
+    def similarity(self, numbers: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each numbered item and the passage with those shingles."""
+        passage = owners(bounds)
+        entry = self._entries.get_indexer(self._keys(numbers[passage], shingles))
+        foreign = np.bincount(passage[entry < 0], minlength=len(numbers))
+        matches = np.sort(passage[entry >= 0] << 32 | entry[entry >= 0])
+        found, firsts = np.diff(runs(matches)), matches[runs(matches)[:-1]]
+        passage, entry = firsts >> 32, firsts.astype(np.int32)
+        both = np.minimum(found, self._repeats[entry])
+        shared, surplus = (np.bincount(passage, self._weights[entry] * n, len(numbers)) for n in (both, found - both))
+        return shared / (self._totals[numbers] + surplus + foreign)
+
+    @staticmethod
+    def _keys(numbers: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        return shingles ^ mix(numbers.astype(np.uint64))
+
+
 class ItemFinder:
     """Finds the passages of texts that are similar to benchmark items.
 
@@ -89,7 +119,8 @@ class ItemFinder:
     """
 
     def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float, radius: int) -> None:
-        self._items, self._shingle_words, self._threshold = items, shingle_words, threshold
+        self._shingle_words, self._threshold, self._bags = shingle_words, threshold, ShingleBags(items, shingle_words)
+        self._ids, self._lengths = [item.item_id for item in items], np.array([len(item.words) for item in items])
         windows = defaultdict(list)
         for number, item in enumerate(items):
             shortest = math.ceil(threshold * (len(item.words) - shingle_words + 1)) + shingle_words - 1
@@ -104,22 +135,19 @@ class ItemFinder:
     def find(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text and each item in it: the id, and the start, end and similarity of the best passage."""
         words = Words.normalized(texts)
-        hashes, bounds = words.hashes(), words.bounds.tolist()
-        best = {}
-        for text, number, start in self._candidates(hashes, words.bounds):
-            item = self._items[number]
-            first, end = max(start, bounds[text]), min(start + len(item.words), bounds[text + 1])
-            so_far = best.get((text, number), (-self._threshold, math.inf, math.inf))
-            if so_far > (-1.0, first, end):
-                best[text, number] = min(so_far, (-self._similarity(item, hashes[first:end]), first, end))
-        found = [[] for _ in texts]
-        for (text, number), (negated, first, end) in best.items():
-            if first < math.inf:
-                found[text].append((self._items[number].item_id, first - bounds[text], end - bounds[text], -negated))
-        return found
-
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """A text, an item and the word at which that item would start, for all windows with a near fingerprint."""
+        hashes, bounds = words.hashes(), words.bounds
+        shingles, best = rolling_hashes(hashes, self._shingle_words), [{} for _ in texts]
+        for text, number, start in self._candidates(hashes, bounds):
+            first, end = np.maximum(start, bounds[text]), np.minimum(start + self._lengths[number], bounds[text + 1])
+            sizes = end - first - self._shingle_words + 1
+            similarity = self._bags.similarity(number, shingles[ranges(first, sizes)], bounds_of(sizes))
+            columns = (text, number, -similarity, first - bounds[text], end - bounds[text])
+            for row, item, *passage in zip(*(column[similarity >= self._threshold].tolist() for column in columns)):
+                best[row][item] = min(best[row].get(item, passage), passage)
+        return [[(self._ids[item], *place, -negated) for item, (negated, *place) in own.items()] for own in best]
+
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of texts, items and the words at which those would start, for windows with a near fingerprint."""
         for slab in range(0, len(hashes), _SLAB_WORDS):
             counts = BitCounts(hashes[slab : slab + _SLAB_WORDS + _WINDOW_SIZES[-1]])
             for size, (index, numbers, offsets) in self._indexes.items():
@@ -128,19 +156,9 @@ class ItemFinder:
                     pairs = distinct(np.concatenate([probe << 32 | stored for probe, stored in near]))
                     place, stored = slab + (pairs >> 32), pairs.astype(np.int32)
                     text = np.searchsorted(bounds, place, side="right") - 1
-                    found = np.column_stack([text, numbers[stored], place - offsets[stored]])
-                    yield from np.unique(found[place + size <= bounds[text + 1]], axis=0).tolist()
-
-    def _similarity(self, item: Item, passage: np.ndarray) -> float:
-        """The weighted Jaccard similarity of two bags of shingles."""
-        wanted, found = (
-            Counter(rolling_hashes(words, self._shingle_words).view(np.int64).tolist()) for words in (item.words, passage)
-        )
-        shared, either = (
-            math.fsum(item.weights.get(shingle, 1.0) * count for shingle, count in bag.items())
-            for bag in (wanted & found, wanted | found)
-        )
-        return shared / either
+                    found = np.stack([text, numbers[stored], place - offsets[stored]])
+                    found = np.unique(found[:, place + size <= bounds[text + 1]], axis=1)
+                    yield from (found[:, part] for part in portions(self._lengths[found[1]], _MAX_PAIRS))
 
 
 ship_with_tasks(__name__)
