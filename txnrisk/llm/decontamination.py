@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import KEY, attach, per_text, row_key
+from txnrisk.llm.documents import KEY, attach, may_be_among, per_text, row_key
 from txnrisk.llm.kernels.ragged import to_lists, to_structs
 from txnrisk.llm.kernels.simhash import Item, ItemFinder
 from txnrisk.llm.kernels.words import Words, rolling_hashes
@@ -58,7 +58,9 @@ def with_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows in which ``with_benchmark_leaks`` finds nothing, with their columns unchanged."""
-    return attach(docs, materialize(_leaks(docs, benchmark, overlap).select(KEY).distinct()), how="left_anti")
+    leaking = materialize(_leaks(docs, benchmark, overlap).select(KEY).distinct())
+    in_doubt = may_be_among(leaking)
+    return docs.where(~in_doubt).union(attach(docs.where(in_doubt), leaking, how="left_anti"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
