@@ -21,8 +21,8 @@ from txnrisk.llm.license_templates import NOTICES, STATEMENTS, Template
 from txnrisk.schemas import DOUBLE, INT, TEXT, schema_of
 from txnrisk.sources.tables import small_table
 
-# Digits, ASCII letters and everything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything outside ASCII. Java tests listed characters far faster than ranges.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The longest edit, in words, that a span reaches across.
 _REACH = 8
 # The templates are broadcast.
