@@ -39,10 +39,10 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None, how:
     return keyed.join(results.withColumnRenamed(KEY, name), name, how).drop(name)
 
 
-def may_be_among(keys: DataFrame) -> Column:
-    """True for every document whose ``KEY`` is in a table, and for about one in a hundred others.
+def may_be_among(keys: DataFrame, column: str | None = None) -> Column:
+    """True for every row whose ``column``, or else whose ``row_key``, is in a table, and for one in a hundred others.
 
-    This Bloom filter keeps the texts that an exact join would not match out of its shuffle. Its size is
+    This Bloom filter keeps the rows that an exact join would not match out of its shuffle. Its size is
     bounded; beyond 30 million keys it merely lets more of the others through.
     """
     words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
@@ -53,11 +53,11 @@ def may_be_among(keys: DataFrame) -> Column:
         masks = [F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64) for bit in bits]
         return F.pmod(hashed, F.lit(words)).cast("int"), reduce(lambda left, right: left.bitwiseOR(right), masks)
 
-    word, mask = probe(F.col(KEY))
+    word, mask = probe(F.col(column or KEY))
     used, masks = (column.to_numpy() for column in keys.groupBy(word).agg(F.bit_or(mask)).toArrow())
     bitmap = np.zeros((1, words), np.int64)
     bitmap[0, used] = masks
-    word, mask = probe(row_key())
+    word, mask = probe(F.col(column) if column else row_key())
     stored = keys.sparkSession.createDataFrame(pa.table({"bitmap": to_vectors(bitmap)})).scalar()
     return F.get(stored, word).bitwiseAND(mask) == mask
 

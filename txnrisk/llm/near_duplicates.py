@@ -90,12 +90,15 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> Data
 def _plausible_groups(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """``node``, ``size``, ``group`` and its lowest ``root``. Every pair that survives pruning shares a group."""
     width = 2 * similarity.band_values
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
-    entries = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    starts = range(1, similarity.bands * width, width)
+    bands = F.array(*[F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts])
+    entries = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     shared = materialize(shared.select("bucket", F.ceil(F.col("count") / block_texts).alias("blocks")))
-    buckets = entries.join(shared, "bucket").groupBy("node").agg(F.collect_list(F.struct(*shared)).alias("buckets"))
-    members = nodes.join(buckets, "node").select("node", "size", "signature", F.inline("buckets"))
+    in_shared = entries.where(may_be_among(shared, "bucket")).join(shared, "bucket")
+    buckets = materialize(in_shared.groupBy("node").agg(F.collect_list(F.struct(*shared.columns)).alias("buckets")))
+    members = nodes.where(may_be_among(buckets, "node")).join(buckets, "node")
+    members = members.select("node", "size", "signature", F.inline("buckets"))
 
     def block(number: Column) -> Column:
         return F.xxhash64("bucket", number)
