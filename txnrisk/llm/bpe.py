@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from txnrisk.llm.documents import per_text
+from txnrisk.llm.documents import per_text, use_small_batches
 from txnrisk.llm.kernels.byte_pairs import LETTER, NUMBER, OTHER, SPACE, Vocabulary
 from txnrisk.llm.kernels.merge_tree import Merges
 from txnrisk.llm.kernels.ragged import portions
@@ -54,7 +54,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts get no tokens. No special token is added, but one that is spelled out in a text
     gets its id. Rows are independent of each other, so repeats and other columns do not matter.
     """
-    return docs.withColumn("ids", per_text(vocabulary.encode, "array<int>", 2 * PORTION_BYTES))
+    return docs.withColumn("ids", per_text(docs, vocabulary.encode, "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,6 +63,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are spelled out, null and unknown ids are skipped, and bytes that form no character
     become U+FFFD. A null list gives an empty text.
     """
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("decoded", per_ids(vocabulary.decode, "string"))
 
 

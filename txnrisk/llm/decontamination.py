@@ -85,7 +85,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         distinct = pa.array([np.unique(each).view(np.int64) for each in shingles], pa.list_(pa.int64()))
         return to_structs(words=to_lists(hashes.view(np.int64), words.bounds), shingles=distinct)
 
-    described = per_text(describe, "words array<long>, shingles array<long>")
+    described = per_text(benchmark, describe, "words array<long>, shingles array<long>")
     items = benchmark.select(F.col("item_id").cast("long"), described.alias("item")).select("item_id", "item.*")
     items = materialize(items.distinct().withColumn("wording", F.xxhash64("words")))
     shingles = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
@@ -99,5 +99,5 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _search(docs: DataFrame, finder: ItemFinder) -> DataFrame:
     """A row for each ``leak`` of the finder's items."""
     leak = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
-    leaks = per_text(lambda texts: pa.array(finder.find(texts), pa.list_(leak)), f"array<{_LEAK}>")
+    leaks = per_text(docs, lambda texts: pa.array(finder.find(texts), pa.list_(leak)), f"array<{_LEAK}>")
     return materialize(docs.select(row_key().alias(KEY), "text").select(KEY, F.explode(leaks).alias("leak")))

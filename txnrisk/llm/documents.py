@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.kernels.words import PORTION_BYTES, text_portions
@@ -17,6 +17,9 @@ from txnrisk.ml.batches import ship_with_tasks, to_vectors
 
 KEY = "row_key"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that reaches this size, and should still make a single portion.
+_BATCH_BYTES = PORTION_BYTES * 7 // 8
 # A Bloom filter gets 16 bits per key, up to 64 MB.
 _KEYS_PER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 23
@@ -67,21 +70,31 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def text_bytes() -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of about a portion, unless the session has chosen a size.
+
+    Spark's default suits short rows. With documents, its buffers take hundreds of MB outside each executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def text_bytes(docs: DataFrame) -> Column:
     """The ``text`` column as tasks read it."""
+    use_small_batches(docs.sparkSession)
     return F.col("text").cast("binary").alias("text")
 
 
-def per_text(kernel: Callable[[list[bytes]], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES) -> Column:
+def per_text(docs: DataFrame, kernel: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """A value for each ``text``, from a kernel that takes a bounded portion of whole texts at a time."""
 
     @F.arrow_udf(result_type)
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in text_portions(batch, portion_bytes):
+            for _, texts in text_portions(batch):
                 yield kernel(texts)
 
-    return in_portions(text_bytes())
+    return in_portions(text_bytes(docs))
 
 
 ship_with_tasks(__name__)

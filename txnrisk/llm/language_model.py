@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes
 from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, token_keys
 from txnrisk.llm.kernels.ragged import bounds_of, runs, to_lists, to_structs
-from txnrisk.llm.kernels.words import PORTION_BYTES, text_portions
+from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
 from txnrisk.workspace import materialize, tasks_for
 
+_PORTIONS_COUNTED_TOGETHER = 8
 # A task hands in two numbers per weight, so it should have read far more tokens than that takes.
 _MIN_TASK_TOKENS = 2_500_000
 # The tasks' statistics are added up in this many independent parts.
@@ -58,9 +60,9 @@ def fit_language_model(
 
     A null text is empty, and repeated rows count each time. Without rows, every token is unseen.
     """
-    if classes**2 <= SHARED_CELLS:
-        raise ValueError(f"The model needs more than {math.isqrt(SHARED_CELLS)} classes")
-    partial = docs.select(text_bytes()).mapInArrow(_count_tokens, "token long, count long")
+    if classes**2 <= SHARED_CELLS or classes % 2:
+        raise ValueError(f"The number of classes must be even and above {math.isqrt(SHARED_CELLS)}, not {classes}")
+    partial = docs.select(text_bytes(docs)).mapInArrow(_count_tokens, "token long, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
     # At most 64 magnitudes for each ending.
@@ -76,7 +78,7 @@ def fit_language_model(
     tasks = tasks_for(docs.sparkSession, int(total.sum()) // batches, _MIN_TASK_TOKENS)
     for step in range(epochs * batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
-        observed, expected = _statistics(batch.select(text_bytes()).coalesce(tasks), maxent)
+        observed, expected = _statistics(batch.select(text_bytes(docs)).coalesce(tasks), maxent)
         change = _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
         maxent = replace(maxent, weights=maxent.weights + change)
     return LanguageModel(maxent, counts, int(total.sum()), int(distinct.sum()))
@@ -93,7 +95,7 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     maxent = model.maxent
     result_type = "n_tokens long, n_known long, log_counts double, log_chances double, rare array<long>"
-    scored = per_text(lambda texts: _score(texts, maxent), result_type)
+    scored = per_text(docs, lambda texts: _score(texts, maxent), result_type)
     partial = docs.select(row_key().alias(KEY), scored.alias("scored")).select(KEY, "scored.*")
     partial = materialize(partial.dropDuplicates([KEY]))
 
@@ -113,11 +115,11 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, texts in text_portions(batch["text"], 4 * PORTION_BYTES):
-            keys = np.sort(token_keys(texts)[0])
-            bounds = runs(keys)
-            yield pa.record_batch([keys[bounds[:-1]], np.diff(bounds)], ["token", "count"])
+    portions = (token_keys(texts)[0] for batch in batches for _, texts in text_portions(batch["text"]))
+    for several in batched(portions, _PORTIONS_COUNTED_TOGETHER):
+        keys = np.sort(np.concatenate(several))
+        bounds = runs(keys)
+        yield pa.record_batch([keys[bounds[:-1]], np.diff(bounds)], ["token", "count"])
 
 
 def _statistics(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:

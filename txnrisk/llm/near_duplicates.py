@@ -61,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Each row's ``doc_id``, key, ``class_id`` and ``n_links``, and the key of its class's ``leader``."""
-    sketch = per_text(partial(_sketch, similarity), "wording binary, size long, signature binary")
+    sketch = per_text(docs, partial(_sketch, similarity), "wording binary, size long, signature binary")
     sketched = docs.select("doc_id", row_key().alias(KEY), sketch.alias("sketch"))
     rows = materialize(sketched.select("doc_id", KEY, "sketch.*"))
     wordings = rows.groupBy("wording").agg(
@@ -127,7 +127,7 @@ def _verified_links(
     wanted = materialize(visits.join(nodes.select("node", "size", "copies", f"first.{KEY}"), "node"))
 
     texts = attach(docs.select("doc_id", "text").where(may_be_among(wanted)), wanted, how="inner")
-    placed = texts.select("node", "size", "copies", "block", "partners", text_bytes()).dropDuplicates(["node"])
+    placed = texts.select("node", "size", "copies", "block", "partners", text_bytes(docs)).dropDuplicates(["node"])
     return materialize(_in_tiles(placed, partial(_verify, similarity), "node long, links long, root long"))
 
 

@@ -50,7 +50,7 @@ def fit_severity_model(
     texts = attach(docs.select("doc_id", "text"), F.broadcast(sample), how="inner")
     vocabulary = _telling_features(texts, sample, max_features)
 
-    features = per_text(lambda portion: to_lists(*sparse_rows(portion, vocabulary)), "array<int>")
+    features = per_text(texts, lambda portion: to_lists(*sparse_rows(portion, vocabulary)), "array<int>")
     alike = texts.select(features.alias("features"), "grade", "share").groupBy("features", "grade")
     lists, labels, counts = (column.combine_chunks() for column in alike.agg(F.round(F.sum("share"))).toArrow())
     examples = ordinal.Examples(vocabulary, *from_lists(lists), labels.to_numpy(), counts.to_numpy())
@@ -66,7 +66,7 @@ def with_severity(docs: DataFrame, model: OrdinalModel, threshold: float = 0.5)
     Every row is scored on its whole ``text``, without a shuffle; ``toxic`` holds from ``threshold`` on.
     Null and empty texts get the model's lowest severity. Columns of the same names are replaced.
     """
-    judged = _judged(model)
+    judged = _judged(docs, model)
     probability = judged["probability"]
     return docs.withColumns(
         {"severity": judged["severity"], "toxic_probability": probability, "toxic": probability >= threshold}
@@ -75,15 +75,15 @@ def with_severity(docs: DataFrame, model: OrdinalModel, threshold: float = 0.5)
 
 def drop_toxic(docs: DataFrame, model: OrdinalModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``with_severity`` does not call toxic, with their columns unchanged."""
-    return docs.where(_judged(model)["probability"] < threshold)
+    return docs.where(_judged(docs, model)["probability"] < threshold)
 
 
-def _judged(model: OrdinalModel) -> Column:
+def _judged(docs: DataFrame, model: OrdinalModel) -> Column:
     def judge(texts: list[bytes]) -> pa.Array:
         probabilities = model.probabilities(texts)
         return to_structs(severity=probabilities @ model.grades, probability=probabilities @ (model.grades > 0))
 
-    return per_text(judge, "severity double, probability double")
+    return per_text(docs, judge, "severity double, probability double")
 
 
 def _sample(docs: DataFrame, grades: DataFrame, size: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _telling_features(examples: DataFrame, sample: DataFrame, size: int) -> np.n
     if all_toxic in (0, total):
         return np.zeros(0, np.int64)
     toxic_share = F.when(F.col("grade") > 0, F.col("share")).otherwise(0.0)
-    texts = examples.select(text_bytes(), "share", toxic_share.alias("toxic_share"))
+    texts = examples.select(text_bytes(examples), "share", toxic_share.alias("toxic_share"))
     partial = texts.mapInArrow(_count_features, "feature long, texts float, toxic float")
     counts = partial.groupBy("feature").agg(*[F.round(F.sum(name)).alias(name) for name in ("texts", "toxic")])
 
