@@ -67,6 +67,11 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary):
     assert bpe.decode(bpe.encode(docs.limit(0), vocabulary), vocabulary).collect() == []
 
 
+def test_only_broken_utf8_is_not_lossless(spark, vocabulary):
+    docs = spark.sql("VALUES (1, 'fine'), (2, NULL), (3, string(x'61FF')) AS docs(doc_id, text)")
+    assert [row.lossless for row in sorted(bpe.encode_checked(docs, vocabulary).collect())] == [True, True, False]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a byte-level"):
         bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -6,6 +6,7 @@ from tests.support import write_table
 from txnrisk.llm import bpe
 from txnrisk.llm.jobs import default_vocabulary
 from txnrisk.schemas import INT, LONG, TEXT, schema_of
+from txnrisk.sources.tables import small_table
 from txnrisk.workspace import materialize
 
 CLEAN = [" ".join(prose(seed, 80)) for seed in range(100)]
@@ -28,6 +29,14 @@ def corpus_dir(tmp_path_factory) -> str:
 def test_only_clean_documents_reach_the_tokens(spark, corpus_dir):
     decoded = bpe.decode(corpus_pipeline.run(spark, corpus_dir), default_vocabulary())
     assert sorted(decoded.select("doc_id", "decoded").collect()) == [*enumerate(CLEAN), (134, "Write to [EMAIL] now")]
+    assert decoded.where("NOT lossless OR n_tokens != size(ids)").isEmpty()
+
+
+def test_masking_changes_the_length_only_of_changed_texts(spark, corpus_dir):
+    rows = [(1, "to someone@b.example", 20), (2, "clean", None), (3, None, 9)]
+    docs = small_table(spark, rows, schema_of(doc_id=LONG, text=TEXT, n_chars=LONG))
+    masked = corpus_pipeline.mask_personal_data(spark, docs, corpus_dir)
+    assert sorted(masked.collect()) == [(1, "to [EMAIL]", 10), *rows[1:]]
 
 
 @pytest.mark.parametrize("rows, kept", [(odd_rows("long " * 250_000), 5), ([], 0)])

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
@@ -21,7 +22,7 @@ from tokenizers import Regex, normalizers
 from txnrisk.llm.documents import per_text, use_small_batches
 from txnrisk.llm.kernels.byte_pairs import LETTER, NUMBER, OTHER, SPACE, Vocabulary
 from txnrisk.llm.kernels.merge_tree import Merges
-from txnrisk.llm.kernels.ragged import portions
+from txnrisk.llm.kernels.ragged import portions, to_structs
 from txnrisk.llm.kernels.words import PORTION_BYTES
 
 
@@ -57,6 +58,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("ids", per_text(docs, vocabulary.encode, "array<int>"))
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode``, and add ``lossless``: whether the ids decode to the text's bytes, as they do for valid UTF-8."""
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return to_structs(ids=ids, lossless=pc.equal(vocabulary.decode(ids).cast(pa.binary()), pa.array(texts)))
+
+    checked = per_text(docs, there_and_back, "ids array<int>, lossless boolean")
+    return docs.withColumns({name: checked[name] for name in ("ids", "lossless")})
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``, in place of any column of that name.
 

@@ -74,7 +74,7 @@ def with_personal_data(
 
     formatted = found.where(F.isnull("value")).withColumn("learned", F.lit(False))
     learned = mentions.where(~F.col("covered")).drop("kind").join(known, "value").withColumn("learned", F.lit(True))
-    rank = F.array_position(F.lit(list(FORMATS)), F.col("kind"))
+    rank = F.array_position(F.array_append(F.lit(list(FORMATS)), F.col("kind")), F.col("kind"))
     entry = F.struct("start", rank.alias("rank"), F.struct(*PLACE, "kind", "learned").alias("span")).alias("entry")
     entries = formatted.select(KEY, entry).union(learned.select(KEY, entry))
     spans = materialize(entries.groupBy(KEY).agg(F.sort_array(F.collect_set("entry"))["span"].alias(name)))
