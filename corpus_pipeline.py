@@ -1,6 +1,8 @@
 """From raw documents to training tokens: drop toxic, duplicate and contaminated ones, mask personal data, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+A null text counts as empty, so one row stays of all null and empty texts, as of a repeated row. Rows with a
+null id are documents like any other, further columns pass through, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -35,14 +37,19 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date. Every document stays."""
-    masked = redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    """Replace personal data by placeholders. Every document stays, and ``n_chars`` changes by as much as its text."""
+
+    def with_length_added(rows: DataFrame, sign: int) -> DataFrame:
+        length = F.coalesce(F.length("text"), F.lit(0))
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * length) if "n_chars" in rows.columns else rows
+
+    return with_length_added(redact(with_length_added(docs, -1)), 1)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number; ``bpe.decode`` gives the text back."""
-    return bpe.encode(docs, default_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each text by its token ``ids``, their number, and whether decoding them gives the text back."""
+    encoded = bpe.encode_checked(docs, default_vocabulary())
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
 STAGES = [
