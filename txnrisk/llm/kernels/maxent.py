@@ -49,7 +49,9 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, tokens: np.ndarray, counts: np.ndarray, by_ending: np.ndarray, classes: int, rows: int) -> MaxEnt:
+    def untrained(
+        cls, tokens: np.ndarray, counts: np.ndarray, by_ending: np.ndarray, classes: int, rows: int
+    ) -> MaxEnt:
         """``by_ending`` adds up the smoothed counts of all tokens. Each shared cell also holds an unseen token."""
         masses = np.full(classes**2, 1e-20)
         own = min(len(masses) - SHARED_CELLS, len(tokens))
@@ -58,6 +60,11 @@ class MaxEnt:
         masses[-SHARED_CELLS:] = by_ending - moved_out + SMOOTHING
         return cls(pd.Index(tokens), counts, masses.reshape(classes, classes), np.zeros((rows, classes), np.float32))
 
+    def for_training(self) -> MaxEnt:
+        """Without the counts of the tokens that share cells, which only scoring needs."""
+        own = self.masses.size - SHARED_CELLS
+        return MaxEnt(self.tokens[:own], self.counts[:own], self.masses, self.weights)
+
     def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in ``tokens``, or -1, and its cell."""
         places, own = self.tokens.get_indexer(keys), self.masses.size - SHARED_CELLS
@@ -72,12 +79,13 @@ class MaxEnt:
 
     def add_statistics(self, cells: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add to two flat arrays how often each weight's event happened, and how often the model expected it."""
-        columns = np.arange(len(self.masses))
+        # Scattered additions take most of the time. As complex numbers, two columns are added at once.
+        column_pairs, paired = np.arange(len(self.masses) // 2), expected.view(np.complex128)
         for _, rows, targets, predicted in self._predictions(cells, bounds):
-            shares = predicted.astype(expected.dtype).ravel()
-            for starts in rows * len(columns):
-                np.add.at(observed, starts + targets, 1.0)
-                np.add.at(expected, (starts[:, None] + columns).ravel(), shares)
+            shares = predicted.astype(np.float64).view(np.complex128).ravel()
+            for starts in rows * len(column_pairs):
+                np.add.at(observed, 2 * starts + targets, 1.0)
+                np.add.at(paired, (starts[:, None] + column_pairs).ravel(), shares)
 
     def _predictions(self, cells: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For each batch of tokens and each of the two softmaxes: the active rows, targets and probabilities."""

@@ -22,7 +22,7 @@ from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, token_ke
 from txnrisk.llm.kernels.ragged import bounds_of, runs, to_lists, to_structs
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
-from txnrisk.workspace import materialize, tasks_for
+from txnrisk.workspace import distill, materialize, tasks_for
 
 _PORTIONS_COUNTED_TOGETHER = 8
 # A task hands in two numbers per weight, so it should have read far more tokens than that takes.
@@ -78,7 +78,7 @@ def fit_language_model(
     tasks = tasks_for(docs.sparkSession, int(total.sum()) // batches, _MIN_TASK_TOKENS)
     for step in range(epochs * batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
-        observed, expected = _statistics(batch.select(text_bytes(docs)).coalesce(tasks), maxent)
+        observed, expected = _statistics(batch.select(text_bytes(docs)).coalesce(tasks), maxent.for_training())
         change = _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
         maxent = replace(maxent, weights=maxent.weights + change)
     return LanguageModel(maxent, counts, int(total.sum()), int(distinct.sum()))
@@ -93,6 +93,10 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end token. Every row gets the scores of its own text, also if
     ``doc_id`` is null or repeated. Columns of the same names are replaced.
     """
+    return attach(docs, distill(docs.sparkSession, lambda: _scores(docs, model)))
+
+
+def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     maxent = model.maxent
     result_type = "n_tokens long, n_known long, log_counts double, log_chances double, rare array<long>"
     scored = per_text(docs, lambda texts: _score(texts, maxent), result_type)
@@ -105,13 +109,12 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_tokens, n_known = F.sum("n_tokens"), F.sum("n_known")
     log_counts = F.sum("log_counts") + (n_tokens - n_known) * math.log10(SMOOTHING)
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    scores = parts.groupBy(KEY).agg(
+    return parts.groupBy(KEY).agg(
         n_tokens.alias("n_tokens"),
         n_known.alias("n_known"),
         (log_counts - n_tokens * log_total).alias("base_score"),
         (log_counts + F.sum("log_chances")).alias("score"),
     )
-    return attach(docs, scores)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
