@@ -15,7 +15,7 @@ DOCUMENTS = schema_of(doc_id=LONG, text=TEXT)
 # Names that the operators give to their results and working columns.
 CLASHING = (
     "row_key _slice count node size group root score spans leaks words token value kind grade share toxic shard slot "
-    "ids n_words n_tokens class_id template sketch rule host verdict rank length block"
+    "ids n_words n_tokens class_id template sketch rule host verdict rank length block _key _carried"
 ).split()
 
 

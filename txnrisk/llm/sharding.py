@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from txnrisk.llm.documents import unused_name
 from txnrisk.operators.running import Total, with_running
-from txnrisk.operators.slicing import SLICE, Slicing
+from txnrisk.operators.slicing import Slicing
 from txnrisk.workspace import materialize
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
@@ -52,12 +51,12 @@ def with_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Sequenc
     fixed order; a null key counts as 0. Columns named ``shard`` or ``slot`` are replaced. A shard is
     numbered in slices, so no task holds all of it, even if all of its keys are equal.
     """
-    *order, set_aside = (unused_name() for _ in range(4))
-    places = [_as_long(rows, key), F.xxhash64(F.lit(0), *ties), F.monotonically_increasing_id()]
-    placed = rows.withColumns({**dict(zip(order, places)), "shard": shard_of(rows, shards, key)})
-    placed = materialize(placed.withColumnRenamed(SLICE, set_aside))
-    numbered = with_running(placed, Slicing.fit(placed, ["shard"], order), slot=Total(F.lit(1), "before"))
-    return numbered.drop(SLICE, *order).withColumnRenamed(set_aside, SLICE)
+    order = {"key": _as_long(rows, key), "tie": F.xxhash64(F.lit(0), *ties), "copy": F.monotonically_increasing_id()}
+    columns = {"row": F.struct("*"), "shard": shard_of(rows, shards, key), **order}
+    placed = materialize(rows.select(*[value.alias(name) for name, value in columns.items()]))
+    numbered = with_running(placed, Slicing.fit(placed, ["shard"], list(order)), slot=Total(F.lit(1), "before"))
+    completed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return numbered.select(completed.alias("row")).select("row.*")
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
