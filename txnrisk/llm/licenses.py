@@ -20,6 +20,7 @@ from txnrisk.llm.documents import KEY, ascii_lower, attach, row_key
 from txnrisk.llm.license_templates import NOTICES, STATEMENTS, Template
 from txnrisk.schemas import DOUBLE, INT, TEXT, schema_of
 from txnrisk.sources.tables import small_table
+from txnrisk.workspace import materialize
 
 # Digits, ASCII letters and everything outside ASCII. Java tests listed characters far faster than ranges.
 _WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -44,8 +45,8 @@ def with_license_spans(
     known = _template_words(docs.sparkSession, templates, gram_words)
     spans = _verify(_merge_diagonals(_matches(docs, known, gram_words), gram_words), known)
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    counted = attach(docs.withColumn("n_words", n_words), spans.groupBy(KEY).agg(F.collect_list("span").alias("spans")))
-    return counted.withColumn("spans", F.coalesce(F.sort_array("spans"), F.array()))
+    listed = materialize(spans.groupBy(KEY).agg(F.sort_array(F.collect_list("span")).alias("spans")))
+    return attach(docs.withColumn("n_words", n_words), listed).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _words() -> Column:
