@@ -49,7 +49,7 @@ def test_formats_equal_brute_force_on_tangled_texts(spark):
     draw = random.Random(1)
     parts = [*"@..- +(_a7é🙂\n", "a@b.co", "10.0.255.1", "0000000000001", "256", CARD, PHONE]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500)]
-    marked = with_personal_data(numbered(spark, texts), Bootstrapping(rounds=0))
+    marked = with_personal_data(numbered(spark, texts), Bootstrapping(iterations=0))
     rows = marked.orderBy("doc_id").select("spans").collect()
     found = [[(span.kind, span.start, span.end) for span in spans if not span.learned] for (spans,) in rows]
     assert found == [brute_force(text) for text in texts] and not runs_python(marked)
@@ -62,7 +62,7 @@ def test_patterns_discover_identifiers_that_bring_in_further_patterns(spark):
     unrelated = [f"Order {number} shipped" for number in range(700_000, 700_030)] + ["Order +44 20 7946 0999 shipped"]
     texts = ["Please ring 555-0100 today", "Fax: (020) 555 0777", "Order 700001 shipped"]
     texts += seeds + first + bridge + unrelated
-    assert redacted(spark, texts, Bootstrapping(rounds=1))[:3] == ["Please ring [PHONE] today", *texts[1:3]]
+    assert redacted(spark, texts, Bootstrapping(iterations=1))[:3] == ["Please ring [PHONE] today", *texts[1:3]]
     assert redacted(spark, texts)[:3] == ["Please ring [PHONE] today", "Fax: [PHONE]", texts[2]]
 
 

@@ -27,7 +27,7 @@ from txnrisk.llm.kernels.words import PORTION_BYTES
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a tokenizer's JSON file on the Spark driver. Anything but plain byte-level BPE is refused."""
+    """Read a tokenizer's local JSON file, which tasks do not need. Anything but plain byte-level BPE is refused."""
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _is_plain_byte_level(settings):
         raise ValueError(f"{path} is not a byte-level BPE tokenizer without further options")

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import KEY, attach, may_be_among, per_text, row_key
+from txnrisk.llm.bloom import may_be_among
+from txnrisk.llm.documents import KEY, attach, per_text, row_key
 from txnrisk.llm.kernels.ragged import to_lists, to_structs
 from txnrisk.llm.kernels.simhash import Item, ItemFinder
 from txnrisk.llm.kernels.words import Words, rolling_hashes

@@ -3,26 +3,20 @@
 from __future__ import annotations
 
 import string
-import uuid
 from collections.abc import Callable, Iterator
-from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.kernels.words import PORTION_BYTES, text_portions
-from txnrisk.ml.batches import ship_with_tasks, to_vectors
+from txnrisk.ml.batches import ship_with_tasks
 
 KEY = "row_key"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A batch ends with the row that reaches this size, and should still make a single portion.
 _BATCH_BYTES = PORTION_BYTES * 7 // 8
-# A Bloom filter gets 16 bits per key, up to 64 MB.
-_KEYS_PER_WORD = 4
-_MAX_FILTER_WORDS = 1 << 23
 
 
 def row_key() -> Column:
@@ -30,41 +24,20 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name() -> str:
-    """A name for a working column that cannot clash with one of the caller's."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(rows: DataFrame, name: str = KEY) -> str:
+    """A name for a working column that does not clash with one of the caller's."""
+    while name in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Column | None = None, how: str = "left") -> DataFrame:
     """Join ``results``, which have one row per ``KEY``; their other columns replace those of the same name."""
-    name = unused_name()
+    name = unused_name(rows)
     keyed = rows.withColumn(name, row_key() if key is None else key).drop(*results.drop(KEY).columns)
     return keyed.join(results.withColumnRenamed(KEY, name), name, how).drop(name)
 
 
-def may_be_among(keys: DataFrame, column: str | None = None) -> Column:
-    """True for every row whose ``column``, or else whose ``row_key``, is in a table, and for one in a hundred others.
-
-    This Bloom filter keeps the rows that an exact join would not match out of its shuffle. Its size is
-    bounded; beyond 30 million keys it merely lets more of the others through.
-    """
-    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
-
-    def probe(key: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(key)
-        bits = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in (58, 52, 46)]
-        masks = [F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64) for bit in bits]
-        return F.pmod(hashed, F.lit(words)).cast("int"), reduce(lambda left, right: left.bitwiseOR(right), masks)
-
-    word, mask = probe(F.col(column or KEY))
-    used, masks = (column.to_numpy() for column in keys.groupBy(word).agg(F.bit_or(mask)).toArrow())
-    bitmap = np.zeros((1, words), np.int64)
-    bitmap[0, used] = masks
-    word, mask = probe(F.col(column) if column else row_key())
-    stored = keys.sparkSession.createDataFrame(pa.table({"bitmap": to_vectors(bitmap)})).scalar()
-    return F.get(stored, word).bitwiseAND(mask) == mask
-
-
 def ascii_lower(text: Column) -> Column:
     """Only A-Z in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import KEY, attach, may_be_among, per_text, row_key, text_bytes, unused_name
+from txnrisk.llm.bloom import may_be_among
+from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes, unused_name
 from txnrisk.llm.kernels import minhash
 from txnrisk.llm.kernels.minhash import Similarity, exact_jaccard, tile_pairs, unite, whole_tiles
 from txnrisk.llm.kernels.ragged import portions, runs, to_structs
@@ -53,7 +54,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 512) -> DataFrame:
     """Keep one row, with all its columns, of each class of ``similarity_join``: one with the lowest ``doc_id``."""
     linked = distill(docs.sparkSession, lambda: _classify(docs, similarity, block_texts).where("n_links > 0"))
-    in_doubt, name = may_be_among(linked), unused_name()
+    in_doubt, name = may_be_among(linked), unused_name(docs)
     followers = linked.where(F.col(KEY) != F.col("leader")).select(F.col(KEY).alias(name)).distinct()
     each_once = docs.where(in_doubt).withColumn(name, row_key()).dropDuplicates([name])
     return docs.where(~in_doubt).union(each_once.join(followers, name, "left_anti").drop(name))
@@ -77,8 +78,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> Data
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(nodes.select("node", "wording", "first"), "node").join(components, "node", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "node"))
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    # Spark splits a join on a very large class only if the other side is a table, not an aggregate.
+    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")))
     classes = linked.join(leaders, "component").select("wording", "links", "leader")
     outcomes = nodes.select("wording", "first", "copies").join(classes, "wording", "left")
     leader, n_links = F.coalesce("leader", "first"), F.coalesce("links", F.lit(0)) + F.col("copies") - 1

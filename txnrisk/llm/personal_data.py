@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import with_computed_once
+from txnrisk.llm.bloom import may_be_among
 from txnrisk.llm.documents import KEY, attach, row_key, unused_name
 from txnrisk.llm.identifiers import FORMATS, SECRET, formatted_spans, kind_of
 from txnrisk.llm.matching import PLACE, located, replaced
-from txnrisk.workspace import materialize
+from txnrisk.workspace import distill, materialize
 
 # Words that announce a credential. They act as patterns that are trusted from the start.
 SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "access_token")
@@ -44,10 +45,10 @@ class Bootstrapping:
 
     A pattern's confidence in a kind is the sum of its instances' scores for that kind, divided by the number
     of all its instances plus ``doubt``. From ``min_confidence`` on, its unknown instances get that kind, with
-    the confidence as their score. Seeds score 1, so scores fall with each of the ``rounds``.
+    the confidence as their score. Seeds score 1, so scores fall with each of the ``iterations``.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.7
     doubt: float = 2.0
     secret_cues: Sequence[str] = SECRET_CUES
@@ -65,26 +66,15 @@ def with_personal_data(
     Null and empty texts have no spans. Every row gets the spans of its own text, also if ``doc_id`` is null
     or repeated. An instance with equal evidence for two kinds gets the alphabetically last.
     """
-    is_suspect = F.coalesce(F.col("text").rlike(_TELLTALE), F.lit(False))
-    suspects = docs.where(is_suspect)
-    found = materialize(_mentions(suspects, settings.secret_cues))
-    mentions = found.where(F.isnotnull("value"))
-    given = mentions.select("value", "kind")
-    known = _bootstrap(mentions, given if seeds is None else given.union(seeds.select("value", "kind")), settings)
-
-    formatted = found.where(F.isnull("value")).withColumn("learned", F.lit(False))
-    learned = mentions.where(~F.col("covered")).drop("kind").join(known, "value").withColumn("learned", F.lit(True))
-    rank = F.array_position(F.array_append(F.lit(list(FORMATS)), F.col("kind")), F.col("kind"))
-    entry = F.struct("start", rank.alias("rank"), F.struct(*PLACE, "kind", "learned").alias("span")).alias("entry")
-    entries = formatted.select(KEY, entry).union(learned.select(KEY, entry))
-    spans = materialize(entries.groupBy(KEY).agg(F.sort_array(F.collect_set("entry"))["span"].alias(name)))
-    marked = attach(suspects, spans).unionByName(docs.where(~is_suspect).drop(name), allowMissingColumns=True)
+    spans = distill(docs.sparkSession, lambda: _spans(docs, settings, seeds)).withColumnRenamed("spans", name)
+    in_doubt = may_be_among(spans)
+    marked = attach(docs.where(in_doubt), spans).unionByName(docs.where(~in_doubt).drop(name), allowMissingColumns=True)
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 
 def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), seeds: DataFrame | None = None) -> DataFrame:
     """Replace each span of ``with_personal_data`` by its kind, like ``[EMAIL]``; all else, nulls too, stays."""
-    name = unused_name()
+    name = unused_name(docs, "spans")
 
     def placeholder(span: Column) -> Column:
         return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -93,6 +83,21 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), seeds: Da
     return marked.withColumn("text", replaced(F.make_valid_utf8("text"), F.col(name), placeholder)).drop(name)
 
 
+def _spans(docs: DataFrame, settings: Bootstrapping, seeds: DataFrame | None) -> DataFrame:
+    """The key and the ordered ``spans`` of each document that has any."""
+    found = materialize(_mentions(docs.where(F.col("text").rlike(_TELLTALE)), settings.secret_cues))
+    mentions = found.where(F.isnotnull("value"))
+    given = mentions.select("value", "kind")
+    known = _bootstrap(mentions, given if seeds is None else given.union(seeds.select("value", "kind")), settings)
+
+    formatted = found.where(F.isnull("value")).withColumn("learned", F.lit(False))
+    learned = mentions.where(~F.col("covered")).drop("kind").join(known, "value").withColumn("learned", F.lit(True))
+    rank = F.array_position(F.array_append(F.lit(list(FORMATS)), F.col("kind")), F.col("kind"))
+    entry = F.struct("start", rank.alias("rank"), F.struct(*PLACE, "kind", "learned").alias("span")).alias("entry")
+    entries = formatted.select(KEY, entry).union(learned.select(KEY, entry))
+    return entries.groupBy(KEY).agg(F.sort_array(F.collect_set("entry"))["span"].alias("spans"))
+
+
 def _mentions(docs: DataFrame, secret_cues: Sequence[str]) -> DataFrame:
     """A row per formatted span, and one with a ``value`` and ``patterns`` per mention of a possible identifier.
 
@@ -144,12 +149,12 @@ def _patterns() -> Column:
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """``value``, ``kind`` and ``score`` of the seeds and of all instances that the rounds discover."""
+    """``value``, ``kind`` and ``score`` of the seeds and of all instances that the iterations discover."""
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     sizes = edges.groupBy("pattern").agg((F.count("*") + settings.doubt).alias("size"))
     known = materialize(seeds.dropna().groupBy("value").agg(F.lit(1.0).alias("score"), F.max("kind").alias("kind")))
     strongest = F.max(F.struct("score", "kind")).alias("best")
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         evidence = edges.join(known, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("evidence"))
         scored = evidence.join(sizes, "pattern").withColumn("score", F.round(F.col("evidence") / F.col("size"), 9))
         trusted = materialize(scored.where(F.col("score") >= settings.min_confidence))
