@@ -31,7 +31,10 @@ def csv_load_strict(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of CSV files, whose quoted text may span lines, export it clean, and account for every record."""
+    """Load a folder of CSV files, whose quoted text may span lines, export it clean, and account for every record.
+
+    The clean export goes to ``csv`` in the output folder, which should therefore lie outside the loaded one.
+    """
     run = Run(spark, data_dir, output_dir)
     checked = _load(run, read_csv_folder(spark, data_dir))
     concurrently(spark, [partial(write_csv, getattr(run.outputs, kind), run.path(f"csv/{kind}")) for kind in CSV_KINDS])

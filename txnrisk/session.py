@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-The jobs give the same results in any session; these settings only affect speed.
+These settings only affect speed. The jobs give the same results in any session, except that a sum of
+doubles may differ in its last bits.
 """
 
 from __future__ import annotations
