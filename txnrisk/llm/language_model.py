@@ -22,11 +22,11 @@ from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, token_ke
 from txnrisk.llm.kernels.ragged import bounds_of, runs, to_lists, to_structs
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
-from txnrisk.workspace import distill, materialize, tasks_for
+from txnrisk.workspace import distill, materialize, shuffle_partitions
 
 _PORTIONS_COUNTED_TOGETHER = 8
 # A task hands in two numbers per weight, so it should have read far more tokens than that takes.
-_MIN_TASK_TOKENS = 2_500_000
+_TASK_TOKENS = 5_000_000
 # The tasks' statistics are added up in this many independent parts.
 _PARTS = 256
 _STEP_SIZE = 0.5
@@ -75,7 +75,7 @@ def fit_language_model(
     by_ending = np.bincount(ending, total + SMOOTHING * distinct, SHARED_CELLS)
     maxent = MaxEnt.untrained(ranked["token"].to_numpy(), ranked["count"].to_numpy(), by_ending, classes, hash_rows)
 
-    tasks = tasks_for(docs.sparkSession, int(total.sum()) // batches, _MIN_TASK_TOKENS)
+    tasks = min(int(total.sum()) // (batches * _TASK_TOKENS) + 1, shuffle_partitions(docs.sparkSession))
     for step in range(epochs * batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
         observed, expected = _statistics(batch.select(text_bytes(docs)).coalesce(tasks), maxent.for_training())
