@@ -59,6 +59,11 @@ def test_instructions_that_many_items_share_weigh_less(spark):
     assert only_instructions == [] and nearly_whole == [(3, 0, 49, pytest.approx((shared + 5) / (shared + 6)))]
 
 
+def test_items_shorter_than_a_shingle_match_nothing(spark):
+    items = [prose(1, length) for length in range(5)]
+    assert leaks_of(spark, [*items, prose(1, 30)], items) == [[]] * 6
+
+
 def test_odd_rows(spark, no_broadcast):
     item = " ".join(prose(1, 20))
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "x"), (None, "pad pad pad pad pad")])

@@ -94,7 +94,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     weight = F.struct("shingle", 1 / (1 + F.log("count")))
     weights = shingles.join(shared, "shingle").groupBy("wording").agg(F.collect_list(weight).alias("weights"))
     by_shingle = F.map_from_entries(F.coalesce("weights", F.array()))
-    return materialize(items.join(weights, "wording", "left").select("item_id", "words", by_shingle.alias("weights")))
+    weighted = items.where(F.size("shingles") > 0).join(weights, "wording", "left")
+    return materialize(weighted.select("item_id", "words", by_shingle.alias("weights")))
 
 
 def _search(docs: DataFrame, finder: ItemFinder) -> DataFrame:
