@@ -1,5 +1,7 @@
 import math
+import random
 import re
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from tests.llm.corpora import documents, numbered, odd_rows, prose
 from tests.support import connect
 from txnrisk.llm.decontamination import Overlap, drop_contaminated, with_benchmark_leaks
 from txnrisk.llm.jobs import find_benchmark_leaks
-from txnrisk.llm.kernels.simhash import BitCounts, HammingIndex
+from txnrisk.llm.kernels.simhash import BitCounts, HammingIndex, Item, ItemFinder
+from txnrisk.llm.kernels.words import Words
 
 
 def benchmark(spark, rows):
@@ -51,6 +54,41 @@ def test_edited_and_cut_copies_get_their_exact_similarity(spark):
     assert leaks_of(spark, [items[0][:52], items[0][:51], items[0][::-1]], items) == [[(0, 0, 52, 0.8)], [], []]
 
 
+def test_the_words_around_a_cut_or_lengthened_copy_do_not_hide_it(spark):
+    item, before, after = prose(1, 104), prose(2, 40), prose(3, 40)
+    copies = [item[:84], item[20:], item[:83], [*item[:90], *prose(4, 14), *item[90:]]]
+    found = leaks_of(spark, [before + copy + after for copy in copies], [item])
+    assert found == [[(0, 40, 124, 0.8)], [(0, 40, 124, 0.8)], [], [(0, 40, 130, 0.86)]]
+
+
+def test_edited_copies_against_a_search_of_all_passages():
+    def shingles(words):
+        return list(zip(*(words[skipped:] for skipped in range(5))))
+
+    def jaccard(passage, wanted):
+        return len(wanted.intersection(passage)) / len(wanted.union(passage))
+
+    def edited(item, draw):
+        at = draw.randrange(len(item))
+        copy = item[:at] + prose(draw.random(), draw.randrange(6)) + item[at + draw.randrange(4) :]
+        return prose(draw.random(), 30) + copy[draw.randrange(8) :] + prose(draw.random(), 30)
+
+    items = [prose(seed, 40 + seed // 2) for seed in range(160)]
+    texts = [edited(item, random.Random(seed)) for seed, item in enumerate(items)]
+    listed = [Item(seed, Words.normalized([" ".join(item).encode()]).hashes(), {}) for seed, item in enumerate(items)]
+    found = ItemFinder(listed, 5, 0.8, Overlap().radius).find([" ".join(text).encode() for text in texts])
+    caught = []
+    for item, text, leaks in zip(items, texts, found):
+        wanted, held = set(shingles(item)), shingles(text)
+        ends = combinations_with_replacement([at for at, shingle in enumerate(held) if shingle in wanted], 2)
+        best = max(jaccard(held[first : last + 1], wanted) for first, last in ends)
+        for _, start, end, similarity in leaks:
+            assert similarity == jaccard(shingles(text[start:end]), wanted)
+        if best >= 0.8:
+            caught.append([leak[-1] for leak in leaks] == [best])
+    assert len(caught) > 80 and np.mean(caught) >= 0.95
+
+
 def test_instructions_that_many_items_share_weigh_less(spark):
     instructions = prose(100, 44)
     items = [instructions + prose(seed, 6) for seed in range(20)]

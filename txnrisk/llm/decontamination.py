@@ -32,9 +32,9 @@ class Overlap:
     """A passage leaks an item if the weighted Jaccard similarity of their shingles reaches ``threshold``.
 
     A shingle that n items share weighs 1 / (1 + ln n), so their common instructions count less than their
-    content. Case and punctuation are ignored. Verbatim copies are always found, and edited ones if a
-    fingerprint stays within ``radius`` of 64 bits. The documents are read once for every ``part_words``
-    words of the benchmark.
+    content. Case and punctuation are ignored, and a passage may be shorter or longer than its item. Verbatim
+    copies are always found, and edited ones if a fingerprint stays within ``radius`` of 64 bits. The
+    documents are read once for every ``part_words`` words of the benchmark.
     """
 
     threshold: float = 0.8
@@ -42,6 +42,10 @@ class Overlap:
     radius: int = 7
     part_words: int = 250_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError(f"The threshold must be above 0 and at most 1, not {self.threshold}")
+
 
 def with_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in a whole text, its best passage.

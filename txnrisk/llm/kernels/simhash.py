@@ -106,6 +106,25 @@ class ShingleBags:
         shared, surplus = (np.bincount(passage, self._weights[entry] * n, len(numbers)) for n in (both, found - both))
         return shared / (self._totals[numbers] + surplus + foreign)
 
+    def best_parts(self, numbers: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple:
+        """The start and size of the best part of each stretch of shingles, which must share one with its item.
+
+        A part is similar enough if its shared weight, less ``threshold`` for each foreign shingle, reaches that
+        share of the item's weight. So the part with the greatest such sum is the one to verify.
+        """
+        stretch = owners(bounds)
+        entry = self._entries.get_indexer(self._keys(numbers[stretch], shingles))
+        place = np.flatnonzero(entry >= 0)
+        stretch, weight = stretch[place], self._weights[entry[place]]
+        sizes = np.diff(runs(stretch))
+        place -= bounds[stretch]
+        through = pd.Series(weight).groupby(stretch).cumsum() - threshold * (place - ranges(0, sizes))
+        before = through - weight
+        lowest = before.groupby(stretch).cummin()
+        last = (through - lowest).groupby(stretch).idxmax().to_numpy(np.int64)
+        first = np.maximum.accumulate(np.arange(len(place)) * (before == lowest).to_numpy())[last]
+        return place[first], place[last] + 1 - place[first]
+
     @staticmethod
     def _keys(numbers: np.ndarray, shingles: np.ndarray) -> np.ndarray:
         return shingles ^ mix(numbers.astype(np.uint64))
@@ -135,17 +154,43 @@ class ItemFinder:
     def find(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text and each item in it: the id, and the start, end and similarity of the best passage."""
         words = Words.normalized(texts)
-        hashes, bounds = words.hashes(), words.bounds
-        shingles, best = rolling_hashes(hashes, self._shingle_words), [{} for _ in texts]
-        for text, number, start in self._candidates(hashes, bounds):
-            first, end = np.maximum(start, bounds[text]), np.minimum(start + self._lengths[number], bounds[text + 1])
-            sizes = end - first - self._shingle_words + 1
-            similarity = self._bags.similarity(number, shingles[ranges(first, sizes)], bounds_of(sizes))
+        hashes, bounds, best = words.hashes(), words.bounds, [{} for _ in texts]
+        for text, number, first, sizes, similarity in self._passages(hashes, bounds):
+            end = first + sizes + self._shingle_words - 1
             columns = (text, number, -similarity, first - bounds[text], end - bounds[text])
             for row, item, *passage in zip(*(column[similarity >= self._threshold].tolist() for column in columns)):
                 best[row][item] = min(best[row].get(item, passage), passage)
         return [[(self._ids[item], *place, -negated) for item, (negated, *place) in own.items()] for own in best]
 
+    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Portions of texts and items, with a passage's first shingle, number of shingles and exact similarity.
+
+        A candidate gives the passage of its item's length. If that matches only in part, the copy may have been
+        cut short or had words put in, so the best part of it and its surroundings is verified too.
+        """
+        shingles = rolling_hashes(hashes, self._shingle_words)
+
+        def within(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first = np.maximum(start, bounds[text])
+            return first, np.minimum(end, bounds[text + 1]) - first - self._shingle_words + 1
+
+        def listed(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return shingles[ranges(first, sizes)], bounds_of(sizes)
+
+        for candidates in self._candidates(hashes, bounds):
+            text, number, start = candidates
+            aligned = within(text, start, start + self._lengths[number])
+            similarity = self._bags.similarity(number, *listed(*aligned))
+            yield text, number, *aligned, similarity
+
+            text, number, start = candidates[:, (similarity > 0) & (similarity < 1)]
+            if len(text):
+                longest = np.ceil(self._lengths[number] / self._threshold).astype(np.int64)
+                first, sizes = within(text, start + self._lengths[number] - longest, start + longest)
+                skipped, sizes = self._bags.best_parts(number, *listed(first, sizes), self._threshold)
+                first += skipped
+                yield text, number, first, sizes, self._bags.similarity(number, *listed(first, sizes))
+
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Portions of texts, items and the words at which those would start, for windows with a near fingerprint."""
         for slab in range(0, len(hashes), _SLAB_WORDS):
