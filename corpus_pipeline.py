@@ -7,6 +7,8 @@ null id are documents like any other, further columns pass through, and no docum
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.personal_data import redact
 from txnrisk.llm.tables import read_table
 from txnrisk.llm.toxicity import drop_toxic
-from txnrisk.workspace import materialize
+from txnrisk.workspace import distill, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    A stage's working tables and its predecessor's result are removed once its own is stored, so the folder
+    never holds more than two versions of the corpus.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = distill(spark, partial(stage, spark, docs, sf_dir))
+        release(*stored)
+        stored = [docs]
     return docs
