@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -7,7 +10,7 @@ from txnrisk.llm import bpe
 from txnrisk.llm.jobs import default_vocabulary
 from txnrisk.schemas import INT, LONG, TEXT, schema_of
 from txnrisk.sources.tables import small_table
-from txnrisk.workspace import materialize
+from txnrisk.workspace import materialize, shared_folder
 
 CLEAN = [" ".join(prose(seed, 80)) for seed in range(100)]
 ITEM = " ".join(prose(500, 25))
@@ -32,6 +35,14 @@ def test_only_clean_documents_reach_the_tokens(spark, corpus_dir):
     assert decoded.where("NOT lossless OR n_tokens != size(ids)").isEmpty()
 
 
+def test_a_run_keeps_only_its_result_in_the_shared_folder(spark, corpus_dir):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier, inputs = set(folder.iterdir()), set(Path(corpus_dir).rglob("*"))
+    tokens = corpus_pipeline.run(spark, corpus_dir)
+    assert len(set(folder.iterdir()) - earlier) == 1
+    assert tokens.count() == len(CLEAN) + 1 and set(Path(corpus_dir).rglob("*")) == inputs
+
+
 def test_masking_changes_the_length_only_of_changed_texts(spark, corpus_dir):
     rows = [(1, "to someone@b.example", 20), (2, "clean", None), (3, None, 9)]
     docs = small_table(spark, rows, schema_of(doc_id=LONG, text=TEXT, n_chars=LONG))
