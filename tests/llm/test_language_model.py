@@ -11,6 +11,7 @@ from tests.llm.corpora import documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, connect, rows_of
 from txnrisk.llm.jobs import score_language
 from txnrisk.llm.jobs_sql import UNIGRAM_SCORES
+from txnrisk.llm.kernels.maxent import history_features
 from txnrisk.llm.language_model import fit_language_model, with_language_scores
 
 
@@ -42,10 +43,28 @@ def test_unseen_texts_score_above_the_base_and_shuffled_ones_below(spark, model)
 def test_probabilities_of_the_next_token_add_up_to_one(model):
     masses = model.maxent.masses.ravel()
     texts = np.array([[3, 17, 40, cell] for cell in range(len(masses))])
-    chances = model.maxent.log10_chances(texts.ravel(), 4 * np.arange(len(masses) + 1))[3::4]
+    features = history_features(texts.ravel(), texts.ravel(), 4 * np.arange(len(masses) + 1))
+    chances = model.maxent.log10_chances(texts.ravel(), features)[3::4]
     assert (10**chances * masses).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_tokens", [1 << 19, 801])
+def test_rare_words_of_one_ending_predict_and_are_predicted(spark, broadcast_tokens):
+    frequent = " ".join(f"common{n}" for n in range(800))
+    pairs, swapped = ([f"ask{n}ing tell{(n + shift) % 8}ed" for n in range(8)] for shift in (0, 1))
+    fitted = fit_language_model(numbered(spark, [frequent] * 64 + pairs * 30), broadcast_tokens=broadcast_tokens)
+    rows = with_language_scores(numbered(spark, pairs + swapped), fitted).orderBy("doc_id").collect()
+    assert min(row.score for row in rows[:8]) > max(row.score for row in rows[8:]) + 0.1
+
+    trees = fitted.maxent.trees
+    leaves = np.arange(trees.bounds[-1])
+    lifts = fitted.maxent.log10_lifts(leaves, np.full((4, len(leaves)), 12345, np.uint32))
+    masses = np.repeat(np.diff(trees.masses) / np.diff(trees.bounds), np.diff(trees.bounds))
+    lifted = np.add.reduceat(masses * 10**lifts, trees.bounds[trees.roots()[:-1]])
+    assert len(leaves) == fitted.distinct_tokens - 768 + 256 and lifts.any()
+    assert np.allclose(lifted, fitted.maxent.masses.ravel()[-256:])
+
+
 def test_partitioning_does_not_change_the_weights(training, model, configure):
     configure("spark.sql.shuffle.partitions", 3)
     assert np.allclose(fit_language_model(training.repartition(5)).maxent.weights, model.maxent.weights, atol=1e-4)

@@ -3,21 +3,23 @@
 Tokens lie in a square grid whose rows are the classes. A frequent token has a cell to itself, and the
 others share the last cells by their ending:
 
-    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell)
+    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell, history)
 
-The first two factors are softmaxes over hashed features of the history, and the third is the token's
-share of its cell's smoothed count. With all weights at zero, the model is the smoothed unigram model.
+The first two factors are softmaxes over hashed features of the earlier tokens and, as a back-off, of their cells.
+The third is a path of two-way choices down a tree in which every token of a shared cell has its own leaf.
+With all weights at zero, the model is the smoothed unigram model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
 
-from txnrisk.llm.kernels.ragged import ranges
+from txnrisk.llm.kernels.ragged import bounds_of, ranges
 from txnrisk.llm.kernels.words import GOLDEN, Words, mix
 from txnrisk.ml.batches import ship_with_tasks
 
@@ -30,6 +32,9 @@ END = 0
 _FEATURES = ((1,), (1, 2), (2,), (3,))
 _ENDING_BYTES = 2
 _BATCH_TOKENS = 2048
+_COUNT_BITS = 54
+# A fork's weight stands for two: it raises the right side and lowers the left.
+_FORK_GAIN = 2
 
 
 def token_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,60 +44,138 @@ def token_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys.view(np.int64), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
+@dataclass(frozen=True)
+class TokenTrees:
+    """A binary tree for each shared cell, whose every fork halves the smoothed count of the tokens below it.
+
+    Leaves are ordered by cell, count and ``tie``, a token's number among those of equal cell and count. So the
+    sizes of these ``groups`` describe the trees of a whole vocabulary. ``bounds`` and ``masses`` are running sums.
+    """
+
+    groups: np.ndarray
+    bounds: np.ndarray
+    masses: np.ndarray
+
+    @classmethod
+    def of(cls, endings: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> TokenTrees:
+        """From numbers of tokens by ending and count, which are added up. Each cell also gets an unseen token."""
+        listed = np.concatenate([_group(endings, counts), _group(np.arange(SHARED_CELLS), 0)])
+        groups, group = np.unique(listed, return_inverse=True)
+        sizes = np.bincount(group, np.concatenate([sizes, np.ones(SHARED_CELLS)])).astype(np.int64)
+        groups, sizes = groups[sizes > 0], sizes[sizes > 0]
+        masses = np.cumsum(sizes * (groups % (1 << _COUNT_BITS) + SMOOTHING))
+        return cls(groups, bounds_of(sizes), np.concatenate([[0], masses]))
+
+    def roots(self) -> np.ndarray:
+        """The bounds of each cell's groups."""
+        return np.searchsorted(self.groups, np.arange(SHARED_CELLS + 1) << _COUNT_BITS)
+
+    def leaves(self, keys: np.ndarray, counts: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """Each token's leaf. An unseen token has the count and tie 0."""
+        return self.bounds[np.searchsorted(self.groups, _group(keys, counts))] + ties
+
+    def forks(self, leaves: np.ndarray) -> Iterator[tuple]:
+        """For each depth: which ``leaves`` lie deeper, their fork's hash, if they lie right, and that side's share."""
+        ends, path = np.unique(leaves, return_inverse=True)
+        roots, deeper = self.bounds[self.roots()], np.arange(len(leaves))
+        cell = np.searchsorted(roots, ends, side="right")
+        low, high = roots[cell - 1], roots[cell]
+        while (forked := high - low > 1).any():
+            going = forked[path]
+            deeper, path = deeper[going], (np.cumsum(forked) - 1)[path[going]]
+            ends, low, high = ends[forked], low[forked], high[forked]
+            before, through = np.interp([low, high], self.bounds, self.masses)
+            middle = np.interp((before + through) / 2, self.masses, self.bounds)
+            middle = np.rint(middle).astype(np.int64).clip(low + 1, high - 1)
+            share, right = (through - np.interp(middle, self.bounds, self.masses)) / (through - before), ends >= middle
+            yield deeper, mix(middle.view(np.uint64)).astype(np.uint32)[path], right[path], share[path]
+            low, high = np.where(right, middle, low), np.where(right, high, middle)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """The most frequent ``tokens`` by falling ``counts``, the smoothed count of each cell, and the hashed weights."""
+    """The most frequent ``tokens`` by falling ``counts``, the smoothed count of each cell, and the hashed weights.
+
+    ``leaves`` are those of ``tokens`` in the ``trees``, or -1 for a token with a cell of its own.
+    """
 
     tokens: pd.Index
     counts: np.ndarray
+    leaves: np.ndarray
     masses: np.ndarray
+    trees: TokenTrees
     weights: np.ndarray
 
     @classmethod
-    def untrained(
-        cls, tokens: np.ndarray, counts: np.ndarray, by_ending: np.ndarray, classes: int, rows: int
-    ) -> MaxEnt:
-        """``by_ending`` adds up the smoothed counts of all tokens. Each shared cell also holds an unseen token."""
+    def untrained(cls, frequent: Sequence[np.ndarray], groups: Sequence[np.ndarray], classes: int, rows: int) -> MaxEnt:
+        """``frequent`` has tokens, counts and ties, and ``groups`` the endings, counts and numbers of all tokens."""
+        tokens, counts, ties = frequent
         masses = np.full(classes**2, 1e-20)
         own = min(len(masses) - SHARED_CELLS, len(tokens))
+        moved_out = tokens[:own], counts[:own], np.full(own, -1)
+        trees = TokenTrees.of(*map(np.concatenate, zip(groups, moved_out)))
         masses[:own] = counts[:own] + SMOOTHING
-        moved_out = np.bincount(tokens[:own] % SHARED_CELLS, masses[:own], SHARED_CELLS)
-        masses[-SHARED_CELLS:] = by_ending - moved_out + SMOOTHING
-        return cls(pd.Index(tokens), counts, masses.reshape(classes, classes), np.zeros((rows, classes), np.float32))
-
-    def for_training(self) -> MaxEnt:
-        """Without the counts of the tokens that share cells, which only scoring needs."""
-        own = self.masses.size - SHARED_CELLS
-        return MaxEnt(self.tokens[:own], self.counts[:own], self.masses, self.weights)
+        masses[-SHARED_CELLS:] = np.diff(trees.masses[trees.roots()])
+        leaves = np.concatenate([np.full(own, -1), trees.leaves(tokens[own:], counts[own:], ties[own:])])
+        weights = np.zeros((rows, classes), np.float32)
+        return cls(pd.Index(tokens), counts, leaves, masses.reshape(classes, classes), trees, weights)
 
     def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in ``tokens``, or -1, and its cell."""
         places, own = self.tokens.get_indexer(keys), self.masses.size - SHARED_CELLS
         return places, np.where((places >= 0) & (places < own), places, own + (keys & SHARED_CELLS - 1))
 
-    def log10_chances(self, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each token's log10 probability, but for the log10 of its own smoothed count, which is to be added."""
+    def in_trees(self, places: np.ndarray) -> np.ndarray:
+        """Which of the ``places`` are those of listed tokens that share a cell."""
+        return np.flatnonzero(places >= self.masses.size - SHARED_CELLS)
+
+    def log10_chances(self, cells: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Each token's log10 probability, but for its lift and the log10 of its smoothed count, to be added."""
         chances = 1 / self.masses.ravel()[cells]
-        for batch, _, targets, predicted in self._predictions(cells, bounds):
+        for batch, _, targets, predicted in self._predictions(cells, features):
             chances[batch] *= predicted[np.arange(len(targets)), targets]
         return np.log10(chances)
 
-    def add_statistics(self, cells: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add to two flat arrays how often each weight's event happened, and how often the model expected it."""
+    def log10_lifts(self, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """How much likelier its context makes each token than its share of the cell's smoothed count."""
+        lifts = np.ones(len(leaves))
+        for deeper, _, right, share, factor in self._choices(leaves, contexts):
+            lifts[deeper] *= np.where(right, factor, 1) / (1 - share + share * factor)
+        return np.log10(lifts)
+
+    def add_statistics(self, cells: np.ndarray, features: np.ndarray, totals: np.ndarray) -> None:
+        """Add to two flat rows how often each weight's event happened, and how often the model expected it."""
+        observed, expected = totals
         # Scattered additions take most of the time. As complex numbers, two columns are added at once.
         column_pairs, paired = np.arange(len(self.masses) // 2), expected.view(np.complex128)
-        for _, rows, targets, predicted in self._predictions(cells, bounds):
+        for _, rows, targets, predicted in self._predictions(cells, features):
             shares = predicted.astype(np.float64).view(np.complex128).ravel()
             for starts in rows * len(column_pairs):
                 np.add.at(observed, 2 * starts + targets, 1.0)
                 np.add.at(paired, (starts[:, None] + column_pairs).ravel(), shares)
 
-    def _predictions(self, cells: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    def add_tree_statistics(self, leaves: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> None:
+        """The same for the forks above ``leaves``, where the event is a turn to the right."""
+        observed, expected = totals
+        for _, slots, right, share, factor in self._choices(leaves, contexts):
+            turned, predicted = np.flatnonzero(right), share * factor / (1 - share + share * factor)
+            for active in slots:
+                np.add.at(observed, active[turned], 1.0)
+                np.add.at(expected, active, predicted)
+
+    def _choices(self, leaves: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
+        """The ``forks`` with their active weights, and the factor by which these raise the odds of the right side."""
+        weights = self.weights.ravel()
+        for deeper, fork, right, share in self.trees.forks(leaves):
+            slots = ((contexts.take(deeper, axis=1) ^ fork) * np.uint64(len(weights)) >> 32).view(np.int64)
+            yield deeper, slots, right, share, np.exp((_FORK_GAIN * weights.take(slots).sum(axis=0)).clip(-40, 40))
+
+    def _predictions(self, cells: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
         """For each batch of tokens and each of the two softmaxes: the active rows, targets and probabilities."""
         class_masses = self.masses.sum(axis=1)
         class_bias = np.log(class_masses / class_masses.sum()).astype(np.float32)
         cell_bias = np.log(self.masses / class_masses[:, None]).astype(np.float32)
-        features, (classes, columns) = _history_features(cells, bounds), np.divmod(cells, len(class_masses))
+        classes, columns = np.divmod(cells, len(class_masses))
         for start in range(0, len(cells), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             rows = self._rows(features[:, batch])
@@ -112,15 +195,25 @@ class MaxEnt:
         return scores
 
 
-def _history_features(cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, from the cells of earlier tokens. Places before a text's start count as 0."""
-    place, symbols = ranges(0, np.diff(bounds)), cells.astype(np.uint64) + 1
-    features = np.empty((len(_FEATURES), len(cells)), np.uint64)
-    for number, distances in enumerate(_FEATURES):
+def history_features(keys: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of hashes per feature, from earlier tokens and then from their cells. Places before a text count as 0."""
+    place = ranges(0, np.diff(bounds))
+    features = np.empty((2 * len(_FEATURES), len(cells)), np.uint64)
+    alphabets = keys.view(np.uint64), cells.astype(np.uint64) + 1
+    for number, (symbols, distances) in enumerate(product(alphabets, _FEATURES)):
         features[number] = number + 1
         for distance in distances:
             features[number] = mix(features[number] * GOLDEN + np.roll(symbols, distance) * (place >= distance))
     return features
 
 
+def tree_contexts(features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """What the trees need of the ``chosen`` tokens' histories: 32 bits of each feature of the earlier tokens."""
+    return features[: len(_FEATURES), chosen].astype(np.uint32, order="C")
+
+
+def _group(keys: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    return (keys & SHARED_CELLS - 1) << _COUNT_BITS | counts
+
+
 ship_with_tasks(__name__)

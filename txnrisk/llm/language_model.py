@@ -2,24 +2,25 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. They are
 told apart by 64-bit hashes. The count of every token stays in a table; tasks get only the weights and
-the most frequent tokens, and the others are looked up by a join.
+the most frequent tokens. The others are looked up by a join, and then trained on and scored in the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes
-from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, token_keys
-from txnrisk.llm.kernels.ragged import bounds_of, runs, to_lists, to_structs
+from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, history_features, token_keys, tree_contexts
+from txnrisk.llm.kernels.ragged import from_lists, runs, to_lists, to_structs
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
 from txnrisk.workspace import distill, materialize, shuffle_partitions
@@ -29,14 +30,17 @@ _PORTIONS_COUNTED_TOGETHER = 8
 _TASK_TOKENS = 5_000_000
 # The tasks' statistics are added up in this many independent parts.
 _PARTS = 256
-_STEP_SIZE = 0.5
+# The eight features of a softmax all correct the same error, so they share a step of 2.
+_STEP_SIZE = 2 / 8
 # Added to each weight's curvature, so that rare events move their weights only a little.
 _DAMPING = 4.0
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RARE = "array<struct<token: long, context: array<int>>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The fitted weights, the ``count`` of each training ``token``, and the number of all and of distinct ones."""
+    """The fitted weights, each training ``token`` with ``count`` and ``tie``, and the numbers of tokens."""
 
     maxent: MaxEnt
     counts: DataFrame
@@ -47,7 +51,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     classes: int = 32,
-    hash_rows: int = 1 << 16,
+    hash_rows: int | None = None,
     batches: int = 4,
     epochs: int = 1,
     broadcast_tokens: int = 1 << 19,
@@ -56,32 +60,38 @@ def fit_language_model(
 
     An epoch deals the documents into ``batches`` by a hash. For each, the tasks add up the exact gradient,
     and the weights take one step, scaled by their curvature. Partitioning therefore changes the model
-    only by rounding. At most ``broadcast_tokens`` counts leave the executors.
+    only by rounding. At most ``broadcast_tokens`` tokens leave the executors, but all are predicted from their
+    history. Unless given, ``hash_rows`` grows with the cube root of the number of tokens, from 131,072 on.
 
     A null text is empty, and repeated rows count each time. Without rows, every token is unseen.
     """
     if classes**2 <= SHARED_CELLS or classes % 2:
         raise ValueError(f"The number of classes must be even and above {math.isqrt(SHARED_CELLS)}, not {classes}")
     partial = docs.select(text_bytes(docs)).mapInArrow(_count_tokens, "token long, count long")
-    counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
-
-    # At most 64 magnitudes for each ending.
-    groups = counts.groupBy(F.floor(F.log2("count")), F.pmod("token", F.lit(SHARED_CELLS)))
-    summary = groups.agg(F.count("*"), F.sum("count")).toArrow()
-    magnitude, ending, distinct, total = (column.to_numpy() for column in summary.columns)
-    from_magnitude = np.cumsum(np.bincount(magnitude, distinct)[::-1])[::-1]
-    frequent = counts.where(F.col("count") >= 1 << int(np.sum(from_magnitude > broadcast_tokens))).toArrow()
-    ranked = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    by_ending = np.bincount(ending, total + SMOOTHING * distinct, SHARED_CELLS)
-    maxent = MaxEnt.untrained(ranked["token"].to_numpy(), ranked["count"].to_numpy(), by_ending, classes, hash_rows)
-
-    tasks = min(int(total.sum()) // (batches * _TASK_TOKENS) + 1, shuffle_partitions(docs.sparkSession))
+    ending = F.pmod("token", F.lit(SHARED_CELLS))
+    # The lowest of equally frequent tokens may get cells of their own, so they come last and leave no gap.
+    tie = F.row_number().over(Window.partitionBy(ending, "count").orderBy(F.desc("token"))) - 1
+    counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")).withColumn("tie", tie))
+
+    # Among n tokens there are fewer than sqrt(2 n) different counts.
+    groups = [column.to_numpy() for column in counts.groupBy(ending, "count").agg(F.count("*")).toArrow().columns]
+    _, count, distinct = groups
+    total = int(count @ distinct)
+    from_magnitude = np.cumsum(np.bincount(np.log2(count).astype(np.int64), distinct)[::-1])[::-1]
+    is_frequent = F.col("count") >= 1 << int(np.sum(from_magnitude > broadcast_tokens))
+    ranked = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    rows = hash_rows or max(1 << 17, round(512 * math.cbrt(total)))
+    maxent = MaxEnt.untrained([column.to_numpy() for column in ranked.columns], groups, classes, rows)
+    unlisted = counts.where(~is_frequent) if len(ranked) < distinct.sum() else None
+
+    tasks = min(total // (batches * _TASK_TOKENS) + 1, shuffle_partitions(docs.sparkSession))
     for step in range(epochs * batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
-        observed, expected = _statistics(batch.select(text_bytes(docs)).coalesce(tasks), maxent.for_training())
+        with _training_step(docs.sparkSession, maxent) as current:
+            observed, expected = _statistics(batch.select(text_bytes(docs)), current, unlisted, tasks)
         change = _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
         maxent = replace(maxent, weights=maxent.weights + change)
-    return LanguageModel(maxent, counts, int(total.sum()), int(distinct.sum()))
+    return LanguageModel(maxent, counts, total, int(distinct.sum()))
 
 
 def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,16 +108,25 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     maxent = model.maxent
-    result_type = "n_tokens long, n_known long, log_counts double, log_chances double, rare array<long>"
+
+    @F.arrow_udf("double")
+    def lift(tokens: pa.Array, counts: pa.Array, ties: pa.Array, contexts: pa.Array) -> pa.Array:
+        return pa.array(maxent.log10_lifts(*_in_trees(maxent, tokens, counts, ties, contexts)))
+
+    result_type = f"n_tokens long, n_known long, log_counts double, log_chances double, rare {_RARE}"
     scored = per_text(docs, lambda texts: _score(texts, maxent), result_type)
     partial = docs.select(row_key().alias(KEY), scored.alias("scored")).select(KEY, "scored.*")
     partial = materialize(partial.dropDuplicates([KEY]))
 
-    looked_up = partial.select(KEY, F.explode("rare").alias("token")).join(model.counts, "token")
-    rare = looked_up.select(KEY, F.lit(1).alias("n_known"), F.log10(F.col("count") + SMOOTHING).alias("log_counts"))
+    looked_up = _looked_up(partial.select(KEY, F.inline("rare")), model.counts)
+    rare = looked_up.select(
+        KEY,
+        (F.col("count") > 0).cast("long").alias("n_known"),
+        F.log10(F.col("count") + SMOOTHING).alias("log_counts"),
+        lift("token", "count", "tie", "context").alias("log_chances"),
+    )
     parts = partial.drop("rare").unionByName(rare, allowMissingColumns=True)
-    n_tokens, n_known = F.sum("n_tokens"), F.sum("n_known")
-    log_counts = F.sum("log_counts") + (n_tokens - n_known) * math.log10(SMOOTHING)
+    n_tokens, n_known, log_counts = F.sum("n_tokens"), F.sum("n_known"), F.sum("log_counts")
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     return parts.groupBy(KEY).agg(
         n_tokens.alias("n_tokens"),
@@ -125,24 +144,84 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([keys[bounds[:-1]], np.diff(bounds)], ["token", "count"])
 
 
-def _statistics(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
-    """The observed and expected counts of each weight's event in all texts. Their difference is the gradient."""
+def _rare(keys: np.ndarray, features: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text, the tokens that a task does not know, each with its context."""
+    unlisted = np.flatnonzero(places < 0)
+    contexts = tree_contexts(features, unlisted)
+    lists = to_lists(contexts.T.ravel().view(np.int32), len(contexts) * np.arange(len(unlisted) + 1))
+    return to_lists(to_structs(token=keys[unlisted], context=lists), np.searchsorted(unlisted, bounds))
+
+
+def _looked_up(rare: DataFrame, counts: DataFrame) -> DataFrame:
+    return rare.join(counts, "token", "left").fillna(0, ["count", "tie"])
+
+
+def _in_trees(maxent: MaxEnt, tokens: pa.Array, counts: pa.Array, ties: pa.Array, contexts: pa.Array) -> tuple:
+    """The leaves and contexts of tokens that were looked up."""
+    leaves = maxent.trees.leaves(tokens.to_numpy(), counts.to_numpy(), ties.to_numpy())
+    return leaves, from_lists(contexts)[0].view(np.uint32).reshape(max(len(leaves), 1), -1).T.copy()
+
+
+@contextmanager
+def _training_step(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[], MaxEnt]]:
+    """Yield a way for tasks to get the model. Its copies and the step's shuffle files are freed, not piled up."""
+    large = {name: getattr(maxent, name) for name in ("tokens", "leaves", "weights")}
+    small, shared = replace(maxent, counts=None, **dict.fromkeys(large)), spark.sparkContext.broadcast(large)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield lambda: replace(small, **shared.value)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        shared.destroy()
+
+
+def _statistics(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataFrame | None, tasks: int) -> np.ndarray:
+    """The observed and expected counts of each weight's event in all texts. Their difference is the gradient.
+
+    ``unlisted`` has the counts of the tokens that are not among the model's, if there are any.
+    """
+
+    def in_parts(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _as_rows(dict(enumerate(np.array_split(totals.ravel(), _PARTS))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent = current()
         totals = np.zeros((2, maxent.weights.size))
         for batch in batches:
             for _, portion in text_portions(batch["text"]):
-                keys, bounds = token_keys(portion)
-                maxent.add_statistics(maxent.locate(keys)[1], bounds, *totals)
-        return _as_rows(dict(enumerate(np.array_split(totals.ravel(), _PARTS))))
+                _, _, places, cells, features = _read(portion, maxent)
+                shared = maxent.in_trees(places)
+                maxent.add_statistics(cells, features, totals)
+                maxent.add_tree_statistics(maxent.leaves[places[shared]], tree_contexts(features, shared), totals)
+        return in_parts(totals)
+
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent = current()
+        for batch in batches:
+            for _, portion in text_portions(batch["text"]):
+                keys, bounds, places, _, features = _read(portion, maxent)
+                yield pa.RecordBatch.from_struct_array(_rare(keys, features, places, bounds).flatten())
+
+    def measure_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent = current()
+        totals = np.zeros((2, maxent.weights.size))
+        for batch in batches:
+            maxent.add_tree_statistics(*_in_trees(maxent, *batch.columns), totals)
+        return in_parts(totals)
 
     schema = "part long, sums binary"
-    summed = texts.mapInArrow(measure, schema).repartition("part").mapInArrow(_add_parts, schema)
-    statistics = np.zeros(2 * maxent.weights.size, np.float32)
-    parts = np.array_split(statistics, _PARTS)
+    measured = texts.coalesce(tasks).mapInArrow(measure, schema)
+    if unlisted is not None:
+        rare = _looked_up(texts.coalesce(tasks).mapInArrow(list_rare, "token long, context array<int>"), unlisted)
+        rare = rare.select("token", "count", "tie", "context").coalesce(tasks)
+        measured = measured.union(rare.mapInArrow(measure_rare, schema))
+    summed = measured.repartition("part").mapInArrow(_add_parts, schema)
+    statistics = np.zeros((2, *current().weights.shape), np.float32)
+    parts = np.array_split(statistics.ravel(), _PARTS)
     for part, sums in summed.collect():
         parts[part][:] = np.frombuffer(sums, np.float32)
-    return statistics.reshape(2, *maxent.weights.shape)
+    return statistics
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,10 +237,18 @@ def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[part], [sums.astype(np.float32).tobytes()]], ["part", "sums"])
 
 
-def _score(texts: list[bytes], maxent: MaxEnt) -> pa.Array:
-    """Each text's sums as far as a task can know them, and the tokens whose counts are still to be looked up."""
+def _read(texts: list[bytes], maxent: MaxEnt) -> tuple:
+    """The tokens' keys, the texts' bounds, and the tokens' places, cells and features."""
     keys, bounds = token_keys(texts)
     places, cells = maxent.locate(keys)
+    return keys, bounds, places, cells, history_features(keys, cells, bounds)
+
+
+def _score(texts: list[bytes], maxent: MaxEnt) -> pa.Array:
+    """Each text's sums as far as a task can know them, and the tokens whose counts are still to be looked up."""
+    keys, bounds, places, cells, features = _read(texts, maxent)
+    log_chances, shared = maxent.log10_chances(cells, features), maxent.in_trees(places)
+    log_chances[shared] += maxent.log10_lifts(maxent.leaves[places[shared]], tree_contexts(features, shared))
     frequent, starts = places >= 0, bounds[:-1]
     log_counts = np.zeros(len(keys))
     log_counts[frequent] = np.log10(maxent.counts[places[frequent]] + SMOOTHING)
@@ -170,8 +257,8 @@ def _score(texts: list[bytes], maxent: MaxEnt) -> pa.Array:
         n_tokens=n_tokens,
         n_known=n_known,
         log_counts=np.add.reduceat(log_counts, starts),
-        log_chances=np.add.reduceat(maxent.log10_chances(cells, bounds), starts),
-        rare=to_lists(keys[~frequent], bounds_of(n_tokens - n_known)),
+        log_chances=np.add.reduceat(log_chances, starts),
+        rare=_rare(keys, features, places, bounds),
     )
 
 
