@@ -38,23 +38,40 @@ def rules(spark):
     return mine_rules(labelled(spark, [*rows, *rows[:1] * 200, (None, "block"), ("https://wiki.test/", None)]))
 
 
-def test_rules_equal_brute_force(rules):
+def brute_force(examples) -> set[tuple]:
+    """The rules of pairs of a verdict and tokens."""
     counts = Counter(
         (tokens, verdict)
-        for _, verdict, held in map(example, range(400))
+        for verdict, held in examples
         for size in (1, 2, 3)
         for tokens in combinations(sorted(held), size)
     )
     confidence = {rule: count / (counts[rule[0], "allow"] + counts[rule[0], "block"]) for rule, count in counts.items()}
-    expected = {
+    return {
         (tokens, verdict, counts[tokens, verdict], share)
         for (tokens, verdict), share in confidence.items()
         if counts[tokens, verdict] >= 10 and share >= 0.9
         if all(confidence.get((shorter, verdict), 0) < share for shorter in combinations(tokens, len(tokens) - 1))
     }
+
+
+def test_rules_equal_brute_force(rules):
+    expected = brute_force(example(seed)[1:] for seed in range(400))
     assert {(tuple(row.tokens), row.verdict, row.support, row.confidence) for row in rules.collect()} == expected
 
 
+def test_rules_of_long_and_short_urls_equal_brute_force(spark):
+    draw, fixed = random.Random(1), [f"fixed{number}" for number in range(12)]
+    paths = [(fixed, "allow")] * 190 + [([*fixed, "casino"], "block")] * 10 + [(["casino"], "allow")] * 12
+    paths += [(["other"], "block")] * 150 + [([*fixed, "split"], "block"), (["split"], "block")] * 5
+    paths = [([*words, *draw.sample("abcdef", 2)], verdict) for words, verdict in paths]
+    rows = [(f"https://{n}/{'/'.join(words)}", verdict) for n, (words, verdict) in enumerate(paths)]
+    expected = brute_force((verdict, [f"path:{word}" for word in words]) for words, verdict in paths)
+    assert {(("path:casino", "path:fixed0"), "block", 10, 1.0), (("path:split",), "block", 10, 1.0)} <= expected
+    found = mine_rules(labelled(spark, rows)).collect()
+    assert sorted((tuple(row.tokens), row.verdict, row.support, row.confidence) for row in found) == sorted(expected)
+
+
 def test_unseen_urls_are_judged_right(spark, rules):
     expected = dict(example(seed)[:2] for seed in range(1000, 1200))
     judged = judge_urls(pages(spark, expected), [], rules)

@@ -1,13 +1,14 @@
 """Judging URLs by a list of rules, and by association rules mined from labelled URLs, with DataFrame functions only.
 
-FP-growth finds the combinations of URL tokens that often come with a verdict. Those that are frequent and
-reliable enough become rules, and the strongest matching one decides (Liu, Hsu and Ma, 1998).
+FP-growth finds the combinations of URL tokens that often come with a verdict; those of long URLs are counted
+level by level. The ones that are frequent and reliable enough become rules, and the strongest matching one
+decides (Liu, Hsu and Ma, 1998).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -60,33 +61,29 @@ def mine_rules(
 
     A rule has at most ``rule_tokens`` tokens, and holds for the share ``min_support`` of the URLs and at least
     ``min_urls`` of them. It is dropped if a rule with one token less is as confident. Its ``anchor`` is its
-    rarest token. A URL proposes combinations of its ``basket_tokens`` most telling tokens, since their number
-    doubles with each; support and confidence are then counted on all tokens of all URLs. This also
-    bounds the rules, at (combinations in a basket) / ``min_support``.
+    rarest token. All such rules are found, whatever ``basket_tokens`` is. FP-growth lists combinations of every
+    size, whose number doubles with each token, so it takes the URLs with up to that many frequent tokens, and
+    the combinations of the others are counted level by level.
 
     A repeated URL counts once, as blocked if any of its labels says so. Null URLs and verdicts other than
     allow and block are ignored. Without labels there are no rules.
     """
     usable = labelled.where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(_with_tokens(usable.groupBy("url").agg(F.max("verdict").alias("label"))))
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == BLOCK)).first()
-    needed = max(math.ceil(min_support * total), min_urls)
+    needed = max(math.ceil(min_support * examples.count()), min_urls)
 
     occurrences = examples.select(KEY, "label", F.explode("held").alias("token"))
-    surprise = F.abs(F.sum((F.col("label") == BLOCK).cast("int")) - F.count("*") * (blocked / max(total, 1)))
-    counts = occurrences.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
-    frequent = materialize(counts.where(F.col("urls") >= needed))
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("surprise") / F.sqrt("urls"), "token")), asc=False)
-    basket = F.array_append(F.slice(ranked["token"], 1, basket_tokens), F.col("label"))
-    baskets = materialize(occurrences.join(frequent, "token").groupBy(KEY, "label").agg(basket.alias("items")))
+    frequent = materialize(occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= needed))
+    basket = F.sort_array(F.collect_list("token")).alias("held")
+    baskets = materialize(occurrences.join(frequent, "token").groupBy(KEY, "label").agg(basket).drop(KEY))
+    is_long = F.size("held") > basket_tokens
 
-    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    proposed = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, rule_tokens))
-    members = proposed.select(tokens.alias("tokens"), F.explode(tokens).alias("token")).join(frequent, "token")
-    candidates = materialize(members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("anchor")))
-    return _prune(_measure(candidates, examples), needed, min_confidence)
+    candidates = _with_anchors(_grown(baskets.where(~is_long), needed, rule_tokens), frequent)
+    rules = _measure(materialize(candidates), baskets)
+    if not baskets.where(is_long).isEmpty():
+        for level in _levels(baskets, is_long, needed, rule_tokens):
+            rules = rules.unionByName(_with_anchors(level, frequent))
+    return _prune(rules.distinct(), needed, min_confidence)
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -128,22 +125,70 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return probed.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
-def _measure(candidates: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add each candidate's more frequent ``verdict``, with its ``support`` in URLs and its ``confidence``."""
-    blocked, allowed = (F.count_if(F.col("label") == verdict) for verdict in (BLOCK, ALLOW))
+def _grown(baskets: DataFrame, needed: int, rule_tokens: int) -> DataFrame:
+    """The combinations of ``tokens`` that ``needed`` baskets of one label hold, by FP-growth."""
+    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+    items = baskets.select(F.array_append("held", F.col("label")).alias("items"))
+    itemsets = FPGrowth(minSupport=share).fit(items).freqItemsets
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    proposed = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, rule_tokens))
+    return proposed.select(tokens.alias("tokens"))
+
+
+def _levels(baskets: DataFrame, is_long: Column, needed: int, rule_tokens: int) -> Iterator[DataFrame]:
+    """For each size, the frequent combinations of ``tokens`` that a long basket holds, measured on all baskets.
+
+    A combination is not extended if its URLs all agree, or if it has as many without one of its tokens. Whatever
+    contains it is then no more confident than a shorter rule, so tokens that always come together stop at pairs.
+    """
+    copies = materialize(baskets.groupBy("held", "label").count())
+    extended = copies.withColumn("tokens", F.array().cast("array<string>"))
+    later = F.filter("held", lambda token: token > F.coalesce(F.array_max("tokens"), F.lit("")))
+    totals = *_outcome(F.col("count")), F.sum("count").alias("urls"), F.bool_or(is_long).alias("in_long")
+    undecided = None
+    for size in range(1, rule_tokens + 1):
+        extended = extended.withColumn("next", F.explode(later))
+        extended = extended.withColumn("tokens", F.array_append("tokens", F.col("next"))).drop("next")
+        level = extended.groupBy("tokens").agg(*totals).where(F.col("in_long") & (F.col("support") >= needed))
+        if undecided is not None:
+            general = undecided.select(F.col("tokens").alias("shorter"), F.col("urls").alias("wider"))
+            compared = level.withColumn("shorter", _shorter()).join(general, "shorter")
+            narrower = compared.where(F.col("urls") < F.col("wider")).groupBy(level.columns).count()
+            level = narrower.where(F.col("count") == size)
+        level = materialize(level)
+        yield level.select("tokens", "verdict", "support", "confidence")
+        undecided = level.where(F.col("support") < F.col("urls"))
+        extended = extended.join(undecided.select("tokens"), "tokens", "left_semi")
+
+
+def _with_anchors(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    members = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    return members.groupBy(rules.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+
+
+def _measure(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    return _matches(baskets, candidates).groupBy("tokens", "anchor").agg(*_outcome(F.lit(1)))
+
+
+def _outcome(urls: Column) -> list[Column]:
+    """A group's more frequent ``verdict``, with its ``support`` in URLs and its ``confidence``."""
+    blocked, allowed = (F.sum(F.when(F.col("label") == verdict, urls).otherwise(0)) for verdict in (BLOCK, ALLOW))
     support = F.greatest(blocked, allowed)
-    matches = _matches(examples, candidates).groupBy("tokens", "anchor")
-    return matches.agg(
+    return [
         F.when(blocked > allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
         support.alias("support"),
-        (support / F.count("*")).alias("confidence"),
-    )
+        (support / F.sum(urls)).alias("confidence"),
+    ]
+
+
+def _shorter() -> Column:
+    """A row for each way to leave one of the ``tokens`` out."""
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
 
 
 def _prune(rules: DataFrame, min_urls: int, min_confidence: float) -> DataFrame:
     strong = materialize(rules.where((F.col("support") >= min_urls) & (F.col("confidence") >= min_confidence)))
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     general = strong.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("as_good"))
-    compared = strong.withColumn("shorter", shorter).join(general, ["shorter", "verdict"])
+    compared = strong.withColumn("shorter", _shorter()).join(general, ["shorter", "verdict"])
     redundant = compared.where(F.col("as_good") >= F.col("confidence")).select("tokens")
     return materialize(strong.join(redundant, "tokens", "left_anti"))
