@@ -61,6 +61,16 @@ def test_the_words_around_a_cut_or_lengthened_copy_do_not_hide_it(spark):
     assert found == [[(0, 40, 124, 0.8)], [(0, 40, 124, 0.8)], [], [(0, 40, 130, 0.86)]]
 
 
+@pytest.mark.parametrize("length, inserted", [(50, 2), (59, 4), (104, 14), (104, 16)])
+def test_every_copy_with_an_insertion_in_the_middle_is_found(length, inserted):
+    items, half = [prose(seed, length) for seed in range(200)], length // 2
+    copies = [[*item[:half], *(f"x{n}y{at}" for at in range(inserted)), *item[half:]] for n, item in enumerate(items)]
+    texts = [" ".join(prose(-1, 30) + copy + prose(-2, 30)).encode() for copy in copies]
+    listed = [Item(n, Words.normalized([" ".join(item).encode()]).hashes(), {}) for n, item in enumerate(items)]
+    expected = [[(n, 30, 30 + length + inserted, (length - 8) / (length + inserted))] for n in range(200)]
+    assert ItemFinder(listed, 5, 0.8, Overlap().radius).find(texts) == expected
+
+
 def test_edited_copies_against_a_search_of_all_passages():
     def shingles(words):
         return list(zip(*(words[skipped:] for skipped in range(5))))

@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
 Windows of about an item's size slide over each whole text. Those whose SimHash lies within a Hamming
-radius of an item's are all found through a multi-index, and are then verified on their shingles. The
-benchmark goes to the documents, in parts of bounded size, so the search shuffles no text.
+radius of an item's are all found through a multi-index, and are then verified on their shingles, as are the
+places that hold one of an item's heaviest shingles. The benchmark goes to the documents, in parts of bounded
+size, so the search shuffles no text.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ class Overlap:
     """A passage leaks an item if the weighted Jaccard similarity of their shingles reaches ``threshold``.
 
     A shingle that n items share weighs 1 / (1 + ln n), so their common instructions count less than their
-    content. Case and punctuation are ignored, and a passage may be shorter or longer than its item. Verbatim
-    copies are always found, and edited ones if a fingerprint stays within ``radius`` of 64 bits. The
-    documents are read once for every ``part_words`` words of the benchmark.
+    content. Case and punctuation are ignored, and a passage may be shorter or longer than its item. A passage
+    is verified if a fingerprint lies within ``radius`` of 64 bits, or if it holds one of the item's heaviest
+    shingles, as every passage that reaches the threshold does. The documents are read once for every
+    ``part_words`` words of the benchmark.
     """
 
     threshold: float = 0.8

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -130,16 +131,46 @@ class ShingleBags:
         return shingles ^ mix(numbers.astype(np.uint64))
 
 
+class AnchorIndex:
+    """Each item's heaviest shingles, so many that a passage without any of them cannot reach the threshold."""
+
+    def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float) -> None:
+        listed = []
+        for number, item in enumerate(items):
+            shingles = rolling_hashes(item.words, shingle_words)
+            weights = np.array([item.weights.get(shingle, 1.0) for shingle in shingles.view(np.int64).tolist()])
+            order = np.argsort(weights, kind="stable")
+            # The margin keeps rounding from dropping an anchor right at the threshold.
+            offsets = order[np.cumsum(weights[order]) >= (threshold - 1e-9) * weights.sum()]
+            listed.append((shingles[offsets], np.full(len(offsets), number), offsets))
+        shingles, numbers, offsets = map(np.concatenate, zip(*listed))
+        order = np.argsort(shingles)
+        self._numbers, self._offsets, self._bounds = numbers[order], offsets[order], runs(shingles[order])
+        self._shingles = pd.Index(shingles[order][self._bounds[:-1]])
+
+    def matches(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Portions of the places of anchors among ``shingles``, each with an item's number and its offset there."""
+        entry = self._shingles.get_indexer(shingles)
+        hits = np.flatnonzero(entry >= 0)
+        starts = self._bounds[entry[hits]]
+        sizes = self._bounds[entry[hits] + 1] - starts
+        for part in portions(sizes, _MAX_PAIRS):
+            stored = ranges(starts[part], sizes[part])
+            yield np.repeat(hits[part], sizes[part]), self._numbers[stored], self._offsets[stored]
+
+
 class ItemFinder:
     """Finds the passages of texts that are similar to benchmark items.
 
     An item's window is about as long as the shortest part of it that could reach the threshold, and is
     indexed at every offset. A text that holds such a part unchanged therefore always becomes a candidate.
+    Edits can move every window's fingerprint out of the radius, so an item's anchors give candidates too.
     """
 
     def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float, radius: int) -> None:
         self._shingle_words, self._threshold, self._bags = shingle_words, threshold, ShingleBags(items, shingle_words)
         self._ids, self._lengths = [item.item_id for item in items], np.array([len(item.words) for item in items])
+        self._anchors = AnchorIndex(items, shingle_words, threshold)
         windows = defaultdict(list)
         for number, item in enumerate(items):
             shortest = math.ceil(threshold * (len(item.words) - shingle_words + 1)) + shingle_words - 1
@@ -177,7 +208,7 @@ class ItemFinder:
         def listed(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return shingles[ranges(first, sizes)], bounds_of(sizes)
 
-        for candidates in self._candidates(hashes, bounds):
+        for candidates in chain(self._candidates(hashes, bounds), self._anchored(shingles, bounds)):
             text, number, start = candidates
             aligned = within(text, start, start + self._lengths[number])
             similarity = self._bags.similarity(number, *listed(*aligned))
@@ -200,10 +231,21 @@ class ItemFinder:
                 if near:
                     pairs = distinct(np.concatenate([probe << 32 | stored for probe, stored in near]))
                     place, stored = slab + (pairs >> 32), pairs.astype(np.int32)
-                    text = np.searchsorted(bounds, place, side="right") - 1
-                    found = np.stack([text, numbers[stored], place - offsets[stored]])
-                    found = np.unique(found[:, place + size <= bounds[text + 1]], axis=1)
-                    yield from (found[:, part] for part in portions(self._lengths[found[1]], _MAX_PAIRS))
+                    yield from self._aligned(place, size, numbers[stored], offsets[stored], bounds)
+
+    def _anchored(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The same for shingles that are anchors."""
+        for place, numbers, offsets in self._anchors.matches(shingles):
+            yield from self._aligned(place, self._shingle_words, numbers, offsets, bounds)
+
+    def _aligned(
+        self, place: np.ndarray, size: int, numbers: np.ndarray, offsets: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The distinct candidates of those matches of ``size`` words that lie within one text."""
+        text = np.searchsorted(bounds, place, side="right") - 1
+        found = np.stack([text, numbers, place - offsets])
+        found = np.unique(found[:, place + size <= bounds[text + 1]], axis=1)
+        return (found[:, part] for part in portions(self._lengths[found[1]], _MAX_PAIRS))
 
 
 ship_with_tasks(__name__)
