@@ -107,9 +107,10 @@ def test_instructions_that_many_items_share_weigh_less(spark):
     assert only_instructions == [] and nearly_whole == [(3, 0, 49, pytest.approx((shared + 5) / (shared + 6)))]
 
 
-def test_items_shorter_than_a_shingle_match_nothing(spark):
+def test_items_shorter_than_a_shingle_match_only_the_texts_that_equal_them(spark):
     items = [prose(1, length) for length in range(5)]
-    assert leaks_of(spark, [*items, prose(1, 30)], items) == [[]] * 6
+    texts = [*items, [word.upper() + "!" for word in items[2]], prose(1, 30)]
+    assert leaks_of(spark, texts, items) == [[], *([(length, 0, length, 1.0)] for length in (1, 2, 3, 4, 2)), []]
 
 
 def test_odd_rows(spark, no_broadcast):
@@ -117,10 +118,10 @@ def test_odd_rows(spark, no_broadcast):
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "x"), (None, "pad pad pad pad pad")])
     docs = documents(spark, [*odd_rows(f"{item} {item}"), (1, "pad " * 300_000 + item)])
     found = sorted(map(str, with_benchmark_leaks(docs, items).select("leaks.item_id", "leaks.start").collect()))
-    leaked = ["Row(item_id=[1], start=[0])"] * 3 + ["Row(item_id=[None, 1], start=[0, 300000])"]
-    assert found == leaked + ["Row(item_id=[], start=[])"] * 6
+    leaked = ["Row(item_id=[1], start=[0])"] * 3 + ["Row(item_id=[4], start=[0])"]
+    assert found == leaked + ["Row(item_id=[None, 1], start=[0, 300000])"] + ["Row(item_id=[], start=[])"] * 5
     kept = drop_contaminated(docs, items)
-    assert kept.schema == docs.schema and kept.count() == 6
+    assert kept.schema == docs.schema and kept.count() == 5
     assert drop_contaminated(docs, items.limit(0)).count() == 10
     assert drop_contaminated(docs.limit(0), items).count() == 0
 

@@ -55,7 +55,8 @@ def with_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     A leak has the ``item_id``, the word numbers ``start`` and ``end``, and the ``similarity``. Leaks are
     ordered by item, and of equally good passages the first is given.
 
-    Null and empty texts, and items shorter than a shingle, match nothing. A repeated item counts once.
+    An item shorter than a shingle matches the texts that consist of just its words, since longer ones hold so
+    few words by chance. Texts and items without words match nothing. A repeated item counts once.
     Every row gets the leaks of its own text, also if ``doc_id`` is null or repeated. A column named
     ``leaks`` is replaced.
     """
@@ -83,7 +84,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """``item_id``, the hashed ``words`` and a map of shingle ``weights``, for each distinct item with a shingle."""
+    """``item_id``, the hashed ``words`` and a map of shingle ``weights``, for each distinct item with a word."""
 
     def describe(texts: list[bytes]) -> pa.Array:
         words = Words.normalized(texts)
@@ -100,7 +101,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     weight = F.struct("shingle", 1 / (1 + F.log("count")))
     weights = shingles.join(shared, "shingle").groupBy("wording").agg(F.collect_list(weight).alias("weights"))
     by_shingle = F.map_from_entries(F.coalesce("weights", F.array()))
-    weighted = items.where(F.size("shingles") > 0).join(weights, "wording", "left")
+    weighted = items.where(F.size("words") > 0).join(weights, "wording", "left")
     return materialize(weighted.select("item_id", "words", by_shingle.alias("weights")))
 
 

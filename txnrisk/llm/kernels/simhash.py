@@ -165,14 +165,18 @@ class ItemFinder:
     An item's window is about as long as the shortest part of it that could reach the threshold, and is
     indexed at every offset. A text that holds such a part unchanged therefore always becomes a candidate.
     Edits can move every window's fingerprint out of the radius, so an item's anchors give candidates too.
+    An item or text shorter than a shingle is one shingle as a whole, so two of them match if they are equal.
     """
 
     def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float, radius: int) -> None:
         self._shingle_words, self._threshold, self._bags = shingle_words, threshold, ShingleBags(items, shingle_words)
         self._ids, self._lengths = [item.item_id for item in items], np.array([len(item.words) for item in items])
         self._anchors = AnchorIndex(items, shingle_words, threshold)
-        windows = defaultdict(list)
+        windows, self._short = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
+            if len(item.words) < shingle_words:
+                self._short[item.words.tobytes()].append(number)
+                continue
             shortest = math.ceil(threshold * (len(item.words) - shingle_words + 1)) + shingle_words - 1
             size = max(size for size in _WINDOW_SIZES if size <= shortest)
             prints = BitCounts(item.words).fingerprints(size)
@@ -186,6 +190,9 @@ class ItemFinder:
         """For each text and each item in it: the id, and the start, end and similarity of the best passage."""
         words = Words.normalized(texts)
         hashes, bounds, best = words.hashes(), words.bounds, [{} for _ in texts]
+        for row in np.flatnonzero(np.diff(bounds) < self._shingle_words):
+            whole = hashes[bounds[row] : bounds[row + 1]]
+            best[row] = {item: [-1.0, 0, len(whole)] for item in self._short.get(whole.tobytes(), ())}
         for text, number, first, sizes, similarity in self._passages(hashes, bounds):
             end = first + sizes + self._shingle_words - 1
             columns = (text, number, -similarity, first - bounds[text], end - bounds[text])
