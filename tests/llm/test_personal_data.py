@@ -76,6 +76,20 @@ def test_given_seeds_and_cues(spark):
     assert redacted(spark, texts, Bootstrapping(), seeds)[:2] == ["chart no. [PATIENT] closed", 'API_KEY = "[SECRET]"']
 
 
+def test_whole_values_after_cues_and_seeds_of_any_form_are_masked(spark):
+    values = ["Jane Doe", "é(x)", "***"]
+    seeds = small_table(spark, [(value, "name") for value in values], schema_of(value=TEXT, kind=TEXT))
+    expected = {
+        'password = "correcthorsebattery"': 'password = "[SECRET]"',
+        "é🙂 Token: bWFkZS11cA0/a2V5+/x== next": "é🙂 Token: [SECRET] next",
+        """{"secret": "made \\" up", 'pwd'  =  'a b'}""": """{"secret": "[SECRET]", 'pwd'  =  '[SECRET]'}""",
+        'pwd="unclosed rest': 'pwd="[SECRET] rest',
+        'password = "" and a token of thanks': 'password = "" and a token of thanks',
+        "Jane Doe, not Jane Does, is é(x) or *** or Jane Doe": "[NAME], not Jane Does, is [NAME] or [NAME] or [NAME]",
+    }
+    assert redacted(spark, expected, Bootstrapping(), seeds) == list(expected.values())
+
+
 def test_identifiers_that_run_into_each_other_and_access_keys_are_masked(spark):
     texts = [f"{PHONE} {CARD}", f"10.0.0.1 {CARD.replace(' ', '')} 10.0.0.2", f"{CARD} 12", "key AKIA" + "MADEUP00" * 2]
     assert redacted(spark, texts) == ["[PHONE] [CARD]", "[IP] [CARD] [IP]", "[CARD] 12", "key [SECRET]"]

@@ -17,7 +17,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def located(text: Column, pattern: str, context: int = 0) -> Column:
+def located(text: Column, pattern: str | Column, context: int = 0) -> Column:
     """The leftmost non-overlapping matches: ``value``, its place, and ``context`` characters ``before`` and ``after``.
 
     A context ends at the neighbouring match. The pattern must not match the empty text.

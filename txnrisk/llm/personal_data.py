@@ -8,6 +8,7 @@ patterns of their other mentions, and so on. Copies of a document add no evidenc
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,13 +19,13 @@ from txnrisk.functions.arrays import with_computed_once
 from txnrisk.llm.bloom import may_be_among
 from txnrisk.llm.documents import KEY, attach, row_key, unused_name
 from txnrisk.llm.identifiers import FORMATS, SECRET, formatted_spans, kind_of
-from txnrisk.llm.matching import PLACE, located, replaced
+from txnrisk.llm.matching import PLACE, let, located, replaced
 from txnrisk.workspace import distill, materialize
 
 # Words that announce a credential. They act as patterns that are trusted from the start.
 SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "access_token")
 
-# Every identifier has one of these characters, so other texts need no closer look.
+# An identifier has one of these characters, unless it follows a cue or is a given seed.
 _TELLTALE = "[0-9@]"
 # A phone number, card number or IP address even if more digits follow; any digits in groups; or a single
 # token with a digit or an at sign.
@@ -35,6 +36,9 @@ _CANDIDATE = (
     r"|(?=[+(0-9][ ().0-9-]{5})\+?\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++)*+(?![A-Za-z_%+@]|[.-][A-Za-z])"
     r"|(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9][A-Za-z0-9._%+@-]{4,}[A-Za-z0-9])"
 )
+# What follows a cue: all up to the closing quote on the same line, or else up to white space.
+_CUED_VALUE = r"""(?:"(?:[^"\\\n]|\\.)++(?=")|'(?:[^'\\\n]|\\.)++(?=')|["']?+[^\s"']\S*+)"""
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
 _MIN_CHARACTERS = 6
 _CONTEXT_CHARACTERS = 64
 
@@ -61,7 +65,8 @@ def with_personal_data(
 
     A span has its place (``matching.PLACE``), a ``kind``, and ``learned``, which is false for the plain matches
     of ``identifiers.FORMATS``. Spans are ordered by start, then by kind as listed there, and may overlap.
-    ``seeds`` may add known identifiers as ``value`` and ``kind``.
+    ``seeds`` may add known identifiers as ``value`` and ``kind``, which are found wherever they are not part of
+    a longer word. After a cue and ``:`` or ``=``, the whole quoted or space-delimited value is a secret.
 
     Null and empty texts have no spans. Every row gets the spans of its own text, also if ``doc_id`` is null
     or repeated. An instance with equal evidence for two kinds gets the alphabetically last.
@@ -85,7 +90,7 @@ def redact(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), seeds: Da
 
 def _spans(docs: DataFrame, settings: Bootstrapping, seeds: DataFrame | None) -> DataFrame:
     """The key and the ordered ``spans`` of each document that has any."""
-    found = materialize(_mentions(docs.where(F.col("text").rlike(_TELLTALE)), settings.secret_cues))
+    found = materialize(_mentions(docs, settings.secret_cues, seeds))
     mentions = found.where(F.isnotnull("value"))
     given = mentions.select("value", "kind")
     known = _bootstrap(mentions, given if seeds is None else given.union(seeds.select("value", "kind")), settings)
@@ -98,43 +103,89 @@ def _spans(docs: DataFrame, settings: Bootstrapping, seeds: DataFrame | None) ->
     return entries.groupBy(KEY).agg(F.sort_array(F.collect_set("entry"))["span"].alias("spans"))
 
 
-def _mentions(docs: DataFrame, secret_cues: Sequence[str]) -> DataFrame:
+def _mentions(docs: DataFrame, secret_cues: Sequence[str], seeds: DataFrame | None) -> DataFrame:
     """A row per formatted span, and one with a ``value`` and ``patterns`` per mention of a possible identifier.
 
     A mention is ``covered`` if it lies within a formatted span. It is a seed, and has a ``kind``, if it is
     covered, has a known format once it is cut from the digits beside it, or follows a cue.
     """
-    texts = docs.select(row_key().alias(KEY), F.make_valid_utf8("text").alias("text"))
+    keyed = row_key().alias(KEY), F.make_valid_utf8("text").alias("text")
     text, nothing = F.col("text"), F.lit(None).cast("string")
+    cue_words = "|".join(map(re.escape, secret_cues)) or "(?!)"
+    cue = rf"""(?<![\p{{L}}_])(?iu:{cue_words})["']?[ \t]*+[:=]++[ \t]*+"""
+    has_cue = (text.contains(":") | text.contains("=")) & text.rlike(cue)
 
     def entry(match: Column, **fields: Column) -> Column:
         described = [fields.get(name, nothing).alias(name) for name in ("kind", "value", "before", "after")]
         return F.struct(*[match[name].alias(name) for name in PLACE], *described)
 
-    candidates = located(text, _CANDIDATE, _CONTEXT_CHARACTERS)
+    def mention(match: Column, kind: Column) -> Column:
+        return entry(match, kind=kind, value=match["value"], before=match["before"], after=match["after"])
+
+    cued = F.when(has_cue, _cued_values(text, cue)).otherwise(F.array())
     entries = F.concat(
         F.transform(formatted_spans(text), lambda span: entry(span, kind=span["kind"])),
-        F.transform(candidates, lambda it: entry(it, value=it["value"], before=it["before"], after=it["after"])),
+        F.transform(located(text, _CANDIDATE, _CONTEXT_CHARACTERS), lambda it: mention(it, nothing)),
+        F.transform(cued, lambda it: mention(it, F.lit(SECRET))),
     )
+    texts = docs.where(text.rlike(_TELLTALE) | has_cue).select(*keyed)
     rows = with_computed_once(texts, {KEY: F.col(KEY), "entries": entries}).select(KEY, F.inline("entries"))
-    rows = rows.where(F.isnull("value") | (F.length("value") >= _MIN_CHARACTERS)).distinct()
+    rows = rows.where(F.isnotnull("kind") | (F.length("value") >= _MIN_CHARACTERS))
+    if seeds is not None:
+        seeded = _seed_matches(docs.select(*keyed), seeds)
+        rows = rows.union(seeded.select(KEY, F.inline(F.array(mention(F.col("match"), nothing)))))
+    rows = rows.distinct()
 
     # The formatted span that reaches furthest among those that start no later than the mention.
     reaching = F.when(F.isnull("value"), F.struct("end", "kind"))
     rows = rows.withColumn("furthest", F.max(reaching).over(Window.partitionBy(KEY).orderBy("start")))
     covered = F.coalesce(F.col("furthest.end") >= F.col("end"), F.lit(False))
-    cue = F.regexp_extract(F.lower("before"), r"""([\p{L}_]+)["']? ?[:=] ?["']?\z""", 1)
-    signs = [F.when(covered, F.col("furthest.kind")), kind_of(F.col("value")), F.when(cue.isin(*secret_cues), SECRET)]
+    after_cue = F.col("before").rlike(cue + r"""["']?\z""")
+    signs = [F.when(covered, F.col("furthest.kind")), kind_of(F.col("value")), F.when(after_cue, SECRET)]
     return rows.select(
         KEY,
         *PLACE,
         "value",
-        F.coalesce("kind", *signs).alias("kind"),
+        F.coalesce(F.when(F.isnotnull("value"), F.coalesce(*signs)), "kind").alias("kind"),
         covered.alias("covered"),
         _patterns().alias("patterns"),
     )
 
 
+def _cued_values(text: Column, cue: str) -> Column:
+    """The value after each match of ``cue``, as ``located`` describes it."""
+
+    def without_cue(match: Column) -> Column:
+        def described(lead: Column) -> Column:
+            return F.struct(
+                F.substr(match["value"], F.length(lead) + 1).alias("value"),
+                (match["start"] + F.length(lead)).alias("start"),
+                (match["byte_start"] + F.octet_length(lead)).alias("byte_start"),
+                F.right(F.concat(match["before"], lead), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+                *[match[name].alias(name) for name in ("end", "byte_end", "after")],
+            )
+
+        return let(F.regexp_extract(match["value"], cue + "[\"']?", 0), described)
+
+    return F.transform(located(text, cue + _CUED_VALUE, _CONTEXT_CHARACTERS), without_cue)
+
+
+def _seed_matches(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The key and ``match`` of each mention of a seed. Only texts with a seed's longest word are searched for it."""
+
+    def words(name: str) -> Column:
+        # The empty word lets a seed without letters and digits meet every text.
+        return F.array_append(F.array_distinct(F.regexp_extract_all(name, F.lit(f"{_WORD_CHARACTER}++"), 0)), "")
+
+    longest = F.array_max(F.transform(words("value"), lambda word: F.struct(F.length(word), word.alias("word"))))
+    wanted = seeds.where(F.length("value") > 0).select("value", longest["word"].alias("word")).distinct()
+    possible = texts.select(KEY, F.explode(words("text")).alias("word")).join(wanted, "word").drop("word").distinct()
+    literal = F.regexp_replace("value", r"\p{Punct}", r"\\$0")
+    pattern = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
+    holding = texts.join(possible, KEY).where(F.contains("text", "value"))
+    return holding.select(KEY, F.explode(located(F.col("text"), pattern, _CONTEXT_CHARACTERS)).alias("match"))
+
+
 def _patterns() -> Column:
     """The mention's rough shape after one word, after two words, and between two words, with their punctuation."""
     value = F.col("value")
