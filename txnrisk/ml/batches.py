@@ -25,6 +25,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def to_finite_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like ``to_matrix``, for a fit, which cannot use missing or infinite inputs."""
+    matrix = to_matrix(vectors)
+    if not np.isfinite(matrix).all():
+        raise ValueError("Model inputs must not be null, NaN or infinite")
+    return matrix
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())

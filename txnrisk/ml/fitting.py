@@ -1,4 +1,4 @@
-"""Fitting the two classifiers with MLlib."""
+"""Fitting the two classifiers, and taking over trees that MLlib has fitted."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import is_fraud
+from txnrisk.ml.boosting import Boosting, boost
 from txnrisk.ml.classes import ClassCounts, class_weight
 from txnrisk.ml.trees import Node, TreeModel
 from txnrisk.workspace import checkpoint, scratch_folder
@@ -23,21 +23,6 @@ from txnrisk.workspace import checkpoint, scratch_folder
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 1_000_000
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees for log loss; the defaults are those of the main classifier."""
-
-    trees: int = 200
-    depth: int = 4
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    column_share: float = 0.8
-    bins: int = 64
-    min_leaf_rows: int = 1
-    seed: int = DEFAULT_SEED
-
-
 # The defaults of class-weighted fits: few trees with large steps. Every tree sees every row, so that covers are
 # true row counts.
 QUICK_BOOSTING = Boosting(trees=12, learning_rate=0.2, row_share=1.0, column_share=1.0, min_leaf_rows=20)
@@ -95,18 +80,7 @@ def fit_boosted(
     counts = counts or ClassCounts.of(rows)
     if not counts.has_both:
         return TreeModel(tuple(columns), (), _prior_margin(counts))
-    fitted = GBTClassifier(
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-        weightCol="weight",
-    ).fit(_examples(rows, counts, len(columns), fraud_weight))
-    return TreeModel(tuple(columns), export_trees(rows.sparkSession, fitted))
+    return TreeModel(tuple(columns), boost(rows, counts.total, settings, fraud_weight))
 
 
 def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> tuple[Node, ...]:

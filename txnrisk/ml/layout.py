@@ -14,6 +14,8 @@ from txnrisk.sources.tables import small_table
 # More levels than this setting allows mean that a column holds free text, which indicators cannot encode.
 MAX_LEVELS_SETTING = "spark.txnrisk.maxLevels"
 MAX_LEVELS = 10_000
+# The columns that inputs are made from. They are far cheaper to store and to read than the vectors.
+SOURCES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
 _LAYOUT_SCHEMA = schema_of(column_no=INT, column_name=TEXT, source_column=TEXT, level_name=TEXT)
 

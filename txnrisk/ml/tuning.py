@@ -45,8 +45,9 @@ class CrossValidation:
 
     def __init__(self, features: DataFrame, folds: int, settings: Boosting):
         self._settings, self._columns = settings, layout.fit_columns(features)
-        dealt = with_customer_folds(features, folds, settings.seed).withColumn("features", layout.encode(self._columns))
-        self._rows = materialize(dealt.select("txn_id", "fold_no", "is_fraud", "features"))
+        dealt = with_customer_folds(features, folds, settings.seed)
+        stored = materialize(dealt.select("txn_id", "fold_no", "is_fraud", *layout.SOURCES))
+        self._rows = stored.select("txn_id", "fold_no", "is_fraud", layout.encode(self._columns).alias("features"))
         counted = self._rows.groupBy("fold_no").agg(F.count_if(is_fraud()), F.count_if(~is_fraud())).collect()
         self._counts = dict.fromkeys(range(1, folds + 1), ClassCounts(0, 0))
         self._counts |= {fold: ClassCounts(frauds, legits) for fold, frauds, legits in counted}
