@@ -50,3 +50,8 @@ def test_tasks_and_checkpoints_change_no_tree_and_leave_nothing_cached(spark, ta
 def test_missing_inputs_are_refused(spark):
     with pytest.raises(ValueError, match="NaN"):
         fit_boosted(vectors(spark, [[0.0], [None], [1.0]], frauds=1), ["a"])
+
+
+def test_rows_outside_a_sample_need_no_vector(spark):
+    rows = spark.range(1000).selectExpr("id AS synthetic_no", "array(double(raise_error('computed'))) AS features")
+    assert 400 < rows.where(boosting.row_draws(rows, 42) > 0).count() < 600
