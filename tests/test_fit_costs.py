@@ -7,6 +7,7 @@ from txnrisk.plans import training
 
 TREE_JOBS = [
     training.train_save_and_serve,
+    training.feature_ablation,
 ]
 
 
