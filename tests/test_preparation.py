@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, connect, rows_of, vectors
 from txnrisk.ml import layout
 from txnrisk.ml.cells import Cells
 from txnrisk.ml.classes import ClassCounts
+from txnrisk.ml.geometry import any_within
 from txnrisk.ml.neighbours import nearest_neighbours
 from txnrisk.ml.scaling import Scaler
 from txnrisk.ml.smote import oversample, synthetic_frauds
@@ -162,3 +163,11 @@ def test_split_and_oversampling_jobs_on_awkward_tables(spark, awkward_dir, tmp_p
 @pytest.mark.parametrize("frauds", [1, 7], ids=["a lone fraud", "frauds in the majority"])
 def test_nothing_is_added_where_oversampling_does_not_apply(spark, frauds):
     assert oversample(vectors(spark, np.eye(10), frauds)).count() == 10
+
+
+def test_only_visits_that_can_find_nothing_are_skipped():
+    draw = np.random.default_rng(6)
+    seekers, residents = draw.normal(1e3, 1, (300, 8)), draw.normal(1e3, 1, (200, 8))
+    nearest = np.linalg.norm(seekers[:, None] - residents, axis=2).min(axis=1)
+    assert any_within(seekers, nearest, residents).all()
+    assert not any_within(seekers, 0.999 * nearest, residents).any()
