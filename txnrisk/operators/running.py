@@ -79,7 +79,7 @@ def with_running(rows: DataFrame, slicing: Slicing, heavy: DataFrame | None = No
     """
     sliced = slicing.assign(rows)
     place = [*slicing.keys, SLICE]
-    windowed = sliced.withColumns({name: m.inside_slice(slicing) for name, m in measures.items()})
+    windowed = slicing.spread(sliced).withColumns({name: m.inside_slice(slicing) for name, m in measures.items()})
     if not slicing.cuts:
         return windowed.withColumns({name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()})
 

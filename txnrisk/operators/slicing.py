@@ -8,6 +8,7 @@ they only decide where rows are processed: any cuts give the same results.
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -32,6 +33,9 @@ _SLICES_PER_TASK = 16
 # Bounds the number of cuts, and so the size of everything that is collected or broadcast for them.
 _MAX_SLICES = 32_768
 _SAMPLED_ROWS_PER_SLICE = 24
+# A task holds its rows once for each order that its windows need, at many times their shuffled size.
+TASK_ROWS_SETTING = "spark.txnrisk.windowTaskRows"
+_DEFAULT_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,18 +44,20 @@ class Slicing:
 
     Order columns hold integers, doubles, text or times. ``cuts`` maps the hashes of the heavy keys, in
     ascending order, to the order values at which a new slice starts. Without keys, the whole table is
-    one heavy key.
+    one heavy key. It takes so many ``tasks`` to give each a bounded number of rows.
     """
 
     key_type: StructType
     order_type: StructType
     cuts: Mapping[int, Sequence[tuple]]
+    tasks: int = 1
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Find cuts from a count and a bounded sample of ``rows``, which should be cheap to read."""
         spark, total = rows.sparkSession, rows.count()
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+        tasks = math.ceil(total / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+        slices = min(_SLICES_PER_TASK * max(shuffle_partitions(spark), tasks), _MAX_SLICES)
         slice_rows = max(total / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))))
         key_type, cuts = rows.select(*keys).schema, defaultdict(list)
         if total > slice_rows:
@@ -61,7 +67,7 @@ class Slicing:
             place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
             for key, *cut, _ in sample.withColumn("_place", place).where(F.col("_place") % stride == 0).collect():
                 cuts[key].append(tuple(cut))
-        return cls(key_type, rows.select(*order).schema, dict(sorted(cuts.items())))
+        return cls(key_type, rows.select(*order).schema, dict(sorted(cuts.items())), tasks)
 
     @property
     def keys(self) -> list[str]:
@@ -105,6 +111,13 @@ class Slicing:
         number = F.when(F.isnotnull("_key_no"), count_leading(max(map(len, in_order)), is_passed) + 1)
         return self._with_key_no(rows).withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_key_no")
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal the slices to ``tasks`` tasks, unless Spark would use as many by itself."""
+        spark = sliced.sparkSession
+        if self.tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+            return sliced
+        return sliced.repartition(self.tasks, *self.keys, SLICE)
+
     def join(self, sliced: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have their slice to a table with one row per key, and drop the slice.
 
