@@ -33,6 +33,7 @@ class FeatureTable:
             key=["txn_id"],
             partition_by=["txn_month"],
             sort_by=["customer_id", "txn_ts"],
+            wide=True,
         )
         self._sources = CommitLog(spark, f"{folder}/transaction_features/sources")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from txnrisk.operators.joins import fits_broadcast
 from txnrisk.schemas import LONG, schema_of
 from txnrisk.sources import files
 from txnrisk.sources.commits import CommitLog
@@ -23,6 +24,8 @@ from txnrisk.sources.tables import small_table
 # In alphabetical order, so that of one version the folder that covers most comes first in the log.
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 _CLUSTERED_PAGES = {"parquet.page.row.count.limit": 1000}
+# The outdated rows of a wide table up to this size are broadcast, as one bit per row.
+_MAX_MASKED_BYTES = 32 * 2**30
 _CHANGE_COLUMNS = schema_of(_version=LONG, _removed=BooleanType())
 
 
@@ -33,7 +36,8 @@ class VersionedTable:
     Of the rows written for a key, the one with the highest ``newest_by`` values counts, and among
     equals the last one written. Snapshots are split into folders by ``partition_by``, and every file
     is ordered by ``sort_by``. A ``clustered`` table also orders a snapshot's rows across files and keeps its
-    pages small, so that a filter on those columns reads little else.
+    pages small, so that a filter on those columns reads little else. Reading a ``wide`` table shuffles only
+    its keys, however many of them have changed.
 
     A read opens fewer than ``compact_after`` folders of changes. At that number they are merged into one, or
     into a new snapshot if they have grown to a quarter of the last, which keeps rewriting in proportion.
@@ -48,6 +52,7 @@ class VersionedTable:
     sort_by: Sequence[str] = ()
     clustered: bool = False
     compact_after: int = 30
+    wide: bool = False
 
     @property
     def _log(self) -> CommitLog:
@@ -69,6 +74,9 @@ class VersionedTable:
             return stored.select(*columns)
 
         candidates = changes = self._scan_changes(later)
+        if self.wide and not self.newest_by and not fits_broadcast(changes):
+            if sum(files.size(self.spark, folder) for folder in (snapshot, *later)) <= _MAX_MASKED_BYTES:
+                return self._without_outdated(stored, changes, len(later) > 1)
         if self.newest_by:
             contested = stored.join(changes, key, "left_semi").withColumn("_removed", F.lit(False))
             candidates = changes.unionByName(contested, allowMissingColumns=True)
@@ -132,6 +140,33 @@ class VersionedTable:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.newest_by, "_version"])))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def _without_outdated(self, stored: DataFrame, changes: DataFrame, changes_overlap: bool) -> DataFrame:
+        """Find the places of outdated rows from the keys alone, and skip those places while scanning the files."""
+        position = F.col("_metadata.row_index")
+        place = {
+            "_file": F.xxhash64("_metadata.file_path"),
+            "_run": F.shiftright(position, 12),
+            "_word": (F.shiftright(position, 6) % 64).cast("int"),
+            "_bit": (position % 64).cast("int"),
+        }
+        stored, changes = stored.withColumns(place).withColumn("_removed", F.lit(False)), changes.withColumns(place)
+        rows = stored.unionByName(changes, allowMissingColumns=True)
+        newer = F.max("_version").over(
+            Window.partitionBy(*self.key)
+            .orderBy(F.desc("_version"), *place)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.key))
+        can_give_way = F.when(F.isnull("_version"), has_key).otherwise(changes_overlap)
+        outdated = rows.withColumn("_newer", newer).where(F.isnotnull("_newer") & can_give_way)
+        words = outdated.groupBy("_file", "_run", "_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+        runs = words.groupBy("_file", "_run").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))))
+        mask = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda word: F.try_element_at("_mask", word))
+        masks = runs.toDF("_file", "_run", "_mask").withColumn("_mask", mask)
+        is_outdated = F.getbit(F.get("_mask", "_word"), "_bit").eqNullSafe(1)
+        marked = rows.where(~F.col("_removed")).join(F.broadcast(masks), ["_file", "_run"], "left")
+        return marked.where(~is_outdated).select(*self.schema.names)
+
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
 
