@@ -10,7 +10,7 @@ from txnrisk.functions.numbers import cents, rounded_quotient
 from txnrisk.operators.history import MICROS, fit_timeline, mean_amount, with_activity, with_micros
 from txnrisk.operators.joins import lookup
 from txnrisk.schemas import FEATURES
-from txnrisk.workspace import materialize
+from txnrisk.workspace import is_materialized, materialize
 
 
 def with_merchant_category(payments: DataFrame, merchants: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def features_since(history: DataFrame, customers: DataFrame, merchants: DataFram
 
     They equal those of ``build_features`` over the whole table, provided every merchant is known.
     """
-    rows = materialize(history)
+    rows = history if is_materialized(history) else materialize(history)
     slicing = fit_timeline(rows, ["customer_id"], ["txn_id"])
     measured = with_activity(rows, slicing, F.col("_cents"), F.col("_count"))
     wanted = slicing.join(measured.where(F.col(MICROS) >= F.col("since_micros")), customers)

@@ -80,6 +80,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
         return _stored(rows, path, spark)
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a scratch table just as ``materialize`` or ``distill`` returned it."""
+    return rows in _folders
+
+
 def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
     with scratch_folder(spark) as path, scratch_scope(spark):
