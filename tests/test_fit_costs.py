@@ -8,6 +8,7 @@ from txnrisk.plans import training
 TREE_JOBS = [
     training.train_save_and_serve,
     training.feature_ablation,
+    training.class_weighted_trees,
 ]
 
 
