@@ -9,6 +9,7 @@ TREE_JOBS = [
     training.train_save_and_serve,
     training.feature_ablation,
     training.class_weighted_trees,
+    training.out_of_time_backtest,
 ]
 
 
