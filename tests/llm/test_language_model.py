@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -105,3 +106,14 @@ def test_job_matches_sql_and_beats_the_base_on_held_out_documents(spark, trainin
     database.register("folds", pa.table({"doc_id": ids, "held_out": held_out}))
     assert_same_rows(rows_of(result.drop("score")), database.sql(UNIGRAM_SCORES).fetchall())
     assert result.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1
+
+
+def test_training_holds_few_copies_of_the_weights_outside_the_tasks(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('one two three ', id) AS text")
+    tracemalloc.start()
+    try:
+        model = fit_language_model(docs, batches=2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.maxent.weights.any() and peak < 4 * model.maxent.weights.nbytes

@@ -23,7 +23,7 @@ from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, history_
 from txnrisk.llm.kernels.ragged import from_lists, runs, to_lists, to_structs
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
-from txnrisk.workspace import distill, materialize, shuffle_partitions
+from txnrisk.workspace import distill, materialize, release, shuffle_partitions
 
 _PORTIONS_COUNTED_TOGETHER = 8
 # A task hands in two numbers per weight, so it should have read far more tokens than that takes.
@@ -88,9 +88,9 @@ def fit_language_model(
     for step in range(epochs * batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
         with _training_step(docs.sparkSession, maxent) as current:
-            observed, expected = _statistics(batch.select(text_bytes(docs)), current, unlisted, tasks)
-        change = _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)
-        maxent = replace(maxent, weights=maxent.weights + change)
+            changes = materialize(_changes(batch.select(text_bytes(docs)), current, unlisted, tasks))
+        _apply(changes, maxent.weights)
+        release(changes)
     return LanguageModel(maxent, counts, total, int(distinct.sum()))
 
 
@@ -176,14 +176,14 @@ def _training_step(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[],
         shared.destroy()
 
 
-def _statistics(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataFrame | None, tasks: int) -> np.ndarray:
-    """The observed and expected counts of each weight's event in all texts. Their difference is the gradient.
+def _changes(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataFrame | None, tasks: int) -> DataFrame:
+    """The step of each ``part`` of the weights, from the observed and expected counts of their events in all texts.
 
     ``unlisted`` has the counts of the tokens that are not among the model's, if there are any.
     """
 
     def in_parts(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return _as_rows(dict(enumerate(np.array_split(totals.ravel(), _PARTS))))
+        return _as_rows(dict(enumerate(np.array_split(totals, _PARTS, axis=1))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maxent = current()
@@ -216,20 +216,24 @@ def _statistics(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataF
         rare = _looked_up(texts.coalesce(tasks).mapInArrow(list_rare, "token long, context array<int>"), unlisted)
         rare = rare.select("token", "count", "tie", "context").coalesce(tasks)
         measured = measured.union(rare.mapInArrow(measure_rare, schema))
-    summed = measured.repartition("part").mapInArrow(_add_parts, schema)
-    statistics = np.zeros((2, *current().weights.shape), np.float32)
-    parts = np.array_split(statistics.ravel(), _PARTS)
-    for part, sums in summed.collect():
-        parts[part][:] = np.frombuffer(sums, np.float32)
-    return statistics
+    return measured.repartition("part").mapInArrow(_step_parts, schema)
 
 
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply(changes: DataFrame, weights: np.ndarray) -> None:
+    """Add the changes in place, a few parts at a time, so that no second array of that size is held."""
+    parts = np.array_split(weights.ravel(), _PARTS)
+    for part, change in changes.toLocalIterator():
+        parts[part] += np.frombuffer(change, np.float32)
+
+
+def _step_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for part, sums in zip(batch["part"].to_pylist(), batch["sums"]):
             totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
-    return _as_rows(totals)
+    for part, sums in totals.items():
+        observed, expected = sums.astype(np.float32).reshape(2, -1)
+        yield from _as_rows({part: _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)})
 
 
 def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
