@@ -59,3 +59,14 @@ def test_many_copies_yield_the_smallest_ids(spark):
     vectors = embeddings(spark, [(number, [0.1, 0.7, 0.3]) for number in range(500)])
     found = nearest_by_inner_product(vectors, vectors.where("vec_id = 1"), 3, block_rows=100)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 3]
+
+
+@pytest.mark.parametrize("count", [255, 256, 700])
+def test_collisions_from_ranks_equal_those_from_distances(count):
+    points = np.random.default_rng(3).standard_normal((count, 8))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    projected = np.random.default_rng(1).standard_normal((48, 9))[:, :-1] @ points.T
+    index = CollisionIndex(np.arange(count), points, 48, 0.05, 1)
+    for radius in (0.25, 1.0, np.inf):
+        expected = (np.abs(projected - projected[:, :1]) < radius).sum(axis=0)
+        assert index.collisions(projected[:, 0], radius).tolist() == expected.tolist()

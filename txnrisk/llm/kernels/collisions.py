@@ -13,6 +13,8 @@ import numpy as np
 from txnrisk.ml.batches import ship_with_tasks
 
 _FIRST_RADIUS = 0.25
+# So few vectors stay in a processor's cache between being gathered and being scored.
+_VERIFIED_AT_ONCE = 256
 # The chance that a Gaussian projection puts a point within its own distance of the query.
 _COLLISION_CHANCE = math.erf(math.sqrt(0.5))
 
@@ -43,7 +45,9 @@ class CollisionIndex:
         self._extent = np.linalg.norm(self._directions, axis=1).max() + 1
         self._shifts = 4 * self._extent * np.arange(projections)
         self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks, order, np.arange(len(ids)), axis=1)
+        self._offsets, self._inside = np.empty_like(self._ranks), np.empty(order.shape, bool)
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and exact scores of the ``k`` best vectors found, and how many vectors were verified.
@@ -52,29 +56,34 @@ class CollisionIndex:
         """
         norm = np.hypot.reduce(query, initial=0)
         centres = self._directions[:, :-1] @ (query / norm)
-        low = high = self._places(centres)
-        collisions, waiting = np.zeros(len(self._ids), np.int64), self._ids != own_id
+        waiting = self._ids != own_id
         ids, scores, verified, radius = self._ids[:0], np.zeros(0), 0, _FIRST_RADIUS
         while waiting.any():
-            lower, higher = self._places(centres - radius), self._places(centres + radius)
-            gained = zip(lower.tolist() + high.tolist(), low.tolist() + higher.tolist())
-            entered = np.concatenate([self._rows[start:end] for start, end in gained])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            low, high = lower, higher
-
-            due = np.flatnonzero(waiting & (collisions >= self._needed))
+            due = np.flatnonzero(waiting & (self.collisions(centres, radius) >= self._needed))
             waiting[due], verified = False, verified + len(due)
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            exact = np.einsum("ij,j->i", self._vectors.take(due, axis=0), query)
-            ids, scores = _best(np.append(ids, self._ids[due]), np.append(scores, exact), k)
+            exact = [
+                np.einsum("ij,j->i", self._vectors.take(due[start : start + _VERIFIED_AT_ONCE], axis=0), query)
+                for start in range(0, len(due), _VERIFIED_AT_ONCE)
+            ]
+            ids, scores = _best(np.append(ids, self._ids[due]), np.concatenate([scores, *exact]), k)
             reach = math.sqrt(max(2 - 2 * scores[-1] / norm / self._scale, 0)) if len(ids) == k else math.inf
             if reach <= radius:
                 break
             radius = min(2 * radius, reach)
         return ids, scores, verified
 
+    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For each vector, the number of projections that put it within ``radius`` of their centre."""
+        low, high = self._places(centres - radius), self._places(centres + radius)
+        # Ranks are unsigned, so those below a window wrap around to above its width.
+        inside = np.less(np.subtract(self._ranks, low, out=self._offsets), high - low, out=self._inside)
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
     def _places(self, values: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._values, values.clip(-self._extent, self._extent) + self._shifts)
+        """A column with the rank of each projection's value."""
+        places = np.searchsorted(self._values, values.clip(-self._extent, self._extent) + self._shifts)
+        return (places - len(self._ids) * np.arange(len(values))).astype(self._ranks.dtype)[:, None]
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
