@@ -2,7 +2,7 @@
 
 import pytest
 
-from txnrisk.ml import boosting
+from txnrisk.ml import boosting, newton
 from txnrisk.plans import training
 
 TREE_JOBS = [
@@ -29,3 +29,10 @@ def test_a_training_row_is_kept_in_a_few_dozen_bytes(spark, sample_dir, output,
     monkeypatch.setattr(boosting, "kept", weighed)
     job(spark, sample_dir, output, trees=1)
     assert 0 < max(row_bytes) <= 64
+
+
+def test_the_coefficients_converge_in_few_passes(spark, sample_dir, output, monkeypatch):
+    passes, added_up = [], newton.added_up
+    monkeypatch.setattr(newton, "added_up", lambda *arguments: passes.append(1) or added_up(*arguments))
+    assert not training.logistic_coefficients(spark, sample_dir, output).isEmpty()
+    assert 0 < len(passes) <= 20
