@@ -1,8 +1,10 @@
 """What the training jobs keep on the executors, and how often they read it."""
 
+import numpy as np
 import pytest
 
-from txnrisk.ml import boosting, newton
+from txnrisk.ml import boosting, histograms, newton
+from txnrisk.operators import requests
 from txnrisk.plans import training
 
 TREE_JOBS = [
@@ -36,3 +38,18 @@ def test_the_coefficients_converge_in_few_passes(spark, sample_dir, output, monk
     monkeypatch.setattr(newton, "added_up", lambda *arguments: passes.append(1) or added_up(*arguments))
     assert not training.logistic_coefficients(spark, sample_dir, output).isEmpty()
     assert 0 < len(passes) <= 20
+
+
+def test_blocks_stay_under_a_megabyte_and_hold_every_row():
+    piece = bytes(14 * 2 * 10_000), bytes(10_000), bytes(4 * 10_000)
+    blocks = list(histograms.as_blocks(np.uint16, [piece] * 13))
+    assert sum(len(block[1]) for block in blocks) == 130_000
+    assert max(sum(part.nbytes for part in block) for block in blocks) < 2**20
+
+
+def test_requests_are_parsed_once_for_the_fitted_and_the_loaded_model(spark, sample_dir, output, monkeypatch):
+    calls, parse = [], requests.parse
+    monkeypatch.setattr(requests, "parse", lambda raw: calls.append(1) or parse(raw))
+    answers = training.train_save_and_serve(spark, sample_dir, output, trees=1)
+    assert len(calls) == 1 and not answers.isEmpty()
+    assert not any("scoring_requests" in path for path in answers.inputFiles())
