@@ -6,6 +6,7 @@ import pytest
 from txnrisk.ml import boosting, histograms, newton
 from txnrisk.operators import requests
 from txnrisk.plans import training
+from txnrisk.sources.tables import Tables
 
 TREE_JOBS = [
     training.train_save_and_serve,
@@ -53,3 +54,16 @@ def test_requests_are_parsed_once_for_the_fitted_and_the_loaded_model(spark, sam
     answers = training.train_save_and_serve(spark, sample_dir, output, trees=1)
     assert len(calls) == 1 and not answers.isEmpty()
     assert not any("scoring_requests" in path for path in answers.inputFiles())
+
+
+def test_both_feature_sets_are_scored_in_one_scan(spark, sample_dir, output, monkeypatch):
+    plans, store = {}, Tables.store
+
+    def recorded(tables, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return store(tables, name, rows)
+
+    monkeypatch.setattr(Tables, "store", recorded)
+    sizes = dict(training.feature_ablation(spark, sample_dir, output, trees=1).groupBy("feature_set").count().collect())
+    assert sizes["raw"] == sizes["engineered"] > 0
+    assert plans["ablation_scores"].count("FileScan") == 1

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType
 
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import DEFAULT_THRESHOLD, is_fraud, predicts_fraud
+from txnrisk.functions.numbers import sigmoid
 from txnrisk.ml import layout
 from txnrisk.ml.classes import ClassCounts
 from txnrisk.ml.fitting import QUICK_BOOSTING, Boosting, LinearModel, fit_boosted, fit_logistic
@@ -107,9 +108,23 @@ class Experiment:
         balanced = oversample(self.training, settings.seed, whole_indicators, self.counts)
         return fit_boosted(balanced, self.columns, settings, counts=self.counts.oversampled)
 
-    def weighted_trees(self, settings: Boosting = QUICK_BOOSTING) -> TreeModel:
-        """Trees for which both classes weigh the same; no neighbours are searched and no rows added."""
-        return fit_boosted(self.training, self.columns, settings, self.counts.fraud_weight, self.counts)
+    def weighted_trees(self, settings: Boosting = QUICK_BOOSTING, counts: ClassCounts | None = None) -> TreeModel:
+        """Trees for which both classes weigh the same; no neighbours are searched and no rows added.
+
+        A caller that knows the training side's class ``counts`` saves a pass by giving them.
+        """
+        counts = counts or self.counts
+        return fit_boosted(self.training, self.columns, settings, counts.fraud_weight, counts)
+
+    def scores(self, models: Mapping[str, TreeModel], column: str) -> DataFrame:
+        """Each test row's probability by each model, whose name stands in ``column``, from one scan of the table."""
+        margins = {f"margin_{no}": each.margin(layout.encode(each.columns)) for no, each in enumerate(models.values())}
+        named = [
+            F.struct(F.lit(name).alias(column), sigmoid(F.col(margin)).alias("fraud_probability"))
+            for name, margin in zip(models, margins)
+        ]
+        scored = self.table.where(~is_training()).withColumns(margins)
+        return scored.select("txn_id", "is_fraud", F.inline(F.array(*named)))
 
     def assess(self, model: TreeModel) -> Assessment:
         """Judge any tree model, whatever its columns, on the test side."""

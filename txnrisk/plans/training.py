@@ -17,7 +17,7 @@ from txnrisk.ml.classes import ClassCounts, balance_report
 from txnrisk.ml.fitting import QUICK_BOOSTING, Boosting, fit_logistic
 from txnrisk.ml.scoring import with_probability
 from txnrisk.ml.split import DEFAULT_HOLDOUT_FROM
-from txnrisk.ml.training import Assessment, Experiment, as_scores, compare_variants, monthly_backtest, stack
+from txnrisk.ml.training import Assessment, Experiment, as_scores, compare_variants, monthly_backtest
 from txnrisk.ml.tuning import CrossValidation, depth_report
 from txnrisk.operators import metrics
 from txnrisk.parallel import concurrently
@@ -167,13 +167,10 @@ def feature_ablation(
     run = Run(spark, data_dir, output_dir)
     engineered = Experiment.by_time(run.stored_features(), holdout_from)
     raw = engineered.with_columns(["amount", *engineered.columns[len(NUMERIC_FEATURES) :]])
-    fits = [partial(each.weighted_trees, replace(QUICK_BOOSTING, trees=trees)) for each in (raw, engineered)]
-    raw_model, engineered_model = concurrently(spark, fits)
-    scored = {
-        "raw": with_probability(_judged_rows(raw), raw_model),
-        "engineered": with_probability(_judged_rows(engineered), engineered_model),
-    }
-    predictions = stack(scored, "feature_set").select("txn_id", "feature_set", "is_fraud", "fraud_probability")
+    settings, counts = replace(QUICK_BOOSTING, trees=trees), engineered.counts
+    models = concurrently(spark, [partial(each.weighted_trees, settings, counts) for each in (raw, engineered)])
+    scored = engineered.scores(dict(zip(("raw", "engineered"), models)), "feature_set")
+    predictions = scored.where(F.lit(counts.has_both)).select("txn_id", "feature_set", "is_fraud", "fraud_probability")
     predictions = run.outputs.store("ablation_scores", predictions)
     curves = metrics.score_curve(as_scores(predictions, "feature_set"), ["feature_set"])
     run.outputs.store("ablation_report", metrics.roc_area(curves, ["feature_set"]))
