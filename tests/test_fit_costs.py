@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.ml import boosting, histograms, newton
+from txnrisk.ml.binning import Binning
 from txnrisk.operators import requests
 from txnrisk.plans import training
 from txnrisk.sources.tables import Tables
@@ -67,3 +69,16 @@ def test_both_feature_sets_are_scored_in_one_scan(spark, sample_dir, output, mon
     sizes = dict(training.feature_ablation(spark, sample_dir, output, trees=1).groupBy("feature_set").count().collect())
     assert sizes["raw"] == sizes["engineered"] > 0
     assert plans["ablation_scores"].count("FileScan") == 1
+
+
+def test_weighted_trees_measure_no_scaler(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr(F, "stddev_pop", lambda _: pytest.fail("Trees take unscaled inputs"))
+    assert not training.class_weighted_trees(spark, sample_dir, output, trees=1).isEmpty()
+
+
+@pytest.mark.parametrize("bins", [2, 64, 300])
+def test_a_value_gets_the_bin_that_a_binary_search_finds(bins):
+    sample = np.random.default_rng(3).normal(size=(2000, 1))
+    binning = Binning.fit(sample, np.ones(len(sample)), bins)
+    values = np.concatenate([sample[:, 0], binning.bounds[0]])
+    assert (binning.encode(values[:, None])[0] == np.searchsorted(binning.bounds[0], values)).all()

@@ -12,6 +12,8 @@ from txnrisk.ml.batches import ship_with_tasks
 
 # Inputs that share a code are counted in one step, in a table that is small enough for a processor's cache.
 _CODE_BITS = 12
+# Comparing a value with this many bounds takes no longer than a binary search, whose branches are unpredictable.
+_MAX_COMPARED_BOUNDS = 64
 
 
 class Field(NamedTuple):
@@ -53,7 +55,11 @@ class Binning:
         """A row per code and a column per point."""
         codes = np.zeros((len(self.code_bits), len(points)), self.code_type)
         for values, bounds, field in zip(points.T, self.bounds, self.fields, strict=True):
-            codes[field.code] |= np.searchsorted(bounds, values).astype(codes.dtype) << field.shift
+            if len(bounds) <= _MAX_COMPARED_BOUNDS:
+                bins = len(bounds) - (values.copy() <= bounds[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            else:
+                bins = np.searchsorted(bounds, values)
+            codes[field.code] |= bins.astype(codes.dtype) << field.shift
         return codes
 
     def test(self, feature: int, last_bin: int) -> tuple[int, int, int]:

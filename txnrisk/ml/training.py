@@ -82,17 +82,13 @@ class Experiment:
         return self.rows.where(~is_training())
 
     @cached_property
-    def _statistics(self) -> tuple:
-        return tuple(self.training.agg(F.count_if(is_fraud()), F.count_if(~is_fraud()), *Scaler.statistics()).first())
-
-    @property
     def counts(self) -> ClassCounts:
         """The classes of the training side."""
-        return ClassCounts(*self._statistics[:2])
+        return ClassCounts.of(self.training)
 
-    @property
+    @cached_property
     def scaler(self) -> Scaler:
-        return Scaler.from_statistics(self._statistics[2:])
+        return Scaler.fit(self.training)
 
     @property
     def scaled_training(self) -> DataFrame:

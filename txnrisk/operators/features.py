@@ -60,11 +60,12 @@ def describe_payments(payments: DataFrame, *keep: str) -> DataFrame:
     has_history = F.col("prior_count") > 0
     with_baseline = with_calendar(payments).withColumns(
         {
+            "_own_cents": cents("amount"),
             "_baseline_count": F.when(has_history, F.col("prior_count")).otherwise(1),
             "_baseline_cents": F.when(has_history, F.col("prior_total")).otherwise(cents("avg_spend")),
         }
     )
-    ratio = rounded_quotient(cents("amount"), F.col("_baseline_cents"), places=2, factor=F.col("_baseline_count"))
+    ratio = rounded_quotient(F.col("_own_cents"), F.col("_baseline_cents"), places=2, factor=F.col("_baseline_count"))
     return with_baseline.withColumns(
         {
             "is_away_from_home_city": behaviour.differs("city", "home_city"),
