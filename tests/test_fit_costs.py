@@ -1,5 +1,7 @@
 """What the training jobs keep on the executors, and how often they read it."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +84,9 @@ def test_a_value_gets_the_bin_that_a_binary_search_finds(bins):
     binning = Binning.fit(sample, np.ones(len(sample)), bins)
     values = np.concatenate([sample[:, 0], binning.bounds[0]])
     assert (binning.encode(values[:, None])[0] == np.searchsorted(binning.bounds[0], values)).all()
+
+
+def test_a_backtest_scores_each_month_from_its_own_folder(spark, sample_dir, output):
+    scores = training.out_of_time_backtest(spark, sample_dir, output, trees=1)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"PartitionFilters: \[[^]]*txn_month#\d+ = ([-\d]+)", plan) == ["2025-02-01", "2025-03-01"]

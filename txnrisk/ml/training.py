@@ -159,15 +159,23 @@ def compare_variants(linear: DataFrame, boosted: DataFrame) -> tuple[DataFrame,
     return materialize(stack(variants, "model_variant")), boosted_fit.threshold
 
 
-def monthly_backtest(features: DataFrame, settings: Boosting = QUICK_BOOSTING) -> DataFrame:
-    """Score each calendar month with class-weighted trees fitted on the months before it."""
+def monthly_backtest(
+    features: DataFrame, settings: Boosting = QUICK_BOOSTING, month_column: str | None = None
+) -> DataFrame:
+    """Score each calendar month with class-weighted trees fitted on the months before it.
+
+    If the table is partitioned by a ``month_column`` of first days, each step reads only the months that it needs.
+    """
     columns = layout.fit_columns(features)
-    month = F.trunc("txn_ts", "month")
+    month = F.col(month_column) if month_column else F.trunc("txn_ts", "month")
     months = features.groupBy(month).agg(F.count_if(is_fraud()), F.count_if(~is_fraud())).collect()
 
     def score_month(first_day: date, earlier: ClassCounts) -> DataFrame:
-        experiment = Experiment(split_by_time(features, first_day), columns)
-        scored = with_probability(experiment.test.where(month == first_day), experiment.weighted_trees(settings))
+        past, present = (
+            Experiment(split_by_time(features.where(chosen), first_day), columns)
+            for chosen in (month < first_day, month == first_day)
+        )
+        scored = with_probability(present.test, past.weighted_trees(settings, earlier))
         context = {"test_month": first_day, "n_train": earlier.total, "n_train_fraud": earlier.fraud}
         scored = scored.withColumns({name: F.lit(value) for name, value in context.items()})
         return scored.select(*_BACKTEST_SCHEMA.names)

@@ -181,7 +181,9 @@ def out_of_time_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = QUICK_BOOSTING.trees
 ) -> DataFrame:
     """Replay monthly retraining: score each month with a model that has seen only earlier months."""
-    return monthly_backtest(Run(spark, data_dir, output_dir).stored_features(), replace(QUICK_BOOSTING, trees=trees))
+    run = Run(spark, data_dir, output_dir)
+    run.stored_features()
+    return monthly_backtest(run.feature_table.read_with_month(), replace(QUICK_BOOSTING, trees=trees), "txn_month")
 
 
 def cross_validated_tuning(

@@ -48,6 +48,10 @@ class FeatureTable:
     def read(self) -> DataFrame:
         return self.storage.read().drop("txn_month")
 
+    def read_with_month(self) -> DataFrame:
+        """The rows with ``txn_month``, their month's first day. A filter on it skips the other months' folders."""
+        return self.storage.read()
+
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``."""
         months = self.storage.read().where(F.col("txn_month").between(first.replace(day=1), last))
