@@ -28,3 +28,11 @@ def test_wide_models_reach_the_same_minimum(spark, monkeypatch):
     narrow = fitting.fit_logistic(table, "abc")
     monkeypatch.setattr(fitting, "_MAX_NEWTON_INPUTS", 2)
     assert fitting.fit_logistic(table, "abc").coefficients == pytest.approx(narrow.coefficients, abs=1e-3)
+
+
+def test_the_margin_is_one_step_however_many_inputs_there_are(spark):
+    rows = [(0, [1.0] * 100), (1, [None, *[1.0] * 99]), (2, None), (3, [1.0]), (4, [2.0] * 101)]
+    table = spark.createDataFrame(rows, "id int, features array<double>")
+    scored = table.select("id", fitting.LinearModel((0.5,) * 100, 3.0).margin("features").alias("margin"))
+    assert dict(scored.collect()) == {0: 53.0, 1: None, 2: None, 3: None, 4: 103.0}
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("features") < 10

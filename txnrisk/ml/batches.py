@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -38,4 +41,31 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def weighted_sum(vectors: Column | str, weights: Sequence[float], start: float) -> Column:
+    """``start`` plus each entry of a vector times its weight; null if an entry is missing.
+
+    It works on whole batches, since one expression with a term per entry is several times slower.
+    """
+
+    @F.arrow_udf("double")
+    def add_up(batch: pa.Array) -> pa.Array:
+        sizes = batch.value_lengths().fill_null(0).to_numpy()
+        entries, is_null = batch.flatten(), sizes < len(weights)
+        places = (np.cumsum(sizes) - sizes)[~is_null] + np.arange(len(weights))[:, None]
+        terms = entries.to_numpy(zero_copy_only=False).take(places) * np.array(weights)[:, None]
+        sums = np.zeros(len(batch))
+        sums[~is_null] = _balanced_sum([start, *terms])
+        if entries.null_count:
+            is_null[~is_null] = entries.is_null().to_numpy(zero_copy_only=False).take(places).any(axis=0)
+        return pa.array(sums, mask=is_null)
+
+    return add_up(vectors)
+
+
+def _balanced_sum(terms: Sequence) -> np.ndarray:
+    """Added in a fixed order, unlike in a matrix product, so that a row's sum does not depend on its batch."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+
+
 ship_with_tasks(__name__)

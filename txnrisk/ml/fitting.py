@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.labels import is_fraud
+from txnrisk.ml.batches import weighted_sum
 from txnrisk.ml.boosting import Boosting, boost
 from txnrisk.ml.classes import ClassCounts, class_weight
 from txnrisk.ml.newton import minimise_log_loss
@@ -38,8 +39,7 @@ class LinearModel:
 
     def margin(self, features: str) -> Column:
         """The log-odds of fraud for a vector of inputs."""
-        terms = [F.get(features, position) * weight for position, weight in enumerate(self.coefficients)]
-        return _balanced_sum([F.lit(self.intercept), *terms])
+        return weighted_sum(features, self.coefficients, self.intercept)
 
     def objective(self, rows: DataFrame, fraud_weight: float = 1.0) -> float:
         """What ``fit_logistic`` minimises, for this model on these rows."""
@@ -122,12 +122,6 @@ def _examples(rows: DataFrame, counts: ClassCounts, width: int, fraud_weight: fl
     return checkpoint(examples)
 
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """A sum whose expression stays shallow however many terms it has."""
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
-
-
 def _prior_margin(counts: ClassCounts) -> float:
     """With a class missing there is nothing to learn but the smoothed fraud rate."""
     return math.log((counts.fraud + 0.5) / (counts.legit + 0.5))
