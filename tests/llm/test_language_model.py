@@ -117,3 +117,18 @@ def test_training_holds_few_copies_of_the_weights_outside_the_tasks(spark):
     finally:
         tracemalloc.stop()
     assert model.maxent.weights.any() and peak < 4 * model.maxent.weights.nbytes
+
+
+def test_rare_tokens_are_listed_once_for_all_steps(spark):
+    texts = [" ".join(f"common{n}" for n in range(800))] * 8 + [f"common1 rare{n} other{n % 9}" for n in range(24)]
+    docs, rows_read = numbered(spark, texts).select("doc_id", "text").coalesce(2), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    looked_up = fit_language_model(docs.mapInArrow(counted, docs.schema), hash_rows=4096, broadcast_tokens=801)
+    # One reading counts the tokens, one lists the rare ones, and each of the four steps takes one.
+    assert len(looked_up.maxent.tokens) == 801 and rows_read.value == 6 * len(texts)
+    assert np.allclose(looked_up.maxent.weights, fit_language_model(docs, hash_rows=4096).maxent.weights, atol=1e-5)

@@ -13,13 +13,15 @@ With all weights at zero, the model is the smoothed unigram model.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-from txnrisk.llm.kernels.ragged import bounds_of, ranges
+from txnrisk.llm.kernels.ragged import bounds_of, owners, ranges, runs, slices
+from txnrisk.llm.kernels.scatter import CACHED_ROWS, CACHED_VALUES, Sums, Tally, add_to_rows, aligned, aligned_zeros
 from txnrisk.llm.kernels.words import GOLDEN, Words, mix
 from txnrisk.ml.batches import ship_with_tasks
 
@@ -30,11 +32,18 @@ END = 0
 
 # How far back each feature looks: the bigram, the trigram and two skips.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
+_FURTHEST = 3
+# The features' numbers, those of tokens before those of cells. Single ones are listed by their distance.
+_SINGLE_TOKENS, _SINGLE_CELLS, _PAIRS = (0, 2, 3), (4, 6, 7), (1, 5)
+# The merged rows grow with the fourth power of the classes. Beyond this size, the hashed rows are read instead.
+_MAX_MERGED_WEIGHTS = 1 << 22
 _ENDING_BYTES = 2
-_BATCH_TOKENS = 2048
 _COUNT_BITS = 54
+_MAX_SCORE = 40
 # A fork's weight stands for two: it raises the right side and lowers the left.
 _FORK_GAIN = 2
+# The odds are those of the right side by smoothed counts, with a minus sign if the path turns left.
+_FORK = np.dtype([("hash", np.uint32), ("odds", np.float32)])
 
 
 def token_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +53,40 @@ def token_keys(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys.view(np.int64), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
+@dataclass(frozen=True)
+class Histories:
+    """The ``keys`` and ``cells`` (from 1) of texts that each follow a few zeros, and the ``places`` of their tokens."""
+
+    keys: np.ndarray
+    cells: np.ndarray
+    places: np.ndarray
+
+    def before(self, chosen: np.ndarray) -> np.ndarray:
+        """For each distance from 1 on, the places that far before the ``chosen`` tokens."""
+        return self.places.take(chosen) - np.arange(1, _FURTHEST + 1)[:, None]
+
+
+@dataclass(frozen=True)
+class Paths:
+    """The ways down to some leaves: ``depths[i]`` of the ``forks``, packed into 64 bits, from ``starts[i]`` on."""
+
+    starts: np.ndarray
+    depths: np.ndarray
+    forks: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Paths:
+        return replace(self, starts=self.starts.take(chosen), depths=self.depths.take(chosen))
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Paths of equal depth, a few at a time, and a row of their forks for each depth."""
+        order = np.argsort(self.depths, kind="stable")
+        for same in np.split(order, runs(self.depths[order])[:-1])[1:]:
+            if depth := int(self.depths[same[0]]):
+                for part in slices(len(same), CACHED_VALUES // depth):
+                    forks = self.forks.take(self.starts.take(same[part]) + np.arange(depth)[:, None])
+                    yield same[part], forks.view(_FORK)
+
+
 @dataclass(frozen=True)
 class TokenTrees:
     """A binary tree for each shared cell, whose every fork halves the smoothed count of the tokens below it.
@@ -74,22 +117,40 @@ class TokenTrees:
         """Each token's leaf. An unseen token has the count and tie 0."""
         return self.bounds[np.searchsorted(self.groups, _group(keys, counts))] + ties
 
-    def forks(self, leaves: np.ndarray) -> Iterator[tuple]:
-        """For each depth: which ``leaves`` lie deeper, their fork's hash, if they lie right, and that side's share."""
-        ends, path = np.unique(leaves, return_inverse=True)
-        roots, deeper = self.bounds[self.roots()], np.arange(len(leaves))
-        cell = np.searchsorted(roots, ends, side="right")
-        low, high = roots[cell - 1], roots[cell]
-        while (forked := high - low > 1).any():
-            going = forked[path]
-            deeper, path = deeper[going], (np.cumsum(forked) - 1)[path[going]]
-            ends, low, high = ends[forked], low[forked], high[forked]
-            before, through = np.interp([low, high], self.bounds, self.masses)
-            middle = np.interp((before + through) / 2, self.masses, self.bounds)
-            middle = np.rint(middle).astype(np.int64).clip(low + 1, high - 1)
-            share, right = (through - np.interp(middle, self.bounds, self.masses)) / (through - before), ends >= middle
-            yield deeper, mix(middle.view(np.uint64)).astype(np.uint32)[path], right[path], share[path]
-            low, high = np.where(right, middle, low), np.where(right, high, middle)
+    def paths(self, leaves: np.ndarray) -> Paths:
+        """The forks above each of the ``leaves``. A leaf of -1 has none."""
+        starts, depths = np.zeros(len(leaves), np.int64), np.zeros(len(leaves), np.uint8)
+        order, forks, start = np.argsort(leaves), [np.empty(0, np.uint64)], 0
+        for part in slices(len(leaves), CACHED_VALUES):
+            chosen = order[part]
+            levels, depth = list(self._levels(leaves[chosen])), np.zeros(len(chosen), np.uint8)
+            for number, (deeper, _) in enumerate(levels):
+                depth[deeper] = number + 1
+            bounds = bounds_of(depth)
+            forks.append(np.empty(bounds[-1], np.uint64))
+            for number, (deeper, level) in enumerate(levels):
+                forks[-1][bounds.take(deeper) + number] = level
+            starts[chosen], depths[chosen], start = start + bounds[:-1], depth, start + bounds[-1]
+        return Paths(starts, depths, np.concatenate(forks))
+
+    def _levels(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth: which of the ascending ``leaves`` lie deeper, and their forks, each worked out only once."""
+        bounds, roots = self.bounds.astype(np.float64), self.roots()
+        # Where two subtrees meet: the next leaf, and the mass and the number of the given leaves before it.
+        edges = np.array([bounds[roots], self.masses[roots], np.searchsorted(leaves, self.bounds[roots])])
+        lower, upper = edges[:, :-1], edges[:, 1:]
+        while len(forked := np.flatnonzero((upper[0] - lower[0] > 1) & (upper[2] > lower[2]))):
+            lower, upper = lower.take(forked, axis=1), upper.take(forked, axis=1)
+            (low, before, first), (high, through, last) = lower, upper
+            middle = np.rint(np.interp((before + through) / 2, self.masses, bounds)).clip(low + 1, high - 1)
+            mass, split = np.interp(middle, bounds, self.masses), np.searchsorted(leaves, middle.astype(np.int64))
+            turns = np.empty((len(forked), 2), _FORK)
+            turns["hash"].T[:] = mix(middle.astype(np.uint64))
+            turns["odds"].T[:] = (through - mass) / (mass - before) * [[-1], [1]]
+            edges = np.array([middle, mass, split])
+            lower, upper = (np.stack(sides, axis=2).reshape(3, -1) for sides in ((lower, edges), (edges, upper)))
+            sizes = (upper[2] - lower[2]).astype(np.int64)
+            yield ranges(lower[2].astype(np.int64), sizes), turns.view(np.uint64).repeat(sizes)
 
 
 @dataclass(frozen=True)
@@ -97,6 +158,7 @@ class MaxEnt:
     """The most frequent ``tokens`` by falling ``counts``, the smoothed count of each cell, and the hashed weights.
 
     ``leaves`` are those of ``tokens`` in the ``trees``, or -1 for a token with a cell of its own.
+    The first prediction derives tables from the weights, so these must not be changed after it.
     """
 
     tokens: pd.Index
@@ -129,87 +191,209 @@ class MaxEnt:
         """Which of the ``places`` are those of listed tokens that share a cell."""
         return np.flatnonzero(places >= self.masses.size - SHARED_CELLS)
 
-    def log10_chances(self, cells: np.ndarray, features: np.ndarray) -> np.ndarray:
+    @cached_property
+    def paths(self) -> Paths:
+        """Those of all ``tokens``."""
+        return self.trees.paths(self.leaves)
+
+    @cached_property
+    def _aligned(self) -> np.ndarray:
+        return aligned(self.weights)
+
+    @cached_property
+    def softmaxes(self) -> Softmaxes:
+        return Softmaxes(self.tokens[: self.masses.size - SHARED_CELLS].to_numpy(), self.masses, self._aligned)
+
+    def log10_chances(self, cells: np.ndarray, features: Histories) -> np.ndarray:
         """Each token's log10 probability, but for its lift and the log10 of its smoothed count, to be added."""
         chances = 1 / self.masses.ravel()[cells]
-        for batch, _, targets, predicted in self._predictions(cells, features):
-            chances[batch] *= predicted[np.arange(len(targets)), targets]
+        for chosen, targets, *active in self.softmaxes.batches(cells, features):
+            slots = np.arange(len(targets)) * len(self.masses) + targets
+            parts = self.softmaxes.odds(*active)
+            shares = [odds.take(slots[part] - part.start * len(self.masses)) / total for part, odds, total in parts]
+            np.multiply.at(chances, chosen, np.concatenate(shares, dtype=np.float64))
         return np.log10(chances)
 
     def log10_lifts(self, leaves: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """How much likelier its context makes each token than its share of the cell's smoothed count."""
-        lifts = np.ones(len(leaves))
-        for deeper, _, right, share, factor in self._choices(leaves, contexts):
-            lifts[deeper] *= np.where(right, factor, 1) / (1 - share + share * factor)
+        return self.log10_path_lifts(self.trees.paths(leaves), contexts)
+
+    def log10_path_lifts(self, paths: Paths, contexts: np.ndarray) -> np.ndarray:
+        """The same for tokens whose ``paths`` are known."""
+        lifts = np.ones(len(paths.depths))
+        for chosen, forks in paths.blocks():
+            odds, factor = np.abs(forks["odds"]), self.factors(self.slots(forks, contexts.take(chosen, axis=1)))
+            gains = np.where(forks["odds"] > 0, factor, 1) * (1 + odds) / (1 + odds * factor)
+            lifts[chosen] = gains.prod(axis=0, dtype=np.float64)
         return np.log10(lifts)
 
-    def add_statistics(self, cells: np.ndarray, features: np.ndarray, totals: np.ndarray) -> None:
-        """Add to two flat rows how often each weight's event happened, and how often the model expected it."""
-        observed, expected = totals
-        # Scattered additions take most of the time. As complex numbers, two columns are added at once.
-        column_pairs, paired = np.arange(len(self.masses) // 2), expected.view(np.complex128)
-        for _, rows, targets, predicted in self._predictions(cells, features):
-            shares = predicted.astype(np.float64).view(np.complex128).ravel()
-            for starts in rows * len(column_pairs):
-                np.add.at(observed, 2 * starts + targets, 1.0)
-                np.add.at(paired, (starts[:, None] + column_pairs).ravel(), shares)
-
-    def add_tree_statistics(self, leaves: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> None:
-        """The same for the forks above ``leaves``, where the event is a turn to the right."""
-        observed, expected = totals
-        for _, slots, right, share, factor in self._choices(leaves, contexts):
-            turned, predicted = np.flatnonzero(right), share * factor / (1 - share + share * factor)
-            for active in slots:
-                np.add.at(observed, active[turned], 1.0)
-                np.add.at(expected, active, predicted)
-
-    def _choices(self, leaves: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
-        """The ``forks`` with their active weights, and the factor by which these raise the odds of the right side."""
-        weights = self.weights.ravel()
-        for deeper, fork, right, share in self.trees.forks(leaves):
-            slots = ((contexts.take(deeper, axis=1) ^ fork) * np.uint64(len(weights)) >> 32).view(np.int64)
-            yield deeper, slots, right, share, np.exp((_FORK_GAIN * weights.take(slots).sum(axis=0)).clip(-40, 40))
-
-    def _predictions(self, cells: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
-        """For each batch of tokens and each of the two softmaxes: the active rows, targets and probabilities."""
-        class_masses = self.masses.sum(axis=1)
-        class_bias = np.log(class_masses / class_masses.sum()).astype(np.float32)
-        cell_bias = np.log(self.masses / class_masses[:, None]).astype(np.float32)
-        classes, columns = np.divmod(cells, len(class_masses))
-        for start in range(0, len(cells), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            rows = self._rows(features[:, batch])
-            yield batch, rows, classes[batch], self._softmax(rows, class_bias)
-            rows = self._rows(features[:, batch] + (classes[batch] + 1).astype(np.uint64) * GOLDEN)
-            yield batch, rows, columns[batch], self._softmax(rows, cell_bias.take(classes[batch], axis=0))
-
-    def _rows(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * np.uint64(len(self.weights)) >> 32).view(np.int64)
-
-    def _softmax(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        scores = self.weights.take(rows[0], axis=0) + bias
-        for active in rows[1:]:
-            scores += self.weights.take(active, axis=0)
-        np.exp(scores.clip(-40, 40, out=scores), out=scores)
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return scores
-
-
-def history_features(keys: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, from earlier tokens and then from their cells. Places before a text count as 0."""
-    place = ranges(0, np.diff(bounds))
-    features = np.empty((2 * len(_FEATURES), len(cells)), np.uint64)
-    alphabets = keys.view(np.uint64), cells.astype(np.uint64) + 1
-    for number, (symbols, distances) in enumerate(product(alphabets, _FEATURES)):
-        features[number] = number + 1
-        for distance in distances:
-            features[number] = mix(features[number] * GOLDEN + np.roll(symbols, distance) * (place >= distance))
+    def slots(self, forks: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """For each feature, the active weights of a block of ``forks``."""
+        return _scaled(contexts[:, None] ^ forks["hash"].copy(), self.weights.size)
+
+    def factors(self, slots: np.ndarray) -> np.ndarray:
+        """By how much a fork's active weights raise the odds of its right side."""
+        scores = _FORK_GAIN * self._aligned.take(slots, mode="wrap").sum(axis=0)
+        return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
+
+
+class Softmaxes:
+    """The softmax over the classes, which has the number 0, and those over each class's cells, numbered from 1.
+
+    The features of one earlier cell take few values, so copies of their rows are kept side by side.
+    Where a cell is a token's own, the copy includes the token's, which then need not be fetched.
+    ``sources`` has the two hashed rows of each such merged row, the second being -1 for a shared cell.
+    """
+
+    def __init__(self, own_keys: np.ndarray, masses: np.ndarray, weights: np.ndarray) -> None:
+        masses, self._symbols = np.vstack([masses.sum(axis=1), masses]), masses.size + 1
+        self._biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._weights = self._cell_weights = weights
+        self.sources, self._merged_symbols = np.empty((2, 0), np.int64), 0
+        largest = np.abs(self._biases).max() + 2 * len(_FEATURES) * max(weights.max(), -weights.min())
+        self._needs_clipping = largest > _MAX_SCORE
+        self._fetched, self._odds = np.split(aligned_zeros(2 * CACHED_ROWS, weights.shape[1]), 2)
+        if masses.size * _FURTHEST * self._symbols <= _MAX_MERGED_WEIGHTS:
+            self._merge(np.concatenate([[0], own_keys]).view(np.uint64))
+
+    def batches(self, cells: np.ndarray, features: Histories) -> Iterator[tuple]:
+        """Tokens, each in two batches, with their targets, softmaxes, rows of single cells and other active rows."""
+        classes, columns = np.divmod(cells.astype(np.uint32), self._weights.shape[1])
+        # A bit for each distance at which the token's row is not merged. Tokens of a class share most rows.
+        unmerged = (features.cells >= self._merged_symbols).view(np.uint8)
+        patterns = sum(np.roll(unmerged, back + 1) << back for back in range(_FURTHEST)).take(features.places)
+        order = np.lexsort((classes.astype(np.uint16), patterns))
+        for first, last in pairwise(runs(patterns[order])):
+            singles = [number for back, number in enumerate(_SINGLE_TOKENS) if patterns[order[first]] >> back & 1]
+            for chosen in np.array_split(order[first:last], -((first - last) // CACHED_VALUES)):
+                places, own_class = features.before(chosen), classes.take(chosen).astype(np.int64)
+                earlier = features.keys.take(places), features.cells.take(places).astype(np.uint64)
+                hashes = _hashes([*_PAIRS, *singles], *earlier)
+                for targets, softmaxes in (own_class, np.zeros_like(own_class)), (columns[chosen], own_class + 1):
+                    yield chosen, targets, softmaxes, self._cell_rows(earlier, softmaxes), self._rows(hashes, softmaxes)
+
+    def odds(self, softmaxes: np.ndarray, cell_rows: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
+        """Parts of a batch with the odds of each column, which the next part overwrites, and their sum."""
+        for part in slices(len(softmaxes), CACHED_ROWS):
+            size = len(softmaxes[part])
+            scores, fetched = self._biases.take(softmaxes[part], 0, self._odds[:size], "clip"), self._fetched[:size]
+            for table, features in (self._cell_weights, cell_rows), (self._weights, rows):
+                for active in features[:, part]:
+                    scores += table.take(active, 0, fetched, "clip")
+            if self._needs_clipping:
+                scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+            np.exp(scores, out=scores)
+            yield part, scores, np.einsum("ij->i", scores)
+
+    def priors(self) -> np.ndarray:
+        """What each softmax predicts without any weight."""
+        odds = np.exp(self._biases.clip(-_MAX_SCORE, _MAX_SCORE))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    def _merge(self, keys: np.ndarray) -> None:
+        earlier = [keys] * _FURTHEST, [np.arange(self._symbols, dtype=np.uint64)] * _FURTHEST
+        softmaxes = np.arange(len(self._biases))[:, None, None]
+        sources = np.full((2, len(softmaxes), _FURTHEST, self._symbols), -1)
+        sources[0] = self._rows(_hashes(_SINGLE_CELLS, *earlier), softmaxes)
+        sources[1, ..., : len(keys)] = self._rows(_hashes(_SINGLE_TOKENS, *earlier), softmaxes)
+        merged = self._weights.take(sources[0], axis=0)
+        merged[:, :, : len(keys)] += self._weights.take(sources[1, ..., : len(keys)], axis=0)
+        self.sources, self._merged_symbols = sources.reshape(2, -1), len(keys)
+        self._cell_weights = aligned(merged.reshape(-1, merged.shape[-1]))
+
+    def _cell_rows(self, earlier: tuple[np.ndarray, np.ndarray], softmaxes: np.ndarray) -> np.ndarray:
+        if not self._merged_symbols:
+            return self._rows(_hashes(_SINGLE_CELLS, *earlier), softmaxes)
+        return (softmaxes * _FURTHEST + np.arange(_FURTHEST)[:, None]) * self._symbols + earlier[1].view(np.int64)
+
+    def _rows(self, hashes: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
+        return _scaled(hashes + softmaxes.view(np.uint64) * GOLDEN >> 32, len(self._weights))
+
+
+class Statistics:
+    """How often each weight's event happened, and how often the model expected it."""
+
+    def __init__(self, model: MaxEnt) -> None:
+        (rows, columns), merged = model.weights.shape, model.softmaxes.sources.shape[1]
+        # Merged rows are counted after the hashed ones, and handed to their sources at the end.
+        self._model, self._first_cell_row = model, rows if merged else 0
+        self._observed, self._expected = Tally(rows + merged, columns), Sums(rows + merged, columns)
+        self._chances = aligned_zeros(CACHED_VALUES, columns)
+        # Without weights, no prediction depends on the history, so it is enough to count who visits a row.
+        self._visits = None if model.weights.any() else Tally(rows + merged, columns + 1)
+
+    def add_cells(self, cells: np.ndarray, features: Histories) -> None:
+        """The events of both softmaxes."""
+        for _, targets, softmaxes, cell_rows, rows in self._model.softmaxes.batches(cells, features):
+            active = np.concatenate([cell_rows + self._first_cell_row, rows])
+            self._observed.add_columns(active, targets)
+            if self._visits:
+                self._visits.add_columns(active, softmaxes)
+                continue
+            chances = self._chances[: len(targets)]
+            for part, odds, total in self._model.softmaxes.odds(softmaxes, cell_rows, rows):
+                np.einsum("ij,i->ij", odds, 1 / total, out=chances[part])
+            self._expected.add_repeated_rows(active[: len(cell_rows)], chances)
+            self._expected.add_scattered_rows(rows, chances)
+
+    def add_paths(self, paths: Paths, contexts: np.ndarray) -> None:
+        """The events of forks, which are turns to the right."""
+        for chosen, forks in paths.blocks():
+            odds, slots = np.abs(forks["odds"]), self._model.slots(forks, contexts.take(chosen, axis=1))
+            if not self._visits:
+                odds *= self._model.factors(slots)
+            self._observed.add(slots.reshape(len(slots), -1).compress((forks["odds"] > 0).ravel(), axis=1))
+            self._expected.add(slots, odds / (1 + odds))
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray]:
+        """The observed and the expected counts of the flattened weights. To be called once, after all events."""
+        observed, expected, rows = self._observed.counts(), self._expected.sums(), len(self._model.weights)
+        if self._visits:
+            visits, priors = self._visits.counts(), self._model.softmaxes.priors().astype(np.float64)
+            for part in slices(len(visits), CACHED_VALUES // len(priors)):
+                expected[part] += visits[part] @ priors
+        visited = observed[rows:].any(axis=1)
+        for sources in self._model.softmaxes.sources:
+            merged = np.flatnonzero(visited & (sources >= 0))
+            for table in observed, expected:
+                add_to_rows(table, sources[None, merged], table.take(rows + merged, axis=0))
+        return observed[:rows].ravel(), expected[:rows].ravel()
+
+
+def history_features(keys: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> Histories:
+    """What the features are hashed from: the earlier tokens and their cells. Places before a text count as 0."""
+    places, size = np.arange(len(keys)) + _FURTHEST * (owners(bounds) + 1), len(keys) + _FURTHEST * len(bounds)
+    features = Histories(np.zeros(size, np.uint64), np.zeros(size, np.uint32), places)
+    features.keys[places], features.cells[places] = keys.view(np.uint64), cells.astype(np.uint32) + 1
     return features
 
 
-def tree_contexts(features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def tree_contexts(features: Histories, chosen: np.ndarray) -> np.ndarray:
     """What the trees need of the ``chosen`` tokens' histories: 32 bits of each feature of the earlier tokens."""
-    return features[: len(_FEATURES), chosen].astype(np.uint32, order="C")
+    contexts = np.empty((len(_FEATURES), len(chosen)), np.uint32)
+    for part in slices(len(chosen), CACHED_VALUES):
+        contexts[:, part] = _hashes(range(len(_FEATURES)), features.keys.take(features.before(chosen[part])))
+    return contexts
+
+
+def _hashes(numbers: Sequence[int], *earlier: Sequence[np.ndarray]) -> np.ndarray:
+    """A row for each of these features, from the ``earlier`` keys and cells, which have a row per distance."""
+    rows = []
+    for number in numbers:
+        alphabet, feature = divmod(number, len(_FEATURES))
+        hashes = np.full(1, number + 1, np.uint64)
+        for distance in _FEATURES[feature]:
+            hashes = mix(hashes * GOLDEN + earlier[alphabet][distance - 1])
+        rows.append(hashes)
+    return np.array(rows)
+
+
+def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of 32 bits as places below ``size``."""
+    places = hashes.astype(np.uint64)
+    places *= size
+    places >>= 32
+    return places.view(np.int64)
 
 
 def _group(keys: np.ndarray, counts: np.ndarray | int) -> np.ndarray:

@@ -46,6 +46,11 @@ def portions(sizes: ArrayLike, limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def slices(length: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of ``size`` values, of which the last may get fewer."""
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

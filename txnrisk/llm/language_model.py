@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import KEY, attach, per_text, row_key, text_bytes
-from txnrisk.llm.kernels.maxent import SHARED_CELLS, SMOOTHING, MaxEnt, history_features, token_keys, tree_contexts
-from txnrisk.llm.kernels.ragged import from_lists, runs, to_lists, to_structs
+from txnrisk.llm.kernels.maxent import (
+    SHARED_CELLS,
+    SMOOTHING,
+    Histories,
+    MaxEnt,
+    Statistics,
+    history_features,
+    token_keys,
+    tree_contexts,
+)
+from txnrisk.llm.kernels.ragged import runs, to_lists, to_structs
+from txnrisk.llm.kernels.scatter import aligned
 from txnrisk.llm.kernels.words import text_portions
 from txnrisk.ml.batches import ship_with_tasks
 from txnrisk.workspace import distill, materialize, release, shuffle_partitions
@@ -28,6 +38,8 @@ from txnrisk.workspace import distill, materialize, release, shuffle_partitions
 _PORTIONS_COUNTED_TOGETHER = 8
 # A task hands in two numbers per weight, so it should have read far more tokens than that takes.
 _TASK_TOKENS = 5_000_000
+# Tokens that were looked up come one to a row and lie deep in their trees, so each is more work.
+_TASK_RARE_TOKENS = 2_000_000
 # The tasks' statistics are added up in this many independent parts.
 _PARTS = 256
 # The eight features of a softmax all correct the same error, so they share a step of 2.
@@ -35,7 +47,9 @@ _STEP_SIZE = 2 / 8
 # Added to each weight's curvature, so that rare events move their weights only a little.
 _DAMPING = 4.0
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_RARE = "array<struct<token: long, context: array<int>>>"
+# A token's context, two hashes to a column, since Spark moves plain numbers much faster than arrays.
+_CONTEXT = ("ngrams", "skips")
+_RARE = "struct<token: long, ngrams: long, skips: long>"
 
 
 @dataclass(frozen=True)
@@ -82,15 +96,27 @@ def fit_language_model(
     ranked = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     rows = hash_rows or max(1 << 17, round(512 * math.cbrt(total)))
     maxent = MaxEnt.untrained([column.to_numpy() for column in ranked.columns], groups, classes, rows)
-    unlisted = counts.where(~is_frequent) if len(ranked) < distinct.sum() else None
 
-    tasks = min(total // (batches * _TASK_TOKENS) + 1, shuffle_partitions(docs.sparkSession))
+    spark, batch_number = docs.sparkSession, F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches))
+    texts, rare = docs.select(batch_number.alias("batch"), text_bytes(docs)), None
+    rare_tokens = total - int(maxent.counts.sum())
+    if rare_tokens:
+        # Neither a token's leaf nor its context depends on the weights, so one look-up serves all steps.
+        with _training_step(spark, replace(maxent, weights=maxent.weights[:0])) as current:
+            rare = materialize(_rare_occurrences(texts, current, counts.where(~is_frequent)))
+
+    def of_step(table: DataFrame, step: int, tokens: int, task_tokens: int) -> DataFrame:
+        tasks = min(tokens // (batches * task_tokens) + 1, shuffle_partitions(spark))
+        return table.where(F.col("batch") == step % batches).drop("batch").coalesce(tasks)
+
     for step in range(epochs * batches):
-        batch = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == step % batches)
-        with _training_step(docs.sparkSession, maxent) as current:
-            changes = materialize(_changes(batch.select(text_bytes(docs)), current, unlisted, tasks))
+        step_rare = of_step(rare, step, rare_tokens, _TASK_RARE_TOKENS) if rare_tokens else None
+        with _training_step(spark, maxent) as current:
+            changes = materialize(_changes(of_step(texts, step, total, _TASK_TOKENS), step_rare, current))
         _apply(changes, maxent.weights)
         release(changes)
+    if rare_tokens:
+        release(rare)
     return LanguageModel(maxent, counts, total, int(distinct.sum()))
 
 
@@ -110,10 +136,10 @@ def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     maxent = model.maxent
 
     @F.arrow_udf("double")
-    def lift(tokens: pa.Array, counts: pa.Array, ties: pa.Array, contexts: pa.Array) -> pa.Array:
-        return pa.array(maxent.log10_lifts(*_in_trees(maxent, tokens, counts, ties, contexts)))
+    def lift(tokens: pa.Array, counts: pa.Array, ties: pa.Array, ngrams: pa.Array, skips: pa.Array) -> pa.Array:
+        return pa.array(maxent.log10_lifts(*_in_trees(maxent, tokens, counts, ties, ngrams, skips)))
 
-    result_type = f"n_tokens long, n_known long, log_counts double, log_chances double, rare {_RARE}"
+    result_type = f"n_tokens long, n_known long, log_counts double, log_chances double, rare array<{_RARE}>"
     scored = per_text(docs, lambda texts: _score(texts, maxent), result_type)
     partial = docs.select(row_key().alias(KEY), scored.alias("scored")).select(KEY, "scored.*")
     partial = materialize(partial.dropDuplicates([KEY]))
@@ -123,7 +149,7 @@ def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         KEY,
         (F.col("count") > 0).cast("long").alias("n_known"),
         F.log10(F.col("count") + SMOOTHING).alias("log_counts"),
-        lift("token", "count", "tie", "context").alias("log_chances"),
+        lift("token", "count", "tie", *_CONTEXT).alias("log_chances"),
     )
     parts = partial.drop("rare").unionByName(rare, allowMissingColumns=True)
     n_tokens, n_known, log_counts = F.sum("n_tokens"), F.sum("n_known"), F.sum("log_counts")
@@ -144,22 +170,37 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([keys[bounds[:-1]], np.diff(bounds)], ["token", "count"])
 
 
-def _rare(keys: np.ndarray, features: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _rare(keys: np.ndarray, features: Histories, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each text, the tokens that a task does not know, each with its context."""
     unlisted = np.flatnonzero(places < 0)
-    contexts = tree_contexts(features, unlisted)
-    lists = to_lists(contexts.T.ravel().view(np.int32), len(contexts) * np.arange(len(unlisted) + 1))
-    return to_lists(to_structs(token=keys[unlisted], context=lists), np.searchsorted(unlisted, bounds))
+    ngrams, skips = tree_contexts(features, unlisted).T.copy().view(np.int64).T
+    return to_lists(to_structs(token=keys[unlisted], ngrams=ngrams, skips=skips), np.searchsorted(unlisted, bounds))
+
+
+def _rare_occurrences(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataFrame) -> DataFrame:
+    """Each use of an ``unlisted`` token: its text's ``batch``, what decides the token's leaf, and its context."""
+
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent = current()
+        for batch in batches:
+            for rows, portion in text_portions(batch["text"]):
+                keys, bounds, places, _, features = _read(portion, maxent)
+                rare = _rare(keys, features, places, bounds)
+                numbers = batch["batch"][rows].take(rare.value_parent_indices())
+                yield pa.record_batch([numbers, rare.flatten()], ["batch", "rare"])
+
+    rare = _looked_up(texts.mapInArrow(list_rare, f"batch long, rare {_RARE}").select("batch", "rare.*"), unlisted)
+    return rare.select("batch", F.pmod("token", F.lit(SHARED_CELLS)).alias("ending"), "count", "tie", *_CONTEXT)
 
 
 def _looked_up(rare: DataFrame, counts: DataFrame) -> DataFrame:
     return rare.join(counts, "token", "left").fillna(0, ["count", "tie"])
 
 
-def _in_trees(maxent: MaxEnt, tokens: pa.Array, counts: pa.Array, ties: pa.Array, contexts: pa.Array) -> tuple:
-    """The leaves and contexts of tokens that were looked up."""
+def _in_trees(maxent: MaxEnt, tokens: pa.Array, counts: pa.Array, ties: pa.Array, *context: pa.Array) -> tuple:
+    """The leaves and contexts of tokens that were looked up. Of a token, only the ending matters."""
     leaves = maxent.trees.leaves(tokens.to_numpy(), counts.to_numpy(), ties.to_numpy())
-    return leaves, from_lists(contexts)[0].view(np.uint32).reshape(max(len(leaves), 1), -1).T.copy()
+    return leaves, np.column_stack([column.to_numpy() for column in context]).view(np.uint32).T.copy()
 
 
 @contextmanager
@@ -167,54 +208,53 @@ def _training_step(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[],
     """Yield a way for tasks to get the model. Its copies and the step's shuffle files are freed, not piled up."""
     large = {name: getattr(maxent, name) for name in ("tokens", "leaves", "weights")}
     small, shared = replace(maxent, counts=None, **dict.fromkeys(large)), spark.sparkContext.broadcast(large)
+
+    def current() -> MaxEnt:
+        # Replaced where it is kept, so that a worker does not hold the weights twice.
+        shared.value["weights"] = aligned(shared.value["weights"])
+        return replace(small, **shared.value)
+
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        yield lambda: replace(small, **shared.value)
+        yield current
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
         shared.destroy()
 
 
-def _changes(texts: DataFrame, current: Callable[[], MaxEnt], unlisted: DataFrame | None, tasks: int) -> DataFrame:
+def _changes(texts: DataFrame, rare: DataFrame | None, current: Callable[[], MaxEnt]) -> DataFrame:
     """The step of each ``part`` of the weights, from the observed and expected counts of their events in all texts.
 
-    ``unlisted`` has the counts of the tokens that are not among the model's, if there are any.
+    ``rare`` has their uses of tokens that are not among the model's, if there are any.
     """
 
-    def in_parts(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return _as_rows(dict(enumerate(np.array_split(totals, _PARTS, axis=1))))
+    def in_parts(statistics: Statistics) -> Iterator[pa.RecordBatch]:
+        for part, sums in enumerate(zip(*(np.array_split(counts, _PARTS) for counts in statistics.finish()))):
+            yield _as_row(part, np.concatenate(sums))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maxent = current()
-        totals = np.zeros((2, maxent.weights.size))
+        statistics = Statistics(maxent)
         for batch in batches:
             for _, portion in text_portions(batch["text"]):
                 _, _, places, cells, features = _read(portion, maxent)
                 shared = maxent.in_trees(places)
-                maxent.add_statistics(cells, features, totals)
-                maxent.add_tree_statistics(maxent.leaves[places[shared]], tree_contexts(features, shared), totals)
-        return in_parts(totals)
-
-    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maxent = current()
-        for batch in batches:
-            for _, portion in text_portions(batch["text"]):
-                keys, bounds, places, _, features = _read(portion, maxent)
-                yield pa.RecordBatch.from_struct_array(_rare(keys, features, places, bounds).flatten())
+                statistics.add_cells(cells, features)
+                statistics.add_paths(maxent.paths.take(places[shared]), tree_contexts(features, shared))
+        return in_parts(statistics)
 
     def measure_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maxent = current()
-        totals = np.zeros((2, maxent.weights.size))
+        statistics = Statistics(maxent)
         for batch in batches:
-            maxent.add_tree_statistics(*_in_trees(maxent, *batch.columns), totals)
-        return in_parts(totals)
+            leaves, contexts = _in_trees(maxent, *batch.columns)
+            statistics.add_paths(maxent.trees.paths(leaves), contexts)
+        return in_parts(statistics)
 
     schema = "part long, sums binary"
-    measured = texts.coalesce(tasks).mapInArrow(measure, schema)
-    if unlisted is not None:
-        rare = _looked_up(texts.coalesce(tasks).mapInArrow(list_rare, "token long, context array<int>"), unlisted)
-        rare = rare.select("token", "count", "tie", "context").coalesce(tasks)
+    measured = texts.mapInArrow(measure, schema)
+    if rare is not None:
         measured = measured.union(rare.mapInArrow(measure_rare, schema))
     return measured.repartition("part").mapInArrow(_step_parts, schema)
 
@@ -233,12 +273,11 @@ def _step_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
     for part, sums in totals.items():
         observed, expected = sums.astype(np.float32).reshape(2, -1)
-        yield from _as_rows({part: _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING)})
+        yield _as_row(part, _STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + _DAMPING))
 
 
-def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for part, sums in parts.items():
-        yield pa.record_batch([[part], [sums.astype(np.float32).tobytes()]], ["part", "sums"])
+def _as_row(part: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[part], [sums.astype(np.float32).tobytes()]], ["part", "sums"])
 
 
 def _read(texts: list[bytes], maxent: MaxEnt) -> tuple:
@@ -252,7 +291,7 @@ def _score(texts: list[bytes], maxent: MaxEnt) -> pa.Array:
     """Each text's sums as far as a task can know them, and the tokens whose counts are still to be looked up."""
     keys, bounds, places, cells, features = _read(texts, maxent)
     log_chances, shared = maxent.log10_chances(cells, features), maxent.in_trees(places)
-    log_chances[shared] += maxent.log10_lifts(maxent.leaves[places[shared]], tree_contexts(features, shared))
+    log_chances[shared] += maxent.log10_path_lifts(maxent.paths.take(places[shared]), tree_contexts(features, shared))
     frequent, starts = places >= 0, bounds[:-1]
     log_counts = np.zeros(len(keys))
     log_counts[frequent] = np.log10(maxent.counts[places[frequent]] + SMOOTHING)
