@@ -3,10 +3,12 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, connect, rows_of
@@ -132,3 +134,27 @@ def test_rare_tokens_are_listed_once_for_all_steps(spark):
     # One reading counts the tokens, one lists the rare ones, and each of the four steps takes one.
     assert len(looked_up.maxent.tokens) == 801 and rows_read.value == 6 * len(texts)
     assert np.allclose(looked_up.maxent.weights, fit_language_model(docs, hash_rows=4096).maxent.weights, atol=1e-5)
+
+
+def test_scoring_packs_no_copy_of_the_weights_into_its_tasks(training, model):
+    tracemalloc.start()
+    try:
+        scored = with_language_scores(training, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scored.where("score < 0").count() == 200 and peak < model.maxent.weights.nbytes / 2
+
+
+def test_training_steps_write_no_tables(spark):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        fitted = fit_language_model(numbered(spark, ["a b c", "b c a", "c a b"]), hash_rows=4096, batches=2)
+    # The one table is that of the tokens' counts.
+    assert fitted.maxent.weights.any() and write.call_count == 1
+
+
+def test_repeated_rows_with_repeated_unseen_tokens_score_as_one_does(spark, model, no_broadcast):
+    text = "open1 " + "unseen " * 50
+    rows = with_language_scores(documents(spark, [(1, text)] * 20 + [(2, text)]), model).collect()
+    assert [(row.n_tokens, row.n_known) for row in rows] == [(52, 2)] * 21
+    assert [row.score for row in rows] == pytest.approx([rows[0].score] * 21)

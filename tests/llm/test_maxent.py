@@ -1,5 +1,6 @@
 """The model's shortcuts give what its plain definition gives, one token and one feature at a time."""
 
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -92,3 +93,22 @@ def test_no_addition_is_lost_when_rows_repeat_or_buffers_fill(monkeypatch):
             np.add.at(plain[0], (active, columns), 1)
             np.add.at(plain[1], active, values)
     assert np.array_equal([tally.counts(), sums.sums()], plain)
+
+
+def test_merged_rows_are_built_and_handed_back_without_whole_copies():
+    numbers = np.random.default_rng(0).integers(1000, size=100_000)
+    keys, bounds = token_keys([" ".join(f"w{number}" for number in numbers).encode()])
+    model = untrained(keys, 32)
+    _, cells = model.locate(keys)
+    tracemalloc.start()
+    try:
+        merged_bytes = model.softmaxes.sources.shape[1] * model.weights[0].nbytes
+        _, building = tracemalloc.get_traced_memory()
+        statistics = Statistics(model)
+        statistics.add_cells(cells, history_features(keys, cells, bounds))
+        tracemalloc.clear_traces()
+        statistics.finish()
+        _, finishing = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert building < 1.5 * merged_bytes and finishing < merged_bytes / 2

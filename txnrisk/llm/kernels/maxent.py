@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -296,10 +296,11 @@ class Softmaxes:
         sources = np.full((2, len(softmaxes), _FURTHEST, self._symbols), -1)
         sources[0] = self._rows(_hashes(_SINGLE_CELLS, *earlier), softmaxes)
         sources[1, ..., : len(keys)] = self._rows(_hashes(_SINGLE_TOKENS, *earlier), softmaxes)
-        merged = self._weights.take(sources[0], axis=0)
-        merged[:, :, : len(keys)] += self._weights.take(sources[1, ..., : len(keys)], axis=0)
         self.sources, self._merged_symbols = sources.reshape(2, -1), len(keys)
-        self._cell_weights = aligned(merged.reshape(-1, merged.shape[-1]))
+        self._cell_weights = aligned_zeros(sources[0].size, self._weights.shape[1])
+        for merged, of_cells, of_tokens in zip(self._cell_weights.reshape(*sources[0].shape, -1), *sources):
+            merged[:] = self._weights.take(of_cells, axis=0)
+            merged[:, : len(keys)] += self._weights.take(of_tokens[:, : len(keys)], axis=0)
 
     def _cell_rows(self, earlier: tuple[np.ndarray, np.ndarray], softmaxes: np.ndarray) -> np.ndarray:
         if not self._merged_symbols:
@@ -355,8 +356,8 @@ class Statistics:
         visited = observed[rows:].any(axis=1)
         for sources in self._model.softmaxes.sources:
             merged = np.flatnonzero(visited & (sources >= 0))
-            for table in observed, expected:
-                add_to_rows(table, sources[None, merged], table.take(rows + merged, axis=0))
+            for table, part in product((observed, expected), slices(len(merged), CACHED_ROWS)):
+                add_to_rows(table, sources[None, merged[part]], table.take(rows + merged[part], axis=0))
         return observed[:rows].ravel(), expected[:rows].ravel()
 
 

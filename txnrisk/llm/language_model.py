@@ -102,7 +102,7 @@ def fit_language_model(
     rare_tokens = total - int(maxent.counts.sum())
     if rare_tokens:
         # Neither a token's leaf nor its context depends on the weights, so one look-up serves all steps.
-        with _training_step(spark, replace(maxent, weights=maxent.weights[:0])) as current:
+        with _shared_model(spark, replace(maxent, weights=maxent.weights[:0])) as current:
             rare = materialize(_rare_occurrences(texts, current, counts.where(~is_frequent)))
 
     def of_step(table: DataFrame, step: int, tokens: int, task_tokens: int) -> DataFrame:
@@ -111,10 +111,8 @@ def fit_language_model(
 
     for step in range(epochs * batches):
         step_rare = of_step(rare, step, rare_tokens, _TASK_RARE_TOKENS) if rare_tokens else None
-        with _training_step(spark, maxent) as current:
-            changes = materialize(_changes(of_step(texts, step, total, _TASK_TOKENS), step_rare, current))
-        _apply(changes, maxent.weights)
-        release(changes)
+        with _shared_model(spark, maxent) as current:
+            _apply(_changes(of_step(texts, step, total, _TASK_TOKENS), step_rare, current), maxent.weights)
     if rare_tokens:
         release(rare)
     return LanguageModel(maxent, counts, total, int(distinct.sum()))
@@ -129,37 +127,42 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end token. Every row gets the scores of its own text, also if
     ``doc_id`` is null or repeated. Columns of the same names are replaced.
     """
-    return attach(docs, distill(docs.sparkSession, lambda: _scores(docs, model)))
+    with _shared_model(docs.sparkSession, model.maxent) as current:
+        scores = distill(docs.sparkSession, lambda: _scores(docs, model, current))
+    return attach(docs, scores)
 
 
-def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    maxent = model.maxent
-
+def _scores(docs: DataFrame, model: LanguageModel, current: Callable[[], MaxEnt]) -> DataFrame:
     @F.arrow_udf("double")
     def lift(tokens: pa.Array, counts: pa.Array, ties: pa.Array, ngrams: pa.Array, skips: pa.Array) -> pa.Array:
+        maxent = current()
         return pa.array(maxent.log10_lifts(*_in_trees(maxent, tokens, counts, ties, ngrams, skips)))
 
     result_type = f"n_tokens long, n_known long, log_counts double, log_chances double, rare array<{_RARE}>"
-    scored = per_text(docs, lambda texts: _score(texts, maxent), result_type)
+    scored = per_text(docs, lambda texts: _score(texts, current()), result_type)
     partial = docs.select(row_key().alias(KEY), scored.alias("scored")).select(KEY, "scored.*")
-    partial = materialize(partial.dropDuplicates([KEY]))
+    # Repeated rows stay apart until only their sums are left, so that the lists of tokens need no sort.
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    looked_up = _looked_up(partial.select(KEY, F.inline("rare")), model.counts)
+    looked_up = _looked_up(partial.select("row", F.inline("rare")), model.counts)
     rare = looked_up.select(
-        KEY,
+        "row",
         (F.col("count") > 0).cast("long").alias("n_known"),
         F.log10(F.col("count") + SMOOTHING).alias("log_counts"),
         lift("token", "count", "tie", *_CONTEXT).alias("log_chances"),
     )
-    parts = partial.drop("rare").unionByName(rare, allowMissingColumns=True)
-    n_tokens, n_known, log_counts = F.sum("n_tokens"), F.sum("n_known"), F.sum("log_counts")
+    names = ("n_known", "log_counts", "log_chances")
+    rare_sums = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
+    n_known, log_counts, log_chances = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names)
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    return parts.groupBy(KEY).agg(
-        n_tokens.alias("n_tokens"),
+    scores = partial.join(rare_sums, "row", "left").select(
+        KEY,
+        "n_tokens",
         n_known.alias("n_known"),
-        (log_counts - n_tokens * log_total).alias("base_score"),
-        (log_counts + F.sum("log_chances")).alias("score"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (log_counts + log_chances).alias("score"),
     )
+    return scores.dropDuplicates([KEY])
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +197,7 @@ def _rare_occurrences(texts: DataFrame, current: Callable[[], MaxEnt], unlisted:
 
 
 def _looked_up(rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row for each of ``rare``, since ``counts`` lists no token twice."""
     return rare.join(counts, "token", "left").fillna(0, ["count", "tie"])
 
 
@@ -204,15 +208,18 @@ def _in_trees(maxent: MaxEnt, tokens: pa.Array, counts: pa.Array, ties: pa.Array
 
 
 @contextmanager
-def _training_step(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[], MaxEnt]]:
-    """Yield a way for tasks to get the model. Its copies and the step's shuffle files are freed, not piled up."""
-    large = {name: getattr(maxent, name) for name in ("tokens", "leaves", "weights")}
-    small, shared = replace(maxent, counts=None, **dict.fromkeys(large)), spark.sparkContext.broadcast(large)
+def _shared_model(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[], MaxEnt]]:
+    """Yield a way for tasks to get the model. Its copies and the block's shuffle files are freed, not piled up."""
+    large = {name: getattr(maxent, name) for name in ("tokens", "counts", "leaves", "weights")}
+    small, shared = replace(maxent, **dict.fromkeys(large)), spark.sparkContext.broadcast(large)
 
     def current() -> MaxEnt:
-        # Replaced where it is kept, so that a worker does not hold the weights twice.
-        shared.value["weights"] = aligned(shared.value["weights"])
-        return replace(small, **shared.value)
+        # Kept in the broadcast, so that a worker holds the weights once and derives its tables from them once.
+        held = shared.value
+        if "maxent" not in held:
+            held["weights"] = aligned(held["weights"])
+            held["maxent"] = replace(small, **held)
+        return held["maxent"]
 
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
@@ -260,10 +267,10 @@ def _changes(texts: DataFrame, rare: DataFrame | None, current: Callable[[], Max
 
 
 def _apply(changes: DataFrame, weights: np.ndarray) -> None:
-    """Add the changes in place, a few parts at a time, so that no second array of that size is held."""
+    """Add the changes in place, straight from the buffers in which they arrive."""
     parts = np.array_split(weights.ravel(), _PARTS)
-    for part, change in changes.toLocalIterator():
-        parts[part] += np.frombuffer(change, np.float32)
+    for part, change in zip(*changes.toArrow().columns):
+        parts[part.as_py()] += np.frombuffer(change.as_buffer(), np.float32)
 
 
 def _step_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
